@@ -37,13 +37,8 @@ class Folder:
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths, relative to this folder, that match the pattern."""
         found = self._files.globStatus(self._hadoop.fs.Path(f"{literal_glob(self.path)}/{pattern}"))
-        if not found:
-            return []
-        listing = self._hadoop.util.StringUtils.join(
-            "\n", self.spark._jvm.java.util.Arrays.asList(self._hadoop.fs.FileUtil.stat2Paths(found))
-        )
         depth = pattern.count("/") + 1
-        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\n"))
+        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found or [])
 
 
 class Draft(Folder):
