@@ -5,28 +5,9 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MAX_FILTER_LONGS = 1 << 18
-
-
-class HashFilter:
-    """A Bloom filter of at most 2 MiB over 64-bit hashes: it may accept a stranger, but never rejects a member."""
-
-    def __init__(self, hashes: np.ndarray) -> None:
-        longs = min(1 << len(hashes).bit_length(), _MAX_FILTER_LONGS)
-        bits = np.zeros(longs, dtype=np.int64)
-        np.bitwise_or.at(bits, (hashes >> 6) & (longs - 1), np.int64(1) << (hashes & 63))
-        self._slot_mask = longs - 1
-        self._bits = _array_constant(bits.tolist(), "bigint")
-
-    def might_contain(self, hashed: Column) -> Column:
-        """Whether the hash passes the filter."""
-        slot = F.shiftright(hashed, 6).bitwiseAND(self._slot_mask).cast("int")
-        return F.bit_get(F.get(self._bits, slot), hashed.bitwiseAND(63).cast("int")) == 1
-
 
 def count_at_or_below(key: Column, sorted_keys: Sequence[Sequence[int]]) -> Column:
     """How many of `sorted_keys` are at or below `key`, an array of longs, by binary search."""

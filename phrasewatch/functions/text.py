@@ -16,13 +16,14 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
-# Anchored at the start of a word and possessive, so that a very long word is read once.
-_WORD_WITH_DIGIT = "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
+# The atomic group stops at the first digit and never backs up, so that a very long word is read once.
+_SPACE_AND_WORD_WITH_DIGIT = " (?>[^ 0123456789]*)[^ ]+"
 
 
 def split_lines(body: Column | str) -> Column:
     """The lines of a text. A final ending opens no further line, so an empty text has none."""
-    return F.regexp_extract_all(body, F.lit(rf"(?s)(?!\z)(.*?)(?:{LINE_ENDING}|\z)"), 1)
+    pieces = F.split(body, LINE_ENDING)
+    return F.slice(pieces, 1, F.size(pieces) - (F.element_at(pieces, -1) == "").cast("int"))
 
 
 def strip(line: Column | str) -> Column:
@@ -37,7 +38,7 @@ def words_of(text: Column | str) -> Column:
 
 def spaced_words(text: Column | str) -> Column:
     """The words of a text, each with the spaces after it, so that joining a slice keeps its spacing."""
-    return F.regexp_extract_all(text, F.lit("[^ ]++ *+"), 0)
+    return F.regexp_extract_all(text, F.lit("[^ ]+ *"), 0)
 
 
 def join_run(spaced: Column | str, first: Column | int, length: Column | int) -> Column:
@@ -67,7 +68,8 @@ def padded(text: Column | str) -> Column:
 
 def mask_numbers(line: Column | str) -> Column:
     """The line's words joined by single spaces, with a wildcard for every word that holds an ASCII digit."""
-    return F.regexp_replace(F.array_join(words_of(line), " "), _WORD_WITH_DIGIT, WILDCARD)
+    spaced = F.concat_ws(" ", F.lit(""), words_of(line))
+    return F.ltrim(F.regexp_replace(spaced, _SPACE_AND_WORD_WITH_DIGIT, f" {WILDCARD}"))
 
 
 def first_csv_field(row: Column) -> Column:

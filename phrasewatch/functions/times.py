@@ -52,8 +52,8 @@ def epoch_seconds(time: Column | str) -> Column:
 
 
 def utc_day(time: Column | str) -> Column:
-    """The UTC date of `time` as `yyyy-MM-dd`, for folder names."""
-    return F.date_from_unix_date(period_no(time, DAY).cast("int")).cast("string")
+    """The UTC date of `time`."""
+    return F.date_from_unix_date(period_no(time, DAY).cast("int"))
 
 
 def utc_hour(time: Column | str) -> Column:

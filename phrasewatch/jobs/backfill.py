@@ -7,17 +7,18 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phrasewatch.operators.active import match_as_of
+from phrasewatch.operators.active import with_matches_as_of
 from phrasewatch.operators.messages import decode_lines, log_lines, rejected
 from phrasewatch.operators.mining import in_windows, recognize
 from phrasewatch.operators.tuning import parse_profiles, recognize_per_profile
 from phrasewatch.session import materialize
 from phrasewatch.settings import Settings
-from phrasewatch.sources.folder_tables import DailyTable
 from phrasewatch.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+_MESSAGE_KEY = ["message_id", "record_time"]
+
 
 def backfill_ranked(messages: DataFrame, store: Store, settings: Settings) -> None:
     """Recompute every minute that has a line, and replace just those windows in the table `ranked`.
@@ -25,20 +26,23 @@ def backfill_ranked(messages: DataFrame, store: Store, settings: Settings) -> No
     Messages without a line go to `backfill_quarantine`.
     """
     rejects = materialize(rejected(decode_lines(messages)).drop("log").hint("rebalance"))
-    _upsert(store.table("backfill_quarantine"), rejects, replaced=rejects, key=["message_id", "record_time"])
+    store.table("backfill_quarantine").upsert(rejects, _MESSAGE_KEY)
 
     # A window has lines if it has more messages than rejects, which can be told without decoding it again.
     balance = messages.select("record_time", F.lit(1).alias("lines")).union(rejects.select("record_time", F.lit(-1)))
     windows = in_windows(balance).groupBy("window_end").agg(F.sum("lines").alias("lines")).where(F.col("lines") > 0)
     fresh = recognize(log_lines(messages), settings.min_occurrence, settings.top_k)
-    _upsert(store.table("ranked"), fresh.withColumn("origin", F.lit("recomputed")), materialize(windows), ["window_end"])
+    store.table("ranked").upsert(
+        fresh.withColumn("origin", F.lit("recomputed")), ["window_end"], replacing=materialize(windows)
+    )
 
 
 def backfill_matches(messages: DataFrame, ranked: DataFrame, store: Store, settings: Settings) -> None:
     """Match each line against the patterns ranked by its own time, replacing its rows in `replayed_matches`."""
     lines = log_lines(messages).select("message_id", "record_time", "log")
-    found = match_as_of(lines, ranked, settings.top_k, times=messages).drop("log")
-    _upsert(store.table("replayed_matches"), found, replaced=messages, key=["message_id", "record_time"])
+    matched = with_matches_as_of(lines, ranked, settings.top_k, times=messages)
+    found = matched.select(*_MESSAGE_KEY, F.inline_outer("found")).where(F.col("pattern").isNotNull())
+    store.table("replayed_matches").upsert(found, _MESSAGE_KEY, replacing=messages)
 
 
 def compare_profiles(messages: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -48,8 +52,3 @@ def compare_profiles(messages: DataFrame, profiles: DataFrame) -> DataFrame:
         faults = " and ".join(profile.settings_at_fault)
         log.warning("profile %r is invalid: %s must be a positive whole number", profile.profile_name, faults)
     return recognize_per_profile(in_windows(log_lines(messages)), parsed)
-
-
-def _upsert(table: DailyTable, rows: DataFrame, replaced: DataFrame, key: list[str]) -> None:
-    """Put `rows` in place of the stored rows whose key is in `replaced`, rewriting only the dates concerned."""
-    table.rewrite(lambda stored: stored.join(replaced, key, "left_anti").unionByName(rows), table.days_of(replaced))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,3 +27,13 @@ def poll_viewers(matches: DataFrame, polls: DataFrame, store: Store) -> DataFram
     positions = saved.union(polls.select("viewer_id", "last_id")).union(totals.select("viewer_id", "next_cursor"))
     cursors.write(positions.groupBy("viewer_id").agg(F.max("last_id").alias("last_id")))
     return totals
+
+
+def poll_now(matches: DataFrame, viewer_id: int, store: Store) -> DataFrame:
+    """One viewer's poll at this moment, from its saved cursor."""
+    poll = store.spark.range(viewer_id, viewer_id + 1, numPartitions=1).select(
+        F.col("id").alias("viewer_id"),
+        F.lit(None).cast("long").alias("last_id"),
+        F.lit(datetime.now(UTC)).alias("polled_at"),
+    )
+    return poll_viewers(matches, poll, store)

@@ -1,17 +1,22 @@
-"""Learn from operators' labels which phrases signal trouble: logistic regression on words and word pairs."""
+"""Learn from operators' labels which phrases signal trouble: logistic regression on words and word pairs.
+
+The fitted model is a plain table of phrase weights, so operators can read it, and scoring a line is a join and a sum.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phrasewatch.functions.text import WILDCARD, mask_numbers, words_of
 from phrasewatch.operators.messages import log_lines
 from phrasewatch.session import materialize
 
@@ -20,12 +25,14 @@ log = logging.getLogger(__name__)
 HOLD_OUT_ONE_IN = 5
 ALERT_THRESHOLD = 0.5
 
-_FEATURES = 1 << 15
+# Together these bound the table of weights, which is broadcast. A longer phrase holds an id or a blob.
+MAX_PHRASES = 1 << 16
+MAX_PHRASE_BYTES = 128
+
 _RIDGE = 1e-4
 _MAX_ITERATIONS = 30
-
-# Adds `alert_probability` to rows that have `terms`.
-Model = Callable[[DataFrame], DataFrame]
+# Weights are rounded to whole multiples of this, so that their sum doesn't depend on the order of adding.
+_WEIGHT_STEP = 2.0**-20
 
 
 @dataclass(frozen=True)
@@ -37,6 +44,28 @@ class HeldOutScores:
     f1: float | None
 
 
+@dataclass(frozen=True)
+class AlertModel:
+    """The log odds of an alert: the `intercept`, plus a `weight` for every time a line holds a `phrase`."""
+
+    weights: DataFrame
+    intercept: float
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Replace `log` by `alert_probability`. The other columns must identify a row."""
+        others = [name for name in rows.columns if name != "log"]
+        word, next_word = F.col("word"), F.get("words", F.col("place") + 1)
+        log_odds = self.intercept + F.coalesce(F.sum("weight"), F.lit(0.0))
+        return (
+            rows.select(*others, _lower_case_words())
+            .select("*", F.posexplode_outer("words").alias("place", "word"))
+            .select(*others, F.explode(_word_and_pair(word, next_word)).alias("phrase"))
+            .join(F.broadcast(self.weights), "phrase", "left")
+            .groupBy(*others)
+            .agg((1 / (1 + F.exp(-log_odds))).alias("alert_probability"))
+        )
+
+
 def agreed_labels(labels: DataFrame) -> DataFrame:
     """The `known_label` of each message whose decided labels all agree."""
     return (
@@ -47,23 +76,27 @@ def agreed_labels(labels: DataFrame) -> DataFrame:
     )
 
 
-def classify_lines(messages: DataFrame, labels: DataFrame) -> tuple[DataFrame, HeldOutScores]:
-    """Train on the labelled lines that aren't held out, test on those that are, and score every line by its text."""
-    known = agreed_labels(labels)
+def train_alert_model(messages: DataFrame, labels: DataFrame) -> tuple[AlertModel, HeldOutScores]:
+    """Train on the labelled lines that aren't held out, and test on those that are."""
     # Lines that differ only in their numbers are one weighted example.
     examples = materialize(
-        log_lines(messages.join(known, "message_id"))
-        .groupBy(_terms(), _held_out(), "known_label")
-        .agg(F.count("*").cast("double").alias("weight"))
+        log_lines(messages.join(agreed_labels(labels), "message_id"))
+        .groupBy(mask_numbers("log").alias("log"), _held_out(), "known_label")
+        .agg(F.count("*").cast("double").alias("line_count"), F.min("message_id").alias("message_id"))
     )
-    model = _train(examples.where(~F.col("held_out")))
-    scores = _evaluate(model(examples.where("held_out")))
+    model = _fit(examples.where(~F.col("held_out")))
+    scores = _evaluate(model.score(examples.where("held_out")))
     log.info("alert classifier on held-out lines: %s", scores)
-    scored = model(log_lines(messages).select("message_id", _terms())).select("message_id", "alert_probability")
-    predictions = scored.join(known, "message_id", "left").select(
-        "message_id", _held_out(), "known_label", "alert_probability", _predicted().alias("predicted_alert")
+    return model, scores
+
+
+def classify_lines(messages: DataFrame, labels: DataFrame, model: AlertModel) -> DataFrame:
+    """Every line's `alert_probability`, which depends on its text alone, beside its label if it has one."""
+    return (
+        model.score(log_lines(messages).select("message_id", "log"))
+        .join(agreed_labels(labels), "message_id", "left")
+        .select("message_id", _held_out(), "known_label", "alert_probability", _predicted().alias("predicted_alert"))
     )
-    return predictions, scores
 
 
 def _held_out() -> Column:
@@ -74,32 +107,48 @@ def _predicted() -> Column:
     return F.col("alert_probability") >= ALERT_THRESHOLD
 
 
-def _terms() -> Column:
-    """The line's runs of letters in lower case, but those that touch a digit, as in ids."""
-    return F.regexp_extract_all(F.lower("log"), F.lit(r"(?<![\p{L}0-9])\p{L}++(?![0-9])"), 0).alias("terms")
+def _lower_case_words() -> Column:
+    return words_of(F.lower("log")).alias("words")
+
 
+def _word_and_pair(word: Column, next_word: Column) -> Column:
+    return F.array(word, F.concat(word, F.lit(" "), next_word))
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    phrases = NGram(n=2, inputCol="terms", outputCol="pairs").transform(rows)
-    hashing = HashingTF(inputCol="phrases", outputCol="features", numFeatures=_FEATURES, binary=True)
-    return hashing.transform(phrases.withColumn("phrases", F.concat("terms", "pairs")))
 
+def _learnable_phrases() -> Column:
+    """The words and word pairs in the `words` of a masked line, but those that stood for numbers."""
+    phrases = F.flatten(F.transform("words", lambda word, place: _word_and_pair(word, F.get("words", place + 1))))
+    return F.filter(phrases, lambda text: ~text.contains(WILDCARD) & (F.octet_length(text) <= MAX_PHRASE_BYTES))
 
-def _train(examples: DataFrame) -> Model:
-    examples = examples.withColumn("label", F.col("known_label").cast("double"))
-    least, greatest = examples.agg(F.min("label"), F.max("label")).first()
-    if least == greatest:
-        return lambda rows: rows.withColumn("alert_probability", F.lit(least or 0.0))
-    regression = LogisticRegression(weightCol="weight", regParam=_RIDGE, standardization=False, maxIter=_MAX_ITERATIONS)
-    fitted = regression.fit(_with_features(examples))
-    return lambda rows: fitted.transform(_with_features(rows)).select(
-        *rows.columns, vector_to_array(F.col("probability"))[1].alias("alert_probability")
+
+def _fit(examples: DataFrame) -> AlertModel:
+    def model(phrases: list[str], weights: np.ndarray, intercept: float) -> AlertModel:
+        table = {"phrase": pa.array(phrases, pa.string()), "weight": np.round(weights / _WEIGHT_STEP) * _WEIGHT_STEP}
+        return AlertModel(examples.sparkSession.createDataFrame(pa.table(table)), intercept)
+
+    # In an order of their own, so that not even rounding depends on the held-out lines.
+    examples = materialize(
+        examples.select(_lower_case_words(), F.col("known_label").cast("double").alias("label"), "line_count")
+        .select(_learnable_phrases().alias("phrases"), "label", "line_count")
+        .repartition("phrases")
+        .sortWithinPartitions("phrases", "label", "line_count")
     )
+    alerts, total, longest = examples.agg(
+        F.sum(F.col("label") * F.col("line_count")), F.sum("line_count"), F.max(F.size("phrases"))
+    ).first()
+    if not longest or alerts in (0, total):
+        # There is nothing to tell apart, so every line gets the smoothed share of alerts.
+        return model([], np.empty(0), math.log((alerts + 1) / (total - alerts + 1)) if total else -math.inf)
+    vectorizer = CountVectorizer(inputCol="phrases", outputCol="features", vocabSize=MAX_PHRASES).fit(examples)
+    fitted = LogisticRegression(
+        weightCol="line_count", regParam=_RIDGE, standardization=False, maxIter=_MAX_ITERATIONS
+    ).fit(vectorizer.transform(examples))
+    return model(vectorizer.vocabulary, fitted.coefficients.toArray(), fitted.intercept)
 
 
 def _evaluate(examples: DataFrame) -> HeldOutScores:
     def lines_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("weight")).otherwise(0.0))
+        return F.sum(F.when(condition, F.col("line_count")).otherwise(0.0))
 
     actual = F.col("known_label")
     found, raised, alerts = lines_where(_predicted() & actual), lines_where(_predicted()), lines_where(actual)

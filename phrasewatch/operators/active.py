@@ -33,7 +33,33 @@ def active_patterns(ranked: DataFrame, top_k: int = TOP_K) -> list[str]:
 
 
 def active_timeline(ranked: DataFrame, top_k: int = TOP_K) -> DataFrame:
-    """The patterns that were active `as_of` each stored window, when each was last `ranked_at`, and its `slots`.
+    """The patterns that were active `as_of` each stored window, when each was last `ranked_at`, and its `slots`."""
+    return _slot_holders(ranked, top_k).where(is_usable_pattern())
+
+
+def with_matches_as_of(
+    lines: DataFrame, ranked: DataFrame, top_k: int = TOP_K, times: DataFrame | None = None
+) -> DataFrame:
+    """Add `found`: each `pattern`, with its `ranked_at`, that was active at the line's `record_time` and is in it.
+
+    Lines meet their patterns by an equi-join on the minute. `times` may name something cheaper to scan than the
+    lines that holds all their record times, such as the messages before decoding.
+    """
+    time, minute = F.col("record_time"), floor_time("record_time", MINUTE)
+    minutes = (lines if times is None else times).select(minute.alias("minute")).distinct()
+    usable = F.when(is_usable_pattern(), F.struct("pattern", "ranked_at"))
+    timeline = materialize(_slot_holders(ranked, top_k).groupBy("as_of").agg(F.collect_list(usable).alias("active")))
+    spells = _spells(minutes, timeline).join(timeline, "as_of", "left")
+    found = F.filter("active", lambda active: F.contains("log", active["pattern"]))
+    return (
+        join_lookup(lines.withColumn("minute", minute), spells, ["minute"])
+        .where((time >= F.col("valid_from")) & (time < F.col("valid_until")))
+        .select(*lines.columns, found.alias("found"))
+    )
+
+
+def _slot_holders(ranked: DataFrame, top_k: int) -> DataFrame:
+    """The timeline with null and empty patterns too, which take slots like any other.
 
     The rows are numbered through the table, so each window finds its slots by an equi-join on those numbers.
     """
@@ -51,30 +77,12 @@ def active_timeline(ranked: DataFrame, top_k: int = TOP_K) -> DataFrame:
         F.col("window_end").alias("as_of"), F.explode(F.sequence("row_no", F.col("row_no") + slots - 1)).alias("row_no")
     )
     return (
-        wanted.join(numbered.where(is_usable_pattern()), "row_no")
+        wanted.join(numbered, "row_no")
         .groupBy("as_of", "pattern")
         .agg(F.max("window_end").alias("ranked_at"), F.count("*").cast("int").alias("slots"))
     )
 
 
-def match_as_of(lines: DataFrame, ranked: DataFrame, top_k: int = TOP_K, times: DataFrame | None = None) -> DataFrame:
-    """One row per line and matching `pattern` that was active at the line's `record_time`, with `ranked_at`.
-
-    `times` may name something cheaper to scan than the lines that holds all their record times, such as the
-    messages before decoding.
-    """
-    minute = floor_time("record_time", MINUTE)
-    minutes = (lines if times is None else times).select(minute.alias("minute")).distinct()
-    timeline = materialize(active_timeline(ranked, top_k))
-    lookup = _spells(minutes, timeline).join(timeline, "as_of").drop("as_of", "slots")
-    time = F.col("record_time")
-    return (
-        join_lookup(lines.withColumn("minute", minute), lookup, ["minute"])
-        .where((time >= F.col("valid_from")) & (time < F.col("valid_until")) & F.contains("log", "pattern"))
-        .select(*lines.columns, "pattern", "ranked_at")
-    )
-
-
 def _spells(minutes: DataFrame, timeline: DataFrame) -> DataFrame:
     """Cut each minute into the spells during which one `as_of` of the timeline is the newest."""
     moments = (

@@ -16,7 +16,7 @@ from phrasewatch.functions.text import padded
 from phrasewatch.functions.times import MINUTE, add_seconds, floor_time, period_no
 from phrasewatch.operators.matching import contained_patterns, count_match_sets, match_lines, match_table
 from phrasewatch.operators.ordering import even_blocks, select_with_neighbours, top_per_group
-from phrasewatch.session import cached, materialize
+from phrasewatch.session import materialize
 
 _COVER_SCHEMA = pa.schema(
     [("round_no", pa.int32()), ("pattern", pa.string()), ("new_lines", pa.int64()), ("covered_lines", pa.int64())]
@@ -126,21 +126,22 @@ def greedy_cover(lines: DataFrame, patterns: DataFrame, max_picks: int = 20) ->
 
     The lines are matched once. Every pick then works on the distinct sets of patterns that lines match.
     """
+    match_sets = materialize(count_match_sets(lines, patterns))
     picks, covered = [], 0
-    with cached(count_match_sets(lines, patterns)) as uncovered:
-        while len(picks) < max_picks:
-            best = (
-                uncovered.select(F.explode("patterns").alias("pattern"), "line_count")
-                .groupBy("pattern")
-                .agg(F.sum("line_count").alias("new_lines"))
-                .orderBy(F.desc("new_lines"), F.length("pattern").desc(), "pattern")
-                .first()
-            )
-            if best is None:
-                break
-            covered += best.new_lines
-            picks.append({"round_no": len(picks) + 1, **best.asDict(), "covered_lines": covered})
-            uncovered = uncovered.where(~F.array_contains("patterns", best.pattern))
+    while len(picks) < max_picks:
+        picked = F.lit([pick["pattern"] for pick in picks]).cast("array<string>")
+        best = (
+            match_sets.where(~F.arrays_overlap("patterns", picked))
+            .select(F.explode("patterns").alias("pattern"), "line_count")
+            .groupBy("pattern")
+            .agg(F.sum("line_count").alias("new_lines"))
+            .orderBy(F.desc("new_lines"), F.length("pattern").desc(), "pattern")
+            .first()
+        )
+        if best is None:
+            break
+        covered += best.new_lines
+        picks.append({"round_no": len(picks) + 1, **best.asDict(), "covered_lines": covered})
     return lines.sparkSession.createDataFrame(pa.Table.from_pylist(picks, _COVER_SCHEMA))
 
 

@@ -1,7 +1,7 @@
 """Match lines against patterns.
 
 A line matches a pattern, once, if it contains it as a case-sensitive literal substring, also inside a word. The
-method follows the size of the list: a short one is compiled into the scan, a long one becomes a broadcast
+method follows the size of the list: a short one is tried pattern by pattern, a long one becomes a broadcast
 Aho-Corasick automaton, and one too large to broadcast is joined on its leading bytes.
 """
 
@@ -14,7 +14,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_COMPILED_PATTERNS = 128
+MAX_SCANNED_PATTERNS = 40
 MAX_AUTOMATON_BYTES = 4 << 20
 
 _MAX_ANCHOR_BYTES = 32
@@ -23,10 +23,9 @@ _MAX_ANCHOR_BYTES = 32
 def contained_patterns(log: Column, patterns: Sequence[str]) -> Column:
     """The array of those of the non-empty `patterns` that the line contains, sorted by code point."""
     patterns = sorted(set(patterns))
-    if len(patterns) > MAX_COMPILED_PATTERNS:
+    if len(patterns) > MAX_SCANNED_PATTERNS:
         return _search_with_automaton(log, patterns)
-    found = F.array(*(F.when(log.contains(pattern), pattern).otherwise("") for pattern in patterns))
-    return F.array_remove(found.cast("array<string>"), "")
+    return F.filter(F.lit(patterns).cast("array<string>"), lambda pattern: log.contains(pattern))
 
 
 def match_lines(lines: DataFrame, patterns: Sequence[str]) -> DataFrame:

@@ -20,8 +20,12 @@ def file_lines(files: DataFrame, *, keep_empty_files: bool = False) -> DataFrame
 
     With `keep_empty_files`, a file without lines gives one row in which both are null.
     """
-    explode = F.posexplode_outer if keep_empty_files else F.posexplode
-    lines = files.select("*", explode(split_lines("body")).alias("line_no", "log")).drop("body")
+    others = [name for name in files.columns if name != "body"]
+    lines = (
+        files.select(*others, split_lines("body").alias("lines"))
+        .select(*others, F.posexplode_outer("lines").alias("line_no", "log"))
+        .where(F.lit(keep_empty_files) | F.col("line_no").isNotNull())
+    )
     return lines.withColumns({"line_no": F.col("line_no").cast("long") + 1, "log": strip("log")})
 
 
@@ -58,12 +62,13 @@ def decode_lines(messages: DataFrame) -> DataFrame:
 
     This is all that the recognizer needs; the payload's timestamp is not looked at.
     """
-    return _parsed(messages, ["log"]).withColumn("status", _unreadable_status().otherwise(OK)).drop("fields")
+    status = _unreadable_status().otherwise(OK)
+    return _with_fields(messages, with_time=False).withColumn("status", status).drop("is_object")
 
 
 def log_lines(messages: DataFrame) -> DataFrame:
     """The messages that carry a line, with `log` in place of `payload`."""
-    return _parsed(messages, ["log"]).where(F.col("log").isNotNull()).drop("payload", "fields")
+    return _with_fields(messages, with_time=False).where(F.col("log").isNotNull()).drop("payload", "is_object")
 
 
 def decode_entries(messages: DataFrame) -> DataFrame:
@@ -73,22 +78,15 @@ def decode_entries(messages: DataFrame) -> DataFrame:
     1970 to 9999) and `ok`. `stated_seconds` is the timestamp wherever it is numeric. `payload_seconds` is the
     timestamp of a readable message, 0 if it is not numeric, and `payload_time` that instant for an `ok` message.
     """
-    stamp, seconds = F.col("fields.timestamp"), F.col("payload_seconds")
-    timed = F.col("log").isNotNull() & stamp.isNotNull()
-    status = (
-        _unreadable_status()
-        .when(stamp.isNull(), "no_timestamp")
-        .when(~payloads.is_calendar_time(seconds), "bad_time")
-        .otherwise(OK)
-    )
-    return (
-        _parsed(messages, ["log", "timestamp"])
-        .withColumn("stated_seconds", payloads.stated_seconds(stamp))
-        .withColumn("payload_seconds", F.when(timed, F.coalesce("stated_seconds", F.lit(0.0))))
-        .withColumn("payload_time", F.when(payloads.is_calendar_time(seconds), payloads.to_millisecond_time(seconds)))
-        .withColumn("status", status)
-        .drop("fields")
-    )
+    seconds, has_timestamp = F.coalesce("stated_seconds", F.lit(0.0)), F.col("has_timestamp")
+    is_timed = F.col("log").isNotNull() & has_timestamp
+    in_calendar = payloads.is_calendar_time(seconds)
+    columns = {
+        "payload_seconds": F.when(is_timed, seconds),
+        "payload_time": F.when(is_timed & in_calendar, payloads.to_millisecond_time(seconds)),
+        "status": _unreadable_status().when(~has_timestamp, "no_timestamp").when(in_calendar, OK).otherwise("bad_time"),
+    }
+    return _with_fields(messages, with_time=True).withColumns(columns).drop("is_object", "has_timestamp")
 
 
 def time_by_record(entries: DataFrame) -> DataFrame:
@@ -113,16 +111,11 @@ def fail_on_reject(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.assert_true(F.col("status") == OK, complaint).isNull())
 
 
-def _parsed(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+def _with_fields(messages: DataFrame, *, with_time: bool) -> DataFrame:
     payload = F.col("payload")
-    # Filters can't be pushed through a generator, which keeps Spark from parsing again for each of them.
-    once = F.explode(F.array(payloads.parse_payload(payload, fields)))
-    return (
-        messages.withColumn("fields", once)
-        .withColumn("fields", payloads.payload_fields(F.col("fields"), payload))
-        .withColumn("log", payloads.scalar_log(F.col("fields.log"), payload))
-    )
+    fields = payloads.payload_fields(payload, F.col("plain"), with_time=with_time)
+    return messages.withColumn("plain", payloads.plain_line(payload)).select(*messages.columns, fields)
 
 
 def _unreadable_status() -> Column:
-    return F.when(F.col("fields").isNull(), "not_object").when(F.col("log").isNull(), "no_log")
+    return F.when(~F.col("is_object"), "not_object").when(F.col("log").isNull(), "no_log")

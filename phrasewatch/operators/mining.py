@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasewatch.functions.scores import best_first, score
-from phrasewatch.functions.text import join_run, spaced_words
+from phrasewatch.functions.text import join_run, spaced_words, words_of
 from phrasewatch.functions.times import add_seconds, window_end
+from phrasewatch.operators.joins import join_lookup
 from phrasewatch.operators.ordering import top_per_group
 from phrasewatch.operators.segments import count_segments, frequent_words, split_at_rare_words
+from phrasewatch.session import materialize
 from phrasewatch.settings import MAX_WORDS, MIN_OCCURRENCE, TOP_K, WINDOW_SECONDS
 
 PER_WINDOW = ("window_end",)
@@ -93,20 +95,24 @@ def count_lines_per_pattern(
     lines: DataFrame, by: Sequence[str], vocabulary: DataFrame, max_words: int = MAX_WORDS
 ) -> DataFrame:
     """Like `count_patterns`, but `line_count` counts a pattern once per line, however often the line holds it."""
-
-    def patterns_of(spaced):
-        def starting_at(_, place):
-            lengths = F.sequence(F.lit(1), F.least(F.lit(max_words), F.size(spaced) - place))
-            return F.transform(lengths, lambda words: join_run(spaced, place + 1, words))
-
-        return F.flatten(F.transform(spaced, starting_at))
-
-    held = F.array_distinct(F.flatten(F.transform(F.transform("segments", spaced_words), patterns_of)))
-    return (
-        split_at_rare_words(lines.select(*by, "log"), vocabulary)
+    # Only a line that repeats a word can hold a pattern twice. Such lines are kept apart by a `line_key` until their
+    # patterns are distinct; all others have none, and are summed at every step.
+    kept_words = words_of(F.concat_ws(" ", "segments"))
+    repeats_a_word = F.size(F.array_distinct(kept_words)) < F.size(kept_words)
+    line_key = F.when(repeats_a_word, F.unhex(F.md5(F.to_json("segments")))).alias("line_key")
+    once_per_line = F.when(F.col("line_key").isNull(), F.sum("copies")).otherwise(F.max("copies")).alias("copies")
+    segments = (
+        split_at_rare_words(lines, by, vocabulary)
         .groupBy(*by, "segments")
-        .agg(F.sum("copies").alias("copies"))
-        .select(*by, "copies", F.explode(held).alias("pattern"))
+        .agg(F.sum("copies").alias("copies"), line_key)
+        .select(*by, "line_key", "copies", F.explode_outer("segments").alias("segment"))
+        .groupBy(*by, "line_key", F.trim("segment").alias("segment"))
+        .agg(once_per_line)
+    )
+    return (
+        candidate_patterns(segments, "segment", max_words)
+        .groupBy(*by, "line_key", "pattern")
+        .agg(once_per_line)
         .groupBy(*by, "pattern")
         .agg(F.sum("copies").alias("line_count"))
     )
@@ -138,10 +144,7 @@ def sliding_frequent_patterns(lines: DataFrame, span: int, min_occurrence: int =
 
     # A word that is frequent over the span has at least an even share of the minimum in one of its windows.
     notable = frequent_words(lines, PER_WINDOW, math.ceil(min_occurrence / span))
-    vocabulary = (
-        shifted(notable, 1 - span, span - 1).groupBy("window_end", "word_key").agg(F.max("occurrence").alias("occurrence"))
-    )
-    counts = shifted(count_patterns(lines, PER_WINDOW, vocabulary), 0, span - 1)
+    counts = shifted(count_patterns(lines, PER_WINDOW, shifted(notable, 1 - span, span - 1)), 0, span - 1)
     totals = counts.groupBy("window_end", "pattern", "words").agg(F.sum("occurrence").alias("occurrence"))
     return keep_frequent(totals, min_occurrence)
 
@@ -151,9 +154,32 @@ def top_patterns(scored: DataFrame, by: Sequence[str], top_k: int = TOP_K) -> Da
     return top_per_group(scored, by, best_first(), top_k)
 
 
+def best_patterns(
+    lines: DataFrame, by: Sequence[str], min_occurrence: int = MIN_OCCURRENCE, top_k: int = TOP_K
+) -> DataFrame:
+    """The `top_patterns` of the `frequent_patterns`, without counting those that can't get a place."""
+    vocabulary = _contending_words(frequent_words(lines, by, min_occurrence), by, min_occurrence, top_k)
+    return top_patterns(keep_frequent(count_patterns(lines, by, vocabulary), min_occurrence), by, top_k)
+
+
 def recognize(
     lines: DataFrame, min_occurrence: int = MIN_OCCURRENCE, top_k: int = TOP_K, time_column: str = "record_time"
 ) -> DataFrame:
     """The rows of the ranked table for these lines: each minute's best frequent patterns."""
-    frequent = frequent_patterns(in_windows(lines, time_column), PER_WINDOW, min_occurrence)
-    return top_patterns(frequent, PER_WINDOW, top_k).select(*RANKED_COLUMNS)
+    return best_patterns(in_windows(lines, time_column), PER_WINDOW, min_occurrence, top_k).select(*RANKED_COLUMNS)
+
+
+def _contending_words(vocabulary: DataFrame, by: Sequence[str], min_occurrence: int, top_k: int) -> DataFrame:
+    """The frequent words that could be part of a pattern among the best `top_k` of their group.
+
+    Words are patterns too, so the `top_k`-th most frequent word sets a bar that even the longest pattern must reach.
+    The bar rises with the load: where millions of words pass a fixed minimum, still only a few thousand contend.
+    """
+    occurrence, greatest_lead = F.col("occurrence"), 2 ** (MAX_WORDS - 1)
+    leaders = vocabulary.where(occurrence > min_occurrence * greatest_lead)
+    if leaders.isEmpty():
+        return vocabulary
+    last_place = top_per_group(leaders, by, [occurrence.desc()], top_k).where(F.col("place") == top_k)
+    bars = last_place.select(*by, occurrence.alias("bar"))
+    with_bars = join_lookup(vocabulary, bars, by, "left") if by else vocabulary.withColumn("bar", bars.scalar())
+    return materialize(with_bars.where(occurrence * greatest_lead >= F.coalesce("bar", F.lit(0))).drop("bar"))

@@ -5,51 +5,66 @@ of frequent words. Ids, times and numbers are what makes log lines differ, and t
 them repeats endlessly and collapses before the shuffle.
 
 A *vocabulary* names the words that are kept. It has the columns `word_key` and `occurrence`; any others are its
-scope, such as the window in which the word is frequent. Keeping too many words costs time but changes no count,
-which is why words may be hashed and looked up in a Bloom filter.
+*scope*, such as the window in which the word is frequent. Keeping too many words costs time but changes no count,
+which is why words and scopes may be hashed.
+
+A row of `lines` stands for one line, or for as many as its column `copies` says, if it has one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import zlib
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from phrasewatch.functions.lookups import HashFilter
 from phrasewatch.session import materialize
 
-# The most vocabulary entries that are collected into a filter: 8 MB of hashes.
-MAX_FILTER_WORDS = 1_000_000
+# The most vocabulary entries that are broadcast: 32 MB of hashes.
+MAX_BROADCAST_WORDS = 4_000_000
 
 
 def frequent_words(lines: DataFrame, by: Sequence[str], min_occurrence: int) -> DataFrame:
-    """The vocabulary of the words that occur at least `min_occurrence` times in their group of lines."""
-    return (
-        lines.select(*by, F.explode(F.split("log", " ")).alias("word"))
+    """The vocabulary of the words that occur at least `min_occurrence` times in their group of lines.
+
+    This is a full pass over the lines, so it is computed at once and kept.
+    """
+    return materialize(
+        lines.select(*by, _copies(lines), F.explode(F.split("log", " ")).alias("word"))
         .where(F.col("word") != "")
-        .groupBy(*by, F.xxhash64("word").alias("word_key"))
-        .agg(F.count("*").alias("occurrence"))
+        .groupBy(*by, "word")
+        .agg(F.sum("copies").alias("occurrence"))
         .where(F.col("occurrence") >= min_occurrence)
+        .select(*by, word_key(F.col("word")), "occurrence")
     )
 
 
-def split_at_rare_words(lines: DataFrame, vocabulary: DataFrame, *, keep_next_word: bool = False) -> DataFrame:
-    """Replace `log` by the array of its `segments`, and by `copies`, the number of lines that the row stands for.
+def word_key(word: Column) -> Column:
+    """The hash by which a vocabulary names a word. CRC-32 is one that Spark and Python both have built in."""
+    return F.crc32(word).alias("word_key")
 
-    With `keep_next_word`, each segment also holds the rare word that ended it.
 
-    A vocabulary that fits into the filter is applied where the lines are read. Of a larger one, only the heaviest
-    words go into the filter; the others are looked up by a join, which therefore has no hot key.
+def split_at_rare_words(
+    lines: DataFrame, by: Sequence[str], vocabulary: DataFrame, *, keep_next_word: bool = False
+) -> DataFrame:
+    """Rows of the `by` columns, the `segments` of a line, and the number of lines (`copies`) that were cut alike.
+
+    A segment may have spaces around it, or be blank. With `keep_next_word`, it also holds the rare word that ended it.
+    The scope of the vocabulary must be among the `by` columns.
     """
     scope = [name for name in vocabulary.columns if name not in ("word_key", "occurrence")]
-    entries = materialize(vocabulary.select(F.xxhash64(*scope, "word_key").alias("entry"), "occurrence"))
-    inline = entries.select("entry").limit(MAX_FILTER_WORDS + 1).toArrow()["entry"]
-    if len(inline) <= MAX_FILTER_WORDS:
-        cut = _with_cuts(lines.withColumn("copies", F.lit(1)), scope, HashFilter(inline.to_numpy()))
-    else:
-        cut = _with_cuts_by_join(lines, scope, entries)
-    return cut.withColumn("segments", _between_cuts(keep_next_word)).drop("log", "pieces", "cuts")
+    scope_key = F.xxhash64(*scope, F.lit(0))
+    entries = vocabulary.select(scope_key.bitwiseXOR(F.col("word_key")).alias("entry"), "occurrence")
+    keyed = lines.where(F.col("log") != "").select(*by, "log", _copies(lines), scope_key.alias("scope_key"))
+    if entries.count() <= MAX_BROADCAST_WORDS:
+        return _split_by_broadcast(keyed, list(by), entries, keep_next_word)
+    return _split_by_join(keyed, list(by), entries, keep_next_word)
 
 
 def count_segments(
@@ -57,57 +72,74 @@ def count_segments(
 ) -> DataFrame:
     """One row per group and distinct `segment`, with its number of `copies`."""
     return (
-        split_at_rare_words(lines.select(*by, "log"), vocabulary, keep_next_word=keep_next_word)
-        # An inner explode would add a filter on the array, for which every line would be cut a second time.
+        split_at_rare_words(lines, by, vocabulary, keep_next_word=keep_next_word)
         .select(*by, "copies", F.explode_outer("segments").alias("segment"))
-        .where(F.col("segment").isNotNull())
+        .withColumn("segment", F.trim("segment"))
+        .where(F.col("segment") != "")
         .groupBy(*by, "segment")
         .agg(F.sum("copies").alias("copies"))
     )
 
 
-def _entry(scope: Sequence[str], word: Column) -> Column:
-    return F.xxhash64(*scope, F.xxhash64(word))
-
-
-def _with_cuts(lines: DataFrame, scope: Sequence[str], known: HashFilter) -> DataFrame:
-    """Add `pieces`, the line split at every space, and `cuts`, the places of the words that the filter rejects."""
+def _copies(lines: DataFrame) -> Column:
+    return F.col("copies") if "copies" in lines.columns else F.lit(1).cast("long").alias("copies")
 
-    def place_if_rare(piece: Column, place: Column) -> Column:
-        return F.when((piece == "") | known.might_contain(_entry(scope, piece)), -1).otherwise(place)
-
-    return lines.withColumn("pieces", F.split("log", " ")).withColumn(
-        "cuts", F.array_remove(F.transform("pieces", place_if_rare), -1)
-    )
 
+def _split_by_broadcast(lines: DataFrame, by: list[str], entries: DataFrame, keep_next_word: bool) -> DataFrame:
+    """Cut the lines where they are read.
 
-def _with_cuts_by_join(lines: DataFrame, scope: Sequence[str], entries: DataFrame) -> DataFrame:
-    # Fewer than MAX_FILTER_WORDS words can each hold more than one such share of all occurrences.
-    share = entries.agg(F.sum("occurrence")).first()[0] / MAX_FILTER_WORDS
-    heavy = entries.where(F.col("occurrence") > share).select("entry").toArrow()["entry"]
-    line_key = F.unhex(F.sha2(F.concat_ws(" ", F.xxhash64(*scope, F.lit(0)), "log"), 256))
-    distinct = lines.groupBy(*lines.columns).agg(F.count("*").alias("copies")).withColumn("line_key", line_key)
-    cuts = (
-        _with_cuts(distinct, scope, HashFilter(heavy.to_numpy()))
-        .withColumn("cut", F.explode_outer("cuts"))
-        .where(F.col("cut").isNotNull())
-        .select("line_key", "cut", _entry(scope, F.get("pieces", "cut")).alias("entry"))
+    Spark interprets its array functions item by item. Arrow's kernels look up a whole batch of words at once, which
+    takes a fifth of the time.
+    """
+    known = lines.sparkSession.sparkContext.broadcast(pd.Index(entries.toArrow()["entry"].unique().to_numpy()))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cut = b"\xff"  # No UTF-8 text holds this byte.
+        for batch in batches:
+            line_words = pc.split_pattern(batch["log"].cast(pa.binary()), " ")
+            words, line_of_word = line_words.values, line_words.value_parent_indices()
+            encoded = words.dictionary_encode()
+            keys = np.fromiter(map(zlib.crc32, encoded.dictionary.to_numpy(zero_copy_only=False)), np.int64)
+            wanted = batch["scope_key"].take(line_of_word).to_numpy() ^ keys[encoded.indices.to_numpy()]
+            # Empty words stand for repeated spaces, which belong to the pattern.
+            is_kept = (known.value.get_indexer(wanted) >= 0) | (pc.binary_length(words).to_numpy() == 0)
+            if keep_next_word:
+                ending = pc.if_else(np.roll(is_kept, 1), pc.binary_join_element_wise(words, cut, b""), cut)
+            words = pc.if_else(is_kept, words, ending if keep_next_word else cut)
+            marked = pc.binary_join(pa.ListArray.from_arrays(line_words.offsets, words), b" ")
+            alike = pa.table(batch).append_column("marked", marked).group_by([*by, "marked"], use_threads=False)
+            counted = alike.aggregate([("copies", "sum")]).rename_columns({"copies_sum": "copies"})
+            segments = pc.split_pattern(counted["marked"], cut).cast(pa.list_(batch["log"].type))
+            yield from counted.select([*by, "copies"]).append_column("segments", segments).to_batches()
+
+    added = StructType.fromDDL("copies bigint, segments array<string>")
+    return lines.mapInArrow(split, StructType([*lines.select(*by).schema, *added]))
+
+
+def _split_by_join(lines: DataFrame, by: list[str], entries: DataFrame, keep_next_word: bool) -> DataFrame:
+    """Look the words up by a join. The heaviest are taken out by a broadcast first, so that it has no hot key."""
+    # Fewer than MAX_BROADCAST_WORDS entries can each hold more than one such share of all occurrences.
+    share = entries.agg(F.sum("occurrence")).first()[0] / MAX_BROADCAST_WORDS
+    line_key = F.unhex(F.sha2(F.concat_ws(" ", "scope_key", "log"), 256))
+    distinct = lines.groupBy(*by, "scope_key", "log").agg(F.sum("copies").alias("copies"), line_key.alias("line_key"))
+    rare_places = (
+        distinct.select("line_key", "scope_key", F.posexplode(F.split("log", " ")).alias("place", "word"))
+        .where(F.col("word") != "")
+        .select("line_key", "place", F.col("scope_key").bitwiseXOR(word_key(F.col("word"))).alias("entry"))
+        .join(F.broadcast(entries.where(F.col("occurrence") > share)), "entry", "left_anti")
         .join(entries.hint("merge"), "entry", "left_anti")
         .groupBy("line_key")
-        .agg(F.sort_array(F.collect_set("cut")).alias("cuts"))
+        .agg(F.sort_array(F.collect_set("place")).alias("cuts"))
     )
-    return (
-        distinct.join(cuts, "line_key", "left")
-        .withColumns({"pieces": F.split("log", " "), "cuts": F.coalesce("cuts", F.array().cast("array<int>"))})
-        .drop("line_key")
-    )
-
 
-def _between_cuts(keep_next_word: bool) -> Column:
     def segment(before: Column, after: Column) -> Column:
         length = after - before if keep_next_word else after - before - 1
-        text = F.trim(F.array_join(F.slice("pieces", before + 2, length), " "))
-        return F.when(after - before > 1, text).otherwise("")
+        return F.array_join(F.slice("words", before + 2, length), " ")
 
-    starts, ends = F.concat(F.array(F.lit(-1)), "cuts"), F.concat("cuts", F.array(F.size("pieces")))
-    return F.array_remove(F.zip_with(starts, ends, segment), "")
+    cuts = F.coalesce("cuts", F.array().cast("array<int>"))
+    segments = F.zip_with(F.array_prepend(cuts, -1), F.array_append(cuts, F.size("words")), segment)
+    return (
+        distinct.join(rare_places, "line_key", "left")
+        .withColumn("words", F.split("log", " "))
+        .select(*by, "copies", segments.alias("segments"))
+    )

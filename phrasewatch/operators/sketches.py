@@ -1,61 +1,95 @@
-"""Estimates from mergeable sketches of fixed size: one pass over the lines, and no pattern is ever shuffled."""
+"""Reports that rest on sketches of fixed size, so that the countless rare words and patterns are never shuffled."""
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phrasewatch.functions.text import spaced_words, words_of
 from phrasewatch.functions.times import DAY, micros
 from phrasewatch.operators.matching import match_table
-from phrasewatch.operators.mining import candidate_patterns
+from phrasewatch.operators.mining import count_patterns
 from phrasewatch.operators.ordering import with_preceding
-from phrasewatch.session import materialize
+from phrasewatch.operators.segments import word_key
+from phrasewatch.session import materialize, session_settings
+from phrasewatch.settings import MAX_WORDS
 
 # 2^14 HyperLogLog registers: a standard error of 0.8%, and next to none for small counts.
 _HLL_BITS = 14
-# A frequent-items sketch that tracks n items overcounts by at most this many n-ths of its input.
-_OVERCOUNT_PER_ITEM = 2.625
-# The tasks' sketches are merged in this many groups first, so that no task has to merge them all.
-_MERGE_GROUPS = 256
+# A frequent-items sketch that tracks n items reports every item with more than this many n-ths of its input.
+_SURELY_REPORTED = 5.25
+# The tasks' sketches are merged in this many groups, so that no task has to merge them all.
+_MERGE_GROUPS = 64
+# By default a task that meets more than 128 groups stops sketching them in memory and sorts all its rows.
+_MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024"}
 
 
-def heavy_patterns(lines: DataFrame, min_share: float = 0.005, tolerance: float = 0.001) -> DataFrame:
-    """For each length, the patterns that take at least `min_share` of its `positions`.
+def heavy_patterns(lines: DataFrame, min_share: float = 0.005) -> DataFrame:
+    """For each number of `words`, the patterns that take at least `min_share` of all `positions` of that length.
 
-    Patterns that fall short by less than `tolerance` may be listed too, and `estimated_occurrence` is off by at most
-    half the tolerance.
+    Sketches name the few words of which such a pattern can be made, and a second pass counts only patterns of those
+    words. That pass makes `estimated_occurrence` exact.
     """
-    tracked = math.ceil(_OVERCOUNT_PER_ITEM / (tolerance / 2))
-    most_listed = math.ceil(1 / (min_share - tolerance))
-    merged = F.call_function("approx_top_k_combine", "sketch", F.lit(tracked))
-    return (
-        candidate_patterns(lines.select((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"), "log"))
-        .groupBy("words", "merge_group")
+    # A line with a pattern of n words has at most n words per position of that length. Each word of a heavy pattern
+    # therefore has an n-th of its share in the lines of at least n words, and so in one group of those lines.
+    tracked = math.ceil(_SURELY_REPORTED * MAX_WORDS / min_share)
+    line_words = F.least(F.size("all_words"), F.lit(MAX_WORDS)).alias("line_words")
+    least_count = F.floor(min_share * F.col("word_count") / F.col("line_words"))
+    groups = materialize(
+        lines.select((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"), words_of("log").alias("all_words"))
+        .select("merge_group", line_words, F.posexplode_outer("all_words").alias("place", "word"))
+        .where(F.col("place").isNotNull())
+        .groupBy("merge_group", "line_words")
         .agg(
-            F.count("*").alias("positions"),
-            F.call_function("approx_top_k_accumulate", "pattern", F.lit(tracked)).alias("sketch"),
+            F.count_if(F.col("place") == 0).alias("line_count"),
+            F.count("word").alias("word_count"),
+            F.call_function("approx_top_k", "word", F.lit(tracked), F.lit(tracked)).alias("common"),
         )
+        .withColumn("common", F.filter("common", lambda word: word["count"] >= least_count))
+    )
+    vocabulary = groups.select(F.inline("common")).select(word_key(F.col("item")), F.col("count").alias("occurrence"))
+    words = F.col("words")
+    positions = (
+        groups.withColumn("words", F.explode(F.sequence(F.lit(1), "line_words")))
         .groupBy("words")
-        .agg(F.sum("positions").alias("positions"), merged.alias("sketch"))
-        .select("words", "positions", F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(most_listed))))
-        .where(F.col("count") >= (min_share - tolerance / 2) * F.col("positions"))
-        .select(F.col("item").alias("pattern"), "words", "positions", F.col("count").alias("estimated_occurrence"))
+        .agg(F.sum(F.col("word_count") - (words - 1) * F.col("line_count")).alias("positions"))
+    )
+    return (
+        count_patterns(lines, [], vocabulary)
+        .join(F.broadcast(positions), "words")  # One row per length.
+        .where(F.col("occurrence") / F.col("positions") >= min_share)
+        .select("pattern", "words", "positions", F.col("occurrence").alias("estimated_occurrence"))
     )
 
 
 def distinct_pattern_estimates(lines: DataFrame) -> DataFrame:
-    """Per `window_end`: all pattern positions, and about how many different patterns it and all up to it have."""
-    sketch = F.col("sketch")
+    """Per `window_end`: all pattern positions, and about how many different patterns it and all up to it have.
+
+    No pattern is put together as text: its hash is that of the pattern one word shorter, taken on by one word.
+    """
+    starts = (
+        lines.select("window_end", spaced_words("log").alias("spaced"))
+        .select("*", F.posexplode_outer("spaced").alias("place", "word"), F.lit(0).alias("stem"))
+        .where(F.col("place").isNotNull())
+    )
+    for ahead in range(MAX_WORDS):
+        word = F.get("spaced", F.col("place") + ahead)
+        key = F.when(word.isNotNull(), F.xxhash64("stem", F.rtrim(word)))
+        starts = starts.withColumns({f"key_{ahead}": key, "stem": F.xxhash64("stem", word)})
+    per_length = [F.hll_sketch_agg(f"key_{ahead}", _HLL_BITS) for ahead in range(MAX_WORDS)]
     windows = (
-        candidate_patterns(lines.select("window_end", "log"))
-        .select("window_end", F.xxhash64("pattern").alias("pattern_key"))
+        starts.withColumn("positions", F.least(F.size("spaced") - F.col("place"), F.lit(MAX_WORDS)))
         .groupBy("window_end")
-        .agg(F.count("*").alias("positions"), F.hll_sketch_agg("pattern_key", _HLL_BITS).alias("sketch"))
+        .agg(F.sum("positions").alias("positions"), reduce(F.hll_union, per_length).alias("sketch"))
     )
+    with session_settings(lines.sparkSession, _MANY_SKETCHES):
+        windows = materialize(windows)
+    sketch = F.col("sketch")
     return with_preceding(
-        materialize(windows),
+        windows,
         "earlier",
         sketch,
         aggregate=F.hll_union_agg,

@@ -58,7 +58,9 @@ def rising_patterns(
 
 def masked_frequent_patterns(lines: DataFrame, by: Sequence[str], min_occurrence: int = MIN_OCCURRENCE) -> DataFrame:
     """Frequent patterns after every word with a digit has become a wildcard. Wildcards alone make no pattern."""
-    frequent = mining.frequent_patterns(lines.withColumn("log", mask_numbers("log")), by, min_occurrence)
+    # Masked lines repeat so much that it pays to mask them once and mine the distinct ones.
+    masked = materialize(lines.groupBy(*by, mask_numbers("log").alias("log")).agg(F.count("*").alias("copies")))
+    frequent = mining.frequent_patterns(masked, by, min_occurrence)
     return frequent.where(F.size(F.array_remove(words_of("pattern"), WILDCARD)) > 0)
 
 
@@ -66,9 +68,7 @@ def signature_patterns(lines: DataFrame, min_lines: int, top_k: int) -> DataFram
     """Per `source_name`, the patterns of whose lines it has the greatest share, if it has `min_lines` of them."""
     lines = lines.where(F.col("source_name").isNotNull())
     # A word that matters on one host is kept on all, so that the totals over all hosts are complete.
-    vocabulary = (
-        frequent_words(lines, ["source_name"], min_lines).groupBy("word_key").agg(F.sum("occurrence").alias("occurrence"))
-    )
+    vocabulary = frequent_words(lines, ["source_name"], min_lines).drop("source_name")
     counts = mining.count_lines_per_pattern(lines, ["source_name"], vocabulary)
     totals = counts.groupBy("pattern").agg(F.sum("line_count").alias("all_lines"))
     shares = (
@@ -85,7 +85,7 @@ def signature_patterns(lines: DataFrame, min_lines: int, top_k: int) -> DataFram
 
 def best_patterns_with_reach(lines: DataFrame, min_occurrence: int, top_k: int) -> DataFrame:
     """The `top_k` patterns of all lines together, with how many lines (`line_count`) and `sources` hold each."""
-    best = materialize(mining.top_patterns(mining.frequent_patterns(lines, [], min_occurrence), [], top_k))
+    best = materialize(mining.best_patterns(lines, [], min_occurrence, top_k))
     whole_words = [pattern for (pattern,) in best.select(padded("pattern")).limit(top_k).collect()]
     reach = (
         match_lines(lines.select("source_name", padded("log").alias("log")), whole_words)

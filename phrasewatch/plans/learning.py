@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phrasewatch.models.alerts import classify_lines
+from phrasewatch.models.alerts import classify_lines, train_alert_model
 from phrasewatch.models.anomalies import rank_unusual_minutes
 from phrasewatch.models.forecast import forecast_rates
 from phrasewatch.models.regimes import cluster_minutes
@@ -24,8 +24,9 @@ def learn_line_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_line_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with the probability that it needs action. The held-out precision, recall and F1 are logged."""
-    predictions, _ = classify_lines(inputs.messages(spark, data_dir), read_table(spark, data_dir, "alert_labels"))
-    return predictions
+    messages, labels = inputs.messages(spark, data_dir), read_table(spark, data_dir, "alert_labels")
+    model, _ = train_alert_model(messages, labels)
+    return classify_lines(messages, labels, model)
 
 
 def pattern_rate_forecast(spark: SparkSession, data_dir: str, start: datetime = FORECAST_START) -> DataFrame:

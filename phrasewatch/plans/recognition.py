@@ -126,15 +126,13 @@ def top_patterns_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_patterns_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's ten best patterns."""
     lines = inputs.lines(spark, data_dir).select(source_or_unknown(), "log")
-    frequent = mining.frequent_patterns(lines, ["source_name"], min_occurrence=30)
-    return mining.top_patterns(frequent, ["source_name"], top_k=10).select("source_name", *_PLACED)
+    return mining.best_patterns(lines, ["source_name"], min_occurrence=30, top_k=10).select("source_name", *_PLACED)
 
 
 def top_patterns_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored file's five best patterns."""
     lines = file_lines(read_table(spark, data_dir, "log_files", spread=True))
-    frequent = mining.frequent_patterns(lines, ["file_id"], min_occurrence=10)
-    return mining.top_patterns(frequent, ["file_id"], top_k=5).select("file_id", *_PLACED)
+    return mining.best_patterns(lines, ["file_id"], min_occurrence=10, top_k=5).select("file_id", *_PLACED)
 
 
 def source_signature_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +143,7 @@ def source_signature_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_line_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 best patterns of the lines that no active pattern matches."""
     lines = unmatched_lines(inputs.lines(spark, data_dir), inputs.active(spark, data_dir))
-    return mining.top_patterns(mining.frequent_patterns(lines, []), [], top_k=50).select(*_PLACED)
+    return mining.best_patterns(lines, [], top_k=50).select(*_PLACED)
 
 
 def approx_frequent_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,22 +9,28 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Settings that Spark reads once, as it starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression doubles the time it takes to plan a micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A running deployment cycles through more than the default 100 generated classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Keep streaming state off the heap and upload only its changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(app_name: str = "phrasewatch", overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's defaults; what spark-submit or `overrides` sets comes first."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    spark = builder.config(map=dict(overrides or {})).getOrCreate()
+    """A session tuned for the jobs. Any other session gives the same results.
+
+    `overrides` comes before both sets of settings, and what spark-submit sets comes before `SESSION_DEFAULTS`.
+    """
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(overrides or {})}).getOrCreate()
     given = spark.sparkContext.getConf()
     for name, value in SESSION_DEFAULTS.items():
         if not given.contains(name):
@@ -70,11 +76,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one SQL setting inside the block. A streaming query started there keeps it for life."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings inside the block. A streaming query started there keeps them for life."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,13 +1,14 @@
-"""Parquet tables that a retried write can't double and a stopped write can't damage.
+"""Folders of plain Parquet files that a retried write can't double and a stopped write can't damage.
 
-Every write goes to a hidden folder and is published by one rename. Nothing published is ever changed or deleted.
+Spark's `overwrite` mode deletes before it writes, and `append` repeats a replayed micro-batch. Here every write goes
+to a hidden folder instead, and is published by one rename. Nothing published is ever changed or deleted.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,15 @@ from phrasewatch.functions.times import utc_day
 from phrasewatch.sources.folders import Draft, Folder, literal_glob
 
 
+class _Part(NamedTuple):
+    """The folder of one date within one write."""
+
+    path: str
+    is_rewrite: bool
+    number: int
+    day: str
+
+
 class _ParquetFolders:
     def __init__(self, folder: Folder, schema: str) -> None:
         self.folder = folder
@@ -25,19 +35,19 @@ class _ParquetFolders:
     def _columns(self) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in self.schema]
 
-    def _read(self, parts: Iterable[str]) -> DataFrame:
-        paths = [literal_glob(f"{self.folder.path}/{part}") for part in parts]
-        if paths:
-            return self.folder.spark.read.schema(self.schema).parquet(*paths)
+    def _read(self, paths: Iterable[str]) -> DataFrame:
+        globs = [literal_glob(f"{self.folder.path}/{path}") for path in paths]
+        if globs:
+            return self.folder.spark.read.schema(self.schema).parquet(*globs)
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.folder.spark.range(0).select(*nulls).limit(0)
 
 
 class DailyTable(_ParquetFolders):
-    """A table in folders by the UTC date of `time_column`, which streams append to and batch jobs rewrite.
+    """A table in folders by the UTC date of `time_column`, which one job appends to and batch jobs rewrite.
 
-        appended/<number>_<token>/day=<date>/          one folder per appended batch
-        rewritten/<number>_<last append>/day=<date>/   replaces all that was written for that date before
+        appended/<number>_<token>/day=<date>/      one folder per appended batch
+        rewritten/<number>_<revision>/day=<date>/  replaces what that date held up to the append of this number
 
     A rewrite names the last append that it has seen, so it may run while a stream goes on appending.
     """
@@ -48,7 +58,7 @@ class DailyTable(_ParquetFolders):
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or just some of its dates. Later writes don't affect the result."""
-        return self._read_days(_live_parts(self._parts()), days)
+        return self._read_days(_current(self._parts()), days)
 
     def read_stream(self) -> DataFrame:
         """The appended rows as a stream. Rewrites are not repeated in it."""
@@ -58,32 +68,34 @@ class DailyTable(_ParquetFolders):
 
     def read_newest(self, row_count: int) -> DataFrame:
         """Enough of the newest dates to hold `row_count` rows, or the whole table."""
-        live = _live_parts(self._parts())
-        days, taken = sorted(live, key=_calendar_order, reverse=True), 2
-        while taken < len(days) and self._read_days(live, days[:taken]).limit(row_count).count() < row_count:
+        parts = _current(self._parts())
+        days, taken = sorted({part.day for part in parts}, key=_calendar_order, reverse=True), 2
+        while taken < len(days) and self._read_days(parts, days[:taken]).limit(row_count).count() < row_count:
             taken *= 2
-        return self._read_days(live, days[:taken])
+        return self._read_days(parts, days[:taken])
 
     def read_span_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows that could have the same time as one of `rows`: those of their dates and time range."""
-        live = _live_parts(self._parts())
-        time = F.unix_micros(self.time_column)
-        spans = rows.groupBy(utc_day(self.time_column)).agg(F.min(time), F.max(time)).collect() if live else []
+        parts = _current(self._parts())
+        time, day = F.unix_micros(self.time_column), utc_day(self.time_column).cast("string")
+        spans = rows.groupBy(day).agg(F.min(time), F.max(time)).collect() if parts else []
         if not spans:
             return self._read([])
         days, firsts, lasts = zip(*spans)
         first, last = F.timestamp_micros(F.lit(min(firsts))), F.timestamp_micros(F.lit(max(lasts)))
-        return self._read_days(live, days).where(F.col(self.time_column).between(first, last))
+        return self._read_days(parts, days).where(F.col(self.time_column).between(first, last))
 
     def days_of(self, rows: DataFrame, time_column: str | None = None) -> list[str]:
         """The dates under which these rows would be stored."""
-        return [day for (day,) in rows.select(utc_day(time_column or self.time_column)).distinct().collect()]
+        days = rows.select(utc_day(time_column or self.time_column).alias("day")).distinct()
+        return [day for (day,) in days.select(F.col("day").cast("string")).collect()]
 
     def last_id(self, column: str) -> int:
-        """The greatest value of a column that rises from one append to the next; -1 in an empty table."""
-        parts = self._parts()
-        newest = [part for part in parts if part.startswith(f"appended/{_last_number(parts, 'appended'):010d}_")]
-        greatest = self._read(newest or parts).agg(F.max(column)).first()[0] if parts else None
+        """The greatest value ever stored of a column that rises from one append to the next; -1 in a new table."""
+        appends = self.folder.glob("appended/*")
+        is_last_write = appends and _last_number(appends) > _last_number(self.folder.glob("rewritten/*"))
+        paths = self.folder.glob(f"{appends[-1]}/day=*") if is_last_write else [part.path for part in self._parts()]
+        greatest = self._read(paths).agg(F.max(column)).first()[0] if paths else None
         return -1 if greatest is None else greatest
 
     def has(self, token: str) -> bool:
@@ -95,53 +107,66 @@ class DailyTable(_ParquetFolders):
         if token and self.has(token):
             return False
         draft = self._draft(rows)
-        if draft.glob("day=*"):
-            number = _last_number(self.folder.glob("appended/*"), "appended") + 1
-            draft.publish_as(self.folder / f"appended/{number:010d}_{token or uuid.uuid4().hex}")
-        else:
-            draft.discard()
+        number = _last_number(self.folder.glob("{appended,rewritten}/*")) + 1
+        self._publish(draft, f"appended/{number:010d}_{token or uuid.uuid4().hex}")
         return True
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], days: Collection[str] | None = None) -> None:
         """Replace the rows of some dates, or of all, by what `change` makes of them. Other dates keep their files."""
-        parts = self._parts()
-        live = _live_parts(parts)
-        draft = self._draft(change(self._read_days(live, days)))
-        strays = set() if days is None else set(map(_day, draft.glob("day=*"))) - set(days)
-        if strays:
-            raise ValueError(f"the rewrite of {self.folder.path} made rows for other dates: {sorted(strays)}")
-        for day in live if days is None else days:
+        rewrites, parts = self.folder.glob("rewritten/*"), self._parts()
+        draft = self._draft(change(self._read_days(_current(parts), days)))
+        written = set(map(_day, draft.glob("day=*")))
+        replaced = written | {part.day for part in parts} if days is None else set(days)
+        if written - replaced:
+            raise ValueError(f"rewriting {self.folder.path} made rows for other dates: {sorted(written - replaced)}")
+        for day in replaced - written:
             # A date that has lost all its rows is replaced by an empty folder.
             (draft / f"day={day}").create()
-        number = _last_number(parts, "rewritten")
-        if number != _last_number(self._parts(), "rewritten"):
+        if rewrites != self.folder.glob("rewritten/*"):
             raise RuntimeError(f"another job rewrote {self.folder.path} meanwhile; run this one again")
-        if draft.glob("day=*"):
-            draft.publish_as(self.folder / f"rewritten/{number + 1:010d}_{_last_number(parts, 'appended'):010d}")
-        else:
-            draft.discard()
+        revision = int(rewrites[-1].rpartition("_")[2]) + 1 if rewrites else 1
+        self._publish(draft, f"rewritten/{_last_number(part.path for part in parts):010d}_{revision:010d}")
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
         self.rewrite(lambda _: rows)
 
+    def upsert(self, rows: DataFrame, key: list[str], replacing: DataFrame | None = None) -> None:
+        """Put `rows` in place of the stored rows whose key is among theirs, or among those of `replacing`.
+
+        The key must include the time column; only the dates concerned are rewritten.
+        """
+        gone = rows if replacing is None else replacing
+        self.rewrite(lambda stored: stored.join(gone, key, "left_anti").unionByName(rows), self.days_of(gone))
+
     def superseded_folders(self) -> list[str]:
-        """The folders that rewrites have replaced. Their owner may expire them once no reader is that far behind."""
+        """The writes that rewrites have wholly replaced. They may be expired once no reader is that far behind."""
         parts = self._parts()
-        live = {part for day_parts in _live_parts(parts).values() for part in day_parts}
-        return [f"{self.folder.path}/{part}" for part in parts if part not in live]
+        in_use = {_write_of(part) for part in _current(parts)}
+        # The last append stays, because it may be all that is left of the greatest id.
+        last = _last_number(part.path for part in parts)
+        spent = {_write_of(part) for part in parts if part.is_rewrite or part.number < last} - in_use
+        return [f"{self.folder.path}/{write}" for write in sorted(spent)]
 
-    def _parts(self) -> list[str]:
-        return self.folder.glob("{appended,rewritten}/*/day=*")
+    def _parts(self) -> list[_Part]:
+        paths = self.folder.glob("{appended,rewritten}/*/day=*")
+        return [_Part(path, path.startswith("rewritten"), _number(path), _day(path)) for path in paths]
 
-    def _read_days(self, live: dict[str, list[str]], days: Collection[str] | None) -> DataFrame:
-        return self._read(part for day in live if days is None or day in days for part in live[day])
+    def _read_days(self, parts: Iterable[_Part], days: Collection[str] | None) -> DataFrame:
+        return self._read(part.path for part in parts if days is None or part.day in days)
 
     def _draft(self, rows: DataFrame) -> Draft:
         draft = Draft(self.folder)
-        rows.select(*self._columns(), utc_day(self.time_column).alias("day")).write.parquet(draft.path, partitionBy="day")
+        dated = rows.select(*self._columns(), utc_day(self.time_column).alias("day"))
+        dated.write.parquet(draft.path, partitionBy="day")
         return draft
 
+    def _publish(self, draft: Draft, name: str) -> None:
+        if draft.glob("day=*"):
+            draft.publish_as(self.folder / name)
+        else:
+            draft.discard()
+
 
 class SnapshotTable(_ParquetFolders):
     """A keyed table that is written whole each time, to `versions/<number>_<token>/`; the newest version counts."""
@@ -157,40 +182,40 @@ class SnapshotTable(_ParquetFolders):
             return False
         draft = Draft(self.folder)
         rows.select(*self._columns()).write.parquet(draft.path)
-        number = _last_number(versions, "versions") + 1
-        draft.publish_as(self.folder / f"versions/{number:010d}_{token or uuid.uuid4().hex}")
+        draft.publish_as(self.folder / f"versions/{_last_number(versions) + 1:010d}_{token or uuid.uuid4().hex}")
         return True
 
     def superseded_folders(self) -> list[str]:
-        """All versions but the newest. Their owner may expire them."""
+        """All versions but the newest. They may be expired."""
         return [f"{self.folder.path}/{version}" for version in self._versions()[:-1]]
 
     def _versions(self) -> list[str]:
         return self.folder.glob("versions/*")
 
 
-def _number(part: str) -> int:
-    return int(part.split("/")[1].partition("_")[0])
+def _current(parts: list[_Part]) -> list[_Part]:
+    """Of parts sorted by path, each date's newest rewrite and the appends that came after it."""
+    rewrites = {part.day: part for part in parts if part.is_rewrite}
+    appends = [part for part in parts if part.day not in rewrites or part.number > rewrites[part.day].number]
+    return [*rewrites.values(), *appends]
 
 
-def _day(part: str) -> str:
-    return part.rpartition("day=")[2]
+def _write_of(part: _Part) -> str:
+    return part.path.rpartition("/")[0]
 
 
-def _calendar_order(day: str) -> tuple[int, str]:
-    return int(day[:-6]), day[-5:]
+def _number(path: str) -> int:
+    return int(path.split("/")[1].partition("_")[0])
+
 
+def _last_number(paths: Iterable[str]) -> int:
+    return max(map(_number, paths), default=0)
 
-def _last_number(parts: Iterable[str], kind: str) -> int:
-    return max((_number(part) for part in parts if part.startswith(kind)), default=0)
 
+def _day(path: str) -> str:
+    return path.rpartition("day=")[2]
 
-def _live_parts(parts: list[str]) -> dict[str, list[str]]:
-    """For each date, its newest rewrite and the appends that came after it. `parts` is sorted."""
-    rewrites = {_day(part): part for part in parts if part.startswith("rewritten")}
-    seen = {day: int(part.split("/")[1].partition("_")[2]) for day, part in rewrites.items()}
-    live = defaultdict(list, {day: [part] for day, part in rewrites.items()})
-    for part in parts:
-        if part.startswith("appended") and _number(part) > seen.get(_day(part), 0):
-            live[_day(part)].append(part)
-    return dict(live)
+
+def _calendar_order(day: str) -> tuple[int, str]:
+    year, month_and_day = day[:-6], day[-5:]
+    return int(year), month_and_day

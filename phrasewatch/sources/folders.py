@@ -1,4 +1,7 @@
-"""Folders on any file system that Spark can reach."""
+"""Folders on any file system that Spark can reach.
+
+PySpark has no file API of its own, so this module, and no other, calls Hadoop's.
+"""
 
 from __future__ import annotations
 
@@ -19,26 +22,37 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._location = self._hadoop.fs.Path(self.path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def is_file(self) -> bool:
         """Whether the path is a single file."""
-        return self._files.isFile(self._location)
+        return self._files().isFile(self._location())
 
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
-        self._files.mkdirs(self._location)
+        self._files().mkdirs(self._location())
 
     def glob(self, pattern: str) -> list[str]:
-        """The sorted paths, relative to this folder, that match the pattern."""
-        found = self._files.globStatus(self._hadoop.fs.Path(f"{literal_glob(self.path)}/{pattern}"))
-        depth = pattern.count("/") + 1
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found or [])
+        """The sorted paths, relative to this folder, that match the pattern. They must hold no comma."""
+        files = self._files()
+        found = files.globStatus(Folder(self.spark, f"{literal_glob(self.path)}/{pattern}")._location())
+        if not found:
+            return []
+        # One string for all paths, because fetching them one by one takes seconds once there are thousands.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        return sorted(listing.replace(f"{files.makeQualified(self._location()).toString()}/", "").split(","))
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
+    def _location(self):
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
+
+    def _files(self):
+        return self._location().getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
 class Draft(Folder):
@@ -49,10 +63,11 @@ class Draft(Folder):
 
     def discard(self) -> None:
         """Remove the draft."""
-        self._files.delete(self._location, True)
+        self._files().delete(self._location(), True)
 
     def publish_as(self, target: Folder) -> None:
         """Give the draft a name that is not yet taken, in one step."""
-        self._files.mkdirs(target._location.getParent())
-        if self._files.exists(target._location) or not self._files.rename(self._location, target._location):
+        files, name = self._files(), target._location()
+        files.mkdirs(name.getParent())
+        if files.exists(name) or not files.rename(self._location(), name):
             raise OSError(f"could not publish {self.path} as {target.path}")

@@ -83,6 +83,10 @@ class Store:
         """One of `SNAPSHOT_TABLES`."""
         return SnapshotTable(self.root / name, SNAPSHOT_TABLES[name])
 
+    def any_table(self, name: str) -> DailyTable | SnapshotTable:
+        """A table of either kind."""
+        return self.table(name) if name in DAILY_TABLES else self.snapshot(name)
+
     def checkpoint_of(self, query_name: str) -> str:
         """Where a streaming query keeps its offsets and state."""
         return f"{self.root.path}/checkpoints/{query_name}"

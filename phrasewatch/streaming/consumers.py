@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 
 from phrasewatch.functions.times import add_seconds
 from phrasewatch.operators.rollups import countable, merge_totals
-from phrasewatch.session import session_setting
 from phrasewatch.settings import ROLLUP_WAIT_SECONDS
 from phrasewatch.sources.database import Database
 from phrasewatch.sources.topics import Topic
-from phrasewatch.streaming.run import StreamRun, drain
+from phrasewatch.streaming.run import STATE_ON_DISK, StreamRun, drain
 
 FEED_WINDOW_SECONDS = 0.1
 FEED_MESSAGE_SCHEMA = "time bigint, pattern string, occurrence bigint"
 BURST_GAP_SECONDS = 10
 
 _WATERMARK_STEP_SECONDS = 0.001
+# Keeps the matches of a busy pattern from all going to one task.
+_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
 def start_match_feed(
@@ -44,7 +45,7 @@ def start_match_feed(
         if not topic.publish(batch, token):
             drain(batch)
 
-    run.for_each_batch("match_feed", messages, publish)
+    run.for_each_batch("match_feed", messages, publish, STATE_ON_DISK)
 
 
 def read_match_feed(messages: DataFrame) -> DataFrame:
@@ -76,9 +77,7 @@ def start_pattern_bursts(
             F.sum("occurrence").alias("occurrence"),
         )
     )
-    # Merging before the shuffle keeps the matches of a busy pattern from all going to one task.
-    with session_setting(run.store.spark, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true"):
-        run.append_to("bursts", bursts, run.store.table("bursts"))
+    run.append_to("bursts", bursts, run.store.table("bursts"), {**STATE_ON_DISK, **_MERGE_BEFORE_SHUFFLE})
 
 
 def start_database_export(run: StreamRun, database: Database, table_names: Iterable[str]) -> None:

@@ -10,18 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasewatch.functions.times import MINUTE, SECOND, floor_time
-from phrasewatch.operators.active import active_patterns, match_as_of
+from phrasewatch.operators.active import active_patterns, with_matches_as_of
 from phrasewatch.operators.lateness import uncounted_rows
-from phrasewatch.operators.matching import match_lines, match_table
-from phrasewatch.operators.messages import accepted, decode_entries, log_lines, rejected, time_by_record
+from phrasewatch.operators.matching import contained_patterns, match_table
+from phrasewatch.operators.messages import OK, decode_entries, log_lines, time_by_record
 from phrasewatch.operators.rollups import as_match_rows, rollup_aggregates
 from phrasewatch.session import cached
 from phrasewatch.settings import RECOGNIZER_WAIT_SECONDS, RELOAD_SECONDS, ROLLUP_WAIT_SECONDS
 from phrasewatch.sources.store import Store
 from phrasewatch.streaming.run import StreamRun
 
-# Turns a batch of lines into one row per line and matching `pattern`.
-Matcher = Callable[[DataFrame], DataFrame]
+# Takes a batch's decoded lines and its raw messages, and adds to each line the array of `patterns` that it matches.
+Matcher = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class LatestPatterns:
@@ -41,17 +41,22 @@ class LatestPatterns:
         self._loaded_at = -math.inf
         self._patterns: list[str] = []
 
-    def __call__(self, lines: DataFrame) -> DataFrame:
+    def __call__(self, lines: DataFrame, _: DataFrame) -> DataFrame:
         now = self._clock()
         if now - self._loaded_at >= self._reload_seconds:
             self._patterns = active_patterns(self._read_ranked(), self._top_k)
             self._loaded_at = now
-        return match_lines(lines, self._patterns)
+        return lines.withColumn("patterns", contained_patterns(F.col("log"), self._patterns))
 
 
 def patterns_as_of(read_ranked: Callable[[], DataFrame], top_k: int) -> Matcher:
     """Matches each line against the patterns ranked by its own record time, however long ago that is."""
-    return lambda lines: match_as_of(lines, read_ranked(), top_k)
+
+    def match(lines: DataFrame, messages: DataFrame) -> DataFrame:
+        found = with_matches_as_of(lines, read_ranked(), top_k, times=messages)
+        return found.withColumn("patterns", F.col("found.pattern"))
+
+    return match
 
 
 def start_matcher(run: StreamRun, messages: DataFrame, match: Matcher, *, require_timestamp: bool = True) -> None:
@@ -63,11 +68,16 @@ def start_matcher(run: StreamRun, messages: DataFrame, match: Matcher, *, requir
     matches, quarantine = run.store.table("matches"), run.store.table("matcher_quarantine")
 
     def match_batch(batch: DataFrame, token: str) -> None:
-        entries = decode_entries(batch)
-        entries = entries if require_timestamp else time_by_record(entries)
-        with cached(entries):
-            quarantine.append(rejected(entries).hint("rebalance"), token)
-            found = match(accepted(entries).select("message_id", "record_time", "payload_time", "log"))
+        entries = decode_entries(batch) if require_timestamp else time_by_record(decode_entries(batch))
+        # The batch is read and decoded once. Only its outcome is cached for the two writes, not its lines.
+        reject = F.when(F.col("status") != OK, F.struct(*batch.columns, F.col("status").alias("reason")))
+        outcome = match(entries, batch).select(
+            "message_id", "record_time", "payload_time", "patterns", reject.alias("reject")
+        )
+        is_rejected = F.col("reject").isNotNull()
+        with cached(outcome):
+            quarantine.append(outcome.where(is_rejected).select("reject.*").hint("rebalance"), token)
+            found = outcome.where(~is_rejected).withColumn("pattern", F.explode("patterns"))
             matches.append(as_match_rows(found, after_id=matches.last_id("match_id")), token)
 
     run.for_each_batch("matcher", messages, match_batch)

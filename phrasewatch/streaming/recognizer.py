@@ -24,6 +24,9 @@ from phrasewatch.streaming.run import StreamRun
 
 SLIDING_MINUTES = 5
 
+# The state is one counter per open window; more stores would only be empty files to commit with every batch.
+_ONE_STATE_STORE = {"spark.sql.shuffle.partitions": "1"}
+
 # Takes the lines of the windows that just closed, a test for their `window_end`, and the batch's token.
 WindowMiner = Callable[[DataFrame, Column, str], None]
 
@@ -76,8 +79,14 @@ def late_lines(store: Store) -> DataFrame:
 
 
 def _mine_closed_windows(
-    run: StreamRun, name: str, messages: DataFrame, mine: WindowMiner, minutes: int = 1, ledger: DailyTable | None = None
+    run: StreamRun,
+    name: str,
+    messages: DataFrame,
+    mine: WindowMiner,
+    minutes: int = 1,
+    ledger: DailyTable | None = None,
 ) -> None:
+    """Archive the messages, and hand the lines of closing windows to `mine`. The `ledger` notes their number."""
     archive = LineArchive(run.store)
     archive.start(run, messages)
     closed = run.closed_windows(
@@ -102,4 +111,4 @@ def _mine_closed_windows(
             if ledger:
                 ledger.append(windows.coalesce(1), token)
 
-    run.for_each_batch(name, closed, mine_batch)
+    run.for_each_batch(name, closed, mine_batch, _ONE_STATE_STORE)

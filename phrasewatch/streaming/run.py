@@ -4,19 +4,30 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from phrasewatch.functions.times import add_seconds, floor_time, micros
+from phrasewatch.session import session_settings
 from phrasewatch.sources.folder_tables import DailyTable
 from phrasewatch.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 BatchHandler = Callable[[DataFrame, str], object]
+QuerySettings = Mapping[str, str]
+
+# For a query whose state grows with the number of patterns: keep it off the heap, and upload only its changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamRun:
@@ -43,30 +54,33 @@ class StreamRun:
         for query in self.queries.values():
             query.stop()
 
-    def start(self, name: str, writer: DataStreamWriter) -> None:
-        """Start or resume the query of this name."""
+    def start(self, name: str, writer: DataStreamWriter, settings: QuerySettings | None = None) -> None:
+        """Start or resume the query of this name, with Spark `settings` that hold for it alone."""
         writer = writer.option("checkpointLocation", self.store.checkpoint_of(name)).trigger(**self._trigger)
-        self.queries[name] = writer.start()
+        with session_settings(self.store.spark, settings or {}):
+            self.queries[name] = writer.start()
         if self.backlog:
             self.queries[name].awaitTermination()
 
-    def for_each_batch(self, name: str, stream: DataFrame, handle: BatchHandler) -> None:
+    def for_each_batch(
+        self, name: str, stream: DataFrame, handle: BatchHandler, settings: QuerySettings | None = None
+    ) -> None:
         """Call `handle` with every micro-batch and a token, which is the same again if the batch is replayed."""
         context = self.store.spark.sparkContext
 
         def with_token(batch: DataFrame, batch_id: int) -> None:
             handle(batch, f"{context.getLocalProperty('sql.streaming.queryId')}-{batch_id}")
 
-        self.start(name, stream.writeStream.foreachBatch(with_token))
+        self.start(name, stream.writeStream.foreachBatch(with_token), settings)
 
-    def append_to(self, name: str, stream: DataFrame, table: DailyTable) -> None:
+    def append_to(self, name: str, stream: DataFrame, table: DailyTable, settings: QuerySettings | None = None) -> None:
         """Append every row of the stream to the table, exactly once."""
 
         def append(batch: DataFrame, token: str) -> None:
             if not table.append(batch, token):
                 drain(batch)
 
-        self.for_each_batch(name, stream, append)
+        self.for_each_batch(name, stream, append, settings)
 
     def with_clock(self, stream: DataFrame, time_column: str, closes_at: Column, wait_seconds: float) -> DataFrame:
         """Add `clock`, the watermarked event time. `closes_at` is the end of the last window that holds the row.

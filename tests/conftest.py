@@ -5,6 +5,7 @@ import pytest
 
 from phrasewatch.session import build_session
 from phrasewatch.sources.store import Store
+from tests.awkward_tables import write_awkward_tables
 from tests.support import Tables
 
 
@@ -16,21 +17,33 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            # Far from UTC and not a whole hour off, to show that no result depends on the session's zone.
+            "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+@pytest.fixture(scope="session")
+def sample_tables():
+    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory):
+    return Tables(write_awkward_tables(tmp_path_factory.mktemp("awkward")))
+
+
+@pytest.fixture(params=["sample", "awkward"])
 def tables(request):
     """Each set of input tables in turn."""
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return request.getfixturevalue(f"{request.param}_tables")
 
 
 @pytest.fixture

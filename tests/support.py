@@ -2,14 +2,86 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable, Sequence
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from phrasewatch.sources.tables import SCHEMAS
 
+NOON = datetime(2025, 3, 10, 12, tzinfo=UTC)
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "boolean": pa.bool_(),
+    "double": pa.float64(),
+    "int": pa.int32(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+
+
+def at(seconds: float) -> datetime:
+    """So many seconds after noon."""
+    return NOON + timedelta(seconds=seconds)
+
+
+def payload(log: object, timestamp: object = 12.5) -> str:
+    return json.dumps({"timestamp": timestamp, "log": log})
+
+
+def arrow_table(schema: str, values: Iterable[Sequence]) -> pa.Table:
+    fields = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(",")))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in values], fields)
+
+
+def frame(spark: SparkSession, schema: str, values: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of these rows; `schema` may be the name of an input table."""
+    return spark.createDataFrame(arrow_table(SCHEMAS.get(schema, schema), values))
+
+
+def message_rows(timed_lines: Iterable[tuple[float, str | None]], first_id: int = 1) -> list[tuple]:
+    """Rows of `log_messages` for pairs of seconds after noon and a line. A line of None makes an unreadable message."""
+    return [
+        (number, 0, number, at(seconds), "host", "not json" if log is None else payload(log, at(seconds).timestamp()))
+        for number, (seconds, log) in enumerate(timed_lines, first_id)
+    ]
+
+
+def rows(result: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns of a result, as tuples sorted with nulls first."""
+    table = (result.select(*columns) if columns else result).toArrow()
+    found = zip(*(column.to_pylist() for column in table.columns))
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+class Inbox:
+    """A folder that is read as a stream of one input table; each delivery lands in it as one file."""
+
+    def __init__(self, spark: SparkSession, folder: Path, table: str = "log_messages") -> None:
+        self._spark, self._folder, self._schema = spark, folder, SCHEMAS[table]
+        self._delivered = 0
+        folder.mkdir()
+
+    def stream(self) -> DataFrame:
+        return self._spark.readStream.schema(self._schema).parquet(str(self._folder))
+
+    def deliver(self, values: Sequence[Sequence]) -> None:
+        hidden = self._folder / "_arriving"
+        pq.write_table(arrow_table(self._schema, values), hidden)
+        hidden.rename(self._folder / f"{self._delivered}.parquet")
+        self._delivered += len(values)
+
+    def deliver_lines(self, *timed_lines: tuple[float, str | None]) -> None:
+        self.deliver(message_rows(timed_lines, first_id=self._delivered + 1))
+
 
 class Tables:
     """A folder of input tables, which DuckDB can query under their names."""
@@ -24,12 +96,15 @@ class Tables:
     def query(self, sql: str) -> pa.Table:
         return self._duckdb.sql(sql).to_arrow_table()
 
+    def rows(self, sql: str) -> list[tuple]:
+        return plain_rows(self.query(sql))
+
 
 def plain_rows(table: pa.Table) -> list[tuple]:
     """The rows as sorted tuples, with timestamps as epoch microseconds."""
     columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns]
-    rows = zip(*(column.to_pylist() for column in columns))
-    return sorted(rows, key=lambda row: (repr([value for value in row if not isinstance(value, float)]), repr(row)))
+    found = zip(*(column.to_pylist() for column in columns))
+    return sorted(found, key=lambda row: (repr([value for value in row if not isinstance(value, float)]), repr(row)))
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
@@ -38,8 +113,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     def columns(table: pa.Table) -> list[tuple]:
         return [(field.name, field.type.id) for field in table.schema]
 
-    assert columns(actual) == columns(expected)
-    assert actual.num_rows == expected.num_rows
+    assert columns(actual) == columns(expected), (actual.schema, expected.schema)
     for ours, theirs in zip(plain_rows(actual), plain_rows(expected)):
         if ours != theirs:
-            assert ours == tuple(pytest.approx(v, rel=1e-12) if isinstance(v, float) else v for v in theirs)
+            close = tuple(pytest.approx(value, rel=1e-12) if isinstance(value, float) else value for value in theirs)
+            assert ours == close, (ours, theirs)
+    assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)

@@ -1,5 +1,8 @@
 """Every plan with a fixed result returns exactly what its SQL states."""
 
+import json
+import time
+
 import pytest
 
 from phrasewatch.plans import (
@@ -14,7 +17,7 @@ from phrasewatch.plans import (
     recognition,
     recognition_sql,
 )
-from tests.support import assert_same_table
+from tests.support import assert_same_table, plain_rows
 
 STATEMENTS = {
     intake.ingest_folder_stream: intake_sql.FILE_RECEIPTS,
@@ -87,3 +90,22 @@ STATEMENTS = {
 @pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
 def test_plan_returns_what_its_sql_states(spark, tables, plan):
     assert_same_table(plan(spark, tables.folder).toArrow(), tables.query(STATEMENTS[plan]))
+
+
+def test_every_file_line_is_shipped_as_a_message_stamped_now(spark, tables):
+    started = time.time()
+    shipped = intake.ingest_log_files(spark, tables.folder).toArrow()
+
+    assert_same_table(shipped.drop_columns("payload"), tables.query(intake_sql.SHIPPED_LINES))
+    for row in shipped.to_pylist():
+        message = json.loads(row["payload"])
+        assert started <= message.pop("timestamp") <= time.time()
+        assert message == {"log": row["log"]}
+
+
+def test_every_feed_message_decodes_to_its_count(spark, tables):
+    feed = charts.match_feed_stream(spark, tables.folder).toArrow()
+
+    assert_same_table(feed.drop_columns("message"), tables.query(charts_sql.FEED_COUNTS))
+    for micros, pattern, occurrence, message in plain_rows(feed):
+        assert json.loads(message) == {"time": micros // 1000, "pattern": pattern, "occurrence": occurrence}
