@@ -71,7 +71,8 @@ def _cluster_hashed(mix: DataFrame, regimes: int) -> DataFrame:
     )
     if vectors.isEmpty():
         return vectors.select("minute_start", F.lit(0).alias("regime"))
-    model = KMeans(k=regimes, seed=_SEED, maxIter=100, predictionCol="regime").fit(vectors)
+    # The block solver fails if there are fewer different vectors than clusters.
+    model = KMeans(k=regimes, seed=_SEED, maxIter=100, solver="row", predictionCol="regime").fit(vectors)
     return model.transform(vectors).select("minute_start", "regime")
 
 

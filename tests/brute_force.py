@@ -21,11 +21,6 @@ def frequent(lines: Iterable[str], min_occurrence: int, max_words: int = 10) ->
     return {pattern: count for pattern, count in counts.items() if count >= min_occurrence}
 
 
-def ranking(counts: dict[str, int], top_k: int) -> list[str]:
-    scores = {pattern: count * 2 ** len(words(pattern)) for pattern, count in counts.items()}
-    return sorted(counts, key=lambda pattern: (-scores[pattern], -counts[pattern], pattern))[:top_k]
-
-
 def shorter_parts(pattern: str) -> list[str]:
     """The pattern without its first word, and without its last."""
     return [re.sub(r"\A[^ ]+ *", "", pattern), re.sub(r" *[^ ]+\Z", "", pattern)]
