@@ -158,7 +158,9 @@ def build_tiers(site: Deployment, _: Arguments) -> None:
 
 def purge_matches(site: Deployment, arguments: Arguments) -> None:
     """Move the raw matches that viewers no longer see to the archive."""
-    maintenance.purge_matches(site.store, datetime.now(UTC) - timedelta(seconds=arguments.keep_seconds))
+    # Whole seconds go or stay together, so that rebuilding the rollups never sums a part of one.
+    first_kept = datetime.now(UTC).replace(microsecond=0) - timedelta(seconds=arguments.keep_seconds)
+    maintenance.purge_matches(site.store, first_kept - timedelta.resolution)
 
 
 def show(site: Deployment, arguments: Arguments) -> None:

@@ -1 +1 @@
-"""Column expressions: text, time, JSON payloads, scores and compact lookups."""
+"""Column expressions: text, time, JSON payloads, scores and ids."""

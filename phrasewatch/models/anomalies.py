@@ -34,10 +34,11 @@ def rank_unusual_minutes(rollups: DataFrame, top_k: int = 50, patterns_named: in
     mean, usual = F.col("mean_root"), F.col("normal_share")
     normal = materialize(
         mix.groupBy("pattern").agg(
-            (F.sum(F.sqrt("share")) / minute_count).alias("mean_root"), (F.sum("share") / minute_count).alias("normal_share")
+            (F.sum(F.sqrt("share")) / minute_count).alias("mean_root"),
+            (F.sum("share") / minute_count).alias("normal_share"),
         )
     )
-    # Only these patterns can depart by being absent. Their squared means add up to at most 1, so they are a few hundred.
+    # Only these patterns can depart by being absent. Their squared means add up to at most 1, so they are under 300.
     expected = normal.where(mean >= MIN_DEVIATIONS * DEVIATION_FLOOR).agg(F.collect_list("pattern")).scalar()
     shares = (
         minutes.withColumn("expected", expected)

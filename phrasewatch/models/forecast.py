@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,8 +60,6 @@ def forecast_rates(rollups: DataFrame, train_before: datetime, lags: int = 3, mi
 def _solve_ridge(gram: Column, moments: Column, size: int) -> Column:
     @F.arrow_udf("array<double>")
     def solve(grams: pa.Array, all_moments: pa.Array) -> pa.Array:
-        import numpy as np
-
         left = grams.flatten().to_numpy().reshape(-1, size, size) + np.eye(size)
         right = all_moments.flatten().to_numpy().reshape(-1, size, 1)
         try:

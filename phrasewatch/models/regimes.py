@@ -55,7 +55,8 @@ def cluster_minutes(rollups: DataFrame, regimes: int = REGIMES) -> DataFrame:
         if unused and spare:
             moved = F.when(F.col("mix_key") == spare[1], min(unused)).otherwise(F.col("regime"))
         elif sum(row.misplaced for row in summary) <= MAX_MISPLACED_SHARE * sum(row.minutes for row in summary):
-            return measured.select("minute_start", "occurrence", "regime", F.sqrt(own / _FIXED_POINT).alias("centre_distance"))
+            distance = F.sqrt(own / _FIXED_POINT).alias("centre_distance")
+            return measured.select("minute_start", "occurrence", "regime", distance)
         assigned = measured.select("minute_start", moved.alias("regime"))
 
 
@@ -79,7 +80,10 @@ def _cluster_hashed(mix: DataFrame, regimes: int) -> DataFrame:
 def _sparse_vector(indices: Column, values: Column) -> Column:
     """Spark ML's sparse vector, made from its JSON form because no built-in function makes one."""
     parts = F.struct(
-        F.lit(0).alias("type"), F.lit(_HASHED_DIMENSIONS).alias("size"), indices.alias("indices"), values.alias("values")
+        F.lit(0).alias("type"),
+        F.lit(_HASHED_DIMENSIONS).alias("size"),
+        indices.alias("indices"),
+        values.alias("values"),
     )
     return F.from_json(F.to_json(F.struct(parts.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
 
@@ -93,7 +97,8 @@ def _measure(mix: DataFrame, assigned: DataFrame, regimes: int) -> DataFrame:
         return (value * value * _FIXED_POINT).cast("long")
 
     def mean_share(regime: int) -> Column:
-        return F.try_divide(F.sum(F.when(F.col("regime") == regime, F.col("share")).otherwise(0.0)), F.lit(sizes.get(regime, 0)))
+        shares = F.sum(F.when(F.col("regime") == regime, F.col("share")).otherwise(0.0))
+        return F.try_divide(shares, F.lit(sizes.get(regime, 0)))
 
     centres = materialize(placed.groupBy("pattern").agg(F.array(*map(mean_share, range(regimes))).alias("centre")))
     coordinates = [F.col("centre")[regime] for regime in range(regimes)]

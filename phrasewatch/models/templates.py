@@ -60,9 +60,13 @@ def _group_shapes(places: DataFrame) -> DataFrame:
     rare = places.where(F.col("lines") < COMMON_SHAPE_LINES).withColumn("frame", frame).where(~F.col("is_number"))
     with_word = rare.groupBy("frame", "place", "least").agg(F.count("*").alias("shapes"))
     in_frame = with_word.groupBy("frame", "place").agg(F.sum("shapes").alias("frame_shapes"))
-    shared = with_word.where(F.col("shapes") >= MIN_SHARING_SHAPES).join(in_frame, ["frame", "place"])
+    shared = (
+        with_word.where(F.col("shapes") >= MIN_SHARING_SHAPES)
+        .join(in_frame, ["frame", "place"])
+        .where(F.col("shapes") >= MIN_SHARING_FRACTION * F.col("frame_shapes"))
+    )
     return (
-        rare.join(shared.where(F.col("shapes") >= MIN_SHARING_FRACTION * F.col("frame_shapes")), ["frame", "place", "least"])
+        rare.join(shared, ["frame", "place", "least"])
         .groupBy(*_SHAPE)
         .agg(F.bit_xor(F.xxhash64("frame", "place", "least")).alias("group"), F.count("*").alias("shared_words"))
         .where(F.col("shared_words") >= MIN_SHARED_WORDS)

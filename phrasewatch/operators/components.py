@@ -6,6 +6,9 @@ passes that is logarithmic in practice, however long the chains are, and never h
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _contract_within_tasks(edges: DataFrame) -> DataFrame:
     """Point every node at the least node that the edges of its own task connect it to."""
 
-    def contract(batches):
-        import pyarrow as pa
-
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parents, schema = {}, None
 
         def root_of(node):
@@ -66,5 +67,5 @@ def _large_star(forest: DataFrame) -> DataFrame:
 
 def _small_star(forest: DataFrame) -> DataFrame:
     """Hand every node and its lesser neighbours to the least of them."""
-    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return forest.join(_least_roots(forest), "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root")).alias("node")
+    return forest.join(_least_roots(forest), "node").select(moved, F.col("least").alias("root")).distinct()

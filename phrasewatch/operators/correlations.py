@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,90 +13,55 @@ from phrasewatch.functions.times import MINUTE, period_no
 from phrasewatch.operators.series import per_minute
 from phrasewatch.session import materialize
 
-# A tile multiplies two blocks of about this many patterns over this many minutes: two matrices of 32 MB.
-PATTERNS_PER_BLOCK = 512
-MINUTES_PER_TILE = 8_192
+# A block holds about this many patterns, and fewer if its matrix would have more than this many cells (32 MB).
+PATTERNS_PER_BLOCK = 1_024
+CELLS_PER_BLOCK = 1 << 22
 
 
 def correlated_patterns(rollups: DataFrame, min_correlation: float = 0.5, min_shared_minutes: int = 10) -> DataFrame:
     """The exact Pearson correlations over all minutes that have rollups, a pattern without rows counting 0.
 
-    Pairing up the patterns of every minute would make rows without end. The sums of products are instead the
-    pattern-by-minute matrix times its transpose, computed tile by tile.
+    Pairing up the patterns of every minute would make rows without end. The patterns are dealt into blocks instead,
+    and each task multiplies the pattern-by-minute matrices of two blocks. Only pairs that qualify become rows.
     """
-    series = materialize(
-        per_minute(rollups).select(
-            "pattern", period_no("minute_start", MINUTE).alias("minute"), F.col("occurrence").cast("double").alias("value")
-        )
-    )
-    axis = series.select("minute").distinct().count()
-    value, minutes = F.col("value"), F.count("*")
+    cells = materialize(per_minute(rollups).withColumn("minute", period_no("minute_start", MINUTE)))
+    axis = cells.select("minute").distinct().count()
+    value, minutes = F.col("occurrence").cast("double"), F.count("*")
     varies = (F.min(value) < F.max(value)) | ((minutes < axis) & (F.max(value) != 0))
-    patterns = materialize(
-        series.groupBy("pattern")
+    series = materialize(
+        cells.groupBy("pattern")
         .agg(
-            F.sum(value).alias("total"),
-            (axis * F.sum(value * value) - F.sum(value) * F.sum(value)).alias("spread"),
+            # At most one entry per minute, however many of the matches are the pattern's own.
+            F.collect_list(F.struct("minute", value.alias("value"))).alias("series"),
             (varies & (minutes >= min_shared_minutes)).alias("can_qualify"),
         )
         .where("can_qualify")
-        .drop("can_qualify")
-    )
-
-    def side(suffix: str) -> DataFrame:
-        return patterns.select(*(F.col(name).alias(f"{name}_{suffix}") for name in patterns.columns))
-
-    block_count = max(1, math.ceil(patterns.count() / PATTERNS_PER_BLOCK))
-    covariance = axis * F.col("product") - F.col("total_a") * F.col("total_b")
-    return (
-        _tile_products(series.join(patterns, "pattern", "left_semi"), block_count)
-        .groupBy("pattern_a", "pattern_b")
-        .agg(F.sum("product").alias("product"), F.sum("shared_minutes").alias("shared_minutes"))
-        .where(F.col("shared_minutes") >= min_shared_minutes)
-        .join(side("a"), "pattern_a")
-        .join(side("b"), "pattern_b")
-        .withColumn("correlation", F.try_divide(covariance, F.sqrt(F.col("spread_a") * F.col("spread_b"))))
-        .where(F.col("correlation") >= min_correlation)
-        .select("pattern_a", "pattern_b", "correlation", "shared_minutes")
     )
-
-
-def _tile_products(series: DataFrame, block_count: int) -> DataFrame:
-    """Per stretch of time and pair of patterns that meet in it: the sum of their products, and their shared minutes."""
-
-    def multiply(key, cells):
-        import numpy as np
-        import pandas as pd
-
-        _, left_block, right_block = key
-        columns, minutes = pd.factorize(cells["minute"])
-
-        def matrices(block):
-            mine = (cells["block"] == block).to_numpy()
-            rows, names = pd.factorize(cells["pattern"][mine])
-            values, present = np.zeros((2, len(names), len(minutes)))
-            values[rows, columns[mine]] = cells["value"][mine]
-            present[rows, columns[mine]] = 1
-            return names, values, present
-
-        left_names, left_values, left_present = matrices(left_block)
-        right_names, right_values, right_present = matrices(right_block)
-        shared = left_present @ right_present.T
-        a, b = np.nonzero(np.triu(shared, 1) if left_block == right_block else shared)
-        product = left_values @ right_values.T
-        return pd.DataFrame(
-            {"a": left_names[a], "b": right_names[b], "product": product[a, b], "shared": shared[a, b].astype("int64")}
-        )
+    block_count = max(1, math.ceil(series.count() / min(PATTERNS_PER_BLOCK, CELLS_PER_BLOCK / max(axis, 1))))
+
+    def correlate(blocks: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
+        entries = members["series"].combine_chunks()
+        minutes, columns = np.unique(entries.flatten().field("minute"), return_inverse=True)
+        places = entries.value_parent_indices().to_numpy(), columns
+        values, present = np.zeros((2, len(members), len(minutes)))
+        values[places], present[places] = entries.flatten().field("value"), 1
+        totals = values.sum(axis=1)
+        spreads = axis * (values * values).sum(axis=1) - totals * totals
+
+        left, right = (np.flatnonzero(members["block"].to_numpy() == block.as_py()) for block in blocks)
+        covariances = axis * (values[left] @ values[right].T) - np.outer(totals[left], totals[right])
+        correlations = covariances / np.sqrt(np.outer(spreads[left], spreads[right]))
+        shared = (present[left] @ present[right].T).astype(np.int64)
+        qualifies = (correlations >= min_correlation) & (shared >= min_shared_minutes)
+        a, b = np.nonzero(np.triu(qualifies, 1) if blocks[0] == blocks[1] else qualifies)
+        names = {"a": members["pattern"].take(left[a]), "b": members["pattern"].take(right[b])}
+        return pa.table({**names, "correlation": correlations[a, b], "shared_minutes": shared[a, b]})
 
     return (
         series.withColumn("block", F.pmod(F.hash("pattern"), F.lit(block_count)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
-        .groupBy(F.floor(F.col("minute") / MINUTES_PER_TILE), F.least("block", "partner"), F.greatest("block", "partner"))
-        .applyInPandas(multiply, "a string, b string, product double, shared bigint")
-        .select(
-            F.least("a", "b").alias("pattern_a"),
-            F.greatest("a", "b").alias("pattern_b"),
-            "product",
-            F.col("shared").alias("shared_minutes"),
-        )
+        .groupBy(F.least("block", "partner").alias("left"), F.greatest("block", "partner").alias("right"))
+        .applyInArrow(correlate, "a string, b string, correlation double, shared_minutes bigint")
+        .withColumns({"pattern_a": F.least("a", "b"), "pattern_b": F.greatest("a", "b")})
+        .select("pattern_a", "pattern_b", "correlation", "shared_minutes")
     )

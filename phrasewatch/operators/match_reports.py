@@ -66,6 +66,18 @@ def newest_examples(lines: DataFrame, patterns: Sequence[str], per_pattern: int
     )
 
 
+def busiest_sources(lines: DataFrame, patterns: Sequence[str], per_pattern: int = 3) -> DataFrame:
+    """For each pattern, the hosts with the most `matched_lines`, and their `line_share` of all its matches."""
+    counts = match_lines(lines, patterns).groupBy("pattern", "source_name").agg(F.count("*").alias("matched_lines"))
+    totals = counts.groupBy("pattern").agg(F.sum("matched_lines").alias("total"), F.count("*").alias("sources"))
+    return (
+        top_per_group(counts, ["pattern"], [F.desc("matched_lines"), F.asc("source_name")], per_pattern)
+        .join(totals, "pattern")
+        .withColumn("line_share", F.col("matched_lines") / F.col("total"))
+        .select("pattern", "place", "source_name", "matched_lines", "line_share", "sources")
+    )
+
+
 def audit_word_boundaries(lines: DataFrame, patterns: Sequence[str]) -> DataFrame:
     """Per pattern: the lines it matches, those in which it stands as whole words, and those in which it doesn't."""
     listed = lines.sparkSession.range(1).select(F.explode(F.lit(list(patterns)).cast("array<string>")).alias("pattern"))

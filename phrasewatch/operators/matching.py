@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import ahocorasick
 import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
@@ -63,8 +64,6 @@ def _search_with_automaton(log: Column, patterns: list[str]) -> Column:
 
     @F.arrow_udf("array<string>")
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        import ahocorasick
-
         automaton = ahocorasick.Automaton()
         for number, pattern in enumerate(shared.value):
             automaton.add_word(pattern, number)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +10,30 @@ from phrasewatch.functions.text import split_lines, strip
 
 OK = "ok"
 
+LARGE_FILE_BYTES = 4 << 20
+LINES_PER_PIECE = 4_096
+
 _PLACE = ("partition_no", "offset_no")
 
 
+def cut_large_files(files: DataFrame) -> DataFrame:
+    """Deal a large `body` out to many tasks in pieces of whole lines, each with the number of `lines_before` it.
+
+    All other files stay where they are read.
+    """
+    is_large = F.coalesce(F.octet_length("body"), F.lit(0)) > LARGE_FILE_BYTES
+    piece = F.slice("lines", F.col("lines_before") + 1, LINES_PER_PIECE)
+    pieces = (
+        files.where(is_large)
+        .withColumn("lines", split_lines("body"))
+        .withColumn("lines_before", F.explode(F.sequence(F.lit(0), F.size("lines") - 1, F.lit(LINES_PER_PIECE))))
+        .withColumn("body", F.concat_ws("\n", piece, F.lit("")))
+        .drop("lines")
+        .repartition("file_id", "lines_before")
+    )
+    return files.where(~is_large).withColumn("lines_before", F.lit(0)).unionByName(pieces)
+
+
 def file_lines(files: DataFrame, *, keep_empty_files: bool = False) -> DataFrame:
     """One row per line of each file's `body`, with its `line_no` from 1 and its stripped text, `log`.
 
@@ -26,7 +45,8 @@ def file_lines(files: DataFrame, *, keep_empty_files: bool = False) -> DataFrame
         .select(*others, F.posexplode_outer("lines").alias("line_no", "log"))
         .where(F.lit(keep_empty_files) | F.col("line_no").isNotNull())
     )
-    return lines.withColumns({"line_no": F.col("line_no").cast("long") + 1, "log": strip("log")})
+    line_no = F.col("line_no").cast("long") + 1 + (F.col("lines_before") if "lines_before" in others else 0)
+    return lines.withColumns({"line_no": line_no, "log": strip("log")}).drop("lines_before")
 
 
 def as_messages(lines: DataFrame, sent_at: Column | None = None) -> DataFrame:

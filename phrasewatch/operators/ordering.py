@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from phrasewatch.functions.lookups import count_at_or_below
-
 _BLOCKS_PER_TASK = 8
 _MAX_BLOCKS = 1 << 16
 
@@ -76,8 +75,16 @@ def even_blocks(rows: DataFrame, sort_key: Column) -> Column:
     hash, so they follow any skew in the data, and a retried task numbers its rows as the lost one did.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    drawn = rows.select(sort_key.alias("key")).orderBy(F.xxhash64("key")).limit(min(tasks * _BLOCKS_PER_TASK, _MAX_BLOCKS))
-    return count_at_or_below(sort_key, sorted(row.key for row in drawn.collect()))
+    block_count = min(tasks * _BLOCKS_PER_TASK, _MAX_BLOCKS)
+    drawn = rows.select(sort_key.alias("key")).orderBy(F.xxhash64("key")).limit(block_count).collect()
+    # Handed over as one string, which is far quicker than one literal per number.
+    starts = F.from_json(F.lit(json.dumps(sorted(row.key for row in drawn))), "array<array<bigint>>")
+    halving_strides = F.lit([1 << bit for bit in reversed(range(block_count.bit_length()))])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(starts, passed + stride - 1) <= sort_key, passed + stride).otherwise(passed)
+
+    return F.aggregate(halving_strides, F.lit(0), advance)
 
 
 def select_with_neighbours(

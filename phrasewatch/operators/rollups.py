@@ -160,8 +160,8 @@ def retention_account(archived: DataFrame, kept: DataFrame) -> DataFrame:
 
 def _side_by_side(matches: DataFrame, rollups: DataFrame, seconds: int, name: str) -> DataFrame:
     """Both tables' sums per period and pattern, null where a table has no rows: an outer join in one shuffle."""
-    raw = countable(matches).select(F.col("match_time").alias("time"), "pattern", F.col("occurrence").alias("raw"))
-    stored = countable(rollups).select(F.col("rollup_time").alias("time"), "pattern", F.col("occurrence").alias("stored"))
+    raw = countable(matches).withColumnsRenamed({"match_time": "time", "occurrence": "raw"})
+    stored = countable(rollups).withColumnsRenamed({"rollup_time": "time", "occurrence": "stored"})
     return (
         raw.unionByName(stored, allowMissingColumns=True)
         .groupBy(floor_time("time", seconds).alias(name), "pattern")

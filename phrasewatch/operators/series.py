@@ -107,11 +107,12 @@ def rate_percentiles(rollups: DataFrame) -> DataFrame:
         F.min(F.when(100 * F.col("up_to_here") >= n * F.col("active_seconds"), F.col("occurrence"))).alias(f"p{n}")
         for n in RATE_PERCENTILES
     ]
-    return histogram.groupBy("pattern", "active_seconds").agg(*percentiles, F.max("occurrence").alias("peak_per_second"))
+    peak = F.max("occurrence").alias("peak_per_second")
+    return histogram.groupBy("pattern", "active_seconds").agg(*percentiles, peak)
 
 
 def spikes(rollups: DataFrame, baseline_minutes: int = 30, min_occurrence: int = 50, min_z: float = 4) -> DataFrame:
-    """The minutes in which a pattern lies more than `min_z` deviations above the minutes before, empty ones included."""
+    """The minutes in which a pattern lies more than `min_z` deviations above those before, empty ones included."""
     # Whole numbers up to the square root, so that a flat baseline has a deviation of exactly 0.
     exact = F.col("occurrence").cast("decimal(18,0)")
     total, n = F.col("total"), baseline_minutes

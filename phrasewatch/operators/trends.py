@@ -44,7 +44,8 @@ def rising_patterns(
     rising = (
         mining.count_patterns(lines, mining.PER_WINDOW, vocabulary)
         .withColumn("windows_on", F.explode(F.array(F.lit(0), F.lit(1))))
-        .groupBy(add_seconds("window_end", F.col("windows_on") * WINDOW_SECONDS).alias("window_end"), "pattern", "words")
+        .withColumn("window_end", add_seconds("window_end", F.col("windows_on") * WINDOW_SECONDS))
+        .groupBy("window_end", "pattern", "words")
         .agg(
             F.sum(F.when(as_previous, 0).otherwise(now)).alias("occurrence"),
             F.sum(F.when(as_previous, now).otherwise(0)).alias("previous_occurrence"),

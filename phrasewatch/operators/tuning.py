@@ -108,9 +108,10 @@ def recognize_per_profile(lines: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def _positive_setting(name: str) -> Column:
     """The last value that `settings_text` gives the name, or null unless that is a positive whole number."""
-    assignments = F.filter(
-        F.split("settings_text", "\n"), lambda line: line.contains("=") & (strip(F.substring_index(line, "=", 1)) == name)
-    )
-    last = F.try_element_at(assignments, F.lit(-1))
+
+    def assigns_it(line: Column) -> Column:
+        return line.contains("=") & (strip(F.substring_index(line, "=", 1)) == name)
+
+    last = F.try_element_at(F.filter(F.split("settings_text", "\n"), assigns_it), F.lit(-1))
     value = strip(F.substr(last, F.instr(last, "=") + 1))
     return F.when(value.rlike(rf"\A{WHOLE_NUMBER}\z"), F.nullif(value.try_cast("int"), F.lit(0)))

@@ -38,7 +38,8 @@ FROM matches GROUP BY pattern
 BURSTS = f"""
 WITH {_MATCHES},
 marked AS (
-    SELECT *, match_time > lag(match_time) OVER (PARTITION BY pattern ORDER BY match_time) + INTERVAL 10 SECOND AS starts
+    SELECT *,
+           match_time > lag(match_time) OVER (PARTITION BY pattern ORDER BY match_time) + INTERVAL 10 SECOND AS starts
     FROM matches
 ),
 numbered AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY pattern ORDER BY match_time) AS burst FROM marked)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasewatch.operators.active import active_patterns
-from phrasewatch.operators.messages import log_lines
+from phrasewatch.operators.messages import cut_large_files, log_lines
 from phrasewatch.operators.mining import in_windows
 from phrasewatch.operators.pattern_lists import listed_patterns
 from phrasewatch.sources.store import Store
@@ -14,6 +14,16 @@ from phrasewatch.sources.tables import read_table, stream_table
 from phrasewatch.streaming.run import StreamRun
 
 
+def files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log files, the large ones in pieces."""
+    return cut_large_files(read_table(spark, data_dir, "log_files", spread=True))
+
+
+def file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log files as a stream."""
+    return cut_large_files(stream_table(spark, data_dir, "log_files", spread=True))
+
+
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retained topic, ready to be decoded on all cores."""
     return read_table(spark, data_dir, "log_messages", spread=True)

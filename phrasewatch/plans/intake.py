@@ -20,15 +20,14 @@ from phrasewatch.streaming.intake import start_file_shipper, start_resend_filter
 def ingest_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ship the log files to a folder topic, and read back each line's message."""
     topic = FolderTopic(Store.scratch(spark).root / "topic", headers="file_id bigint, line_no bigint")
-    ship_files(read_table(spark, data_dir, "log_files", spread=True), topic)
+    ship_files(inputs.files(spark, data_dir), topic)
     return decode_lines(topic.read()).select("file_id", "line_no", "log", "payload")
 
 
 def ingest_folder_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ship each arriving log file once, and return the receipts."""
     run = inputs.backlog_run(spark)
-    files = stream_table(spark, data_dir, "log_files", spread=True)
-    start_file_shipper(run, files, FolderTopic(run.store.root / "topic"))
+    start_file_shipper(run, inputs.file_stream(spark, data_dir), FolderTopic(run.store.root / "topic"))
     return run.store.table("receipts").read().drop("modified_at")
 
 

@@ -52,7 +52,8 @@ WITH marked AS (
 SELECT partition_no, window_seconds, allowance_seconds, count(*) AS messages,
        count(*) FILTER (own_time < high_mark) AS out_of_order,
        count(*) FILTER (
-           high_mark >= time_bucket(to_seconds(window_seconds), own_time) + to_seconds(window_seconds + allowance_seconds)
+           high_mark >= time_bucket(to_seconds(window_seconds), own_time)
+                        + to_seconds(window_seconds + allowance_seconds)
        ) AS late_messages,
        late_messages / messages AS late_share
 FROM marked, (VALUES (1, 1), (60, 5), (60, 30), (60, 300)) AS settings(window_seconds, allowance_seconds)

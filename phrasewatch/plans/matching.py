@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from phrasewatch.functions.times import MINUTE
 from phrasewatch.jobs.backfill import backfill_matches
 from phrasewatch.jobs.chain import files_to_totals
-from phrasewatch.operators import match_reports
+from phrasewatch.operators import hindsight, match_reports
 from phrasewatch.operators.pattern_lists import check_pattern_lists
 from phrasewatch.operators.rollups import sum_per_period
 from phrasewatch.operators.sketches import pattern_reach
+from phrasewatch.operators.topic_health import source_or_unknown
 from phrasewatch.plans import inputs
 from phrasewatch.settings import TOP_K, Settings
 from phrasewatch.sources.store import Store
@@ -41,14 +42,13 @@ def recognize_and_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def files_to_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain over the log files, with a minimum occurrence that suits their thinner minutes."""
-    files = read_table(spark, data_dir, "log_files", spread=True)
-    return files_to_totals(files, Store.scratch(spark), Settings(min_occurrence=30))
+    return files_to_totals(inputs.files(spark, data_dir), Store.scratch(spark), Settings(min_occurrence=30))
 
 
 def matcher_backfill_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the matcher, each line seeing only the patterns ranked by its own time."""
-    store = Store.scratch(spark)
-    backfill_matches(inputs.messages(spark, data_dir), read_table(spark, data_dir, "ranked_patterns"), store, Settings())
+    store, ranked = Store.scratch(spark), read_table(spark, data_dir, "ranked_patterns")
+    backfill_matches(inputs.messages(spark, data_dir), ranked, store, Settings())
     return store.table("replayed_matches").read()
 
 
@@ -99,6 +99,22 @@ def pattern_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_reports.newest_examples(inputs.lines(spark, data_dir), inputs.active(spark, data_dir))
 
 
+def pattern_busiest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three hosts behind most matches of each active pattern, to tell one noisy host from a wide problem."""
+    lines = inputs.lines(spark, data_dir).select(source_or_unknown(), "log")
+    return match_reports.busiest_sources(lines, inputs.active(spark, data_dir))
+
+
+def top_k_coverage_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines five settings of K would explain, and at the cost of how many match rows."""
+    return hindsight.sweep_top_k(inputs.lines(spark, data_dir))
+
+
+def missed_pattern_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that made a pattern ranked, but passed the matcher before it knew that pattern."""
+    return hindsight.missed_onsets(inputs.lines(spark, data_dir))
+
+
 def match_boundary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each active pattern matches only inside words."""
     return match_reports.audit_word_boundaries(inputs.lines(spark, data_dir), inputs.active(spark, data_dir))

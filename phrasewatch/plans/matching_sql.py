@@ -4,6 +4,11 @@ from phrasewatch.plans.inputs_sql import ACTIVE, CSV_FIELDS, FILE_LINES, LINES,
 
 _HITS = f"{LINES}, {ACTIVE}, hits AS MATERIALIZED (FROM lines JOIN active ON contains(log, pattern))"
 _WATCHED = f"{LINES}, {listed('watch')}, hits AS MATERIALIZED (FROM lines JOIN listed ON contains(log, pattern))"
+_LEARNED = f"""{LINES}, {counts("lines", "window_end")}, {best("window_end", 300, 20)},
+slots AS (
+    SELECT minute_start, pattern FROM (SELECT DISTINCT minute_start FROM lines) JOIN best ON window_end <= minute_start
+    QUALIFY row_number() OVER (PARTITION BY minute_start ORDER BY window_end DESC, place) <= 40
+)"""
 
 RAW_MATCHES = f"""
 WITH {_HITS}
@@ -18,11 +23,7 @@ FROM hits WHERE payload_time IS NOT NULL GROUP BY second_start, pattern
 """
 
 MATCHES_OF_LEARNED_PATTERNS = f"""
-WITH {LINES}, {counts("lines", "window_end")}, {best("window_end", 300, 20)},
-slots AS (
-    SELECT minute_start, pattern FROM (SELECT DISTINCT minute_start FROM lines) JOIN best ON window_end <= minute_start
-    QUALIFY row_number() OVER (PARTITION BY minute_start ORDER BY window_end DESC, place) <= 40
-)
+WITH {_LEARNED}
 SELECT minute_start, pattern, count(*) AS matched_lines
 FROM lines JOIN (SELECT DISTINCT * FROM slots) USING (minute_start)
 WHERE contains(log, pattern) GROUP BY minute_start, pattern
@@ -96,7 +97,8 @@ followed AS (
     GROUP BY 1, 2
 )
 SELECT first_pattern, next_pattern, first_lines, followed_lines, followed_lines / first_lines AS follow_share
-FROM followed JOIN (SELECT pattern AS first_pattern, count(*) AS first_lines FROM hosted GROUP BY 1) USING (first_pattern)
+FROM followed
+JOIN (SELECT pattern AS first_pattern, count(*) AS first_lines FROM hosted GROUP BY 1) USING (first_pattern)
 """
 
 EXACT_REACH = f"""
@@ -126,6 +128,33 @@ SELECT pattern, (row_number() OVER (PARTITION BY pattern ORDER BY max(message_id
 FROM hits GROUP BY pattern, log QUALIFY place <= 3
 """
 
+BUSIEST_SOURCES = f"""
+WITH {_HITS},
+hosts AS (SELECT pattern, coalesce(source_name, '(unknown)') AS host, count(*) AS matched FROM hits GROUP BY 1, 2)
+SELECT pattern, (row_number() OVER (PARTITION BY pattern ORDER BY matched DESC, host))::INT AS place,
+       host AS source_name, matched AS matched_lines, matched / sum(matched) OVER (PARTITION BY pattern) AS line_share,
+       count(*) OVER (PARTITION BY pattern) AS sources
+FROM hosts QUALIFY place <= 3
+"""
+
+COVERAGE_PER_TOP_K = f"""
+WITH {LINES}, {counts("lines", "window_end")}, {best("window_end", 300, 50)},
+held AS (
+    SELECT message_id, place FROM lines LEFT JOIN best ON lines.window_end = best.window_end AND contains(log, pattern)
+)
+SELECT top_k, count(DISTINCT message_id) AS line_count,
+       count(DISTINCT message_id) FILTER (place <= top_k) AS matched_lines,
+       count(*) FILTER (place <= top_k) AS match_rows, matched_lines / line_count AS coverage
+FROM held, (VALUES (1), (5), (10), (20), (50)) AS settings(top_k) GROUP BY top_k
+"""
+
+MISSED_ONSETS = f"""
+WITH {_LEARNED}
+SELECT window_end, pattern, count(*) AS missed_lines, min(record_time::TIMESTAMP) AS first_missed
+FROM lines JOIN best USING (window_end) ANTI JOIN slots USING (minute_start, pattern)
+WHERE contains(log, pattern) GROUP BY window_end, pattern
+"""
+
 WORD_BOUNDARIES = f"""
 WITH {_HITS}
 SELECT pattern, count(log) AS matched_lines,

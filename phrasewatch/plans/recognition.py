@@ -131,7 +131,7 @@ def top_patterns_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_patterns_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored file's five best patterns."""
-    lines = file_lines(read_table(spark, data_dir, "log_files", spread=True))
+    lines = file_lines(inputs.files(spark, data_dir))
     return mining.best_patterns(lines, ["file_id"], min_occurrence=10, top_k=5).select("file_id", *_PLACED)
 
 

@@ -62,7 +62,8 @@ TOP_PER_PROFILE = rf"""
 WITH {_PER_MINUTE},
 assigned AS (
     SELECT profile_name,
-           regexp_extract_all(settings_text, '(?m)^[ \t]*patternMinOccurrence[ \t]*=[ \t]*(.*?)[ \t\r]*$', 1)[-1] AS least,
+           regexp_extract_all(settings_text, '(?m)^[ \t]*patternMinOccurrence[ \t]*=[ \t]*(.*?)[ \t\r]*$', 1)[-1]
+               AS least,
            regexp_extract_all(settings_text, '(?m)^[ \t]*topKnum[ \t]*=[ \t]*(.*?)[ \t\r]*$', 1)[-1] AS most
     FROM job_settings
 ),
@@ -177,7 +178,8 @@ reached AS (
     SELECT head, other FROM reached JOIN links USING (id) WHERE head < other
 ),
 heads AS (SELECT id, min(head) AS head FROM reached GROUP BY id)
-SELECT members.pattern, members.occurrence, chief.pattern AS family_head, count(*) OVER (PARTITION BY head) AS family_size
+SELECT members.pattern, members.occurrence, chief.pattern AS family_head,
+       count(*) OVER (PARTITION BY head) AS family_size
 FROM members JOIN heads USING (id) JOIN members AS chief ON chief.id = head
 """
 

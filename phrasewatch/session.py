@@ -16,12 +16,16 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A running deployment cycles through more than the default 100 generated classes.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A live job makes checkpoints all the time; let Spark drop those that it no longer refers to.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of shuffled text grows into a million patterns, so even small shuffles are worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 

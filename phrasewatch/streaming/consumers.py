@@ -12,7 +12,7 @@ from phrasewatch.operators.rollups import countable, merge_totals
 from phrasewatch.settings import ROLLUP_WAIT_SECONDS
 from phrasewatch.sources.database import Database
 from phrasewatch.sources.topics import Topic
-from phrasewatch.streaming.run import STATE_ON_DISK, StreamRun, drain
+from phrasewatch.streaming.run import StreamRun, drain
 
 FEED_WINDOW_SECONDS = 0.1
 FEED_MESSAGE_SCHEMA = "time bigint, pattern string, occurrence bigint"
@@ -45,7 +45,7 @@ def start_match_feed(
         if not topic.publish(batch, token):
             drain(batch)
 
-    run.for_each_batch("match_feed", messages, publish, STATE_ON_DISK)
+    run.for_each_batch("match_feed", messages, publish, run.state_settings(on_disk=True))
 
 
 def read_match_feed(messages: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def start_pattern_bursts(
             F.sum("occurrence").alias("occurrence"),
         )
     )
-    run.append_to("bursts", bursts, run.store.table("bursts"), {**STATE_ON_DISK, **_MERGE_BEFORE_SHUFFLE})
+    run.append_to("bursts", bursts, run.store.table("bursts"), run.state_settings(on_disk=True) | _MERGE_BEFORE_SHUFFLE)
 
 
 def start_database_export(run: StreamRun, database: Database, table_names: Iterable[str]) -> None:

@@ -20,6 +20,9 @@ from phrasewatch.settings import RECOGNIZER_WAIT_SECONDS, RELOAD_SECONDS, ROLLUP
 from phrasewatch.sources.store import Store
 from phrasewatch.streaming.run import StreamRun
 
+# An open second has one sum per active pattern, whatever the load.
+_MAX_ROLLUP_STORES = 64
+
 # Takes a batch's decoded lines and its raw messages, and adds to each line the array of `patterns` that it matches.
 Matcher = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -95,7 +98,7 @@ def start_rollup(run: StreamRun) -> None:
         aggregates=rollup_aggregates(),
     )
     rollups = sums.withColumns({"second_start": F.col("window_start"), "origin": F.lit("streamed")})
-    run.append_to("rollup", rollups, run.store.table("rollups"))
+    run.append_to("rollup", rollups, run.store.table("rollups"), run.state_settings(max_stores=_MAX_ROLLUP_STORES))
 
 
 def start_watch_list(run: StreamRun, messages: DataFrame, patterns: DataFrame) -> None:
@@ -109,7 +112,8 @@ def start_watch_list(run: StreamRun, messages: DataFrame, patterns: DataFrame) -
         by=["pattern"],
         aggregates=[F.count("*").alias("matched_lines"), F.min("message_id").alias("first_message_id")],
     )
-    run.append_to("watch_list", hits.withColumnRenamed("window_start", "minute_start"), run.store.table("watch_hits"))
+    per_minute = hits.withColumnRenamed("window_start", "minute_start")
+    run.append_to("watch_list", per_minute, run.store.table("watch_hits"), run.state_settings())
 
 
 def late_matches(store: Store) -> DataFrame:

@@ -24,9 +24,6 @@ from phrasewatch.streaming.run import StreamRun
 
 SLIDING_MINUTES = 5
 
-# The state is one counter per open window; more stores would only be empty files to commit with every batch.
-_ONE_STATE_STORE = {"spark.sql.shuffle.partitions": "1"}
-
 # Takes the lines of the windows that just closed, a test for their `window_end`, and the batch's token.
 WindowMiner = Callable[[DataFrame, Column, str], None]
 
@@ -111,4 +108,4 @@ def _mine_closed_windows(
             if ledger:
                 ledger.append(windows.coalesce(1), token)
 
-    run.for_each_batch(name, closed, mine_batch, _ONE_STATE_STORE)
+    run.for_each_batch(name, closed, mine_batch, run.state_settings(max_stores=1))

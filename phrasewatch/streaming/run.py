@@ -20,8 +20,8 @@ log = logging.getLogger(__name__)
 BatchHandler = Callable[[DataFrame, str], object]
 QuerySettings = Mapping[str, str]
 
-# For a query whose state grows with the number of patterns: keep it off the heap, and upload only its changes.
-STATE_ON_DISK = {
+_MIN_STATE_STORES = 8
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -82,6 +82,18 @@ class StreamRun:
 
         self.for_each_batch(name, stream, append, settings)
 
+    def state_settings(self, *, max_stores: int | None = None, on_disk: bool = False) -> dict[str, str]:
+        """Settings for a stateful query; `on_disk` keeps a large state off the heap.
+
+        Each shuffle partition has a state store that commits files with every batch, even if it is empty. Unless the
+        session names a number of partitions, there is therefore one per core rather than Spark's 200.
+        """
+        spark = self.store.spark
+        per_core = max(spark.sparkContext.defaultParallelism, _MIN_STATE_STORES)
+        stores = int(spark.conf.get("spark.sql.shuffle.partitions", None) or per_core)
+        partitions = {"spark.sql.shuffle.partitions": str(min(stores, max_stores or stores))}
+        return {**partitions, **_STATE_ON_DISK} if on_disk else partitions
+
     def with_clock(self, stream: DataFrame, time_column: str, closes_at: Column, wait_seconds: float) -> DataFrame:
         """Add `clock`, the watermarked event time. `closes_at` is the end of the last window that holds the row.
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from phrasewatch.operators import correlations, joins, ordering
+from phrasewatch.operators import correlations, joins, messages, ordering
 from phrasewatch.operators.rollups import delta_totals
 from phrasewatch.session import session_settings
 from tests.support import at, frame, rows
@@ -95,9 +95,8 @@ def test_viewers_on_different_pages_get_their_own_totals(spark, monkeypatch):
     assert rows(delta_totals(matches, polls)) == [(number, "p", 9 - number, 9, 9) for number in range(9)]
 
 
-def test_correlations_add_up_over_tiles(spark, monkeypatch):
+def test_correlations_are_found_within_and_between_blocks(spark, monkeypatch):
     monkeypatch.setattr(correlations, "PATTERNS_PER_BLOCK", 3)
-    monkeypatch.setattr(correlations, "MINUTES_PER_TILE", 16)
     random = np.random.default_rng(1)
     counts = random.poisson(random.uniform(1, 9, 60), size=(10, 60))
     rollups = [(at(60 * minute), f"p{row}", count) for (row, minute), count in np.ndenumerate(counts) if count]
@@ -111,3 +110,14 @@ def test_correlations_add_up_over_tiles(spark, monkeypatch):
         if a < b and correlation >= 0.5
     ]
     assert rows(found) == expected != []
+
+
+def test_a_large_file_is_cut_into_pieces_with_the_same_lines(spark, monkeypatch):
+    monkeypatch.setattr(messages, "LARGE_FILE_BYTES", 8)
+    monkeypatch.setattr(messages, "LINES_PER_PIECE", 2)
+    files = frame(spark, "file_id bigint, body string", enumerate(["a\r\n\n\n b \x0bc\n\nlast", "small\n", "", None]))
+
+    pieces = messages.cut_large_files(files)
+
+    assert rows(pieces.groupBy("file_id").count()) == [(0, 4), (1, 1), (2, 1), (3, 1)]
+    assert rows(messages.file_lines(pieces)) == rows(messages.file_lines(files))

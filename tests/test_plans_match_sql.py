@@ -62,6 +62,9 @@ STATEMENTS = {
     matching.pattern_coverage: matching_sql.COVERAGE_PER_MINUTE,
     matching.best_pattern_per_line: matching_sql.LONGEST_PATTERN_PER_LINE,
     matching.pattern_examples: matching_sql.NEWEST_EXAMPLES,
+    matching.pattern_busiest_sources: matching_sql.BUSIEST_SOURCES,
+    matching.top_k_coverage_sweep: matching_sql.COVERAGE_PER_TOP_K,
+    matching.missed_pattern_onsets: matching_sql.MISSED_ONSETS,
     matching.match_boundary_audit: matching_sql.WORD_BOUNDARIES,
     matching.pattern_cooccurrence: matching_sql.COOCCURRENCE,
     matching.match_context_lines: matching_sql.ERRORS_IN_CONTEXT,
