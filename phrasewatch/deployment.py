@@ -38,9 +38,8 @@ class Deployment:
 
     def newest_ranked(self) -> DataFrame:
         """Ranked rows that include the matcher's active ones: from the database if there is one, else the store."""
-        if database := self.database():
-            return database.read_ranked()
-        return self.store.table("ranked").read_newest(WINDOWS_KEPT * self.settings.top_k)
+        database, slots = self.database(), WINDOWS_KEPT * self.settings.top_k
+        return database.read_newest_ranked(slots) if database else self.store.table("ranked").read_newest(slots)
 
     def stored_matches(self) -> DataFrame:
         """The raw matches that viewers poll: from the database if there is one, else the store."""

@@ -46,6 +46,11 @@ def window_end(time: Column | str, seconds: float = WINDOW_SECONDS) -> Column:
     return add_seconds(floor_time(time, seconds), seconds)
 
 
+def wall_clock() -> Column:
+    """The time at which each row is processed. Spark's `current_timestamp` is one instant for a whole query."""
+    return F.timestamp_millis(F.java_method(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("long"))
+
+
 def epoch_seconds(time: Column | str) -> Column:
     """`time` as seconds since the epoch, fraction included."""
     return F.unix_micros(time) / MICROS_PER_SECOND

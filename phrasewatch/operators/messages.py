@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from phrasewatch.functions import payloads
 from phrasewatch.functions.text import split_lines, strip
+from phrasewatch.functions.times import wall_clock
 
 OK = "ok"
 
@@ -50,10 +51,10 @@ def file_lines(files: DataFrame, *, keep_empty_files: bool = False) -> DataFrame
 
 
 def as_messages(lines: DataFrame, sent_at: Column | None = None) -> DataFrame:
-    """Make file lines ready for a topic: a JSON `payload` and a `record_time`, stamped now or with `sent_at`."""
-    sent_at = F.current_timestamp() if sent_at is None else sent_at
-    payload = payloads.encode_payload(F.col("log"), sent_at)
-    return lines.withColumns({"record_time": sent_at, "source_name": F.col("object_key"), "payload": payload})
+    """Make file lines ready for a topic: a JSON `payload` and a `record_time`, by default that of sending."""
+    stamped = lines.withColumn("record_time", wall_clock() if sent_at is None else sent_at)
+    payload = payloads.encode_payload(F.col("log"), F.col("record_time"))
+    return stamped.withColumns({"source_name": F.col("object_key"), "payload": payload})
 
 
 def file_receipts(lines: DataFrame) -> DataFrame:

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasewatch.functions.scores import score
-from phrasewatch.functions.text import WILDCARD, mask_numbers, padded, word_count, words_of
+from phrasewatch.functions.text import WILDCARD, mask_numbers, word_count, words_of
 from phrasewatch.functions.times import add_seconds
 from phrasewatch.operators import mining
-from phrasewatch.operators.matching import match_lines
 from phrasewatch.operators.ordering import top_per_group
-from phrasewatch.operators.segments import frequent_words
+from phrasewatch.operators.segments import frequent_words, word_key
 from phrasewatch.session import materialize
 from phrasewatch.settings import MIN_OCCURRENCE, TOP_K, WINDOW_SECONDS
 
@@ -87,12 +86,11 @@ def signature_patterns(lines: DataFrame, min_lines: int, top_k: int) -> DataFram
 def best_patterns_with_reach(lines: DataFrame, min_occurrence: int, top_k: int) -> DataFrame:
     """The `top_k` patterns of all lines together, with how many lines (`line_count`) and `sources` hold each."""
     best = materialize(mining.best_patterns(lines, [], min_occurrence, top_k))
-    whole_words = [pattern for (pattern,) in best.select(padded("pattern")).limit(top_k).collect()]
+    their_words = best.select(F.explode(words_of("pattern")).alias("word"), "occurrence")
+    vocabulary = their_words.select(word_key(F.col("word")), "occurrence")
     reach = (
-        match_lines(lines.select("source_name", padded("log").alias("log")), whole_words)
-        .groupBy("pattern", "source_name")
-        .agg(F.count("*").alias("line_count"))
-        .groupBy(F.trim("pattern").alias("pattern"))
+        mining.count_lines_per_pattern(lines, ["source_name"], vocabulary)
+        .groupBy("pattern")
         .agg(F.sum("line_count").alias("line_count"), F.count("source_name").alias("sources"))
     )
     return best.join(reach, "pattern").select("pattern", "place", "occurrence", "score", "line_count", "sources")

@@ -16,7 +16,7 @@ _MAX_CONNECTIONS = 16
 
 
 class Database:
-    """Reads and appends to the three tables. Filters and top-n reads are pushed down to the database."""
+    """Reads and appends to the three tables. Filters are pushed down to the database."""
 
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         if not settings.jdbc_url:
@@ -31,9 +31,11 @@ class Database:
         self._settings = settings
         self._options = {name: value for name, value in options.items() if value}
 
-    def read_ranked(self) -> DataFrame:
-        """The ranked table, with the columns of `ranked_patterns`."""
-        return self._read(RANKED_TABLE, time="window_end", pattern="pattern", occurrence="occurrence", score="score")
+    def read_newest_ranked(self, row_count: int) -> DataFrame:
+        """The windows that hold the newest `row_count` ranked rows, with the columns of `ranked_patterns`."""
+        times = f'SELECT "time" FROM {RANKED_TABLE} ORDER BY "time" DESC FETCH FIRST {row_count:d} ROWS ONLY'
+        windows = f'(SELECT * FROM {RANKED_TABLE} WHERE "time" >= (SELECT MIN("time") FROM ({times}) times)) windows'
+        return self._read(windows, time="window_end", pattern="pattern", occurrence="occurrence", score="score")
 
     def read_matches(self) -> DataFrame:
         """The raw match table, with the columns of `pattern_matches`."""

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from phrasewatch.deployment import Deployment
-from phrasewatch.operators.active import active_patterns
 from phrasewatch.operators.messages import file_lines
 from phrasewatch.settings import Settings
 from phrasewatch.sources.files import object_path, read_log_files
@@ -83,7 +82,7 @@ def test_the_jobs_can_meet_in_a_database(spark, store, tmp_path, jdbc_url):
     start_matcher(run, inbox.stream(), LatestPatterns(site.newest_ranked, top_k=1))
     start_database_export(run, site.database(), ["ranked", "matches", "rollups"])
 
-    assert rows(site.newest_ranked()) == ranked
-    assert active_patterns(site.newest_ranked(), top_k=1) == ["a", "b"]
+    assert rows(spark.read.jdbc(jdbc_url, "rankedpattern")) == ranked
+    assert rows(site.newest_ranked()) == ranked[1:]
     assert rows(site.stored_matches(), "match_time", "pattern") == [(at(0.25), "a"), (at(0.5), "a")]
     assert rows(spark.read.jdbc(jdbc_url, "grafanapattern")) == [(at(0.25), "a", 2)]
