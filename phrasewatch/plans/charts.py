@@ -24,12 +24,18 @@ RETENTION_CUTOFF = datetime(2025, 3, 10, 23, 58, tzinfo=UTC)
 
 
 def viewer_delta_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each viewer's poll: the totals of recent matches stored since its cursor."""
+    """Each viewer's poll: the totals of recent matches stored since its cursor.
+
+    The next cursors are saved, so no viewer is shown a match twice.
+    """
     return poll_viewers(_matches(spark, data_dir), read_table(spark, data_dir, "viewer_cursors"), Store.scratch(spark))
 
 
 def match_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the match counts per 100 ms to a folder topic, and read them back."""
+    """Publish the match counts per 100 ms to a folder topic, and read them back.
+
+    Consumers that subscribe to this small feed need not poll the match table.
+    """
     run = inputs.backlog_run(spark)
     topic = FolderTopic(run.store.root / "feed")
     consumers.start_match_feed(run, stream_table(spark, data_dir, "pattern_matches"), topic)
@@ -37,21 +43,30 @@ def match_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pattern_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live table of totals per pattern, once all stored matches are merged into it."""
+    """The live table of totals per pattern, once all stored matches are merged into it.
+
+    It answers how often, since when and until when a pattern occurred without a scan of the matches.
+    """
     run = inputs.backlog_run(spark)
     consumers.start_pattern_totals(run, stream_table(spark, data_dir, "pattern_matches"))
     return run.store.snapshot("totals").read()
 
 
 def pattern_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The match stream condensed into bursts per pattern."""
+    """The match stream condensed into bursts per pattern.
+
+    A burst ends after a pause of over 10 seconds, so an incident raises one alert instead of thousands.
+    """
     run = inputs.backlog_run(spark)
     consumers.start_pattern_bursts(run, stream_table(spark, data_dir, "pattern_matches"))
     return run.store.table("bursts").read()
 
 
 def rollup_rebuild_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the rollup table, after the sums of the raw matches have been merged into it."""
+    """A copy of the rollup table, after the sums of the raw matches have been merged into it.
+
+    Raw matches include the late ones, so their sums replace the stored ones. `origin` says what happened to each row.
+    """
     store = Store.scratch(spark)
     maintenance.import_rollups(_rollups(spark, data_dir), store)
     maintenance.rebuild_rollups(_matches(spark, data_dir), store)
@@ -59,7 +74,10 @@ def rollup_rebuild_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_retention_purge(spark: SparkSession, data_dir: str, cutoff: datetime = RETENTION_CUTOFF) -> DataFrame:
-    """Move the old rows of a copy of the match table to the archive, and account for every row."""
+    """Move the old rows of a copy of the match table to the archive, and account for every row.
+
+    Viewers look back only five minutes, and older rows just slow their polls down.
+    """
     store = Store.scratch(spark)
     maintenance.import_matches(_matches(spark, data_dir), store)
     maintenance.purge_matches(store, cutoff)
@@ -67,7 +85,10 @@ def match_retention_purge(spark: SparkSession, data_dir: str, cutoff: datetime =
 
 
 def rollup_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the minute, hour and day tables, and return their rows together."""
+    """Write the minute, hour and day tables, and return their rows together.
+
+    Charts over weeks read these instead of seconds. Each row keeps its busiest second, so short peaks stay visible.
+    """
     store = Store.scratch(spark)
     maintenance.build_tiers(_rollups(spark, data_dir), store)
     tiers = (
@@ -78,42 +99,66 @@ def rollup_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rollups against the raw matches, per minute and pattern."""
+    """The rollups against the raw matches, per minute and pattern.
+
+    In the minutes that both tables cover, a difference means that counts were lost or doubled.
+    """
     return reconcile(_rollups(spark, data_dir), _matches(spark, data_dir))
 
 
 def dashboard_minute_series(spark: SparkSession, data_dir: str, start: datetime = DASHBOARD_START) -> DataFrame:
-    """One hour of the ten busiest patterns, minute by minute."""
+    """One hour of the ten busiest patterns, minute by minute.
+
+    Empty minutes are filled with 0 and each series has a running total, so it can be drawn as it is.
+    """
     return series.minute_chart(_rollups(spark, data_dir), start)
 
 
 def hourly_top_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's ten most matched patterns."""
+    """Each hour's ten most matched patterns.
+
+    With each one's share of the hour and its count in the hour before, this is a shift's summary.
+    """
     return series.hourly_leaders(_rollups(spark, data_dir))
 
 
 def trailing_five_minute_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a viewer's horizon held of each pattern at every second it matched."""
+    """What a viewer's horizon held of each pattern at every second it matched.
+
+    A limit for an alert can be tried against this history before it goes live.
+    """
     return series.trailing_totals(_matches(spark, data_dir))
 
 
 def pattern_rate_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pattern's typical and peak matches per second."""
+    """Each pattern's typical and peak matches per second.
+
+    The exact percentiles over its seconds with matches give a chart its scale and an alert its limit.
+    """
     return series.rate_percentiles(_rollups(spark, data_dir))
 
 
 def pattern_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minutes in which a pattern matched far more often than in the half hour before."""
+    """The minutes in which a pattern matched far more often than in the half hour before.
+
+    A spike has at least 50 matches and lies more than four deviations above that half hour's mean.
+    """
     return series.spikes(_rollups(spark, data_dir))
 
 
 def pattern_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spells of over ten minutes in which a known pattern didn't appear."""
+    """The spells of over ten minutes in which a known pattern didn't appear.
+
+    A heartbeat that stops leaves no line to match. A spell that lasts to the end of the data is `ongoing`.
+    """
     return series.silences(_rollups(spark, data_dir))
 
 
 def pattern_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patterns that rise and fall together."""
+    """The patterns that rise and fall together.
+
+    Pairs whose minute series correlate by 0.5 or more may share a cause, even if they never share a line.
+    """
     return correlated_patterns(_rollups(spark, data_dir))
 
 

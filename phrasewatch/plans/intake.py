@@ -18,21 +18,31 @@ from phrasewatch.streaming.intake import start_file_shipper, start_resend_filter
 
 
 def ingest_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ship the log files to a folder topic, and read back each line's message."""
+    """Ship the log files to a folder topic, and read back each line's message.
+
+    This is how lines enter the system. Blank and repeated lines are sent too, stripped of outer white space and
+    stamped with the time of sending.
+    """
     topic = FolderTopic(Store.scratch(spark).root / "topic", headers="file_id bigint, line_no bigint")
     ship_files(inputs.files(spark, data_dir), topic)
     return decode_lines(topic.read()).select("file_id", "line_no", "log", "payload")
 
 
 def ingest_folder_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ship each arriving log file once, and return the receipts."""
+    """Ship each arriving log file once, and return the receipts.
+
+    A receipt counts a file's messages, its blank ones and their length, so that a short or empty upload gets noticed.
+    """
     run = inputs.backlog_run(spark)
     start_file_shipper(run, inputs.file_stream(spark, data_dir), FolderTopic(run.store.root / "topic"))
     return run.store.table("receipts").read().drop("modified_at")
 
 
 def parse_log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store usable entries and rejects apart, and return every message with its status."""
+    """Store usable entries and rejects apart, and return every message with its status.
+
+    It shows exactly what the matcher would make of each record, and keeps the raw payload of those it would refuse.
+    """
     store = Store.scratch(spark)
     sort_out_messages(inputs.messages(spark, data_dir), store)
     entries = store.table("entries").read().withColumn("status", F.lit(OK))
@@ -43,7 +53,11 @@ def parse_log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the stream in the hourly archive, and describe what it holds."""
+    """Land the stream in the hourly archive, and describe what it holds.
+
+    A topic forgets; the archive lets old hours be mined again. Lines and offsets per hour and partition show that
+    nothing is missing.
+    """
     run = inputs.backlog_run(spark)
     archive = LineArchive(run.store)
     archive.start(run, inputs.message_stream(spark, data_dir))
@@ -51,27 +65,45 @@ def archive_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_resent_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stream without the producers' resends."""
+    """The stream without the producers' resends.
+
+    A producer that retries sends the same source, time and payload again, which would inflate every count. The copy
+    with the least id stays.
+    """
     run = inputs.backlog_run(spark)
     start_resend_filter(run, stream_table(spark, data_dir, "log_messages"))
     return run.store.table("distinct_messages").read().select("message_id", "record_time", "source_name", "payload")
 
 
 def message_quality_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which hosts send messages that the jobs can't use."""
+    """Which hosts send messages that the jobs can't use.
+
+    One row per host counts its unreadable, untimed and blank messages, so that the shipper at fault can be fixed.
+    """
     return topic_health.quality_by_source(inputs.messages(spark, data_dir))
 
 
 def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records each lateness allowance would drop."""
+    """How many records each lateness allowance would drop.
+
+    Per partition and setting, worked out from the stored order. It is the evidence for how long a live job should
+    wait.
+    """
     return audit_lateness(read_table(spark, data_dir, "log_messages"))
 
 
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load on the topic per minute."""
+    """The load on the topic per minute.
+
+    Messages, bytes, the peak second and the noisiest host are what a cluster is sized by.
+    """
     return topic_health.throughput(read_table(spark, data_dir, "log_messages"))
 
 
 def approx_shipping_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how far each host's payload clock trails record time."""
+    """About how far each host's payload clock trails record time.
+
+    Matches are charted at their payload time, so a slow shipper or a wrong clock shifts them. Gives the median and
+    the 95th and 99th percentile.
+    """
     return topic_health.shipping_lag(inputs.messages(spark, data_dir))

@@ -18,27 +18,44 @@ FORECAST_START = datetime(2025, 3, 10, 23, 30, tzinfo=UTC)
 
 
 def learn_line_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line with its learned template."""
+    """Every line with its learned template.
+
+    A template is the whole line with `<*>` wherever similar lines differ. A few hundred of them describe a log.
+    """
     return assign_templates(inputs.lines(spark, data_dir))
 
 
 def alert_line_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line with the probability that it needs action. The held-out precision, recall and F1 are logged."""
+    """Every line with the probability that it needs action. The held-out precision, recall and F1 are logged.
+
+    Operators label only a few lines, and the log level is a poor guide. A fifth of the messages is kept out of
+    training.
+    """
     messages, labels = inputs.messages(spark, data_dir), read_table(spark, data_dir, "alert_labels")
     model, _ = train_alert_model(messages, labels)
     return classify_lines(messages, labels, model)
 
 
 def pattern_rate_forecast(spark: SparkSession, data_dir: str, start: datetime = FORECAST_START) -> DataFrame:
-    """Each pattern's expected matches per minute from `start` on, by a model of the minutes before it."""
+    """Each pattern's expected matches per minute from `start` on, by a model of the minutes before it.
+
+    Charts draw it beside the actual count. The model is a ridge regression on the three minutes before.
+    """
     return forecast_rates(read_table(spark, data_dir, "pattern_rollups"), start)
 
 
 def minute_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every minute with its operating regime."""
+    """Every minute with its operating regime.
+
+    Minutes with a like mix of patterns form one of four regimes, and `centre_distance` says how typical a minute is
+    of its own.
+    """
     return cluster_minutes(read_table(spark, data_dir, "pattern_rollups"))
 
 
 def unusual_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minutes whose mix of patterns is furthest from normal, and the patterns responsible."""
+    """The minutes whose mix of patterns is furthest from normal, and the patterns responsible.
+
+    It needs no labels and no limits, and notices a pattern that fades as well as one that surges.
+    """
     return rank_unusual_minutes(read_table(spark, data_dir, "pattern_rollups"))

@@ -21,18 +21,28 @@ from phrasewatch.streaming.matcher import LatestPatterns, start_matcher, start_w
 
 
 def matcher_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the streaming matcher, and return the raw match table."""
+    """Run the streaming matcher, and return the raw match table.
+
+    One row per message and active pattern in its line, at the payload's time. Viewers and all further counts start
+    from these rows.
+    """
     matches = _run_matcher(spark, data_dir).table("matches").read()
     return matches.select("message_id", "pattern", "match_time", "occurrence")
 
 
 def matcher_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the streaming matcher, and return the per-second rollup table."""
+    """Run the streaming matcher, and return the per-second rollup table.
+
+    It has one row per pattern and second however high the load is, which is what keeps charts quick.
+    """
     return _run_matcher(spark, data_dir).table("rollups").read().drop("origin")
 
 
 def recognize_and_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run both streaming jobs from an empty ranked table, and return the matched lines per minute and pattern."""
+    """Run both streaming jobs from an empty ranked table, and return the matched lines per minute and pattern.
+
+    Nobody names a pattern: each minute's lines are matched against what the minutes before it taught.
+    """
     run = inputs.backlog_run(spark)
     messages = inputs.message_stream(spark, data_dir)
     start_recognizer_and_matcher(run, messages, messages, Settings())
@@ -41,92 +51,145 @@ def recognize_and_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def files_to_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole chain over the log files, with a minimum occurrence that suits their thinner minutes."""
+    """Run the whole chain over the log files, with a minimum occurrence that suits their thinner minutes.
+
+    It ships, ranks and matches in one batch, and returns the lines and files that hold each active pattern.
+    """
     return files_to_totals(inputs.files(spark, data_dir), Store.scratch(spark), Settings(min_occurrence=30))
 
 
 def matcher_backfill_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the matcher, each line seeing only the patterns ranked by its own time."""
+    """Replay the matcher, each line seeing only the patterns ranked by its own time.
+
+    A live matcher's result depends on when it reloaded. This one is the same on every run, so it can fill a gap.
+    """
     store, ranked = Store.scratch(spark), read_table(spark, data_dir, "ranked_patterns")
     backfill_matches(inputs.messages(spark, data_dir), ranked, store, Settings())
     return store.table("replayed_matches").read()
 
 
 def parse_pattern_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the hand-kept lists, with the unusable and repeated ones flagged."""
+    """The rows of the hand-kept lists, with the unusable and repeated ones flagged.
+
+    A row's pattern is its first CSV field, untrimmed. An unclosed quote would otherwise drop a pattern without a
+    word.
+    """
     return check_pattern_lists(read_table(spark, data_dir, "pattern_lists"))
 
 
 def match_watch_list_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stream's hits of the watch list per minute."""
+    """The stream's hits of the watch list per minute.
+
+    Some phrases matter although they are too rare ever to be ranked, so operators list them by hand.
+    """
     run = inputs.backlog_run(spark)
     start_watch_list(run, inputs.message_stream(spark, data_dir), inputs.pattern_list(spark, data_dir, "watch"))
     return run.store.table("watch_hits").read()
 
 
 def match_pattern_library(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of the library's patterns occur, how often and when."""
+    """Which of the library's patterns occur, how often and when.
+
+    Patterns without a match are listed too, since those are the ones to retire.
+    """
     return match_reports.library_usage(inputs.lines(spark, data_dir), inputs.pattern_list(spark, data_dir, "library"))
 
 
 def greedy_pattern_cover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A short list of library patterns that covers as many lines as it can."""
+    """A short list of library patterns that covers as many lines as it can.
+
+    Each of up to 20 picks is the pattern that adds the most lines. The result makes a good watch list.
+    """
     return match_reports.greedy_cover(inputs.lines(spark, data_dir), inputs.pattern_list(spark, data_dir, "library"))
 
 
 def pattern_follows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which watched patterns follow which on the same host within five seconds."""
+    """Which watched patterns follow which on the same host within five seconds.
+
+    A high `follow_share` hints that the first message is an early warning of the second.
+    """
     return match_reports.followers(inputs.lines(spark, data_dir), inputs.pattern_list(spark, data_dir, "watch"))
 
 
 def approx_pattern_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On about how many hosts, and in how many line texts, each watched pattern appears."""
+    """On about how many hosts, and in how many line texts, each watched pattern appears.
+
+    Many matches may be one host repeating one line, or a whole fleet in trouble.
+    """
     return pattern_reach(inputs.lines(spark, data_dir), inputs.pattern_list(spark, data_dir, "watch"))
 
 
 def pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each minute's lines that the active patterns explain."""
+    """The share of each minute's lines that the active patterns explain.
+
+    Falling coverage means that the charts are missing something; `match_rows` is the load on the match table.
+    """
     return match_reports.coverage_per_minute(inputs.lines(spark, data_dir), inputs.active(spark, data_dir))
 
 
 def best_pattern_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line with the most specific active pattern it holds."""
+    """Every line with the most specific active pattern it holds.
+
+    Overlapping patterns count a line several times. With one tag per line, shares add up to a whole.
+    """
     return match_reports.tag_with_longest_pattern(inputs.lines(spark, data_dir), inputs.active(spark, data_dir))
 
 
 def pattern_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three newest different lines of each active pattern."""
+    """The three newest different lines of each active pattern.
+
+    This is the step from a line on a chart to the actual log text.
+    """
     return match_reports.newest_examples(inputs.lines(spark, data_dir), inputs.active(spark, data_dir))
 
 
 def pattern_busiest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three hosts behind most matches of each active pattern, to tell one noisy host from a wide problem."""
+    """The three hosts behind most matches of each active pattern, to tell one noisy host from a wide problem.
+
+    Each comes with its share of the pattern's lines, and `sources` counts all hosts that have any.
+    """
     lines = inputs.lines(spark, data_dir).select(source_or_unknown(), "log")
     return match_reports.busiest_sources(lines, inputs.active(spark, data_dir))
 
 
 def top_k_coverage_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines five settings of K would explain, and at the cost of how many match rows."""
+    """How many lines five settings of K would explain, and at the cost of how many match rows.
+
+    Each minute's lines are matched against its own ranking. Choose the K after which coverage stops rising.
+    """
     return hindsight.sweep_top_k(inputs.lines(spark, data_dir))
 
 
 def missed_pattern_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that made a pattern ranked, but passed the matcher before it knew that pattern."""
+    """The lines that made a pattern ranked, but passed the matcher before it knew that pattern.
+
+    These are the first minute of every incident, which the charts leave out.
+    """
     return hindsight.missed_onsets(inputs.lines(spark, data_dir))
 
 
 def match_boundary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each active pattern matches only inside words."""
+    """How often each active pattern matches only inside words.
+
+    The recognizer counts whole words but the matcher finds substrings, so a short pattern can collect matches that
+    mean something else.
+    """
     return match_reports.audit_word_boundaries(inputs.lines(spark, data_dir), inputs.active(spark, data_dir))
 
 
 def pattern_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The active patterns that match the same lines."""
+    """The active patterns that match the same lines.
+
+    Two patterns with a Jaccard similarity near 1 draw the same curve, and a chart needs only one of them.
+    """
     return match_reports.cooccurrence(inputs.lines(spark, data_dir), inputs.active(spark, data_dir))
 
 
 def match_context_lines(spark: SparkSession, data_dir: str, searched: str = "ERROR") -> DataFrame:
-    """Each line that holds the searched text, between the lines that its host logged before and after."""
+    """Each line that holds the searched text, between the lines that its host logged before and after.
+
+    The cause of an error is often in the line before it, which other hosts' lines have pushed far away in the topic.
+    """
     keys = read_table(spark, data_dir, "log_messages")
     return match_reports.lines_in_context(inputs.lines(spark, data_dir), searched, keys)
 

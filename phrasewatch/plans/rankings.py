@@ -13,17 +13,26 @@ from phrasewatch.sources.tables import read_table
 
 
 def active_pattern_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patterns that a matcher would have loaded after each stored window."""
+    """The patterns that a matcher would have loaded after each stored window.
+
+    It tells whether a gap in a chart means that nothing happened or that nobody was looking.
+    """
     return active_timeline(_ranked(spark, data_dir))
 
 
 def ranked_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored window, checked against the recognizer's rules."""
+    """Each stored window, checked against the recognizer's rules.
+
+    Counts the incomplete, repeated, too rare and wrongly scored rows, all of which take the matcher's slots.
+    """
     return ranked_history.audit_windows(_ranked(spark, data_dir))
 
 
 def ranked_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the ranked table after its repair, with each row's place."""
+    """A copy of the ranked table after its repair, with each row's place.
+
+    Of a pattern that was written twice, the greater count stays. Windows are scored afresh and cut to 20 rows.
+    """
     store = Store.scratch(spark)
     import_ranked(_ranked(spark, data_dir), store)
     compact_ranked(store, Settings())
@@ -31,12 +40,18 @@ def ranked_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pattern_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unbroken stretch of minutes for which a pattern stayed ranked."""
+    """Each unbroken stretch of minutes for which a pattern stayed ranked.
+
+    Long stretches are background noise; short ones are events.
+    """
     return ranked_history.lifetimes(_ranked(spark, data_dir))
 
 
 def ranking_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patterns that entered and left the ranking from window to window."""
+    """The patterns that entered and left the ranking from window to window.
+
+    A low `overlap` with the window before marks the minute in which the system's behaviour changed.
+    """
     return ranked_history.churn(_ranked(spark, data_dir))
 
 

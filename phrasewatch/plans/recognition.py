@@ -22,26 +22,39 @@ _PLACED = ("pattern", "place", "occurrence", "score")
 
 
 def recognizer_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the streaming recognizer, and return the ranked table."""
+    """Run the streaming recognizer, and return the ranked table.
+
+    Each minute keeps its 20 best patterns among those that occur 300 times. These are what the matcher goes on to
+    look for.
+    """
     run = inputs.backlog_run(spark)
     start_recognizer(run, inputs.message_stream(spark, data_dir), Settings())
     return run.store.table("ranked").read().select(*RANKED_COLUMNS)
 
 
 def top_patterns_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the recognizer would store, as one batch query that writes no table."""
+    """What the recognizer would store, as one batch query that writes no table.
+
+    It is the quickest way to see what a retained topic holds.
+    """
     return mining.recognize(inputs.lines(spark, data_dir))
 
 
 def top_patterns_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every minute, the best patterns of the last five."""
+    """Every minute, the best patterns of the last five.
+
+    A steady trickle of one message never reaches the minimum in a single minute, but does over five.
+    """
     run = inputs.backlog_run(spark)
     start_sliding_recognizer(run, inputs.message_stream(spark, data_dir), Settings())
     return run.store.table("sliding_ranked").read()
 
 
 def new_patterns_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pattern at the moment it first became frequent, unless it was ranked before."""
+    """Each pattern at the moment it first became frequent, unless it was ranked before.
+
+    A message that has never been common is the one worth telling someone about, and once is enough.
+    """
     run = inputs.backlog_run(spark)
     messages = inputs.message_stream(spark, data_dir)
     start_announcer(run, messages, Settings(), lambda: read_table(spark, data_dir, "ranked_patterns"))
@@ -49,7 +62,10 @@ def new_patterns_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recognizer_backfill_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the ranked table, after the minutes of the retained topic have been recomputed in it."""
+    """A copy of the ranked table, after the minutes of the retained topic have been recomputed in it.
+
+    This repairs an outage or takes in late lines. `origin` tells recomputed rows from stored ones.
+    """
     store = Store.scratch(spark)
     import_ranked(read_table(spark, data_dir, "ranked_patterns"), store)
     backfill_ranked(inputs.messages(spark, data_dir), store, Settings())
@@ -57,100 +73,163 @@ def recognizer_backfill_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recognizer_drop_late(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranking without the records that a live run would have lost."""
+    """The ranking without the records that a live run would have lost.
+
+    Beside each count stands the `late_occurrence` that came after the 5 seconds of waiting, which shows whether a
+    backfill is worth running.
+    """
     return recognize_without_late_lines(inputs.messages(spark, data_dir))
 
 
 def recognizer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranking under each valid settings profile."""
+    """The ranking under each valid settings profile.
+
+    Settings files can so be compared before one goes live. The lines are mined once for all of them, and invalid
+    profiles are logged.
+    """
     return compare_profiles(inputs.messages(spark, data_dir), read_table(spark, data_dir, "job_settings"))
 
 
 def line_word_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every word of every line, with its place."""
+    """Every word of every line, with its place.
+
+    Every pattern starts at one of these places, so this explains why a phrase was or wasn't counted.
+    """
     return mining.word_positions(inputs.lines(spark, data_dir).select("message_id", "log"))
 
 
 def frequent_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every frequent pattern of each minute, before the top-k cut."""
+    """Every frequent pattern of each minute, before the top-k cut.
+
+    Look here for a phrase that was expected in the ranking but lost its place to others.
+    """
     return mining.frequent_patterns(inputs.lines(spark, data_dir), PER_WINDOW)
 
 
 def pattern_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidate, distinct and frequent patterns per minute and length."""
+    """Candidate, distinct and frequent patterns per minute and length.
+
+    If many patterns are still frequent at ten words, the word limit is cutting messages short.
+    """
     return tuning.length_profile(inputs.lines(spark, data_dir))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What five settings of the minimum occurrence would recognize."""
+    """What five settings of the minimum occurrence would recognize.
+
+    Too high a minimum leaves minutes without a full ranking; too low a one only costs time.
+    """
     return tuning.sweep_thresholds(inputs.lines(spark, data_dir))
 
 
 def pattern_extensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each frequent pattern of a minute goes on by one word."""
+    """How each frequent pattern of a minute goes on by one word.
+
+    It explains where a ranked pattern ends: many rare extensions mark a variable field, one common extension more
+    fixed text.
+    """
     return growth.best_extensions(inputs.lines(spark, data_dir), PER_WINDOW)
 
 
 def closed_top_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each minute's ranking without the patterns that are only part of a longer one."""
+    """Each minute's ranking without the patterns that are only part of a longer one.
+
+    Otherwise the pieces of one long message can take all 20 places.
+    """
     closed = growth.closed_patterns(frequent_patterns(spark, data_dir), PER_WINDOW)
     return mining.top_patterns(closed, PER_WINDOW).select(*RANKED_COLUMNS, "place")
 
 
 def longest_frequent_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each minute's whole recurring messages, beyond the word limit."""
+    """Each minute's whole recurring messages, beyond the word limit.
+
+    A run of words is listed if it is frequent and no word at either end leaves it so. People read these more easily
+    than overlapping pieces.
+    """
     return growth.longest_frequent_runs(inputs.lines(spark, data_dir), PER_WINDOW)
 
 
 def pattern_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's frequent patterns, grouped so that one message is one family."""
+    """The topic's frequent patterns, grouped so that one message is one family.
+
+    Patterns of four words or more are linked if one is the other less its first or last word. The best scored member
+    names the family.
+    """
     return growth.group_into_families(mining.frequent_patterns(inputs.lines(spark, data_dir), []))
 
 
 def masked_top_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each minute's ranking with ids, times and numbers masked."""
+    """Each minute's ranking with ids, times and numbers masked.
+
+    Every word with a digit becomes `<*>`, so a pattern can span the variable fields of its message.
+    """
     frequent = trends.masked_frequent_patterns(inputs.lines(spark, data_dir), PER_WINDOW)
     return mining.top_patterns(frequent, PER_WINDOW).select(*RANKED_COLUMNS)
 
 
 def emerging_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patterns that jumped since the minute before."""
+    """The patterns that jumped since the minute before.
+
+    The ordinary ranking is mostly steady background. This one needs a threefold rise and scores only the gain.
+    """
     return trends.rising_patterns(inputs.lines(spark, data_dir))
 
 
 def top_patterns_overall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 best patterns of the whole topic, with the lines and hosts that carry each."""
+    """The 100 best patterns of the whole topic, with the lines and hosts that carry each.
+
+    It is a first look at an unfamiliar log, regardless of time.
+    """
     return trends.best_patterns_with_reach(inputs.lines(spark, data_dir), MIN_OCCURRENCE, top_k=100)
 
 
 def top_patterns_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each host's ten best patterns."""
+    """Each host's ten best patterns.
+
+    Hosts are counted apart and with a lower minimum, so the quiet ones are not drowned out.
+    """
     lines = inputs.lines(spark, data_dir).select(source_or_unknown(), "log")
     return mining.best_patterns(lines, ["source_name"], min_occurrence=30, top_k=10).select("source_name", *_PLACED)
 
 
 def top_patterns_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored file's five best patterns."""
+    """Each stored file's five best patterns.
+
+    This says what a file is about without shipping it.
+    """
     lines = file_lines(inputs.files(spark, data_dir))
     return mining.best_patterns(lines, ["file_id"], min_occurrence=10, top_k=5).select("file_id", *_PLACED)
 
 
 def source_signature_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five patterns most peculiar to each host."""
+    """The five patterns most peculiar to each host.
+
+    They are ranked by the host's share of all lines that hold them. A share near 1 points at a local fault.
+    """
     return trends.signature_patterns(inputs.lines(spark, data_dir), min_lines=30, top_k=5)
 
 
 def unmatched_line_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 best patterns of the lines that no active pattern matches."""
+    """The 50 best patterns of the lines that no active pattern matches.
+
+    Whatever is frequent here goes on without appearing in any chart.
+    """
     lines = unmatched_lines(inputs.lines(spark, data_dir), inputs.active(spark, data_dir))
     return mining.best_patterns(lines, [], top_k=50).select(*_PLACED)
 
 
 def approx_frequent_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The heaviest patterns of each length, from sketches."""
+    """The heaviest patterns of each length, from sketches.
+
+    Lists those with half a percent of their length's positions. The bar is relative, so it needs no tuning as the
+    topic grows.
+    """
     return sketches.heavy_patterns(inputs.lines(spark, data_dir))
 
 
 def approx_distinct_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different patterns each minute has, and all minutes so far."""
+    """About how many different patterns each minute has, and all minutes so far.
+
+    This is the number of counters that unpruned counting would need, and a sudden rise betrays a new variable field.
+    """
     return sketches.distinct_pattern_estimates(inputs.lines(spark, data_dir))
