@@ -176,9 +176,8 @@ def show_late(site: Deployment, arguments: Arguments) -> None:
 
 def list_superseded(site: Deployment, _: Arguments) -> None:
     """Print the folders that rewrites have replaced, for a retention policy to expire."""
-    for name in (*DAILY_TABLES, *SNAPSHOT_TABLES):
-        for folder in site.store.any_table(name).superseded_folders():
-            print(folder)
+    for folder in site.store.superseded_folders():
+        print(folder)
 
 
 def _report(arguments: Arguments) -> None:

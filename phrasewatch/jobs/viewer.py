@@ -30,10 +30,10 @@ def poll_viewers(matches: DataFrame, polls: DataFrame, store: Store) -> DataFram
 
 
 def poll_now(matches: DataFrame, viewer_id: int, store: Store) -> DataFrame:
-    """One viewer's poll at this moment. It keeps its cursor apart, so that others may poll at the same time."""
+    """One viewer's poll at this moment, from its saved cursor."""
     poll = store.spark.range(viewer_id, viewer_id + 1, numPartitions=1).select(
         F.col("id").alias("viewer_id"),
         F.lit(None).cast("long").alias("last_id"),
         F.lit(datetime.now(UTC)).alias("polled_at"),
     )
-    return poll_viewers(matches, poll, Store(store.spark, f"{store.root.path}/viewers/{viewer_id}"))
+    return poll_viewers(matches, poll, store.of_viewer(viewer_id))

@@ -251,9 +251,11 @@ unmatched AS (SELECT 0 AS whole, log FROM lines WHERE NOT EXISTS (FROM active WH
 SELECT pattern, place, occurrence, score FROM best
 """
 
-SHARES_PER_LENGTH = f"""
+HEAVY_PER_LENGTH = f"""
 WITH {_WHOLE_TOPIC}
-SELECT pattern, words, (sum(occurrence) OVER (PARTITION BY words))::BIGINT AS positions, occurrence FROM counts
+SELECT pattern, words, (sum(occurrence) OVER (PARTITION BY words))::BIGINT AS positions,
+       occurrence AS estimated_occurrence
+FROM counts QUALIFY 200 * occurrence >= positions
 """
 
 DISTINCT_PER_MINUTE = f"""

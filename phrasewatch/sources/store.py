@@ -87,6 +87,16 @@ class Store:
         """A table of either kind."""
         return self.table(name) if name in DAILY_TABLES else self.snapshot(name)
 
+    def of_viewer(self, viewer_id: int | str) -> Store:
+        """A store for one viewer alone, so that it can save its cursor while others save theirs."""
+        return Store(self.spark, f"{self.root.path}/viewers/{viewer_id}")
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of all tables that later writes have replaced."""
+        viewers = [self.of_viewer(name) for name in (self.root / "viewers").glob("*")]
+        tables = [*map(self.any_table, DAILY_TABLES | SNAPSHOT_TABLES), *(own.snapshot("cursors") for own in viewers)]
+        return [folder for table in tables for folder in table.superseded_folders()]
+
     def checkpoint_of(self, query_name: str) -> str:
         """Where a streaming query keeps its offsets and state."""
         return f"{self.root.path}/checkpoints/{query_name}"

@@ -42,7 +42,8 @@ def test_from_a_file_to_the_viewer_and_on_to_the_archive(command, store, log_fil
     for name in ("totals", "bursts", "day_rollups", "ranked"):
         assert rows(store.any_table(name).read(), "pattern", "occurrence") == [("is full", 2)]
     assert (store.table("matches").read().count(), store.table("archived_matches").read().count()) == (0, 2)
-    assert f"{store.root.path}/ranked/rewritten/" in command("list-superseded")
+    superseded = command("list-superseded")
+    assert "/ranked/rewritten/" in superseded and "/viewers/0/cursors/versions/" in superseded
 
 
 def test_a_watched_folder_ships_each_file_once(command, store, log_file, tmp_path):

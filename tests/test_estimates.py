@@ -5,21 +5,13 @@ import math
 import pytest
 
 from phrasewatch.plans import intake, intake_sql, matching, matching_sql, recognition, recognition_sql
-from tests.support import assert_same_table, plain_rows
+from tests.support import plain_rows
 
 
 def about(count):
     return pytest.approx(count, rel=0.05, abs=2)
 
 
-def test_heavy_patterns_are_those_with_half_a_percent_of_their_length(spark, tables):
-    heavy = f"""
-        SELECT pattern, words, positions, occurrence AS estimated_occurrence FROM ({recognition_sql.SHARES_PER_LENGTH})
-        WHERE 200 * occurrence >= positions
-    """
-    assert_same_table(recognition.approx_frequent_patterns(spark, tables.folder).toArrow(), tables.query(heavy))
-
-
 def test_distinct_patterns_are_within_five_percent(spark, tables):
     estimated = plain_rows(recognition.approx_distinct_patterns(spark, tables.folder).toArrow())
 

@@ -1,6 +1,7 @@
 """Every plan with a fixed result returns exactly what its SQL states."""
 
 import json
+import re
 import time
 
 import pytest
@@ -17,7 +18,7 @@ from phrasewatch.plans import (
     recognition,
     recognition_sql,
 )
-from tests.support import assert_same_table, plain_rows
+from tests.support import assert_same_table, physical_plan, plain_rows
 
 STATEMENTS = {
     intake.ingest_folder_stream: intake_sql.FILE_RECEIPTS,
@@ -49,6 +50,7 @@ STATEMENTS = {
     recognition.top_patterns_by_file: recognition_sql.TOP_PER_FILE,
     recognition.source_signature_patterns: recognition_sql.SOURCE_SIGNATURES,
     recognition.unmatched_line_patterns: recognition_sql.TOP_OF_UNMATCHED_LINES,
+    recognition.approx_frequent_patterns: recognition_sql.HEAVY_PER_LENGTH,
     matching.matcher_job: matching_sql.RAW_MATCHES,
     matching.matcher_rollup_job: matching_sql.MATCHES_PER_SECOND,
     matching.recognize_and_match_job: matching_sql.MATCHES_OF_LEARNED_PATTERNS,
@@ -92,7 +94,10 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
 def test_plan_returns_what_its_sql_states(spark, tables, plan):
-    assert_same_table(plan(spark, tables.folder).toArrow(), tables.query(STATEMENTS[plan]))
+    result = plan(spark, tables.folder)
+
+    assert not re.search("CartesianProduct|NestedLoopJoin", physical_plan(result))
+    assert_same_table(result.toArrow(), tables.query(STATEMENTS[plan]))
 
 
 def test_every_file_line_is_shipped_as_a_message_stamped_now(spark, tables):
