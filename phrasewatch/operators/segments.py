@@ -88,29 +88,35 @@ def _copies(lines: DataFrame) -> Column:
 def _split_by_broadcast(lines: DataFrame, by: list[str], entries: DataFrame, keep_next_word: bool) -> DataFrame:
     """Cut the lines where they are read.
 
-    Spark interprets its array functions item by item. Arrow's kernels look up a whole batch of words at once, which
-    takes a fifth of the time.
+    Spark interprets its array functions item by item. Arrow's kernels look up a whole batch of words at once, which is
+    quicker in spite of the trip to Python.
     """
     known = lines.sparkSession.sparkContext.broadcast(pd.Index(entries.toArrow()["entry"].unique().to_numpy()))
+    cut = b"\xff"  # No UTF-8 text holds this byte.
+
+    def are_kept(words: pa.Array, scope_keys: pa.Array) -> np.ndarray:
+        encoded = words.dictionary_encode()
+        keys = np.fromiter(map(zlib.crc32, encoded.dictionary.to_numpy(zero_copy_only=False)), np.int64)
+        is_known = known.value.get_indexer(scope_keys.to_numpy() ^ keys[encoded.indices.to_numpy()]) >= 0
+        # Empty words stand for repeated spaces, which belong to the pattern.
+        return is_known | (pc.binary_length(words).to_numpy() == 0)
+
+    def mark_cuts(batch: pa.RecordBatch) -> pa.Array:
+        line_words = pc.split_pattern(batch["log"].cast(pa.binary()), " ")
+        words = line_words.values
+        is_kept = are_kept(words, batch["scope_key"].take(line_words.value_parent_indices()))
+        marks = cut
+        if keep_next_word:
+            marks = pc.if_else(np.roll(is_kept, 1), pc.binary_join_element_wise(words, cut, b""), cut)
+        return pc.binary_join(pa.ListArray.from_arrays(line_words.offsets, pc.if_else(is_kept, words, marks)), b" ")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cut = b"\xff"  # No UTF-8 text holds this byte.
         for batch in batches:
-            line_words = pc.split_pattern(batch["log"].cast(pa.binary()), " ")
-            words, line_of_word = line_words.values, line_words.value_parent_indices()
-            encoded = words.dictionary_encode()
-            keys = np.fromiter(map(zlib.crc32, encoded.dictionary.to_numpy(zero_copy_only=False)), np.int64)
-            wanted = batch["scope_key"].take(line_of_word).to_numpy() ^ keys[encoded.indices.to_numpy()]
-            # Empty words stand for repeated spaces, which belong to the pattern.
-            is_kept = (known.value.get_indexer(wanted) >= 0) | (pc.binary_length(words).to_numpy() == 0)
-            if keep_next_word:
-                ending = pc.if_else(np.roll(is_kept, 1), pc.binary_join_element_wise(words, cut, b""), cut)
-            words = pc.if_else(is_kept, words, ending if keep_next_word else cut)
-            marked = pc.binary_join(pa.ListArray.from_arrays(line_words.offsets, words), b" ")
-            alike = pa.table(batch).append_column("marked", marked).group_by([*by, "marked"], use_threads=False)
-            counted = alike.aggregate([("copies", "sum")]).rename_columns({"copies_sum": "copies"})
-            segments = pc.split_pattern(counted["marked"], cut).cast(pa.list_(batch["log"].type))
-            yield from counted.select([*by, "copies"]).append_column("segments", segments).to_batches()
+            marked = pa.table(batch).append_column("marked", mark_cuts(batch))
+            alike = marked.group_by([*by, "marked"], use_threads=False).aggregate([("copies", "sum")])
+            segments = pc.split_pattern(alike["marked"], cut).cast(pa.list_(batch["log"].type))
+            columns = {name: alike[name] for name in by} | {"copies": alike["copies_sum"], "segments": segments}
+            yield from pa.table(columns).to_batches()
 
     added = StructType.fromDDL("copies bigint, segments array<string>")
     return lines.mapInArrow(split, StructType([*lines.select(*by).schema, *added]))

@@ -20,7 +20,11 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Spark's default type for timestamps in Parquet has no statistics, so a filter on time could skip nothing.
+FILTERABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 SESSION_DEFAULTS = {
+    **FILTERABLE_TIMESTAMPS,
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import time
 from collections.abc import Callable
 
@@ -28,7 +27,7 @@ Matcher = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class LatestPatterns:
-    """Matches against the patterns that are active when a line is processed, reloading them now and then."""
+    """Matches against the patterns that are active when a line is processed: loaded now, and again when stale."""
 
     def __init__(
         self,
@@ -41,8 +40,8 @@ class LatestPatterns:
         self._top_k = top_k
         self._reload_seconds = reload_seconds
         self._clock = clock
-        self._loaded_at = -math.inf
-        self._patterns: list[str] = []
+        self._loaded_at = clock()
+        self._patterns = active_patterns(read_ranked(), top_k)
 
     def __call__(self, lines: DataFrame, _: DataFrame) -> DataFrame:
         now = self._clock()

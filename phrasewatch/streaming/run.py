@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from phrasewatch.functions.times import add_seconds, floor_time, micros
-from phrasewatch.session import session_settings
+from phrasewatch.session import FILTERABLE_TIMESTAMPS, session_settings
 from phrasewatch.sources.folder_tables import DailyTable
 from phrasewatch.sources.store import Store
 
@@ -33,10 +34,10 @@ _STATE_ON_DISK = {
 class StreamRun:
     """The streaming queries of one job, with their checkpoints in `store`.
 
-    A *live* run goes on until it is stopped; a window closes once event time has passed it by the job's wait, and
+    A *live* run lasts for its `with` block; a window closes once event time has passed it by the job's wait, and
     rows that come later are dropped and counted. A *backlog* run takes all that is there as one batch, so no row of
-    it is late, then closes every window and ends; each query finishes before the next starts. Both kinds use the
-    same plans and checkpoints, so either can resume the other.
+    it is late, then closes every window up to that of its newest row and ends; each query finishes before the next
+    starts. Both kinds use the same plans and checkpoints, so either can resume the other.
     """
 
     def __init__(self, store: Store, *, backlog: bool = False, trigger_seconds: float = 1.0) -> None:
@@ -46,21 +47,25 @@ class StreamRun:
         self._trigger = {"availableNow": True} if backlog else {"processingTime": _interval(trigger_seconds)}
         self._dropped: Counter[str] = Counter()
         self._reported_batches: dict[str, int] = {}
+        self._cleanup = ExitStack()
 
     def __enter__(self) -> StreamRun:
+        # A file sink looks this up in the caller's session with every batch, so it must hold while queries run.
+        self._cleanup.enter_context(session_settings(self.store.spark, FILTERABLE_TIMESTAMPS))
         return self
 
     def __exit__(self, *_: object) -> None:
-        for query in self.queries.values():
-            query.stop()
+        self._cleanup.close()
 
     def start(self, name: str, writer: DataStreamWriter, settings: QuerySettings | None = None) -> None:
         """Start or resume the query of this name, with Spark `settings` that hold for it alone."""
         writer = writer.option("checkpointLocation", self.store.checkpoint_of(name)).trigger(**self._trigger)
-        with session_settings(self.store.spark, settings or {}):
-            self.queries[name] = writer.start()
-        if self.backlog:
-            self.queries[name].awaitTermination()
+        with session_settings(self.store.spark, FILTERABLE_TIMESTAMPS):
+            with session_settings(self.store.spark, settings or {}):
+                query = self.queries[name] = writer.start()
+            self._cleanup.callback(query.stop)
+            if self.backlog:
+                query.awaitTermination()
 
     def for_each_batch(
         self, name: str, stream: DataFrame, handle: BatchHandler, settings: QuerySettings | None = None

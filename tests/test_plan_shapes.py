@@ -2,15 +2,20 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from phrasewatch.operators.matching import match_lines
 from phrasewatch.operators.messages import accepted, decode_entries, log_lines
 from phrasewatch.operators.mining import recognize
 from phrasewatch.operators.rollups import delta_totals
 from phrasewatch.plans import charts, intake
+from phrasewatch.session import session_settings
 from phrasewatch.sources.tables import read_table
-from tests.support import physical_plan
+from phrasewatch.streaming.archive import LineArchive
+from phrasewatch.streaming.run import StreamRun
+from tests.support import Inbox, at, physical_plan
 
 
 @pytest.fixture
@@ -53,3 +58,18 @@ def test_the_dashboard_reads_only_its_hour(spark, awkward_tables):
 
 def test_the_lateness_audit_reads_no_payload(spark, awkward_tables):
     assert "payload" not in physical_plan(intake.late_record_audit(spark, awkward_tables.folder))
+
+
+def test_mining_one_minute_can_skip_the_rest_of_the_archive(spark, store, tmp_path):
+    inbox, archive = Inbox(spark, tmp_path / "messages"), LineArchive(store)
+    inbox.deliver_lines((1, "a"), (2, "b"))
+    with session_settings(spark, {"spark.sql.parquet.outputTimestampType": "INT96"}):
+        archive.start(StreamRun(store, backlog=True), inbox.stream())
+
+    plan = physical_plan(archive.lines_between(F.lit(at(0)), F.lit(at(60))))
+
+    assert re.search(r"PartitionFilters: .*day.*hour", plan)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(record_time,", plan)
+    (file,) = map(pq.read_metadata, (tmp_path / "store" / "archive").rglob("*.parquet"))
+    statistics = file.row_group(0).column(file.schema.names.index("record_time")).statistics
+    assert (statistics.min, statistics.max) == (at(1), at(2))

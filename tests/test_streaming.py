@@ -110,7 +110,7 @@ class TestRecognizer:
 class TestMatcher:
     def test_patterns_are_reloaded_after_fifteen_seconds_and_ids_rise(self, spark, store, inbox):
         versions = iter([fixed_patterns(spark, "old")(), fixed_patterns(spark, "new")()])
-        latest = matcher.LatestPatterns(versions.__next__, top_k=1, clock=iter([0, 14.9, 15]).__next__)
+        latest = matcher.LatestPatterns(versions.__next__, top_k=1, clock=iter([0, 1, 14.9, 15]).__next__)
         with live(store) as run:
             matcher.start_matcher(run, inbox.stream(), latest)
             for second in range(3):
