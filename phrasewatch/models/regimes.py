@@ -36,31 +36,36 @@ def cluster_minutes(rollups: DataFrame, regimes: int = REGIMES) -> DataFrame:
     """Every minute's `occurrence`, its `regime`, and its `centre_distance` from the mean mix of that regime."""
     mix = materialize(pattern_mix(rollups))
     assigned = _cluster_hashed(mix, regimes)
-    own, nearest = F.get("squares", "regime"), F.array_min("squares")
     while True:
         measured = materialize(_measure(mix, assigned, regimes))
-        moved = F.when(own > nearest, F.array_position("squares", nearest).cast("int") - 1).otherwise(F.col("regime"))
-        # Equal mixes have equal keys, so a regime with two keys has something to give away.
-        summary = (
-            measured.groupBy("regime")
-            .agg(
-                F.count("*").alias("minutes"),
-                F.count_if(own > nearest).alias("misplaced"),
-                F.when(F.min("mix_key") < F.max("mix_key"), F.max(F.array(own, "mix_key"))).alias("farthest"),
-            )
-            .collect()
-        )
-        unused = set(range(regimes)) - {row.regime for row in summary}
-        spare = max((row.farthest for row in summary if row.farthest), default=None)
-        if unused and spare:
-            moved = F.when(F.col("mix_key") == spare[1], min(unused)).otherwise(F.col("regime"))
-        elif sum(row.misplaced for row in summary) <= MAX_MISPLACED_SHARE * sum(row.minutes for row in summary):
-            distance = F.sqrt(own / _FIXED_POINT).alias("centre_distance")
+        better = _better_regime(measured, regimes)
+        if better is None:
+            distance = F.sqrt(F.get("squares", "regime") / _FIXED_POINT).alias("centre_distance")
             return measured.select("minute_start", "occurrence", "regime", distance)
-        assigned = measured.select("minute_start", moved.alias("regime"))
+        assigned = measured.select("minute_start", better.alias("regime"))
+
+
+def _better_regime(measured: DataFrame, regimes: int) -> Column | None:
+    """Each minute's regime for the next step, or None if the clustering is settled."""
+    own, nearest, mix_key = F.get("squares", "regime"), F.array_min("squares"), F.col("mix_key")
+    # Equal mixes have equal keys, so only a regime with two keys has a mix to spare.
+    spare = F.when(F.min(mix_key) < F.max(mix_key), F.max(F.struct(own.alias("square"), mix_key)))
+    per_regime = (
+        measured.groupBy("regime")
+        .agg(F.count("*").alias("minutes"), F.count_if(own > nearest).alias("misplaced"), spare.alias("spare"))
+        .collect()
+    )
+    unused = set(range(regimes)) - {row.regime for row in per_regime}
+    farthest = max((row.spare for row in per_regime if row.spare), default=None)
+    if unused and farthest:
+        return F.when(mix_key == farthest.mix_key, min(unused)).otherwise(F.col("regime"))
+    if sum(row.misplaced for row in per_regime) > MAX_MISPLACED_SHARE * sum(row.minutes for row in per_regime):
+        return F.when(own > nearest, F.array_position("squares", nearest).cast("int") - 1).otherwise(F.col("regime"))
+    return None
 
 
 def _cluster_hashed(mix: DataFrame, regimes: int) -> DataFrame:
+    """A first `regime` for every minute, from vectors in which each pattern is hashed to a slot."""
     entries = F.sort_array(F.collect_list(F.struct("slot", (F.col("occurrence") / F.col("total")).alias("share"))))
     vectors = materialize(
         mix.groupBy("minute_start", "total", F.pmod(F.hash("pattern"), F.lit(_HASHED_DIMENSIONS)).alias("slot"))

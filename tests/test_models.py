@@ -141,6 +141,15 @@ class TestRegimes:
         assert len(set(regimes)) == len(set(regimes[:kinds])) == kinds
         assert [row[3] for row in found] == [0] * 12
 
+    def test_mixes_that_hashing_confuses_are_told_apart_afterwards(self, spark, monkeypatch):
+        monkeypatch.setattr("phrasewatch.models.regimes._HASHED_DIMENSIONS", 1)
+        rollups = [(at(60 * minute), f"kind {minute % 2}", 50 + minute) for minute in range(8)]
+        rollups += [(at(60 * minute), "background", 1) for minute in range(8)]
+
+        found = rows(cluster_minutes(frame(spark, "pattern_rollups", rollups), regimes=2))
+
+        assert [row[2] for row in found] in ([0, 1] * 4, [1, 0] * 4)
+
 
 class TestUnusualMinutes:
     def test_a_surge_and_a_silence_stand_out_but_more_of_the_same_does_not(self, spark):
