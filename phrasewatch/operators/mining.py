@@ -177,7 +177,7 @@ def _contending_words(vocabulary: DataFrame, by: Sequence[str], min_occurrence:
     """
     occurrence, greatest_lead = F.col("occurrence"), 2 ** (MAX_WORDS - 1)
     leaders = vocabulary.where(occurrence > min_occurrence * greatest_lead)
-    if leaders.isEmpty():
+    if leaders.count() < top_k:
         return vocabulary
     last_place = top_per_group(leaders, by, [occurrence.desc()], top_k).where(F.col("place") == top_k)
     bars = last_place.select(*by, occurrence.alias("bar"))
