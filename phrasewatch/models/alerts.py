@@ -78,7 +78,7 @@ def agreed_labels(labels: DataFrame) -> DataFrame:
 
 def train_alert_model(messages: DataFrame, labels: DataFrame) -> tuple[AlertModel, HeldOutScores]:
     """Train on the labelled lines that aren't held out, and test on those that are."""
-    # Lines that differ only in their numbers are one weighted example.
+    # Lines that differ only in their numbers are one weighted example, which goes by the least of their ids.
     examples = materialize(
         log_lines(messages.join(agreed_labels(labels), "message_id"))
         .groupBy(mask_numbers("log").alias("log"), _held_out(), "known_label")

@@ -106,6 +106,6 @@ def _mine_closed_windows(
             lines = archive.lines_between(start, last_end).where(F.col("landed_at") <= landed_by)
             mine(lines, F.col("window_end").between(first_end, last_end), token)
             if ledger:
-                ledger.append(windows.coalesce(1), token)
+                ledger.append(windows, token)
 
     run.for_each_batch(name, closed, mine_batch, run.state_settings(max_stores=1))
