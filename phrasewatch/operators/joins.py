@@ -15,17 +15,19 @@ SALTS = 32
 SUBSCRIBERS_PER_PAGE = 256
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str] = ()
+) -> DataFrame:
     """An inner or left equi-join in which one key may hold most of `rows`.
 
     The lookup is broadcast if its measured size allows. Otherwise the rows of every key are salted over several
-    tasks, and the lookup is repeated for each salt.
+    tasks, by the columns in `spread_by` or else by all, and the lookup is repeated for each salt.
     """
     lookup = materialize(lookup)
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(on), how)
-    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+    salted = rows.withColumn("salt", F.pmod(F.hash(*(spread_by or rows.columns)), F.lit(SALTS)))
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(repeated.hint("merge"), [*on, "salt"], how).drop("salt")
 

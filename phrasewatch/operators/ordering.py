@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import json
+import operator
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from phrasewatch.session import materialize
+
 _BLOCKS_PER_TASK = 8
 _MAX_BLOCKS = 1 << 16
+_IDS_PER_PARTITION = 1 << 33
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column], limit: int) -> DataFrame:
@@ -68,6 +72,21 @@ def with_preceding(
     )
 
 
+def with_place(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Number all rows from 1 by `place`. They are sorted in ranges, and only the sizes of the ranges meet."""
+    ordered = materialize(rows.orderBy(*order).withColumn("position", F.monotonically_increasing_id()))
+    counted = with_preceding(
+        ordered,
+        "ahead",
+        F.lit(1),
+        aggregate=F.sum,
+        merge=operator.add,
+        position=F.col("position"),
+        block_size=_IDS_PER_PARTITION,
+    )
+    return counted.select(*rows.columns, (F.coalesce("ahead", F.lit(0)) + 1).alias("place"))
+
+
 def even_blocks(rows: DataFrame, sort_key: Column) -> Column:
     """An expression that numbers consecutive ranges of `sort_key`, each holding about as many of `rows`.
 
