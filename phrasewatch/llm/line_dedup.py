@@ -2,8 +2,9 @@
 
 A rolling hash over the hashes of the last few lines gives every line a value, and a chunk ends where that value is
 lower than those around it. Boundaries thus depend on nearby lines alone: text put in front of a passage shifts none
-of the cuts inside it. Chunks whose fingerprint comes twice are suspects. Only their bytes are compared, and of equal
-chunks the first in the corpus stays.
+of the cuts inside it. A very long line is a passage that merely wasn't wrapped, and is also a chunk by itself. Chunks
+whose fingerprint comes twice are suspects. Only their bytes are compared, and of equal chunks the first in the corpus
+stays.
 
 Chunks meet only in aggregations, which every task applies to its own rows first, and all joins are on a document or
 a place in it. A chunk that a third of the corpus shares therefore overloads no task.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,57 +26,69 @@ from phrasewatch.session import materialize
 
 _MODULUS = (1 << 61) - 1
 _BASE = 0x1F3D5B79A1C3E5F7
-
-# Lines count from 0. The chunk's own lines are those before `end`; blank ones may follow up to `next`.
 _CHUNKS = "array<struct<span: struct<start: int, end: int, next: int>, fingerprint: bigint>>"
 
 
-def remove_repeated_chunks(docs: DataFrame, *, window: int = 2, reach: int = 1) -> DataFrame:
-    """Cut repeated chunks out of each `text`, and add `n_removed_chunks` and `n_removed_lines`.
+class Span(NamedTuple):
+    """A chunk's lines, counted from 0. Its own are those before `end`; blank ones may follow, up to `next`."""
+
+    start: int
+    end: int
+    next: int
+
+
+def remove_repeated_chunks(
+    docs: DataFrame, *, window: int = 2, reach: int = 1, long_line_words: int | None = 50
+) -> DataFrame:
+    """Cut repeated chunks out of each `text`, and add `n_removed_lines`.
 
     The rolling hash covers `window` lines, and a boundary is the least value within `reach` lines. A chunk has more
     than `reach` lines that aren't blank, and 2 × `reach` + 1 on average. The first of equal chunks is the one in the
     document with the smallest `doc_id` (null last), and there the earliest. The blank lines after a chunk go with it.
-    A line that is repeated by itself stays, and so do the ends of a passage that share a chunk with other lines.
+    A line of up to `long_line_words` words (with None, any line) that is repeated by itself stays, and so do the ends
+    of a passage that share a chunk with other lines.
 
-    Every row comes back. Null, empty and one-line texts are unchanged, and a text that loses all its lines is empty.
+    Every row comes back. Null and empty texts are unchanged, and a text that loses all its lines is empty.
     Rows that agree in id and text are one document and get the same result; different texts under one id are
-    ordered by their hash. Other columns are passed on, unless a new one has their name. An empty table stays empty.
+    ordered by their hash. Other columns are passed on, but for one of the new name. An empty table stays empty.
     """
     if window < 1 or reach < 1:
         raise ValueError("window and reach must be at least 1")
     rows = packed(docs, document=seniority(F.col("doc_id"), F.xxhash64("text")))
     text = F.col("row.text").cast("string")
-    cut = map_texts(text, partial(cut_into_chunks, window=window, reach=reach), _CHUNKS)
+    chunks_of = partial(cut_into_chunks, window=window, reach=reach, long_line_words=long_line_words)
+    cut = map_texts(text, chunks_of, _CHUNKS)
     suspects = materialize(_suspects(materialize(rows.select("document", F.inline(cut)))))
     repeats = suspects.join(_first_occurrences(rows, text, suspects), ["document", "span"], "left_anti")
 
-    spans = F.coalesce("spans", F.array())
+    removed = F.array_distinct(F.flatten(F.transform("spans", lambda span: F.sequence(span.start, span.next - 1))))
+    removals = _spans_per_document(repeats).select("document", removed.alias("removed"))
     return unpacked(
-        rows.join(_spans_per_document(repeats), "document", "left"),
+        rows.join(removals, "document", "left"),
         {
-            "text": F.when(F.size(spans) > 0, _without(text, spans)).otherwise(text),
-            "n_removed_chunks": F.size(spans).cast("long"),
-            "n_removed_lines": F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.next - span.start),
+            "text": F.when(F.col("removed").isNull(), text).otherwise(_without(text, F.col("removed"))),
+            "n_removed_lines": F.zeroifnull(F.array_size("removed")).cast("long"),
         },
     )
 
 
-def cut_into_chunks(text: bytes, window: int, reach: int) -> list[tuple[tuple[int, int, int], int]]:
+def cut_into_chunks(text: bytes, window: int, reach: int, long_line_words: int | None) -> list[tuple[Span, int]]:
     """The span and the fingerprint of each chunk of one text."""
     lines = text.split(b"\n")
     filled = [number for number, line in enumerate(lines) if line.strip()]
-    if len(filled) <= reach:
-        return []
     values = _rolling_hashes([xxh3_64_intdigest(lines[number]) for number in filled], window)
     cuts = [
         at + 1
         for at in range(reach, len(filled) - reach - 1)
         if values[at] < min(values[at - reach : at] + values[at + 1 : at + reach + 1])
     ]
+    ranges = list(pairwise([0, *cuts, len(filled)])) if len(filled) > reach else []
+    if long_line_words is not None:
+        word_counts = (len(lines[number].split(maxsplit=long_line_words)) for number in filled)
+        ranges += [(at, at + 1) for at, words in enumerate(word_counts) if words > long_line_words]
     starts = [*filled, len(lines)]
-    spans = [(starts[first], starts[last - 1] + 1, starts[last]) for first, last in pairwise([0, *cuts, len(filled)])]
-    return [(span, _fingerprint(b"\n".join(lines[span[0] : span[1]]))) for span in spans]
+    spans = [Span(starts[first], starts[last - 1] + 1, starts[last]) for first, last in ranges]
+    return [(span, _fingerprint(b"\n".join(lines[span.start : span.end]))) for span in spans]
 
 
 def _rolling_hashes(hashes: list[int], window: int) -> list[int]:
@@ -106,7 +120,7 @@ def _first_occurrences(rows: DataFrame, text: Column, suspects: DataFrame) -> Da
 
     def read(lines: Column) -> Column:
         def with_content(span: Column) -> Column:
-            content = F.array_join(_between(lines, span.start, span.end), "\n")
+            content = F.array_join(F.slice(lines, span.start + 1, span.end - span.start), "\n")
             return F.struct(span.alias("span"), content.alias("content"))
 
         return F.transform("spans", with_content)
@@ -124,17 +138,12 @@ def _spans_per_document(places: DataFrame) -> DataFrame:
     return places.groupBy("document").agg(F.sort_array(F.collect_set("span")).alias("spans"))
 
 
-def _without(text: Column, spans: Column) -> Column:
+def _without(text: Column, line_numbers: Column) -> Column:
     def rest(lines: Column) -> Column:
-        gap_starts, gap_ends = F.array_prepend(spans.next, 0), F.array_append(spans.start, F.size(lines))
-        return F.flatten(F.zip_with(gap_starts, gap_ends, lambda start, end: _between(lines, start, end)))
+        return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_numbers), lambda at: lines[at])
 
     return F.array_join(let(_lines(text), rest), "\n")
 
 
 def _lines(text: Column) -> Column:
     return F.split(whole_text(text), "\n")
-
-
-def _between(lines: Column, start: Column, end: Column) -> Column:
-    return F.slice(lines, start + 1, end - start)

@@ -14,7 +14,7 @@ def cleaned_in_order(texts: list[str | None]) -> list[str | None]:
     seen, cleaned = set(), []
     for text in texts:
         lines, gone = (text or "").split("\n"), set()
-        for (start, end, following), _ in cut_into_chunks((text or "").encode(), window=2, reach=1):
+        for (start, end, following), _ in cut_into_chunks((text or "").encode(), 2, 1, long_line_words=50):
             if tuple(lines[start:end]) in seen:
                 gone.update(range(start, following))
             seen.add(tuple(lines[start:end]))
@@ -41,7 +41,7 @@ def test_a_passage_goes_wherever_it_stands_and_the_lines_around_it_stay(spark):
 
 @pytest.mark.parametrize(("window", "reach"), [(1, 1), (2, 1), (3, 2)])
 def test_chunks_tile_the_text_and_have_several_lines(window, reach):
-    spans = [span for span, _ in cut_into_chunks(PASSAGE.encode(), window, reach)]
+    spans = [span for span, _ in cut_into_chunks(PASSAGE.encode(), window, reach, None)]
 
     assert [start for start, _, _ in spans] + [40] == [0] + [following for _, _, following in spans]
     assert len(spans) > 3 and all(end - start > reach for start, end, _ in spans)
@@ -66,18 +66,28 @@ def test_odd_texts_single_lines_and_repeats_within_a_text(spark):
     assert len(PASSAGE) <= len(found[-1]) < 2 * len(PASSAGE)
 
 
+@pytest.mark.parametrize(("limit", "removed"), [(50, [0, 1, 3]), (None, [0, 0, 3])])
+def test_a_line_of_over_fifty_words_goes_even_between_other_lines(spark, limit, removed):
+    long, short = prose(1, 51, per_line=99), prose(2, 50, per_line=99)
+    texts = [f"{long}\nfirst\n{short}", f"{short}\nsecond\n{long}", f"{long}\nfirst\n{short}"]
+
+    found = remove_repeated_chunks(documents(spark, numbered(texts)), long_line_words=limit)
+
+    assert rows(found, "doc_id", "n_removed_lines") == list(enumerate(removed))
+
+
 def test_repeated_rows_share_a_result_and_a_null_id_comes_last(spark):
     values = [(None, "a\nb", None), (7, "a\nb", "x"), (7, "a\nb", "x"), (8, "a\nb", "y"), (8, "c\nd", "y")]
     docs = with_clashing_columns(documents(spark, values))
 
     cleaned = remove_repeated_chunks(docs)
 
-    assert cleaned.columns == [*docs.columns, "n_removed_chunks", "n_removed_lines"]
-    assert rows(cleaned, "doc_id", "text", "n_removed_chunks", "spans") == [
-        (None, "", 1, "own spans"),
+    assert cleaned.columns == [*docs.columns, "n_removed_lines"]
+    assert rows(cleaned, "doc_id", "text", "n_removed_lines", "spans") == [
+        (None, "", 2, "own spans"),
         (7, "a\nb", 0, "own spans"),
         (7, "a\nb", 0, "own spans"),
-        (8, "", 1, "own spans"),
+        (8, "", 2, "own spans"),
         (8, "c\nd", 0, "own spans"),
     ]
 
