@@ -37,7 +37,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     `n_chars` follows the text. Rows that lose nothing, null texts among them, are passed on as they are.
     """
     cleaned = remove_repeated_chunks(packed(docs, doc_id=F.col("doc_id"), text=F.col("text")))
-    changed = F.col("n_removed_chunks") > 0
+    changed = F.col("n_removed_lines") > 0
     results = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         results["n_chars"] = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))
