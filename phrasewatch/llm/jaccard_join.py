@@ -2,8 +2,7 @@
 
 1. Exact copies are folded into one set, known by the digest of their text.
 2. `ChosenPath` finds candidates from samples of the sets; candidates that hang together form a cluster.
-3. Only the texts of clusters are compared exactly, in tiles of bounded size, each pair in just one tile. A tile
-   returns a row per text rather than per pair, so thousands of near copies make no millions of rows.
+3. Only the texts of clusters are compared exactly; see `jaccard_tiles`.
 
 Words are runs of anything but ASCII white space, and case counts. A text with fewer than `width` words is a single
 shingle, so that null, empty and blank texts are all alike. Long texts are shingled whole. `doc_id` only names rows:
@@ -12,27 +11,21 @@ those with a null or repeated id take part like any other. An empty table gives
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import NamedTuple
+from dataclasses import replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phrasewatch.llm.blocks import map_texts
+from phrasewatch.llm.blocks import map_texts, utf8
 from phrasewatch.llm.chosen_path import ChosenPath
 from phrasewatch.llm.columns import packed, seniority, unpacked, whole_text
-from phrasewatch.llm.shingles import distinct, least_connected, overlaps, sample_shingles, shingle_hashes
+from phrasewatch.llm.jaccard_tiles import Comparison, room_in_block, salt_of, with_group_values
+from phrasewatch.llm.shingles import sample_shingles, shingle_hashes
 from phrasewatch.operators.components import connected_components
 from phrasewatch.operators.ordering import top_per_group
 from phrasewatch.session import materialize
 
-# A tile compares two blocks of a cluster, and a block holds about this much at most.
-SHINGLES_PER_BLOCK = 1 << 20
-TEXTS_PER_BLOCK = 1 << 10
-
-_SALTS = 1 << 12
+_LARGE_CLUSTER_BLOCKS = 4
 
 
 def near_duplicate_classes(docs: DataFrame, *, width: int = 5, search: ChosenPath = ChosenPath()) -> DataFrame:
@@ -40,10 +33,16 @@ def near_duplicate_classes(docs: DataFrame, *, width: int = 5, search: ChosenPat
 
     A row is linked to every other row, copies and repeats included, whose similarity to it reaches the threshold of
     `search`. A class is a connected group of rows, named by its smallest `doc_id`; null if none of them has an id.
+    Counting the links takes arithmetic for every two different texts of a cluster.
     """
     sets = _distinct_sets(docs, width)
-    classes = _classify(docs, sets, width, search).withColumn("salt", F.explode("salts"))
-    rows = docs.select("doc_id", _text_key().alias("text_key"), _salt("doc_id").alias("salt"))
+    found = Comparison(_texts(docs), width, search.threshold).summarize(_clusters(sets, search))
+    classes = (
+        _with_leaders(sets, found)
+        .withColumn("n_links", F.zeroifnull("linked_rows") + F.col("copies") - 1)
+        .withColumn("salt", F.explode("salts"))
+    )
+    rows = docs.select("doc_id", _text_key().alias("text_key"), salt_of("doc_id").alias("salt"))
     class_id = F.col("leader.doc_id").alias("class_id")
     return rows.join(classes, ["text_key", "salt"]).select("doc_id", class_id, "n_links")
 
@@ -51,10 +50,13 @@ def near_duplicate_classes(docs: DataFrame, *, width: int = 5, search: ChosenPat
 def drop_near_duplicates(docs: DataFrame, *, width: int = 5, search: ChosenPath = ChosenPath()) -> DataFrame:
     """Exactly one row of each class, with all its columns: that with the smallest `doc_id`, null last.
 
-    Among rows with the same id, the digest of the text and then the other columns decide.
+    Among rows with the same id, the digest of the text and then the other columns decide. The classes are
+    those of `near_duplicate_classes`. But no links are counted, so the texts of a large cluster that are already known
+    to be connected aren't compared with each other.
     """
-    classes = _classify(docs, _distinct_sets(docs, width), width, search)
-    leaders = classes.where(F.col("document") == F.col("leader")).select("document")
+    sets = _distinct_sets(docs, width)
+    found = _connect(_clusters(sets, search), Comparison(_texts(docs), width, search.threshold))
+    leaders = _with_leaders(sets, found).where(F.col("document") == F.col("leader")).select("document")
     rows = packed(docs, document=_document())
     other_columns = F.to_json(F.col("row").withField("text", F.lit("")))
     return unpacked(top_per_group(rows, ["document"], [other_columns], 1).join(leaders, "document", "left_semi"))
@@ -65,9 +67,7 @@ def similar_pairs(docs: DataFrame, *, width: int = 5, search: ChosenPath = Chose
 
     A text is named by the smallest id of its copies. Unlike the classes, this result can outgrow the corpus.
     """
-    clusters = _clusters(_distinct_sets(docs, width), search)
-    schema = "doc_id bigint, other_id bigint, jaccard double"
-    pairs = _compare_in_tiles(docs, clusters, width, search.threshold, _pairs_of_tile, schema)
+    pairs = Comparison(_texts(docs), width, search.threshold).pairs(_clusters(_distinct_sets(docs, width), search))
     ids = F.array_sort(F.array("doc_id", "other_id"))
     return pairs.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "jaccard")
 
@@ -80,15 +80,9 @@ def _document() -> Column:
     return seniority(F.col("doc_id"), _text_key())
 
 
-def _salt(column: str) -> Column:
-    return F.pmod(F.hash(column), F.lit(_SALTS))
-
-
-def _with_group_values(sets: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    """Hand aggregates of each group back to its sets. A group's row is repeated only for the salts that it has."""
-    salted = sets.withColumn("salt", _salt("set_id"))
-    groups = salted.groupBy(key).agg(*aggregates, F.collect_set("salt").alias("salt"))
-    return salted.join(groups.withColumn("salt", F.explode("salt")), [key, "salt"]).drop("salt")
+def _texts(docs: DataFrame) -> DataFrame:
+    texts = docs.select(_document().alias("document"), utf8(F.col("text")).alias("text"))
+    return texts.dropDuplicates(["document"])
 
 
 def _distinct_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -107,7 +101,7 @@ def _distinct_sets(docs: DataFrame, width: int) -> DataFrame:
         .agg(
             seniority(F.min("doc_id"), F.col("text_key")).alias("document"),
             F.count("*").alias("copies"),
-            F.collect_set(_salt("doc_id")).alias("salts"),
+            F.collect_set(salt_of("doc_id")).alias("salts"),
             F.first("shingles").alias("shingles"),
         )
         .select(F.monotonically_increasing_id().alias("set_id"), "*", "shingles.*")
@@ -116,87 +110,39 @@ def _distinct_sets(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _clusters(sets: DataFrame, search: ChosenPath) -> DataFrame:
-    """The sets that have a candidate, each with its `cluster`, that cluster's number of `blocks`, and its `block`."""
+    """The sets that have a candidate, each with its `cluster`."""
     roots = connected_components(search.candidate_edges(sets.select("set_id", "sample")))
     members = roots.union(roots.select("root").distinct().select("root", "root")).toDF("set_id", "cluster")
-    members = materialize(members.join(sets.select("set_id", "document", "copies", "size"), "set_id"))
-    room = F.least(F.greatest(F.col("size") / SHINGLES_PER_BLOCK, F.lit(1 / TEXTS_PER_BLOCK)), F.lit(1))
-    sized = _with_group_values(members, "cluster", F.ceil(F.sum(room)).alias("blocks"))
-    return sized.withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
+    return materialize(members.join(sets.select("set_id", "document", "copies", "size"), "set_id"))
 
 
-def _classify(docs: DataFrame, sets: DataFrame, width: int, search: ChosenPath) -> DataFrame:
-    """Every set with its `n_links` and with the `leader` of its class, which is the class's first document."""
-    schema = "set_id bigint, other bigint, linked_rows bigint"
-    found = materialize(
-        _compare_in_tiles(docs, _clusters(sets, search), width, search.threshold, _summary_of_tile, schema)
-    )
+def _connect(clusters: DataFrame, comparison: Comparison) -> DataFrame:
+    """Enough links to connect every class.
+
+    A large cluster is first compared with one block drawn from it, which shows most of its largest class, the core.
+    After that, only the texts outside the core have to meet all others.
+    """
+    sized = with_group_values(clusters, "cluster", F.ceil(F.sum(room_in_block())).alias("cluster_blocks"))
+    large = materialize(sized.where(F.col("cluster_blocks") > _LARGE_CLUSTER_BLOCKS))
+    if large.isEmpty():
+        return comparison.summarize(clusters)
+    comparison = replace(comparison, texts=materialize(comparison.texts.join(clusters, "document", "left_semi")))
+    sampled = comparison.summarize(large, is_probe=F.pmod(F.hash("set_id"), "cluster_blocks") == 0)
+
+    classes = materialize(with_group_values(_with_roots(large, sampled), "root", F.count("*").alias("members")))
+    cores = with_group_values(classes, "cluster", F.max(F.struct("members", "root")).alias("core"))
+    in_core = cores.where(F.col("root") == F.col("core.root")).select("set_id", "root")
+    marked = materialize(clusters.join(in_core, "set_id", "left"))
+    return sampled.union(comparison.summarize(marked, is_probe=F.col("root").isNull()))
+
+
+def _with_roots(sets: DataFrame, found: DataFrame) -> DataFrame:
     roots = connected_components(found.withColumnRenamed("set_id", "node")).withColumnRenamed("node", "set_id")
-    linked = (
-        sets.drop("sample", "size")
-        .join(found.groupBy("set_id").agg(F.sum("linked_rows").alias("linked_rows")), "set_id", "left")
-        .join(roots, "set_id", "left")
-        .withColumn("root", F.coalesce("root", "set_id"))
-        .withColumn("n_links", F.coalesce("linked_rows", F.lit(0)) + F.col("copies") - 1)
-    )
-    return _with_group_values(materialize(linked), "root", F.min("document").alias("leader"))
-
-
-class _Links(NamedTuple):
-    """The similar pairs of one tile, as numbers of its rows."""
-
-    first: np.ndarray
-    second: np.ndarray
-    jaccard: np.ndarray
-
-
-def _compare_in_tiles(
-    docs: DataFrame,
-    clusters: DataFrame,
-    width: int,
-    threshold: float,
-    report: Callable[[pa.Table, _Links], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Send each text to the tiles that pair its block with every block of its cluster, and `report` on each tile."""
-    texts = docs.select(_document().alias("document"), whole_text(F.col("text")).cast("binary").alias("text"))
-    partners = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    return (
-        texts.dropDuplicates(["document"])
-        .join(clusters, "document")
-        .withColumn("doc_id", F.col("document.doc_id").cast("long"))
-        .select("cluster", "block", partners.alias("partner"), "set_id", "doc_id", "copies", "text")
-        .groupBy("cluster", F.least("block", "partner"), F.greatest("block", "partner"))
-        .applyInArrow(lambda tile: report(tile, _links_in(tile, width, threshold)), schema)
-    )
+    return sets.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
 
 
-def _links_in(tile: pa.Table, width: int, threshold: float) -> _Links:
-    block, partner = tile["block"].to_numpy(), tile["partner"].to_numpy()
-    left, right = np.flatnonzero(block <= partner), np.flatnonzero(block >= partner)
-    if not len(left) or not len(right):
-        return _Links(left[:0], right[:0], np.empty(0))
-    sets = [distinct(shingle_hashes(text.as_py(), width)) for text in tile["text"]]
-    sizes = np.array([len(one) for one in sets])
-    shared = overlaps([sets[row] for row in left], [sets[row] for row in right])
-    jaccard = shared / (sizes[left, None] + sizes[right] - shared)
-    similar = jaccard >= threshold
-    rows, columns = np.nonzero(np.triu(similar, 1) if block[0] == partner[0] else similar)
-    return _Links(left[rows], right[columns], jaccard[rows, columns])
-
-
-def _summary_of_tile(tile: pa.Table, links: _Links) -> pa.Table:
-    """For each set with a link: one `other` that names its connected group here, and how many rows it links to."""
-    ids, copies = tile["set_id"].to_numpy(), tile["copies"].to_numpy()
-    linked_rows = np.zeros(len(ids), np.int64)
-    np.add.at(linked_rows, links.first, copies[links.second])
-    np.add.at(linked_rows, links.second, copies[links.first])
-    order = np.argsort(ids)
-    place = np.argsort(order)
-    least = ids[order][least_connected(len(ids), place[links.first], place[links.second])][place]
-    return pa.table({"set_id": ids, "other": least, "linked_rows": linked_rows}).filter(linked_rows > 0)
-
-
-def _pairs_of_tile(tile: pa.Table, links: _Links) -> pa.Table:
-    ids = tile["doc_id"]
-    return pa.table({"doc_id": ids.take(links.first), "other_id": ids.take(links.second), "jaccard": links.jaccard})
+def _with_leaders(sets: DataFrame, found: DataFrame) -> DataFrame:
+    """Every set with its `linked_rows` and with the `leader` of its class, which is the class's first document."""
+    links = found.groupBy("set_id").agg(F.sum("linked_rows").alias("linked_rows"))
+    rooted = materialize(_with_roots(sets.drop("sample", "size").join(links, "set_id", "left"), found))
+    return with_group_values(rooted, "root", F.min("document").alias("leader"))

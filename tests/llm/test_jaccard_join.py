@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from phrasewatch.llm import jaccard_join
+from phrasewatch.llm import jaccard_tiles
 from phrasewatch.llm.chosen_path import ChosenPath
 from phrasewatch.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes, similar_pairs
 from phrasewatch.llm.queries import near_duplicates
@@ -48,15 +48,15 @@ def test_chains_ties_at_the_threshold_and_odd_texts_equal_brute_force(spark):
 
 
 def test_hot_groups_are_split_and_tiled_without_losing_a_link(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "TEXTS_PER_BLOCK", 32)
+    monkeypatch.setattr(jaccard_tiles, "TEXTS_PER_BLOCK", 16)
     tight = [edited(prose(1, 150), seed, 1) for seed in range(120)]
     loose = [edited(prose(2, 150), seed, 1 + seed % 8) for seed in range(120)]
     sharing = [f"{prose(3, 60)} {prose(100 + seed // 2, 90)} {seed}" for seed in range(200)]
     texts = tight + loose + sharing + [loose[0]] * 200
+    docs, search, expected = documents(spark, numbered(texts)), ChosenPath(small_bucket=64), classes_and_links(texts)
 
-    found = near_duplicate_classes(documents(spark, numbered(texts)), search=ChosenPath(small_bucket=64))
-
-    assert rows(found) == classes_and_links(texts)
+    assert rows(near_duplicate_classes(docs, search=search)) == expected
+    assert rows(drop_near_duplicates(docs, search=search), "doc_id") == sorted({(least,) for _, least, _ in expected})
 
 
 def test_pairs_name_each_text_by_its_first_copy(spark):
