@@ -1,22 +1,21 @@
 """Learn from operators' labels which phrases signal trouble: logistic regression on words and word pairs.
 
-The fitted model is a plain table of phrase weights, so operators can read it, and scoring a line is a join and a sum.
+Every word and pair of a line counts, both as it stands and with its numbers masked. They are hashed into a vector of
+fixed width, which bounds the model whatever the vocabulary, and lets a line be scored where it is read.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phrasewatch.functions.text import WILDCARD, mask_numbers, words_of
+from phrasewatch.functions.text import mask_numbers, words_of
 from phrasewatch.operators.messages import log_lines
 from phrasewatch.session import materialize
 
@@ -25,14 +24,10 @@ log = logging.getLogger(__name__)
 HOLD_OUT_ONE_IN = 5
 ALERT_THRESHOLD = 0.5
 
-# Together these bound the table of weights, which is broadcast. A longer phrase holds an id or a blob.
-MAX_PHRASES = 1 << 16
-MAX_PHRASE_BYTES = 128
+HASHED_FEATURES = 1 << 18
 
 _RIDGE = 1e-4
 _MAX_ITERATIONS = 30
-# Weights are rounded to whole multiples of this, so that their sum doesn't depend on the order of adding.
-_WEIGHT_STEP = 2.0**-20
 
 
 @dataclass(frozen=True)
@@ -46,24 +41,27 @@ class HeldOutScores:
 
 @dataclass(frozen=True)
 class AlertModel:
-    """The log odds of an alert: the `intercept`, plus a `weight` for every time a line holds a `phrase`."""
+    """A regression on hashed phrases. Labels of just one kind leave none, and every line gets the `base_rate`."""
 
-    weights: DataFrame
-    intercept: float
+    regression: LogisticRegressionModel | None
+    base_rate: float
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Replace `log` by `alert_probability`. The other columns must identify a row."""
+        """Replace `log` by `alert_probability`."""
         others = [name for name in rows.columns if name != "log"]
-        word, next_word = F.col("word"), F.get("words", F.col("place") + 1)
-        log_odds = self.intercept + F.coalesce(F.sum("weight"), F.lit(0.0))
-        return (
-            rows.select(*others, _lower_case_words())
-            .select("*", F.posexplode_outer("words").alias("place", "word"))
-            .select(*others, F.explode(_word_and_pair(word, next_word)).alias("phrase"))
-            .join(F.broadcast(self.weights), "phrase", "left")
-            .groupBy(*others)
-            .agg((1 / (1 + F.exp(-log_odds))).alias("alert_probability"))
-        )
+        return self._with_probability(_with_phrases(rows)).select(*others, "alert_probability")
+
+    def phrase_signals(self, lines: DataFrame) -> DataFrame:
+        """Each `phrase` of these lines with the `alert_probability` that it gives alone, for operators to read."""
+        phrases = _with_phrases(lines).select(F.explode("phrases").alias("phrase")).distinct()
+        alone = phrases.withColumn("phrases", F.array("phrase"))
+        return self._with_probability(alone).select("phrase", "alert_probability")
+
+    def _with_probability(self, rows: DataFrame) -> DataFrame:
+        if self.regression is None:
+            return rows.withColumn("alert_probability", F.lit(self.base_rate))
+        scored = self.regression.transform(_with_features(rows))
+        return scored.withColumn("alert_probability", vector_to_array(F.col("probability"))[1])
 
 
 def agreed_labels(labels: DataFrame) -> DataFrame:
@@ -78,11 +76,10 @@ def agreed_labels(labels: DataFrame) -> DataFrame:
 
 def train_alert_model(messages: DataFrame, labels: DataFrame) -> tuple[AlertModel, HeldOutScores]:
     """Train on the labelled lines that aren't held out, and test on those that are."""
-    # Lines that differ only in their numbers are one weighted example, which goes by the least of their ids.
     examples = materialize(
         log_lines(messages.join(agreed_labels(labels), "message_id"))
-        .groupBy(mask_numbers("log").alias("log"), _held_out(), "known_label")
-        .agg(F.count("*").cast("double").alias("line_count"), F.min("message_id").alias("message_id"))
+        .groupBy("log", _held_out(), "known_label")
+        .agg(F.count("*").cast("double").alias("line_count"))
     )
     model = _fit(examples.where(~F.col("held_out")))
     scores = _evaluate(model.score(examples.where("held_out")))
@@ -107,43 +104,35 @@ def _predicted() -> Column:
     return F.col("alert_probability") >= ALERT_THRESHOLD
 
 
-def _lower_case_words() -> Column:
-    return words_of(F.lower("log")).alias("words")
+def _with_phrases(rows: DataFrame) -> DataFrame:
+    """Add the distinct `phrases` of each line in lower case: its words and word pairs, as they are and masked."""
 
+    def words_and_pairs(words: str) -> Column:
+        pairs = F.transform(words, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1)))
+        return F.concat(words, F.array_compact(pairs))
 
-def _word_and_pair(word: Column, next_word: Column) -> Column:
-    return F.array(word, F.concat(word, F.lit(" "), next_word))
+    line = F.lower("log")
+    worded = rows.withColumns({"words": words_of(line), "masked": words_of(mask_numbers(line))})
+    return worded.withColumn("phrases", F.array_union(words_and_pairs("words"), words_and_pairs("masked")))
 
 
-def _learnable_phrases() -> Column:
-    """The words and word pairs in the `words` of a masked line, but those that stood for numbers."""
-    phrases = F.flatten(F.transform("words", lambda word, place: _word_and_pair(word, F.get("words", place + 1))))
-    return F.filter(phrases, lambda text: ~text.contains(WILDCARD) & (F.octet_length(text) <= MAX_PHRASE_BYTES))
+def _with_features(rows: DataFrame) -> DataFrame:
+    return HashingTF(inputCol="phrases", outputCol="features", numFeatures=HASHED_FEATURES).transform(rows)
 
 
 def _fit(examples: DataFrame) -> AlertModel:
-    def model(phrases: list[str], weights: np.ndarray, intercept: float) -> AlertModel:
-        table = {"phrase": pa.array(phrases, pa.string()), "weight": np.round(weights / _WEIGHT_STEP) * _WEIGHT_STEP}
-        return AlertModel(examples.sparkSession.createDataFrame(pa.table(table)), intercept)
-
     # In an order of their own, so that not even rounding depends on the held-out lines.
-    examples = materialize(
-        examples.select(_lower_case_words(), F.col("known_label").cast("double").alias("label"), "line_count")
-        .select(_learnable_phrases().alias("phrases"), "label", "line_count")
-        .repartition("phrases")
-        .sortWithinPartitions("phrases", "label", "line_count")
-    )
-    alerts, total, longest = examples.agg(
-        F.sum(F.col("label") * F.col("line_count")), F.sum("line_count"), F.max(F.size("phrases"))
-    ).first()
-    if not longest or alerts in (0, total):
-        # There is nothing to tell apart, so every line gets the smoothed share of alerts.
-        return model([], np.empty(0), math.log((alerts + 1) / (total - alerts + 1)) if total else -math.inf)
-    vectorizer = CountVectorizer(inputCol="phrases", outputCol="features", vocabSize=MAX_PHRASES).fit(examples)
-    fitted = LogisticRegression(
+    ordered = examples.repartition("log").sortWithinPartitions("log", "known_label")
+    label = F.col("known_label").cast("double").alias("label")
+    examples = materialize(_with_features(_with_phrases(ordered)).select("features", label, "line_count"))
+    alerts, total = examples.agg(F.sum(F.col("label") * F.col("line_count")), F.sum("line_count")).first()
+    base_rate = (alerts + 1) / (total + 2) if total else 0.0
+    if not total or alerts in (0, total):
+        return AlertModel(None, base_rate)
+    learner = LogisticRegression(
         weightCol="line_count", regParam=_RIDGE, standardization=False, maxIter=_MAX_ITERATIONS
-    ).fit(vectorizer.transform(examples))
-    return model(vectorizer.vocabulary, fitted.coefficients.toArray(), fitted.intercept)
+    )
+    return AlertModel(learner.fit(examples), base_rate)
 
 
 def _evaluate(examples: DataFrame) -> HeldOutScores:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasewatch.models.regimes import pattern_mix
-from phrasewatch.operators.ordering import top_per_group
+from phrasewatch.operators.joins import join_lookup
+from phrasewatch.operators.ordering import with_place
 from phrasewatch.operators.series import with_known_time
 from phrasewatch.session import materialize
 
@@ -22,11 +23,11 @@ MIN_DEVIATIONS = 3.0
 DEVIATION_FLOOR = 0.02
 
 
-def rank_unusual_minutes(rollups: DataFrame, top_k: int = 50, patterns_named: int = 3) -> DataFrame:
-    """The `top_k` minutes by `departure`, the root sum of squares of their responsible patterns' deviations.
+def rank_unusual_minutes(rollups: DataFrame) -> DataFrame:
+    """One row for every minute that departs and every `pattern` that is responsible for it.
 
-    `responsible_patterns` names those that depart most, worst first. For the first of them, `observed_share` and
-    `normal_share` show whether it surged or faded.
+    A minute's `place` follows its `departure`, the root sum of squares of its responsible patterns' `deviations`.
+    `observed_share` and `normal_share` show whether a pattern surged or faded.
     """
     mix = materialize(pattern_mix(with_known_time(rollups)))
     minutes = mix.select("minute_start", "total").distinct()
@@ -56,13 +57,14 @@ def rank_unusual_minutes(rollups: DataFrame, top_k: int = 50, patterns_named: in
     scores = departures.groupBy("minute_start", F.col("total").alias("occurrence")).agg(
         F.round(F.sqrt(F.sum(F.pow("deviations", 2))), 6).alias("departure")
     )
-    named = (
-        top_per_group(departures, ["minute_start"], [F.desc("deviations"), F.asc("pattern")], patterns_named)
-        .groupBy("minute_start")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("place", "pattern")))["pattern"].alias("responsible_patterns"),
-            F.min_by("share", "place").alias("observed_share"),
-            F.min_by("normal_share", "place").alias("normal_share"),
-        )
+    ranked = with_place(scores, [F.desc("departure"), F.asc("minute_start")])
+    return join_lookup(departures, ranked, ["minute_start"]).select(
+        "place",
+        "minute_start",
+        "occurrence",
+        "departure",
+        "pattern",
+        "deviations",
+        F.col("share").alias("observed_share"),
+        "normal_share",
     )
-    return top_per_group(scores.join(named, "minute_start"), [], [F.desc("departure"), F.asc("minute_start")], top_k)

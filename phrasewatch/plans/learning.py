@@ -54,7 +54,7 @@ def minute_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minutes whose mix of patterns is furthest from normal, and the patterns responsible.
+    """Every minute whose mix of patterns departs from normal, ranked, with a row for each pattern responsible.
 
     It needs no labels and no limits, and notices a pattern that fades as well as one that surges.
     """

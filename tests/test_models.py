@@ -85,9 +85,22 @@ class TestAlerts:
         model, scores = train_alert_model(messages, labels)
         other_model, other_scores = train_alert_model(messages, flipped)
 
-        assert rows(model.weights) == rows(other_model.weights)
+        weights = [fitted.regression.coefficients.toArray() for fitted in (model, other_model)]
+        assert np.abs(weights[0] - weights[1]).max() < 2.0**-20
         assert min(scores.precision, scores.recall, scores.f1) > 0.95 > 0.05 > other_scores.f1
 
+    def test_words_with_digits_and_long_words_are_told_apart(self, spark):
+        verdicts = {"status=500": True, "status=200": False, "x" * 200 + "a": True, "x" * 200 + "b": False}
+        logs = list(verdicts) * 10
+        messages = frame(spark, "log_messages", message_rows(enumerate(logs)))
+        labels = frame(spark, "alert_labels", [(number, verdicts[log]) for number, log in enumerate(logs, 1)])
+
+        model, scores = train_alert_model(messages, labels)
+
+        signals = dict(rows(model.phrase_signals(frame(spark, "log string", zip(verdicts)))))
+        assert {phrase: round(signals[phrase], 1) for phrase in verdicts} == verdicts
+        assert scores.f1 == 1
+
     @pytest.mark.parametrize(("labels", "predicted"), [([], False), ([(1, True)], True), ([(1, False)], False)])
     def test_labels_of_one_kind_give_every_line_that_verdict(self, spark, labels, predicted):
         messages = frame(spark, "log_messages", message_rows([(0, "a"), (1, ""), (2, None)]))
@@ -162,12 +175,21 @@ class TestUnusualMinutes:
 
         ranked = rank_unusual_minutes(frame(spark, "pattern_rollups", rollups))
 
-        surge, silence = rows(ranked, "minute_start", "responsible_patterns", "observed_share", "normal_share")
-        assert (surge[0], surge[1][0]) == (at(50 * 60), "disk full") and surge[2] > surge[3]
-        assert (silence[0], silence[1][0]) == (at(120 * 60), "slow") and silence[2] == 0 < silence[3]
+        found = rows(ranked, "minute_start", "deviations", "pattern", "observed_share", "normal_share")
+        surge, silence = {minute: (minute, *worst) for minute, _, *worst in found}.values()
+        assert surge[:2] == (at(50 * 60), "disk full") and surge[2] > surge[3]
+        assert silence[:2] == (at(120 * 60), "slow") and silence[2] == 0 < silence[3]
+
+    def test_every_departing_minute_comes_with_every_responsible_pattern(self, spark):
+        incidents = [(at(600 * number), f"fault {number}.{part}") for number in range(60) for part in range(5)]
+        rollups = [(at(60 * minute), "ok", 1000) for minute in range(600)] + [(*fault, 20) for fault in incidents]
+
+        ranked = rank_unusual_minutes(frame(spark, "pattern_rollups", rollups))
+
+        assert rows(ranked, "minute_start", "pattern") == incidents
 
     def test_places_follow_the_departure(self, spark, sample_tables):
-        found = rows(learning.unusual_minutes(spark, sample_tables.folder), "place", "departure")
+        found = sorted(set(rows(learning.unusual_minutes(spark, sample_tables.folder), "place", "departure")))
 
         places, departures = zip(*found)
         assert places == tuple(range(1, len(found) + 1))
