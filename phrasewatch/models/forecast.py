@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasewatch.functions.times import DAY, MINUTE, add_seconds, period_no
+from phrasewatch.operators.joins import join_lookup
 from phrasewatch.operators.series import per_minute
 from phrasewatch.session import materialize
 
@@ -49,9 +50,10 @@ def forecast_rates(rollups: DataFrame, train_before: datetime, lags: int = 3, mi
     )
 
     forecast = sum(F.col("weights")[place] * value for place, value in enumerate(inputs))
+    # The test minutes come to the models, measured and broadcast, so that the rows are made where the models are.
+    per_day = models.withColumn("day", F.explode(F.lit(test_days).cast("array<bigint>")))
     return (
-        models.withColumn("day", F.explode(F.lit(test_days).cast("array<bigint>")))
-        .join(minutes.where(~is_training).withColumn("day", day), "day")
+        join_lookup(per_day, minutes.where(~is_training).withColumn("day", day), ["day"], spread_by=["pattern"])
         .join(lagged.where(~is_training), ["pattern", "minute_start"], "left")
         .select("pattern", "minute_start", F.coalesce("y0", F.lit(0)).alias("occurrence"), forecast.alias("forecast"))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,58 +11,95 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasewatch.functions.times import MINUTE, period_no
+from phrasewatch.operators.ordering import with_place
 from phrasewatch.operators.series import per_minute
 from phrasewatch.session import materialize
 
-# A block holds about this many patterns, and fewer if its matrix would have more than this many cells (32 MB).
+# A tile pairs two blocks of patterns over one span of time, so each of its matrices has 16 MB at most.
 PATTERNS_PER_BLOCK = 1_024
-CELLS_PER_BLOCK = 1 << 22
+MINUTES_PER_SPAN = 2_048
+
+_PARTIAL_SUMS = (
+    "left bigint, right bigint, number bigint, total double, squares double, products array<double>, shared array<int>"
+)
 
 
 def correlated_patterns(rollups: DataFrame, min_correlation: float = 0.5, min_shared_minutes: int = 10) -> DataFrame:
     """The exact Pearson correlations over all minutes that have rollups, a pattern without rows counting 0.
 
-    Pairing up the patterns of every minute would make rows without end. The patterns are dealt into blocks instead,
-    and each task multiplies the pattern-by-minute matrices of two blocks. Only pairs that qualify become rows.
+    Pairing up the patterns of every minute would make rows without end. The patterns are numbered and cut into blocks
+    instead. A task multiplies the pattern-by-minute matrices of two blocks over one span of time, and the spans'
+    products are added up, so a longer history makes more tasks but no larger ones. Only pairs that qualify become rows.
     """
-    cells = materialize(per_minute(rollups).withColumn("minute", period_no("minute_start", MINUTE)))
-    axis = cells.select("minute").distinct().count()
+    cells = materialize(per_minute(rollups))
+    axis = cells.select("minute_start").distinct().count()
     value, minutes = F.col("occurrence").cast("double"), F.count("*")
     varies = (F.min(value) < F.max(value)) | ((minutes < axis) & (F.max(value) != 0))
-    series = materialize(
-        cells.groupBy("pattern")
-        .agg(
-            # At most one entry per minute, however many of the matches are the pattern's own.
-            F.collect_list(F.struct("minute", value.alias("value"))).alias("series"),
-            (varies & (minutes >= min_shared_minutes)).alias("can_qualify"),
-        )
-        .where("can_qualify")
-    )
-    block_count = max(1, math.ceil(series.count() / min(PATTERNS_PER_BLOCK, CELLS_PER_BLOCK / max(axis, 1))))
+    can_qualify = cells.groupBy("pattern").agg((varies & (minutes >= min_shared_minutes)).alias("can")).where("can")
+    numbered = with_place(can_qualify, [F.col("pattern")]).select("pattern", (F.col("place") - 1).alias("number"))
+    patterns = materialize(numbered)
+    pattern_count = patterns.count()
+    block_size, span_size = max(1, min(PATTERNS_PER_BLOCK, pattern_count)), MINUTES_PER_SPAN
 
-    def correlate(blocks: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-        entries = members["series"].combine_chunks()
-        minutes, columns = np.unique(entries.flatten().field("minute"), return_inverse=True)
-        places = entries.value_parent_indices().to_numpy(), columns
-        values, present = np.zeros((2, len(members), len(minutes)))
-        values[places], present[places] = entries.flatten().field("value"), 1
-        totals = values.sum(axis=1)
-        spreads = axis * (values * values).sum(axis=1) - totals * totals
+    def multiply(tile: pa.Table) -> pa.Table:
+        """Per pattern its sums over the span, and for those of the left block also their products with the right."""
+        left, right = tile["left"][0].as_py(), tile["right"][0].as_py()
+        numbers, rows = np.unique(tile["number"].to_numpy(), return_inverse=True)
+        values, present = np.zeros((2, len(numbers), span_size))
+        values[rows, tile["minute"].to_numpy()], present[rows, tile["minute"].to_numpy()] = tile["value"].to_numpy(), 1
+        on_left, on_right = numbers // block_size == left, numbers // block_size == right
+        products, shared = np.zeros((2, len(numbers), block_size))
+        pairs = np.ix_(on_left, numbers[on_right] % block_size)
+        products[pairs], shared[pairs] = values[on_left] @ values[on_right].T, present[on_left] @ present[on_right].T
+        offsets = np.append(0, np.cumsum(on_left * block_size)).astype(np.int32)
+        return pa.table(
+            {
+                "left": np.full(len(numbers), left),
+                "right": np.full(len(numbers), right),
+                "number": numbers,
+                "total": values.sum(axis=1),
+                "squares": np.square(values).sum(axis=1),
+                "products": pa.ListArray.from_arrays(offsets, products[on_left].ravel()),
+                "shared": pa.ListArray.from_arrays(offsets, shared[on_left].ravel().astype(np.int32)),
+            }
+        )
 
-        left, right = (np.flatnonzero(members["block"].to_numpy() == block.as_py()) for block in blocks)
-        covariances = axis * (values[left] @ values[right].T) - np.outer(totals[left], totals[right])
-        correlations = covariances / np.sqrt(np.outer(spreads[left], spreads[right]))
-        shared = (present[left] @ present[right].T).astype(np.int64)
+    def add_up(partial_sums: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The qualifying pairs of two blocks. The spans pass by one batch at a time."""
+        (totals, squares), (products, shared) = np.zeros((2, 2, block_size)), np.zeros((2, block_size, block_size))
+        for batch in partial_sums:
+            blocks = batch["left"][0].as_py(), batch["right"][0].as_py()
+            block, place = np.divmod(batch["number"].to_numpy(), block_size)
+            for side, own in enumerate(block == number for number in blocks):
+                np.add.at(totals[side], place[own], batch["total"].to_numpy()[own])
+                np.add.at(squares[side], place[own], batch["squares"].to_numpy()[own])
+            for sums, name in ((products, "products"), (shared, "shared")):
+                np.add.at(sums, place[block == blocks[0]], batch[name].flatten().to_numpy().reshape(-1, block_size))
+        # The places that the last block leaves empty have no spread, and so get no correlation.
+        spreads = np.outer(*(axis * squares - totals * totals))
+        correlations = (axis * products - np.outer(*totals)) / np.sqrt(np.where(spreads > 0, spreads, np.nan))
         qualifies = (correlations >= min_correlation) & (shared >= min_shared_minutes)
         a, b = np.nonzero(np.triu(qualifies, 1) if blocks[0] == blocks[1] else qualifies)
-        names = {"a": members["pattern"].take(left[a]), "b": members["pattern"].take(right[b])}
-        return pa.table({**names, "correlation": correlations[a, b], "shared_minutes": shared[a, b]})
+        pair = {"a": blocks[0] * block_size + a, "b": blocks[1] * block_size + b}
+        yield pa.record_batch({**pair, "correlation": correlations[a, b], "shared_minutes": shared[a, b].astype(int)})
 
+    block, partner = F.floor(F.col("number") / block_size), F.col("partner").cast("long")
     return (
-        series.withColumn("block", F.pmod(F.hash("pattern"), F.lit(block_count)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
-        .groupBy(F.least("block", "partner").alias("left"), F.greatest("block", "partner").alias("right"))
-        .applyInArrow(correlate, "a string, b string, correlation double, shared_minutes bigint")
-        .withColumns({"pattern_a": F.least("a", "b"), "pattern_b": F.greatest("a", "b")})
+        cells.join(patterns, "pattern")
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(math.ceil(pattern_count / block_size) - 1))))
+        .select(
+            F.least(block, partner).alias("left"),
+            F.greatest(block, partner).alias("right"),
+            period_no("minute_start", span_size * MINUTE).alias("span"),
+            F.pmod(period_no("minute_start", MINUTE), F.lit(span_size)).alias("minute"),
+            "number",
+            value.alias("value"),
+        )
+        .groupBy("left", "right", "span")
+        .applyInArrow(multiply, _PARTIAL_SUMS)
+        .groupBy("left", "right")
+        .applyInArrow(add_up, "a bigint, b bigint, correlation double, shared_minutes bigint")
+        .join(patterns.toDF("pattern_a", "a"), "a")
+        .join(patterns.toDF("pattern_b", "b"), "b")
         .select("pattern_a", "pattern_b", "correlation", "shared_minutes")
     )

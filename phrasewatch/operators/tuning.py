@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phrasewatch.functions.text import strip, word_count
+from phrasewatch.functions.text import strip
 from phrasewatch.operators import mining
 from phrasewatch.operators.joins import with_audience
-from phrasewatch.settings import MAX_WORDS, MIN_OCCURRENCE, NUMBER_SETTINGS, RECOGNIZER_SETTINGS, TOP_K, WHOLE_NUMBER
+from phrasewatch.settings import MIN_OCCURRENCE, NUMBER_SETTINGS, RECOGNIZER_SETTINGS, TOP_K, WHOLE_NUMBER
 
 SWEPT_THRESHOLDS = (30, 100, 300, 1000, 3000)
 
@@ -18,41 +18,23 @@ SWEPT_THRESHOLDS = (30, 100, 300, 1000, 3000)
 def length_profile(lines: DataFrame, min_occurrence: int = MIN_OCCURRENCE) -> DataFrame:
     """Per `window_end` and pattern length: all positions, the distinct and the frequent patterns, the top count.
 
-    Most patterns occur once, and those are never listed: positions follow from the lines' lengths, and whatever the
-    repeated patterns don't account for is a pattern of its own.
+    Distinct patterns can't be counted from the frequent words alone, so no vocabulary is made. The lines are read
+    once, and each distinct one is expanded once, weighted by its copies.
     """
     occurrence = F.col("occurrence")
-    positions = (
-        lines.groupBy("window_end", word_count("log").alias("line_words"))
-        .count()
-        .withColumn("words", F.explode(F.sequence(F.lit(1), F.lit(MAX_WORDS))))
-        .where(F.col("words") <= F.col("line_words"))
-        .groupBy("window_end", "words")
-        .agg(F.sum((F.col("line_words") - F.col("words") + 1) * F.col("count")).alias("positions"))
-    )
-    repeated = (
-        mining.frequent_patterns(lines, mining.PER_WINDOW, 2)
+    distinct_lines = lines.groupBy("window_end", F.trim("log").alias("log")).agg(F.count("*").alias("copies"))
+    return (
+        mining.candidate_patterns(distinct_lines)
+        .groupBy("window_end", "words", "pattern")
+        .agg(F.sum("copies").alias("occurrence"))
         .groupBy("window_end", "words")
         .agg(
-            F.count("*").alias("repeated"),
-            F.sum(occurrence).alias("repeated_positions"),
-            F.count_if(occurrence >= min_occurrence).alias("frequent"),
+            F.sum(occurrence).alias("positions"),
+            F.count("*").alias("distinct_patterns"),
+            F.count_if(occurrence >= min_occurrence).alias("frequent_patterns"),
             F.max(occurrence).alias("top_occurrence"),
         )
     )
-    unique = F.col("positions") - F.col("repeated_positions")
-    return (
-        positions.join(repeated, ["window_end", "words"], "left")
-        .fillna({"repeated": 0, "repeated_positions": 0, "frequent": 0, "top_occurrence": 1})
-        .select(
-            "window_end",
-            "words",
-            "positions",
-            (F.col("repeated") + unique).alias("distinct_patterns"),
-            (F.col("frequent") + (unique if min_occurrence <= 1 else 0)).alias("frequent_patterns"),
-            "top_occurrence",
-        )
-    )
 
 
 def sweep_thresholds(lines: DataFrame, thresholds: Sequence[int] = SWEPT_THRESHOLDS, top_k: int = TOP_K) -> DataFrame:

@@ -95,8 +95,9 @@ def test_viewers_on_different_pages_get_their_own_totals(spark, monkeypatch):
     assert rows(delta_totals(matches, polls)) == [(number, "p", 9 - number, 9, 9) for number in range(9)]
 
 
-def test_correlations_are_found_within_and_between_blocks(spark, monkeypatch):
+def test_correlations_are_found_within_and_between_blocks_and_over_spans(spark, monkeypatch):
     monkeypatch.setattr(correlations, "PATTERNS_PER_BLOCK", 3)
+    monkeypatch.setattr(correlations, "MINUTES_PER_SPAN", 16)
     random = np.random.default_rng(1)
     counts = random.poisson(random.uniform(1, 9, 60), size=(10, 60))
     rollups = [(at(60 * minute), f"p{row}", count) for (row, minute), count in np.ndenumerate(counts) if count]
