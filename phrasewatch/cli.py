@@ -18,15 +18,20 @@ from phrasewatch.operators.pattern_lists import listed_patterns
 from phrasewatch.plans.catalog import PLANS
 from phrasewatch.session import build_session
 from phrasewatch.settings import MATCHER_SETTINGS, RECOGNIZER_SETTINGS, VIEWER_HORIZON_SECONDS, Settings, SettingsError
-from phrasewatch.sources.files import read_csv_rows, stream_log_files
+from phrasewatch.sources.files import read_csv_rows
 from phrasewatch.sources.store import DAILY_TABLES, SNAPSHOT_TABLES, Store
-from phrasewatch.streaming import consumers, coupled, intake, matcher, recognizer
+from phrasewatch.sources.topics import Reading
+from phrasewatch.streaming import closings, consumers, coupled, intake, matcher, recognizer
 from phrasewatch.streaming.archive import LineArchive
 from phrasewatch.streaming.run import StreamRun
+from phrasewatch.streaming.takeover import ConsumerGroup
+from phrasewatch.streaming.windows import late_rows
 
 Arguments = argparse.Namespace
 Job = Callable[[Deployment, Arguments], None]
 
+_JOBS_THAT_DROP_LATE_ROWS = ("recognizer", "sliding_recognizer", "announcer", "matcher", "watch_list")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Faulty settings end it, with all their faults named, before Spark starts."""
@@ -54,13 +59,13 @@ def ship(site: Deployment, arguments: Arguments) -> None:
 def ship_folder(site: Deployment, arguments: Arguments) -> None:
     """Watch a folder, and send each file that lands in it once."""
     with _streams(site, arguments) as run:
-        intake.start_file_shipper(run, stream_log_files(site.store.spark, arguments.folder), site.topic())
+        intake.start_folder_shipper(run, arguments.folder, site.topic())
 
 
 def recognize(site: Deployment, arguments: Arguments) -> None:
     """Store each minute's best frequent patterns."""
     with _streams(site, arguments, export=["ranked"]) as run:
-        messages = site.topic().read_stream(site.settings.recognizer_group)
+        messages = site.messages(site.settings.recognizer_group, backlog=run.backlog)
         recognizer.start_recognizer(run, messages, site.settings)
         if arguments.sliding:
             recognizer.start_sliding_recognizer(run, messages, site.settings)
@@ -72,14 +77,14 @@ def match(site: Deployment, arguments: Arguments) -> None:
     """Store every match of a recently ranked pattern, and the sums per second."""
     with _streams(site, arguments, export=["matches", "rollups"]) as run:
         latest = matcher.LatestPatterns(site.newest_ranked, site.settings.top_k)
-        matcher.start_matcher(run, site.topic().read_stream(site.settings.matcher_group), latest)
+        matcher.start_matcher(run, site.messages(site.settings.matcher_group, backlog=run.backlog), latest)
 
 
 def recognize_and_match(site: Deployment, arguments: Arguments) -> None:
     """Run the recognizer and the matcher together."""
     with _streams(site, arguments, export=["ranked", "matches", "rollups"]) as run:
-        to_mine = site.topic().read_stream(site.settings.recognizer_group)
-        to_match = site.topic().read_stream(site.settings.matcher_group)
+        to_mine = site.messages(site.settings.recognizer_group, backlog=run.backlog)
+        to_match = site.messages(site.settings.matcher_group, backlog=run.backlog)
         coupled.start_recognizer_and_matcher(run, to_mine, to_match, site.settings)
 
 
@@ -87,25 +92,42 @@ def match_list(site: Deployment, arguments: Arguments) -> None:
     """Count each minute's lines that hold a pattern of a CSV list."""
     with _streams(site, arguments) as run:
         patterns = listed_patterns(read_csv_rows(site.store.spark, arguments.csv))
-        matcher.start_watch_list(run, site.topic().read_stream(), patterns)
+        matcher.start_watch_list(run, site.messages(backlog=run.backlog), patterns)
 
 
 def archive(site: Deployment, arguments: Arguments) -> None:
-    """Land the topic in hourly folders. A recognizer on the same store does this already."""
+    """Land the topic in hourly folders."""
     with _streams(site, arguments) as run:
-        LineArchive(site.store).start(run, site.topic().read_stream())
+        LineArchive(site.store).start(run, site.messages(backlog=run.backlog))
 
 
 def drop_resends(site: Deployment, arguments: Arguments) -> None:
     """Store the topic without the messages that producers sent again."""
     with _streams(site, arguments) as run:
-        intake.start_resend_filter(run, site.topic().read_stream())
+        intake.start_resend_filter(run, site.messages(backlog=run.backlog))
+
+
+def take_over(site: Deployment, arguments: Arguments) -> None:
+    """Store the messages that the settings' consumer group has not read, and save its new offsets."""
+    group, topic = ConsumerGroup(site.store, site.settings.consumer_group or ""), site.topic()
+    if arguments.offsets:
+        group.advance(site.store.spark.read.csv(arguments.offsets, group.offsets.schema, mode="FAILFAST"))
+    starts = group.take_over(topic.read())
+    with _streams(site, arguments) as run:
+        group.start(run, topic.read_stream(Reading(group.name, starts, run.backlog)))
+
+
+def record_closings(site: Deployment, arguments: Arguments) -> None:
+    """Record which partition held up each minute. A backlog run then prints how many messages came too late."""
+    with _streams(site, arguments) as run:
+        closings.start_minute_closings(run, site.messages(backlog=run.backlog), range(arguments.partitions))
+    _deliver(closings.closing_report(site.store).orderBy("window_end"), arguments)
 
 
 def follow_matches(site: Deployment, arguments: Arguments) -> None:
     """Keep running totals and bursts of the stored matches, and publish their counts per 100 ms."""
     with _streams(site, arguments) as run:
-        matches = site.store.table("matches").read_stream()
+        matches = site.store.table("matches").read_stream(bounded=run.backlog)
         consumers.start_pattern_totals(run, matches)
         consumers.start_pattern_bursts(run, matches, wait_seconds=arguments.wait_seconds)
         consumers.start_match_feed(run, matches, site.topic(arguments.feed_topic), arguments.wait_seconds)
@@ -115,7 +137,7 @@ def view(site: Deployment, arguments: Arguments) -> None:
     """Print the totals of the recent matches that this viewer has not seen yet."""
     for poll_no in range(arguments.polls) if arguments.polls else itertools.count():
         time.sleep(arguments.pause_seconds if poll_no else 0)
-        totals = viewer.poll_now(site.stored_matches(), arguments.viewer_id, site.store)
+        totals = viewer.poll_now(site.store, arguments.viewer_id, site.database())
         for row in totals.orderBy("pattern").toLocalIterator():
             print(f"{row.occurrence:>12}  {row.pattern}", flush=True)
 
@@ -146,6 +168,11 @@ def rebuild_rollups(site: Deployment, _: Arguments) -> None:
     maintenance.rebuild_rollups(site.store.table("matches").read(), site.store)
 
 
+def compact(site: Deployment, _: Arguments) -> None:
+    """Pack the small batches of all tables into large files. Live jobs may go on meanwhile."""
+    maintenance.compact_tables(site.store)
+
+
 def compact_ranked(site: Deployment, _: Arguments) -> None:
     """Remove repeated and unusable rows from the ranked table."""
     maintenance.compact_ranked(site.store, site.settings)
@@ -165,13 +192,14 @@ def purge_matches(site: Deployment, arguments: Arguments) -> None:
 
 def show(site: Deployment, arguments: Arguments) -> None:
     """Print or save one of the store's tables."""
-    _deliver(site.store.any_table(arguments.table).read(), arguments)
+    store = site.store.of_job(arguments.of_job) if arguments.of_job else site.store
+    store = site.store.of_group(arguments.of_group) if arguments.of_group else store
+    _deliver(store.any_table(arguments.table).read(), arguments)
 
 
 def show_late(site: Deployment, arguments: Arguments) -> None:
     """Print or save how many rows came too late for each window that a job had closed."""
-    count_late = recognizer.late_lines if arguments.of == "recognizer" else matcher.late_matches
-    _deliver(count_late(site.store), arguments)
+    _deliver(late_rows(site.store, arguments.of), arguments)
 
 
 def list_superseded(site: Deployment, _: Arguments) -> None:
@@ -194,7 +222,8 @@ def _deliver(rows: DataFrame, arguments: Arguments) -> None:
 @contextmanager
 def _streams(site: Deployment, arguments: Arguments, export: Sequence[str] = ()) -> Iterator[StreamRun]:
     """Run the queries started in the block to their end, copying the tables in `export` to the database, if any."""
-    with StreamRun(site.store, backlog=arguments.backlog, trigger_seconds=arguments.trigger_seconds) as run:
+    kind = {"backlog": arguments.backlog or arguments.close_windows, "leave_open": not arguments.close_windows}
+    with StreamRun(site.store, **kind, trigger_seconds=arguments.trigger_seconds) as run:
         yield run
         if database := site.database():
             consumers.start_database_export(run, database, export)
@@ -206,7 +235,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     streaming = argparse.ArgumentParser(add_help=False)
-    streaming.add_argument("--backlog", action="store_true", help="work through what is there, close all windows, end")
+    streaming.add_argument("--backlog", action="store_true", help="work through what is there, then end")
+    streaming.add_argument(
+        "--close-windows", action="store_true", help="like --backlog, but close all windows; their later rows are late"
+    )
     streaming.add_argument("--trigger-seconds", type=float, default=1.0, help="the least time between live batches")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--out", help="a new folder to save all rows in, as Parquet")
@@ -230,6 +262,10 @@ def _parser() -> argparse.ArgumentParser:
     add(match_list, streaming).add_argument("csv")
     add(archive, streaming)
     add(drop_resends, streaming)
+    command = add(take_over, streaming, required=["consumerGroup"])
+    command.add_argument("--offsets", help="a CSV file of `partition,next offset` that the group has reached elsewhere")
+    command = add(record_closings, streaming, output)
+    command.add_argument("--partitions", type=int, default=1, help="how many partitions the topic has")
     command = add(follow_matches, streaming)
     command.add_argument("--feed-topic", default="match-feed")
     command.add_argument("--wait-seconds", type=float, default=1.0, help="event time to wait for late matches")
@@ -239,11 +275,16 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--pause-seconds", type=float, default=1.0)
     add(files_to_totals, required=RECOGNIZER_SETTINGS).add_argument("files", nargs="+")
     add(parse).add_argument("--strict", action="store_true", help="fail at the first reject")
-    for job in (backfill_ranked, backfill_matches, rebuild_rollups, compact_ranked, build_tiers, list_superseded):
+    for job in (backfill_ranked, backfill_matches, rebuild_rollups, compact, compact_ranked, build_tiers):
         add(job)
+    add(list_superseded)
     add(purge_matches).add_argument("--keep-seconds", type=int, default=VIEWER_HORIZON_SECONDS)
-    add(show, output).add_argument("table", choices=[*DAILY_TABLES, *SNAPSHOT_TABLES])
-    add(show_late, output).add_argument("of", choices=["recognizer", "rollup"])
+    command = add(show, output)
+    command.add_argument("table", choices=[*DAILY_TABLES, *SNAPSHOT_TABLES])
+    owner = command.add_mutually_exclusive_group()
+    owner.add_argument("--of-job", help="a table that this job keeps for itself, such as `lines` of `recognizer`")
+    owner.add_argument("--of-group", help="a table of this consumer group")
+    add(show_late, output).add_argument("of", choices=_JOBS_THAT_DROP_LATE_ROWS)
 
     command = commands.add_parser("report", parents=[output], help="Run a ready-made plan over a folder of tables.")
     command.add_argument("name", choices=PLANS, metavar="NAME", help=f"one of: {', '.join(PLANS)}")

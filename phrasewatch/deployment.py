@@ -11,7 +11,7 @@ from phrasewatch.settings import Settings
 from phrasewatch.sources.database import Database
 from phrasewatch.sources.files import object_path, read_log_files
 from phrasewatch.sources.store import Store
-from phrasewatch.sources.topics import FolderTopic, KafkaTopic, Topic
+from phrasewatch.sources.topics import FolderTopic, KafkaTopic, Reading, Topic
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,10 @@ class Deployment:
             return KafkaTopic(self.store.spark, self.settings.kafka_servers, name)
         return FolderTopic(self.store.root / "topics" / name)
 
+    def messages(self, group: str | None = None, *, backlog: bool = False) -> DataFrame:
+        """The log topic as a stream, from where the settings say."""
+        return self.topic().read_stream(Reading(group, self.settings.starting_offsets, backlog))
+
     def database(self) -> Database | None:
         """The database that dashboards read, if there is one."""
         return Database(self.store.spark, self.settings) if self.settings.jdbc_url else None
@@ -40,8 +44,3 @@ class Deployment:
         """Ranked rows that include the matcher's active ones: from the database if there is one, else the store."""
         database, slots = self.database(), WINDOWS_KEPT * self.settings.top_k
         return database.read_newest_ranked(slots) if database else self.store.table("ranked").read_newest(slots)
-
-    def stored_matches(self) -> DataFrame:
-        """The raw matches that viewers poll: from the database if there is one, else the store."""
-        database = self.database()
-        return database.read_matches() if database else self.store.table("matches").read()

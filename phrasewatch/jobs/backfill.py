@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasewatch.operators.active import with_matches_as_of
-from phrasewatch.operators.messages import decode_lines, log_lines, rejected
+from phrasewatch.operators.messages import lines_or_rejects, log_lines
 from phrasewatch.operators.mining import in_windows, recognize
 from phrasewatch.operators.tuning import parse_profiles, recognize_per_profile
-from phrasewatch.session import materialize
+from phrasewatch.session import cached, materialize
 from phrasewatch.settings import Settings
 from phrasewatch.sources.store import Store
 
@@ -23,18 +23,16 @@ _MESSAGE_KEY = ["message_id", "record_time"]
 def backfill_ranked(messages: DataFrame, store: Store, settings: Settings) -> None:
     """Recompute every minute that has a line, and replace just those windows in the table `ranked`.
 
-    Messages without a line go to `backfill_quarantine`.
+    Messages without a line go to `backfill_quarantine`. All are decoded once, and mined from what that gave.
     """
-    rejects = materialize(rejected(decode_lines(messages)).drop("log").hint("rebalance"))
-    store.table("backfill_quarantine").upsert(rejects, _MESSAGE_KEY)
-
-    # A window has lines if it has more messages than rejects, which can be told without decoding it again.
-    balance = messages.select("record_time", F.lit(1).alias("lines")).union(rejects.select("record_time", F.lit(-1)))
-    windows = in_windows(balance).groupBy("window_end").agg(F.sum("lines").alias("lines")).where(F.col("lines") > 0)
-    fresh = recognize(log_lines(messages), settings.min_occurrence, settings.top_k)
-    store.table("ranked").upsert(
-        fresh.withColumn("origin", F.lit("recomputed")), ["window_end"], replacing=materialize(windows)
-    )
+    with cached(lines_or_rejects(messages)) as decoded:
+        rejects = decoded.where(F.col("reason").isNotNull()).drop("log")
+        store.table("backfill_quarantine").upsert(rejects.hint("rebalance"), _MESSAGE_KEY)
+
+        lines = decoded.where(F.col("reason").isNull()).select("record_time", "log")
+        windows = materialize(in_windows(lines).select("window_end").distinct())
+        fresh = recognize(lines, settings.min_occurrence, settings.top_k).withColumn("origin", F.lit("recomputed"))
+        store.table("ranked").upsert(fresh, ["window_end"], replacing=windows)
 
 
 def backfill_matches(messages: DataFrame, ranked: DataFrame, store: Store, settings: Settings) -> None:

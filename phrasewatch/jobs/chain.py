@@ -15,6 +15,8 @@ from phrasewatch.settings import Settings
 from phrasewatch.sources.store import Store
 from phrasewatch.sources.topics import FolderTopic
 
+JOB_NAME = "files_to_totals"
+
 _FILE_COLUMN = "file_id bigint"
 
 
@@ -22,8 +24,10 @@ def files_to_totals(files: DataFrame, store: Store, settings: Settings) -> DataF
     """Ship the files, rank their patterns, match all their lines, and return each active pattern's totals.
 
     Lines are timed by their file's `modified_at`. Each step reads what the one before has stored. A file is shipped
-    only once and the other tables are replaced, so a rerun doubles nothing.
+    only once and the other tables are replaced, so a rerun doubles nothing. They are the job's own tables: those of
+    the streaming jobs in the same store are left alone.
     """
+    store = store.of_job(JOB_NAME)
     topic = FolderTopic(store.root / "file_messages", headers=_FILE_COLUMN)
     ranked, matches = store.table("ranked"), store.table("matches", extra_columns=_FILE_COLUMN)
     origin = F.lit("recomputed")

@@ -7,7 +7,16 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from phrasewatch.operators.messages import accepted, as_messages, decode_entries, fail_on_reject, file_lines, rejected
+from phrasewatch.operators.messages import (
+    OK,
+    accepted,
+    as_messages,
+    decode_entries,
+    fail_on_reject,
+    file_lines,
+    rejected,
+)
+from phrasewatch.session import cached
 from phrasewatch.sources.store import Store
 from phrasewatch.sources.topics import Topic
 
@@ -27,6 +36,8 @@ def sort_out_messages(messages: DataFrame, store: Store, *, strict: bool = False
 
     A `strict` run fails at the first reject and leaves both tables as they were.
     """
-    entries = decode_entries(messages)
-    store.table("entries").replace(fail_on_reject(entries) if strict else accepted(entries))
-    store.table("rejected_entries").replace(rejected(entries.limit(0) if strict else entries).hint("rebalance"))
+    # Decoded once for both tables. Only the rejects keep their payload meanwhile.
+    entries = decode_entries(messages).withColumn("payload", F.when(F.col("status") != OK, F.col("payload")))
+    with cached(entries):
+        store.table("entries").replace(fail_on_reject(entries) if strict else accepted(entries))
+        store.table("rejected_entries").replace(rejected(entries).hint("rebalance"))

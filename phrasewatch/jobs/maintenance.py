@@ -11,6 +11,7 @@ from phrasewatch.functions.times import DAY, HOUR, MINUTE
 from phrasewatch.operators.ranked_history import compact_windows
 from phrasewatch.operators.rollups import coarsen, key_by_second, merge_rebuilt_rollups, second_tier
 from phrasewatch.settings import Settings
+from phrasewatch.sources.folder_tables import DailyTable
 from phrasewatch.sources.store import Store
 
 TIER_SECONDS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
@@ -31,6 +32,13 @@ def import_rollups(rollups: DataFrame, store: Store) -> None:
     store.table("rollups").replace(key_by_second(rollups, "rollup_time").withColumn("origin", F.lit("kept")))
 
 
+def compact_tables(store: Store) -> None:
+    """Pack the small batches that live jobs have appended, which they may go on doing meanwhile. No row changes."""
+    for table in store.written_tables():
+        if isinstance(table, DailyTable):
+            table.compact()
+
+
 def compact_ranked(store: Store, settings: Settings) -> None:
     """Repair the ranked table after restarts: drop repeated and unusable rows, and score and cut the rest afresh."""
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phrasewatch.operators.rollups import delta_totals
+from phrasewatch.operators.rollups import countable, delta_totals
 from phrasewatch.session import materialize
+from phrasewatch.settings import VIEWER_HORIZON_SECONDS
+from phrasewatch.sources.database import Database
 from phrasewatch.sources.store import Store
 
 
@@ -29,11 +31,24 @@ def poll_viewers(matches: DataFrame, polls: DataFrame, store: Store) -> DataFram
     return totals
 
 
-def poll_now(matches: DataFrame, viewer_id: int, store: Store) -> DataFrame:
-    """One viewer's poll at this moment, from its saved cursor."""
-    poll = store.spark.range(viewer_id, viewer_id + 1, numPartitions=1).select(
-        F.col("id").alias("viewer_id"),
-        F.lit(None).cast("long").alias("last_id"),
-        F.lit(datetime.now(UTC)).alias("polled_at"),
-    )
-    return poll_viewers(matches, poll, store.of_viewer(viewer_id))
+def poll_now(store: Store, viewer_id: int, database: Database | None = None) -> DataFrame:
+    """One viewer's poll at this moment: each `pattern`, its `occurrence` and its `max_id` since the last poll.
+
+    A database does the summing itself. Of the store's table, only the batches since the last poll are opened.
+    """
+    matches, bookmark = store.table("matches"), store.of_viewer(viewer_id).snapshot("bookmark")
+    last_id, last_position = bookmark.read().first() or (-1, 0)
+    after_time = datetime.now(UTC) - timedelta(seconds=VIEWER_HORIZON_SECONDS)
+    if database:
+        position, totals = last_position, database.sum_matches(last_id, after_time)
+    else:
+        position, recent = matches.position(), countable(matches.read_since(last_position))
+        unseen = recent.where((F.col("match_id") > last_id) & (F.col("match_time") > F.lit(after_time)))
+        totals = unseen.groupBy("pattern").agg(
+            F.sum("occurrence").alias("occurrence"), F.max("match_id").alias("max_id")
+        )
+    totals = materialize(totals)
+    if position != last_position or not totals.isEmpty():
+        next_id = F.coalesce(F.max("max_id"), F.lit(last_id))
+        bookmark.write(totals.agg(next_id.alias("last_id"), F.lit(position).alias("position")))
+    return totals

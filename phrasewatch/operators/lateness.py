@@ -93,16 +93,3 @@ def recognize_without_late_lines(
     )
     best = mining.top_patterns(mining.keep_frequent(counts, min_occurrence), mining.PER_WINDOW, top_k)
     return best.select(*mining.RANKED_COLUMNS, "late_occurrence")
-
-
-def uncounted_rows(arrived: DataFrame, closed: DataFrame, window: str, counted: str) -> DataFrame:
-    """Per `window` up to the newest closed one, the `late_rows` that arrived but are not in the closed counts."""
-    newest = closed.agg(F.max(window)).scalar()
-    return (
-        arrived.where(F.col(window) <= newest)
-        .select(window, F.lit(1).cast("long").alias("late_rows"))
-        .union(closed.select(window, -F.col(counted)))
-        .groupBy(window)
-        .agg(F.sum("late_rows").alias("late_rows"))
-        .where(F.col("late_rows") > 0)
-    )

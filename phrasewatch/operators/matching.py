@@ -1,13 +1,15 @@
 """Match lines against patterns.
 
 A line matches a pattern, once, if it contains it as a case-sensitive literal substring, also inside a word. The
-method follows the size of the list: a short one is tried pattern by pattern, a long one becomes a broadcast
-Aho-Corasick automaton, and one too large to broadcast is joined on its leading bytes.
+method follows the size of the list: a short one is tried pattern by pattern in the JVM, and a long one becomes a
+broadcast Aho-Corasick automaton. Either way lines are matched where they are read, and are never shuffled.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import ahocorasick
 import pyarrow as pa
@@ -15,11 +17,9 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_SCANNED_PATTERNS = 40
+MAX_SCANNED_PATTERNS = 100
 MAX_AUTOMATON_BYTES = 4 << 20
 
-_MAX_ANCHOR_BYTES = 32
-
 
 def contained_patterns(log: Column, patterns: Sequence[str]) -> Column:
     """The array of those of the non-empty `patterns` that the line contains, sorted by code point."""
@@ -34,74 +34,62 @@ def match_lines(lines: DataFrame, patterns: Sequence[str]) -> DataFrame:
     return lines.withColumn("pattern", F.explode(contained_patterns(F.col("log"), patterns)))
 
 
-def match_table(lines: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Match lines, batch or stream, against a table of distinct non-empty patterns of any size.
+class PatternList:
+    """A table of distinct non-empty patterns of any size, made ready to match many batches of lines.
 
-    Gives one row per line and pattern, with `pattern` in place of `log`. The other columns must identify the line.
+    It is measured and dealt into shards of about `MAX_AUTOMATON_BYTES`. Each shard takes one pass over the lines, so
+    that a task needs only one of them.
     """
-    listed = _collect_if_small(patterns)
-    return _match_by_join(lines, patterns) if listed is None else match_lines(lines, listed).drop("log")
 
+    def __init__(self, patterns: DataFrame) -> None:
+        count, size = patterns.agg(F.count("*"), F.sum(F.octet_length("pattern"))).first()
+        shard_count = min(count, math.ceil(size / max(MAX_AUTOMATON_BYTES, 1))) if count else 1
+        shard = F.pmod(F.hash("pattern"), F.lit(shard_count))
+        self._searches = [
+            contained_patterns(F.col("log"), patterns.where(shard == number).toArrow()["pattern"].to_pylist())
+            for number in range(shard_count)
+        ]
 
-def count_match_sets(lines: DataFrame, patterns: DataFrame) -> DataFrame:
-    """One row per set of `patterns` that some line matches exactly, with the `line_count` of such lines."""
-    listed = _collect_if_small(patterns)
-    if listed is None:
-        matches = _match_by_join(lines.select("message_id", "log"), patterns)
-        sets = matches.groupBy("message_id").agg(F.sort_array(F.collect_list("pattern")).alias("patterns"))
-    else:
-        sets = lines.select(contained_patterns(F.col("log"), listed).alias("patterns"))
-    return sets.groupBy("patterns").agg(F.count("*").alias("line_count"))
+    def match(self, lines: DataFrame) -> DataFrame:
+        """One row per line and pattern that it contains, with `pattern` in place of `log`."""
+        passes = (lines.withColumn("pattern", F.explode(search)).drop("log") for search in self._searches)
+        return reduce(DataFrame.union, passes)
+
+    def match_sets(self, lines: DataFrame) -> DataFrame:
+        """The sorted `patterns` of each line; a line without any may be left out."""
+        if len(self._searches) == 1:
+            return lines.select(self._searches[0].alias("patterns"))
+        per_line = self.match(lines.select("message_id", "log")).groupBy("message_id")
+        return per_line.agg(F.sort_array(F.collect_list("pattern")).alias("patterns")).drop("message_id")
+
+
+def match_table(lines: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Match lines once against a table of patterns; see `PatternList`."""
+    return PatternList(patterns).match(lines)
 
 
-def _collect_if_small(patterns: DataFrame) -> list[str] | None:
-    size = patterns.agg(F.sum(F.octet_length("pattern"))).first()[0] or 0
-    return patterns.select("pattern").toArrow()["pattern"].to_pylist() if size <= MAX_AUTOMATON_BYTES else None
+def count_match_sets(lines: DataFrame, patterns: DataFrame) -> DataFrame:
+    """One row per set of `patterns` that some line matches exactly, with the `line_count` of such lines."""
+    return PatternList(patterns).match_sets(lines).groupBy("patterns").agg(F.count("*").alias("line_count"))
 
 
 def _search_with_automaton(log: Column, patterns: list[str]) -> Column:
-    shared = SparkContext.getOrCreate().broadcast(patterns)
+    # A Python worker keeps a broadcast's value from task to task, and with it the automaton that the first one builds.
+    shared = SparkContext.getOrCreate().broadcast({"patterns": patterns})
 
     @F.arrow_udf("array<string>")
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = ahocorasick.Automaton()
-        for number, pattern in enumerate(shared.value):
-            automaton.add_word(pattern, number)
-        automaton.make_automaton()
-        names = pa.array(shared.value, pa.string())
+        kept = shared.value
+        if "automaton" not in kept:
+            built = ahocorasick.Automaton()
+            for number, pattern in enumerate(kept["patterns"]):
+                built.add_word(pattern, number)
+            built.make_automaton()
+            kept.update(automaton=built, names=pa.array(kept["patterns"], pa.string()))
+        automaton, names = kept["automaton"], kept["names"]
         for lines in batches:
             numbers = [sorted({number for _, number in automaton.iter(line or "")}) for line in lines.to_pylist()]
             found = pa.array(numbers, pa.list_(pa.int32()))
             yield pa.ListArray.from_arrays(found.offsets, names.take(found.values))
 
     return search(log)
-
-
-def _match_by_join(lines: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Equi-join the bytes at every position of a line with the leading bytes, the anchor, of every pattern.
-
-    An anchor is as long as the greatest power of two that fits into its pattern, so a position is tried with a few
-    anchor sizes only. It takes along the bytes that the longest pattern of each size needs for the full comparison.
-    """
-    others = [name for name in lines.columns if name != "log"]
-    size = F.octet_length("pattern")
-    anchor_size = F.least(F.pow(F.lit(2), F.length(F.bin(size)) - 1).cast("int"), F.lit(_MAX_ANCHOR_BYTES))
-    reaches = patterns.groupBy(anchor_size).agg(F.max(size)).collect()
-    tries = F.array(*(F.struct(F.lit(n).alias("anchor_size"), F.lit(reach).alias("reach")) for n, reach in reaches))
-    wanted = F.col("pattern").cast("binary")
-    anchors = patterns.select("pattern", F.substring(wanted, 1, anchor_size).alias("anchor"))
-    return (
-        lines.where(F.col("log") != "")
-        .select(*others, F.col("log").cast("binary").alias("bytes"), F.inline(tries))
-        .where(F.length("bytes") >= F.col("anchor_size"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("bytes") - F.col("anchor_size") + 1)))
-        .select(
-            *others,
-            F.substring("bytes", F.col("start"), F.col("anchor_size")).alias("anchor"),
-            F.substring("bytes", F.col("start"), F.col("reach")).alias("ahead"),
-        )
-        .join(anchors.hint("merge"), "anchor")
-        .where(F.substring("ahead", 1, size) == wanted)
-        .select(*others, "pattern")
-        .distinct()
-    )

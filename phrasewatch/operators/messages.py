@@ -15,6 +15,7 @@ LARGE_FILE_BYTES = 4 << 20
 LINES_PER_PIECE = 4_096
 
 _PLACE = ("partition_no", "offset_no")
+_IDENTITY = ("record_time", "source_name", "payload")
 
 
 def cut_large_files(files: DataFrame) -> DataFrame:
@@ -66,16 +67,25 @@ def file_receipts(lines: DataFrame) -> DataFrame:
     )
 
 
-def first_copies(messages: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Of messages with the same source, record time and payload, the one with the least id, unless it came earlier."""
-    identity = ["record_time", "source_name", "payload"]
+def with_fingerprint(messages: DataFrame) -> DataFrame:
+    """Add a `fingerprint` of what the copies of a message share: their source, record time and payload."""
+    return messages.withColumn("fingerprint", F.xxhash64(*_IDENTITY))
+
+
+def first_copies(messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """The copy with the least id of each message, and as `stored_id` the id of its copy in `stored`, if it has one.
+
+    Both have a `fingerprint`, but it is the columns themselves that must be equal.
+    """
+    identity = ["fingerprint", *_IDENTITY]
     firsts = (
         messages.groupBy(*identity)
         .agg(F.min("message_id").alias("message_id"), *(F.min_by(name, "message_id").alias(name) for name in _PLACE))
         .alias("new")
     )
-    is_copy = [F.col(f"new.{name}").eqNullSafe(F.col(f"earlier.{name}")) for name in identity]
-    return firsts.join(earlier.alias("earlier"), is_copy, "left_anti")
+    is_copy = [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in identity]
+    stored_id = F.col("stored.message_id").alias("stored_id")
+    return firsts.join(stored.alias("stored"), is_copy, "left").select("new.*", stored_id)
 
 
 def decode_lines(messages: DataFrame) -> DataFrame:
@@ -87,6 +97,13 @@ def decode_lines(messages: DataFrame) -> DataFrame:
     return _with_fields(messages, with_time=False).withColumn("status", status).drop("is_object")
 
 
+def lines_or_rejects(messages: DataFrame) -> DataFrame:
+    """Every message, either with its `log` line or else with its raw `payload` and the `reason` that it has none."""
+    skipped = F.col("status") != OK
+    kept = {"payload": F.when(skipped, F.col("payload")), "reason": F.when(skipped, F.col("status"))}
+    return decode_lines(messages).withColumns(kept).drop("status")
+
+
 def log_lines(messages: DataFrame) -> DataFrame:
     """The messages that carry a line, with `log` in place of `payload`."""
     return _with_fields(messages, with_time=False).where(F.col("log").isNotNull()).drop("payload", "is_object")

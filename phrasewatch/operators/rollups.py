@@ -29,14 +29,11 @@ def as_match_rows(found: DataFrame, after_id: int) -> DataFrame:
     )
 
 
-def rollup_aggregates() -> list[Column]:
-    """A rollup row's values: the sum of its matches, and the payload time of the first to arrive."""
-    return [F.min_by("match_time", "message_id").alias("rollup_time"), F.sum("occurrence").alias("occurrence")]
-
-
 def rollup_matches(matches: DataFrame) -> DataFrame:
-    """The matcher's rollup as a batch: one row per pattern and second of record time."""
-    return matches.groupBy(floor_time("record_time", SECOND).alias("second_start"), "pattern").agg(*rollup_aggregates())
+    """Per pattern and second of record time: the sum of its matches, and the payload time of the first to arrive."""
+    return matches.groupBy(floor_time("record_time", SECOND).alias("second_start"), "pattern").agg(
+        F.min_by("match_time", "message_id").alias("rollup_time"), F.sum("occurrence").alias("occurrence")
+    )
 
 
 def key_by_second(rows: DataFrame, time_column: str) -> DataFrame:

@@ -14,7 +14,9 @@ from phrasewatch.sources.store import Store
 from phrasewatch.sources.tables import read_table, stream_table
 from phrasewatch.sources.topics import FolderTopic
 from phrasewatch.streaming.archive import LineArchive
+from phrasewatch.streaming.closings import closing_report, start_minute_closings
 from phrasewatch.streaming.intake import start_file_shipper, start_resend_filter
+from phrasewatch.streaming.run import StreamRun
 
 
 def ingest_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +77,17 @@ def drop_resent_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return run.store.table("distinct_messages").read().select("message_id", "record_time", "source_name", "payload")
 
 
+def window_closing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close each minute of the stream when its slowest partition has passed it, and account for its messages.
+
+    It names the partition that delays the rankings, and shows how many messages the wait saves and still loses.
+    """
+    partitions = read_table(spark, data_dir, "log_messages").select("partition_no").distinct().collect()
+    run = StreamRun(Store.scratch(spark), backlog=True, leave_open=True)
+    start_minute_closings(run, stream_table(spark, data_dir, "log_messages"), [number for (number,) in partitions])
+    return closing_report(run.store)
+
+
 def message_quality_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which hosts send messages that the jobs can't use.
 

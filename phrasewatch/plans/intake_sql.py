@@ -82,3 +82,33 @@ SELECT coalesce(source_name, '(unknown)') AS source_name,
        list_sort(list(epoch_us(record_time) / 1e6 - stated_seconds)) AS lags
 FROM decoded WHERE stated_seconds IS NOT NULL GROUP BY 1
 """
+
+MINUTE_CLOSINGS = """
+WITH timed AS (
+    SELECT message_id, partition_no, record_time::TIMESTAMP AS record_time,
+           date_trunc('minute', record_time::TIMESTAMP) + INTERVAL 1 MINUTE AS window_end
+    FROM log_messages
+),
+passes AS (
+    SELECT minutes.window_end, partition_no, min(message_id) AS pass_id
+    FROM (SELECT DISTINCT window_end FROM timed) minutes
+    JOIN timed ON record_time >= minutes.window_end + INTERVAL 5 SECONDS
+    GROUP BY minutes.window_end, partition_no
+),
+closings AS (
+    SELECT window_end, min(pass_id) AS first_pass_id,
+           count(*) = (SELECT count(DISTINCT partition_no) FROM timed) AS is_closed,
+           max(pass_id) AS last_pass_id, arg_max(partition_no, pass_id) AS last_partition
+    FROM passes GROUP BY window_end
+),
+judged AS (
+    SELECT *, CASE WHEN is_closed THEN last_pass_id END AS closing_message_id,
+           CASE WHEN is_closed THEN last_partition END AS slowest_partition,
+           coalesce(message_id > closing_message_id, false) AS is_late
+    FROM timed LEFT JOIN closings USING (window_end)
+)
+SELECT window_end, closing_message_id, slowest_partition, count(*) FILTER (NOT is_late) AS on_time_messages,
+       count(*) FILTER (is_late) AS late_messages,
+       count(*) FILTER (NOT is_late AND message_id > first_pass_id) AS waited_messages
+FROM judged GROUP BY window_end, closing_message_id, slowest_partition
+"""

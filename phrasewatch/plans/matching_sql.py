@@ -26,7 +26,7 @@ MATCHES_OF_LEARNED_PATTERNS = f"""
 WITH {_LEARNED}
 SELECT minute_start, pattern, count(*) AS matched_lines
 FROM lines JOIN (SELECT DISTINCT * FROM slots) USING (minute_start)
-WHERE contains(log, pattern) GROUP BY minute_start, pattern
+WHERE contains(log, pattern) AND payload_time IS NOT NULL GROUP BY minute_start, pattern
 """
 
 FILE_TOTALS = f"""

@@ -30,6 +30,8 @@ TEXT_SETTINGS = {
     "inputTopic": "topic",
     "matcherconsumerGroup": "matcher_group",
     "recognizerconsumerGroup": "recognizer_group",
+    "consumerGroup": "consumer_group",
+    "startingOffsets": "starting_offsets",
     "drivername": "jdbc_class",
     "dburl": "jdbc_url",
     "url": "jdbc_url",
@@ -62,6 +64,8 @@ class Settings:
     topic: str = "log-entry"
     matcher_group: str | None = None
     recognizer_group: str | None = None
+    consumer_group: str | None = None
+    starting_offsets: str | None = None
     jdbc_class: str | None = None
     jdbc_url: str | None = None
     jdbc_user: str | None = None

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ _MAX_CONNECTIONS = 16
 
 
 class Database:
-    """Reads and appends to the three tables. Filters are pushed down to the database."""
+    """Reads and appends to the three tables. The database filters and sums; only results come back."""
 
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         if not settings.jdbc_url:
@@ -37,9 +39,16 @@ class Database:
         windows = f'(SELECT * FROM {RANKED_TABLE} WHERE "time" >= (SELECT MIN("time") FROM ({times}) times)) windows'
         return self._read(windows, time="window_end", pattern="pattern", occurrence="occurrence", score="score")
 
-    def read_matches(self) -> DataFrame:
-        """The raw match table, with the columns of `pattern_matches`."""
-        return self._read(MATCH_TABLE, id="match_id", time="match_time", pattern="pattern", occurrence="occurrence")
+    def sum_matches(self, after_id: int, after_time: datetime) -> DataFrame:
+        """Per `pattern`, the `occurrence` and the `max_id` of the raw matches after an id and a time."""
+        # JDBC reads a timestamp in the machine's time zone, as it wrote it.
+        time = f"{{ts '{after_time.astimezone():%Y-%m-%d %H:%M:%S.%f}'}}"
+        sums = (
+            f'(SELECT "pattern", CAST(SUM(CAST("occurrence" AS BIGINT)) AS BIGINT) AS "total", MAX("id") AS "max_id" '
+            f'FROM {MATCH_TABLE} WHERE "id" > {after_id:d} AND "time" > {time} '
+            f'AND "pattern" IS NOT NULL AND "occurrence" IS NOT NULL GROUP BY "pattern") sums'
+        )
+        return self._read(sums, pattern="pattern", total="occurrence", max_id="max_id")
 
     def append_ranked(self, ranked: DataFrame) -> None:
         """Insert ranked patterns, a window at a time."""

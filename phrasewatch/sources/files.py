@@ -3,23 +3,74 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from phrasewatch.functions.text import split_lines
+from phrasewatch.sources.folders import Folder
+
 
 def read_log_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """UTF-8 text files with the columns of `log_files`.
+    """UTF-8 text files with the columns of `log_files`, and with `lines_before`.
 
     A file comes in many rows with the same `file_id`, each `body` holding whole lines, so that a file of any size
-    is read by many tasks.
+    is read by many tasks. The lines before a row are those before it in its split and those of the earlier splits.
+    Counting them takes a shuffle, which Spark leaves out unless the count is used.
     """
-    return _as_log_files(spark.read.text(list(paths)))
+    metadata = F.col("_metadata")
+    rows = spark.read.text(list(paths)).select(
+        *_file_columns(metadata.file_path, metadata.file_modification_time, metadata.file_size),
+        F.concat(F.make_valid_utf8("value"), F.lit("\n")).alias("body"),
+        metadata.file_block_start.alias("split"),
+    )
+    lines = F.size(split_lines("body"))
+
+    def earlier(value: Column, by: Sequence[str], order: str) -> Column:
+        before = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(value).over(before), F.lit(0))
 
+    split = ["file_id", "split"]
+    splits = (
+        rows.groupBy(*split)
+        .agg(F.sum(lines).alias("lines"))
+        .withColumn("in_earlier_splits", earlier(F.col("lines"), ["file_id"], "split"))
+        # Changes no row, but shows Spark that the join repeats none and so can be dropped when it isn't needed.
+        .groupBy(*split)
+        .agg(F.max("in_earlier_splits").alias("in_earlier_splits"))
+    )
+    return (
+        rows.withColumn("row_no", F.monotonically_increasing_id())
+        .withColumn("in_own_split", earlier(lines, split, "row_no"))
+        .join(splits, split, "left")
+        .withColumn("lines_before", F.col("in_earlier_splits") + F.col("in_own_split"))
+        .select("file_id", "object_key", "modified_at", "body", "lines_before")
+    )
 
-def stream_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Like `read_log_files`, for the files that land in a folder or below it."""
-    return _as_log_files(spark.readStream.text(folder, recursiveFileLookup=True))
+
+def list_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_id`, `object_key`, `modified_at` and `size` of every file in a folder or below it. None is opened.
+
+    A file that is uploaded again gets a new id. Names that begin with a dot or an underscore are passed over.
+    """
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    filled = files.select("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size").toArrow()
+    # Spark's listing has the empty files too, but its scan gives them no row.
+    scanned = set(map(_plain_uri, filled["file_path"].to_pylist()))
+    empty = [
+        {"file_path": uri, "file_modification_time": file_at(spark, uri).modified_at(), "file_size": 0}
+        for uri in map(_plain_uri, files.inputFiles())
+        if uri not in scanned
+    ]
+    listing = spark.createDataFrame(pa.concat_tables([filled, pa.Table.from_pylist(empty, filled.schema)]))
+    return listing.select(*_file_columns(*map(F.col, listing.columns)), F.col("file_size").alias("size"))
+
+
+def file_at(spark: SparkSession, object_key: str) -> Folder:
+    """The file that an `object_key`, which is a URI, names."""
+    return Folder(spark, unquote(object_key))
 
 
 def read_csv_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -32,11 +83,10 @@ def object_path(name: str, bucket: str | None) -> str:
     return f"s3a://{bucket}/{name}" if bucket and ":" not in name and not name.startswith(("/", ".")) else name
 
 
-def _as_log_files(text: DataFrame) -> DataFrame:
-    path, modified_at = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    return text.select(
-        F.xxhash64(path, modified_at).alias("file_id"),
-        path.alias("object_key"),
-        modified_at.alias("modified_at"),
-        F.concat(F.make_valid_utf8("value"), F.lit("\n")).alias("body"),
-    )
+def _file_columns(uri: Column, modified_at: Column, size: Column) -> list[Column]:
+    file_id = F.xxhash64(uri, modified_at, size)
+    return [file_id.alias("file_id"), uri.alias("object_key"), modified_at.alias("modified_at")]
+
+
+def _plain_uri(uri: str) -> str:
+    return uri.replace(":///", ":/", 1)

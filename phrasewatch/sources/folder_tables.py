@@ -6,8 +6,8 @@ to a hidden folder instead, and is published by one rename. Nothing published is
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Collection, Iterable
+from itertools import groupby, islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from phrasewatch.functions.times import utc_day
-from phrasewatch.sources.folders import Draft, Folder, literal_glob
+from phrasewatch.sources.folders import Draft, Folder, Series, Write, literal_glob
+from phrasewatch.sources.tables import bounded_batches
+
+_PACKED = "packed"
 
 
 class _Part(NamedTuple):
@@ -27,7 +30,9 @@ class _Part(NamedTuple):
     day: str
 
 
-class _ParquetFolders:
+class ParquetFolders:
+    """Folders of Parquet files with one schema, below one folder."""
+
     def __init__(self, folder: Folder, schema: str) -> None:
         self.folder = folder
         self.schema: StructType = StructType.fromDDL(schema)
@@ -43,32 +48,53 @@ class _ParquetFolders:
         return self.folder.spark.range(0).select(*nulls).limit(0)
 
 
-class DailyTable(_ParquetFolders):
+class DailyTable(ParquetFolders):
     """A table in folders by the UTC date of `time_column`, which one job appends to and batch jobs rewrite.
 
-        appended/<number>_<token>/day=<date>/      one folder per appended batch
-        rewritten/<number>_<revision>/day=<date>/  replaces what that date held up to the append of this number
+        appended/../<number>_<token>/day=<date>/          one folder per appended batch
+        rewritten/<number>_<revision>/day=<date>/         replaces what that date held up to the append of this number
+        rewritten/<number>_<revision>_packed/day=<date>/  stands for the appends since the pack before it
 
-    A rewrite names the last append that it has seen, so it may run while a stream goes on appending.
+    A rewrite names the last append that it has seen, so it may run while a stream goes on appending. Appending and
+    reading the latest appends take the same time however many there have been.
     """
 
     def __init__(self, folder: Folder, schema: str, time_column: str) -> None:
         super().__init__(folder, schema)
         self.time_column = time_column
+        self._appends = Series(folder, "appended")
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or just some of its dates. Later writes don't affect the result."""
         return self._read_days(_current(self._parts()), days)
 
-    def read_stream(self) -> DataFrame:
-        """The appended rows as a stream. Rewrites are not repeated in it."""
-        appended = self.folder / "appended"
+    def position(self) -> int:
+        """The number of the last append; 0 before the first."""
+        newest = self._appends.newest()
+        return newest.number if newest else 0
+
+    def read_since(self, position: int) -> DataFrame:
+        """All rows stored since the table was at this position. After a rewrite, older ones come with them."""
+        return self._read_days(_current(self._parts(after=position)), None)
+
+    def read_batch(self, token: str) -> DataFrame:
+        """Just the rows that were appended under a writer's latest token."""
+        return self._read_days(self._parts_of(filter(None, [self._appends.find(token)])), None)
+
+    def read_stream(self, *, bounded: bool = False) -> DataFrame:
+        """The appended rows as a stream, without the rewrites. `bounded` batches may end inside an append."""
+        appended, spark = self.folder / "appended", self.folder.spark
         appended.create()
-        return self.folder.spark.readStream.schema(self.schema).parquet(appended.path, recursiveFileLookup=True)
+        reader = spark.readStream.schema(self.schema).options(**(bounded_batches(spark) if bounded else {}))
+        return reader.parquet(appended.path, recursiveFileLookup=True)
 
     def read_newest(self, row_count: int) -> DataFrame:
-        """Enough of the newest dates to hold `row_count` rows, or the whole table."""
-        parts = _current(self._parts())
+        """Rows that include the newest `row_count`, in a table whose appends come in order of time."""
+        rewritten, packed = self._rewritten_parts()
+        appends, parts = self._appends.newest_first(after=packed), _current(rewritten)
+        enough = len(parts) + row_count
+        while len(parts) < enough and (more := list(islice(appends, row_count))):
+            parts = _current(parts + self._parts_of(more))
         days, taken = sorted({part.day for part in parts}, key=_calendar_order, reverse=True), 2
         while taken < len(days) and self._read_days(parts, days[:taken]).limit(row_count).count() < row_count:
             taken *= 2
@@ -92,28 +118,29 @@ class DailyTable(_ParquetFolders):
 
     def last_id(self, column: str) -> int:
         """The greatest value ever stored of a column that rises from one append to the next; -1 in a new table."""
-        appends = self.folder.glob("appended/*")
-        is_last_write = appends and _last_number(appends) > _last_number(self.folder.glob("rewritten/*"))
-        paths = self.folder.glob(f"{appends[-1]}/day=*") if is_last_write else [part.path for part in self._parts()]
+        last = self.position()
+        paths = [part.path for part in self._parts(after=max(last - 1, 0)) if part.number >= last]
         greatest = self._read(paths).agg(F.max(column)).first()[0] if paths else None
         return -1 if greatest is None else greatest
 
     def has(self, token: str) -> bool:
-        """Whether rows were appended under this token."""
-        return bool(self.folder.glob(f"appended/*_{literal_glob(token)}"))
+        """Whether rows were appended under a writer's latest token."""
+        return self._appends.find(token) is not None
 
     def append(self, rows: DataFrame, token: str | None = None) -> bool:
         """Add rows. If some were already added under the same token, do nothing and return False."""
         if token and self.has(token):
             return False
         draft = self._draft(rows)
-        number = _last_number(self.folder.glob("{appended,rewritten}/*")) + 1
-        self._publish(draft, f"appended/{number:010d}_{token or uuid.uuid4().hex}")
+        if draft.glob("day=*"):
+            self._appends.publish(draft, token, after=max((write.number for write in self._rewrites()), default=0))
+        else:
+            draft.discard()
         return True
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], days: Collection[str] | None = None) -> None:
         """Replace the rows of some dates, or of all, by what `change` makes of them. Other dates keep their files."""
-        rewrites, parts = self.folder.glob("rewritten/*"), self._parts()
+        rewrites, parts = self._rewrites(), self._parts()
         draft = self._draft(change(self._read_days(_current(parts), days)))
         written = set(map(_day, draft.glob("day=*")))
         replaced = written | {part.day for part in parts} if days is None else set(days)
@@ -122,10 +149,17 @@ class DailyTable(_ParquetFolders):
         for day in replaced - written:
             # A date that has lost all its rows is replaced by an empty folder.
             (draft / f"day={day}").create()
-        if rewrites != self.folder.glob("rewritten/*"):
-            raise RuntimeError(f"another job rewrote {self.folder.path} meanwhile; run this one again")
-        revision = int(rewrites[-1].rpartition("_")[2]) + 1 if rewrites else 1
-        self._publish(draft, f"rewritten/{_last_number(part.path for part in parts):010d}_{revision:010d}")
+        if replaced:
+            self._publish_rewrite(draft, rewrites, parts)
+        else:
+            draft.discard()
+
+    def compact(self) -> None:
+        """Copy the appends that no earlier call has packed into a few large files, which readers then use instead."""
+        rewrites, parts = self._rewrites(), self._parts()
+        loose = [part for part in _current(parts) if part.path.startswith("appended/")]
+        if len({part.number for part in loose}) > 1:
+            self._publish_rewrite(self._draft(self._read_days(loose, None)), rewrites, parts, f"_{_PACKED}")
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
@@ -141,16 +175,36 @@ class DailyTable(_ParquetFolders):
 
     def superseded_folders(self) -> list[str]:
         """The writes that rewrites have wholly replaced. They may be expired once no reader is that far behind."""
-        parts = self._parts()
-        in_use = {_write_of(part) for part in _current(parts)}
-        # The last append stays, because it may be all that is left of the greatest id.
-        last = _last_number(part.path for part in parts)
-        spent = {_write_of(part) for part in parts if part.is_rewrite or part.number < last} - in_use
-        return [f"{self.folder.path}/{write}" for write in sorted(spent)]
-
-    def _parts(self) -> list[_Part]:
-        paths = self.folder.glob("{appended,rewritten}/*/day=*")
-        return [_Part(path, path.startswith("rewritten"), _number(path), _day(path)) for path in paths]
+        writes = [*self._appends.newest_first(), *self._rewrites()]
+        in_use = {part.path.rpartition("/")[0] for part in _current(self._parts())}
+        # The last append stays, because it may be all that is left of the greatest id. So does the last pack, which
+        # tells readers where the loose appends begin.
+        in_use.update(write.path for write in writes[:1] if write.path.startswith("appended/"))
+        in_use.update([write.path for write in writes if write.token.endswith(_PACKED)][-1:])
+        return sorted(f"{self.folder.path}/{write.path}" for write in writes if write.path not in in_use)
+
+    def _rewrites(self) -> list[Write]:
+        names = ((path, path.rpartition("/")[2].partition("_")) for path in self.folder.glob("rewritten/*"))
+        return [Write(path, int(number), revision) for path, (number, _, revision) in names]
+
+    def _rewritten_parts(self, after: int = 0) -> tuple[list[_Part], int]:
+        """The parts of the rewrites and packs that may have come after this append, and the last append packed."""
+        writes = [write for write in self._rewrites() if write.number >= after]
+        packs = [write for write in writes if write.token.endswith(_PACKED) and write.number > after]
+        proper = self._parts_of((write for write in writes if not write.token.endswith(_PACKED)), is_rewrite=True)
+        return proper + self._parts_of(packs), max((write.number for write in packs), default=after)
+
+    def _parts(self, after: int = 0) -> list[_Part]:
+        rewritten, packed = self._rewritten_parts(after)
+        return rewritten + self._parts_of(self._appends.newest_first(after=packed))
+
+    def _parts_of(self, writes: Iterable[Write], *, is_rewrite: bool = False) -> list[_Part]:
+        parts = []
+        for shelf, shelved in groupby(writes, key=lambda write: write.path.rpartition("/")[0]):
+            numbers = {write.path.rpartition("/")[2]: write.number for write in shelved}
+            for path in self.folder.glob(f"{shelf}/{{{','.join(map(literal_glob, numbers))}}}/day=*"):
+                parts.append(_Part(path, is_rewrite, numbers[path.split("/")[-2]], _day(path)))
+        return parts
 
     def _read_days(self, parts: Iterable[_Part], days: Collection[str] | None) -> DataFrame:
         return self._read(part.path for part in parts if days is None or part.day in days)
@@ -161,57 +215,51 @@ class DailyTable(_ParquetFolders):
         dated.write.parquet(draft.path, partitionBy="day")
         return draft
 
-    def _publish(self, draft: Draft, name: str) -> None:
-        if draft.glob("day=*"):
-            draft.publish_as(self.folder / name)
-        else:
-            draft.discard()
+    def _publish_rewrite(self, draft: Draft, rewrites_seen: list[Write], seen: list[_Part], suffix: str = "") -> None:
+        if rewrites_seen != self._rewrites():
+            raise RuntimeError(f"another job rewrote {self.folder.path} meanwhile; run this one again")
+        revision = int(rewrites_seen[-1].token.partition("_")[0]) + 1 if rewrites_seen else 1
+        number = max((part.number for part in seen), default=0)
+        draft.publish_as(self.folder / f"rewritten/{number:010d}_{revision:010d}{suffix}")
 
 
-class SnapshotTable(_ParquetFolders):
-    """A keyed table that is written whole each time, to `versions/<number>_<token>/`; the newest version counts."""
+class SnapshotTable(ParquetFolders):
+    """A keyed table that is written whole each time, as the next of its `versions`; the newest counts."""
+
+    def __init__(self, folder: Folder, schema: str) -> None:
+        super().__init__(folder, schema)
+        self._versions = Series(folder, "versions")
 
     def read(self) -> DataFrame:
         """The newest version, or no rows before the first write."""
-        return self._read(self._versions()[-1:])
+        return self._read(version.path for version in islice(self._versions.newest_first(), 1))
+
+    def token(self) -> str | None:
+        """The token of the newest version, or None before the first write."""
+        newest = self._versions.newest()
+        return newest and newest.token
 
     def write(self, rows: DataFrame, token: str | None = None) -> bool:
         """Publish a new version. If one was already published under the same token, do nothing and return False."""
-        versions = self._versions()
-        if token and any(version.endswith(f"_{token}") for version in versions):
+        if token and self._versions.find(token):
             return False
         draft = Draft(self.folder)
         rows.select(*self._columns()).write.parquet(draft.path)
-        draft.publish_as(self.folder / f"versions/{_last_number(versions) + 1:010d}_{token or uuid.uuid4().hex}")
+        self._versions.publish(draft, token)
         return True
 
     def superseded_folders(self) -> list[str]:
         """All versions but the newest. They may be expired."""
-        return [f"{self.folder.path}/{version}" for version in self._versions()[:-1]]
-
-    def _versions(self) -> list[str]:
-        return self.folder.glob("versions/*")
+        return sorted(f"{self.folder.path}/{version.path}" for version in self._versions.newest_first())[:-1]
 
 
 def _current(parts: list[_Part]) -> list[_Part]:
-    """Of parts sorted by path, each date's newest rewrite and the appends that came after it."""
+    """Of parts whose rewrites are in order, each date's newest rewrite and the appends that came after it."""
     rewrites = {part.day: part for part in parts if part.is_rewrite}
     appends = [part for part in parts if part.day not in rewrites or part.number > rewrites[part.day].number]
     return [*rewrites.values(), *appends]
 
 
-def _write_of(part: _Part) -> str:
-    return part.path.rpartition("/")[0]
-
-
-def _number(path: str) -> int:
-    return int(path.split("/")[1].partition("_")[0])
-
-
-def _last_number(paths: Iterable[str]) -> int:
-    return max(map(_number, paths), default=0)
-
-
 def _day(path: str) -> str:
     return path.rpartition("day=")[2]
 

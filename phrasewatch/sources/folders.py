@@ -7,6 +7,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
+from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +30,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._files().exists(self._location())
+
     def is_file(self) -> bool:
         """Whether the path is a single file."""
         return self._files().isFile(self._location())
@@ -34,6 +42,20 @@ class Folder:
         """Make the folder and its parents, unless they exist."""
         self._files().mkdirs(self._location())
 
+    def modified_at(self) -> datetime:
+        """When the file was last modified."""
+        return datetime.fromtimestamp(self._files().getFileStatus(self._location()).getModificationTime() / 1000, UTC)
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._files().open(self._location())) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Make a small file where there is none yet."""
+        with closing(self._files().create(self._location(), False)) as stream:
+            stream.write(text.encode())
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths, relative to this folder, that match the pattern. They must hold no comma."""
         files = self._files()
@@ -62,7 +84,7 @@ class Draft(Folder):
         super().__init__(parent.spark, f"{parent.path}/_drafts/{uuid.uuid4().hex}")
 
     def discard(self) -> None:
-        """Remove the draft."""
+        """Remove the folder, under whichever name it now has."""
         self._files().delete(self._location(), True)
 
     def publish_as(self, target: Folder) -> None:
@@ -71,3 +93,51 @@ class Draft(Folder):
         files.mkdirs(name.getParent())
         if files.exists(name) or not files.rename(self._location(), name):
             raise OSError(f"could not publish {self.path} as {target.path}")
+        self.path = target.path
+
+
+class Write(NamedTuple):
+    """One folder of a `Series`. Its path is relative to the series' parent."""
+
+    path: str
+    number: int
+    token: str
+
+
+class Series:
+    """Folders `<name>/<rack>/<shelf>/<number>_<token>` that one writer at a time adds to.
+
+    A shelf holds a hundred folders and a rack a hundred shelves, so that three short listings find the newest.
+    """
+
+    def __init__(self, parent: Folder, name: str) -> None:
+        self._parent = parent
+        self._name = name
+
+    def newest_first(self, after: int = 0) -> Iterator[Write]:
+        """The writes with a number above `after`. Shelves are listed only as they are reached."""
+        for rack in reversed(self._parent.glob(f"{self._name}/*")):
+            for shelf in reversed(self._parent.glob(f"{rack}/*")):
+                for path in reversed(self._parent.glob(f"{shelf}/*")):
+                    number, _, token = path.rpartition("/")[2].partition("_")
+                    if int(number) <= after:
+                        return
+                    yield Write(path, int(number), token)
+
+    def newest(self) -> Write | None:
+        """The last write, if there is one."""
+        return next(self.newest_first(), None)
+
+    def find(self, token: str) -> Write | None:
+        """The write with this token, `<writer>-<batch>`. A writer only ever repeats its last batch, so that decides."""
+        writer = token.rpartition("-")[0] or token
+        own = (write for write in self.newest_first() if (write.token.rpartition("-")[0] or write.token) == writer)
+        last = next(own, None)
+        return last if last and last.token == token else None
+
+    def publish(self, draft: Draft, token: str | None = None, after: int = 0) -> None:
+        """Make the draft the next write, numbered above `after` too."""
+        newest = self.newest()
+        digits = f"{max(newest.number if newest else 0, after) + 1:010d}"
+        shelf = self._parent / self._name / digits[:6] / digits[6:8]
+        draft.publish_as(shelf / f"{digits}_{token or uuid.uuid4().hex}")

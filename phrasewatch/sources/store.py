@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 from phrasewatch.session import scratch_folder
@@ -23,13 +26,21 @@ DAILY_TABLES = {
     "rejected_entries": ("record_time", f"{_REJECTS}, log string, payload_seconds double"),
     "matcher_quarantine": ("record_time", _REJECTS),
     "backfill_quarantine": ("record_time", _REJECTS),
-    "distinct_messages": ("record_time", SCHEMAS["log_messages"]),
+    "distinct_messages": ("record_time", f"{SCHEMAS['log_messages']}, fingerprint bigint"),
+    "delivered": ("record_time", SCHEMAS["log_messages"]),
+    "lines": (
+        "record_time",
+        "message_id bigint, partition_no bigint, offset_no bigint, record_time timestamp, source_name string, "
+        "log string, payload string, reason string",
+    ),
+    "late_rows": ("window_end", "window_end timestamp, late_rows bigint"),
+    "arrivals": ("record_time", "message_id bigint, partition_no bigint, record_time timestamp"),
+    "minute_closings": ("window_end", "window_end timestamp, closing_message_id bigint, slowest_partition bigint"),
     "receipts": (
         "modified_at",
         "file_id bigint, object_key string, modified_at timestamp, messages bigint, blank_messages bigint, "
         "log_chars bigint",
     ),
-    "closed_windows": ("window_end", "window_end timestamp, line_count bigint"),
     "ranked": ("window_end", f"{_RANKED}, origin string"),
     "sliding_ranked": ("window_end", _RANKED),
     "announcements": (
@@ -59,6 +70,9 @@ DAILY_TABLES = {
 SNAPSHOT_TABLES = {
     "totals": "pattern string, occurrence bigint, first_seen timestamp, last_seen timestamp, max_id bigint",
     "cursors": "viewer_id bigint, last_id bigint",
+    "bookmark": "last_id bigint, position bigint",
+    "offsets": "partition_no bigint, next_offset bigint",
+    "shipment": "file_id bigint, object_key string, modified_at timestamp",
 }
 
 
@@ -89,14 +103,32 @@ class Store:
 
     def of_viewer(self, viewer_id: int | str) -> Store:
         """A store for one viewer alone, so that it can save its cursor while others save theirs."""
-        return Store(self.spark, f"{self.root.path}/viewers/{viewer_id}")
+        return self._within("viewers", str(viewer_id))
+
+    def of_job(self, name: str) -> Store:
+        """A store for the tables that one job keeps for itself."""
+        return self._within("jobs", name)
+
+    def of_group(self, name: str) -> Store:
+        """A store for one consumer group alone."""
+        return self._within("groups", name)
+
+    def written_tables(self) -> Iterator[DailyTable | SnapshotTable]:
+        """The tables that have a folder, those of viewers, jobs and consumer groups included."""
+        inner = [Store(self.spark, (self.root / path).path) for path in self.root.glob("{viewers,jobs,groups}/*")]
+        for store in (self, *inner):
+            names = [name for name in store.root.glob("*") if name in DAILY_TABLES or name in SNAPSHOT_TABLES]
+            yield from map(store.any_table, names)
 
     def superseded_folders(self) -> list[str]:
         """The folders of all tables that later writes have replaced."""
-        viewers = [self.of_viewer(name) for name in (self.root / "viewers").glob("*")]
-        tables = [*map(self.any_table, DAILY_TABLES | SNAPSHOT_TABLES), *(own.snapshot("cursors") for own in viewers)]
-        return [folder for table in tables for folder in table.superseded_folders()]
+        return [folder for table in self.written_tables() for folder in table.superseded_folders()]
 
     def checkpoint_of(self, query_name: str) -> str:
         """Where a streaming query keeps its offsets and state."""
         return f"{self.root.path}/checkpoints/{query_name}"
+
+    def _within(self, kind: str, name: str) -> Store:
+        if not re.fullmatch(r"[A-Za-z0-9-][A-Za-z0-9._-]*", name):
+            raise ValueError(f"{name!r} can't name a folder of the store")
+        return Store(self.spark, f"{self.root.path}/{kind}/{name}")

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phrasewatch.sources.folders import Folder
 
+# A backlog is read in batches of this many bytes of Parquet for each core.
+BATCH_BYTES_PER_CORE = 64 << 20
+
 SCHEMAS = {
     "log_messages": (
         "message_id bigint, partition_no bigint, offset_no bigint, record_time timestamp, "
@@ -33,15 +36,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """One input table as a stream of its files."""
+    """One input table as a stream of its files, in bounded batches."""
     path = f"{data_dir}/{name}.parquet"
     if Folder(spark, path).is_file():
         # A file stream takes a folder or a glob, but not the name of a file.
         path = f"{data_dir}/{{{name}.parquet}}"
-    rows = spark.readStream.schema(SCHEMAS[name]).parquet(path)
+    rows = spark.readStream.schema(SCHEMAS[name]).options(**bounded_batches(spark)).parquet(path)
     return _spread(rows, scan=read_table(spark, data_dir, name)) if spread else rows
 
 
+def bounded_batches(spark: SparkSession) -> dict[str, int]:
+    """The options of a file stream that bound its batches, so that a stop costs one batch and not the whole backlog."""
+    return {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+
+
 def _spread(rows: DataFrame, scan: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, rows.columns[0]) if scan.rdd.getNumPartitions() < cores else rows

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,20 @@ from phrasewatch.sources.folders import Folder
 from phrasewatch.sources.tables import SCHEMAS
 
 _PARTITION_BITS = 16
+_BATCH_MESSAGES_PER_CORE = 1_000_000
+
+
+@dataclass(frozen=True)
+class Reading:
+    """Who reads a topic as a stream, and how.
+
+    `start` is where a reader without a checkpoint begins in Kafka: `earliest`, `latest`, or the next offset of each
+    partition. By default a live reader begins with the next message, and a `backlog` reader with the oldest.
+    """
+
+    group: str | None = None
+    start: str | Mapping[int, int] | None = None
+    backlog: bool = False
 
 
 class Topic(Protocol):
@@ -27,14 +44,15 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """The retained messages."""
 
-    def read_stream(self, consumer_group: str | None = None) -> DataFrame:
-        """The messages as a stream, from the oldest retained one or from the reader's checkpoint."""
+    def read_stream(self, reading: Reading = Reading()) -> DataFrame:
+        """The messages as a stream. A reader that has a checkpoint goes on from there."""
 
 
 class FolderTopic:
     """A topic kept as Parquet files. A batch that is published again under the same token is stored once.
 
-    `headers` is the schema of further columns that travel with each message.
+    It has one partition, and is always read from its oldest message. `headers` is the schema of further columns that
+    travel with each message.
     """
 
     def __init__(self, folder: Folder, headers: str | None = None) -> None:
@@ -43,14 +61,14 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, token: str | None = None) -> bool:
         numbered = messages.withColumn("message_id", rising_id(after=self._table.last_id("message_id")))
-        placed = numbered.withColumns({"partition_no": F.spark_partition_id(), "offset_no": F.col("message_id")})
+        placed = numbered.withColumns({"partition_no": F.lit(0), "offset_no": F.col("message_id")})
         return self._table.append(placed, token)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def read_stream(self, consumer_group: str | None = None) -> DataFrame:
-        return self._table.read_stream()
+    def read_stream(self, reading: Reading = Reading()) -> DataFrame:
+        return self._table.read_stream(bounded=reading.backlog)
 
 
 class KafkaTopic:
@@ -66,15 +84,22 @@ class KafkaTopic:
         return True
 
     def read(self) -> DataFrame:
-        return from_kafka_records(self._spark.read.format("kafka").load(**self.reader_options()))
+        return from_kafka_records(self._spark.read.format("kafka").load(**self.reader_options(Reading(backlog=True))))
 
-    def read_stream(self, consumer_group: str | None = None) -> DataFrame:
-        return from_kafka_records(self._spark.readStream.format("kafka").load(**self.reader_options(consumer_group)))
+    def read_stream(self, reading: Reading = Reading()) -> DataFrame:
+        return from_kafka_records(self._spark.readStream.format("kafka").load(**self.reader_options(reading)))
 
-    def reader_options(self, consumer_group: str | None = None) -> dict[str, str]:
+    def reader_options(self, reading: Reading = Reading()) -> dict[str, str]:
         """The options of Spark's Kafka source. Offsets live in the checkpoint, so the group only labels the reader."""
-        options = {**self._connection, "subscribe": self._name, "startingOffsets": "earliest", "includeHeaders": "true"}
-        return {**options, "groupIdPrefix": consumer_group} if consumer_group else options
+        start = reading.start or ("earliest" if reading.backlog else "latest")
+        options = {
+            **self._connection,
+            "subscribe": self._name,
+            "startingOffsets": start if isinstance(start, str) else json.dumps({self._name: dict(start)}),
+            "maxOffsetsPerTrigger": str(_BATCH_MESSAGES_PER_CORE * self._spark.sparkContext.defaultParallelism),
+            "includeHeaders": "true",
+        }
+        return {**options, "groupIdPrefix": reading.group} if reading.group else options
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:

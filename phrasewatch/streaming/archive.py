@@ -1,4 +1,4 @@
-"""Land the log stream in folders by date and hour. The archive is also where open windows wait to be mined."""
+"""Land the log stream in folders by date and hour. A topic forgets; the archive can be mined again."""
 
 from __future__ import annotations
 
@@ -6,51 +6,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasewatch.functions.times import HOUR, floor_time, period_no, utc_day, utc_hour
-from phrasewatch.operators.messages import OK, decode_lines
+from phrasewatch.operators.messages import lines_or_rejects
 from phrasewatch.sources.store import Store
 from phrasewatch.streaming.run import StreamRun
 
 _ORIGIN = ("message_id", "partition_no", "offset_no", "record_time", "source_name")
 _SCHEMA = (
     "message_id bigint, partition_no bigint, offset_no bigint, record_time timestamp, source_name string, "
-    "log string, payload string, reason string, landed_at timestamp, kind string, day date, hour int"
+    "log string, payload string, reason string, kind string, day date, hour int"
 )
 
 
 class LineArchive:
     """Every message of the topic, decoded once: under `kind=lines`, or with its reason under `kind=quarantine`.
 
-    Spark's file sink commits each batch exactly once, and readers see only whole batches. `landed_at` is the time
-    of the batch that brought a row.
+    Spark's file sink commits each batch exactly once, and readers see only whole batches.
     """
 
-    QUERY_NAME = "archive"
-
     def __init__(self, store: Store) -> None:
         self._spark = store.spark
         self._path = f"{store.root.path}/archive"
 
     def start(self, run: StreamRun, messages: DataFrame) -> None:
-        """Start landing the stream, unless another job of the same run does so already."""
-        if self.QUERY_NAME in run.queries:
-            return
-        skipped = F.col("status") != OK
-        landed = decode_lines(messages).select(
+        """Start landing the stream."""
+        landed = lines_or_rejects(messages).select(
             *_ORIGIN,
             "log",
-            F.when(skipped, F.col("payload")).alias("payload"),
-            F.when(skipped, F.col("status")).alias("reason"),
-            F.current_timestamp().alias("landed_at"),
-            F.when(skipped, "quarantine").otherwise("lines").alias("kind"),
+            "payload",
+            "reason",
+            F.when(F.col("reason").isNull(), "lines").otherwise("quarantine").alias("kind"),
             utc_day("record_time").alias("day"),
             utc_hour("record_time").alias("hour"),
         )
         writer = landed.writeStream.format("parquet").partitionBy("kind", "day", "hour")
-        run.start(self.QUERY_NAME, writer.option("path", self._path))
+        run.start("archive", writer.option("path", self._path))
 
     def lines(self) -> DataFrame:
         """All archived lines."""
-        return self._of_kind(self._spark.read, "lines").select(*_ORIGIN, "log", "landed_at")
+        return self._of_kind(self._spark.read, "lines").select(*_ORIGIN, "log")
 
     def lines_between(self, start: Column, end: Column) -> DataFrame:
         """The lines with a `record_time` from `start` to before `end`. Only the folders of those hours are read."""
@@ -59,13 +52,9 @@ class LineArchive:
             self._of_kind(self._spark.read, "lines")
             .where(folder_hour.between(period_no(start, HOUR), period_no(end, HOUR)))
             .where((F.col("record_time") >= start) & (F.col("record_time") < end))
-            .select(*_ORIGIN, "log", "landed_at")
+            .select(*_ORIGIN, "log")
         )
 
-    def line_stream(self) -> DataFrame:
-        """The archived lines as a stream."""
-        return self._of_kind(self._spark.readStream, "lines").select(*_ORIGIN, "log", "landed_at")
-
     def quarantine(self) -> DataFrame:
         """The messages that carried no line, each with its raw `payload` and the `reason`."""
         return self._of_kind(self._spark.read, "quarantine").select(*_ORIGIN, "payload", "reason")

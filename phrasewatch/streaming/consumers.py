@@ -1,4 +1,8 @@
-"""Streams that follow the stored matches: a live feed, running totals, bursts and the database export."""
+"""Streams that follow the stored matches: a live feed, running totals, bursts and the database export.
+
+The feed and the bursts group by `match_time`, which is a host's clock and may be far off. They close their windows by
+`record_time`, and lose no match: one that comes after its window has closed gives a further count or burst.
+"""
 
 from __future__ import annotations
 
@@ -7,45 +11,46 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phrasewatch.functions.times import add_seconds
+from phrasewatch.functions.times import add_seconds, floor_time, micros, window_end
 from phrasewatch.operators.rollups import countable, merge_totals
 from phrasewatch.settings import ROLLUP_WAIT_SECONDS
 from phrasewatch.sources.database import Database
 from phrasewatch.sources.topics import Topic
-from phrasewatch.streaming.run import StreamRun, drain
+from phrasewatch.streaming.run import StreamRun
+from phrasewatch.streaming.windows import Clocks, WindowRule, merge_by, start_windows
 
 FEED_WINDOW_SECONDS = 0.1
 FEED_MESSAGE_SCHEMA = "time bigint, pattern string, occurrence bigint"
 BURST_GAP_SECONDS = 10
 
-_WATERMARK_STEP_SECONDS = 0.001
-# Keeps the matches of a busy pattern from all going to one task.
-_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_CLOCK_STEP_SECONDS = 0.001
+_MAX_LEAD_SECONDS = 30
 
 
 def start_match_feed(
     run: StreamRun, matches: DataFrame, topic: Topic, wait_seconds: float = ROLLUP_WAIT_SECONDS
 ) -> None:
     """Publish each pattern's count per 100 ms of match time as `{"time": epoch ms, "pattern", "occurrence"}`."""
-    counts = run.closed_windows(
-        countable(matches).select("match_time", "pattern", "occurrence"),
-        "match_time",
-        seconds=FEED_WINDOW_SECONDS,
-        wait_seconds=wait_seconds,
-        by=["pattern"],
-        aggregates=[F.sum("occurrence").alias("occurrence")],
-    )
-    messages = counts.select(
-        F.current_timestamp().alias("record_time"),
-        F.lit("match_feed").alias("source_name"),
-        F.to_json(F.struct(F.unix_millis("window_start").alias("time"), "pattern", "occurrence")).alias("payload"),
+    rule = WindowRule(
+        "window_end timestamp, pattern string, occurrence bigint",
+        merge_by(["pattern"], occurrence=F.sum("occurrence")),
+        wait_seconds,
+        steady="record_time" in matches.columns,
     )
 
-    def publish(batch: DataFrame, token: str) -> None:
-        if not topic.publish(batch, token):
-            drain(batch)
+    def count(batch: DataFrame, _: str) -> tuple[DataFrame, Clocks]:
+        return countable(batch).withColumn("window_end", window_end("match_time", FEED_WINDOW_SECONDS)), _clock(batch)
+
+    def publish(counts: DataFrame, token: str) -> None:
+        time = F.unix_millis(add_seconds("window_end", -FEED_WINDOW_SECONDS)).alias("time")
+        messages = counts.select(
+            F.current_timestamp().alias("record_time"),
+            F.lit("match_feed").alias("source_name"),
+            F.to_json(F.struct(time, "pattern", "occurrence")).alias("payload"),
+        )
+        topic.publish(messages, token)
 
-    run.for_each_batch("match_feed", messages, publish, run.state_settings(on_disk=True))
+    start_windows(run, "match_feed", matches, rule, count, publish)
 
 
 def read_match_feed(messages: DataFrame) -> DataFrame:
@@ -66,18 +71,27 @@ def start_pattern_bursts(
     run: StreamRun, matches: DataFrame, gap_seconds: int = BURST_GAP_SECONDS, wait_seconds: float = ROLLUP_WAIT_SECONDS
 ) -> None:
     """Append each closed burst, a run of one pattern's matches at most `gap_seconds` apart, to the table `bursts`."""
-    closes_at = add_seconds("clock", gap_seconds + _WATERMARK_STEP_SECONDS)
-    rows = countable(matches).select("match_time", "pattern", "occurrence")
-    bursts = (
-        run.with_clock(rows, "match_time", closes_at, wait_seconds)
-        .groupBy("pattern", F.session_window("clock", f"{gap_seconds} seconds"))
-        .agg(
-            F.min("match_time").alias("burst_start"),
-            F.max("match_time").alias("burst_end"),
-            F.sum("occurrence").alias("occurrence"),
-        )
-    )
-    run.append_to("bursts", bursts, run.store.table("bursts"), run.state_settings(on_disk=True) | _MERGE_BEFORE_SHUFFLE)
+    closes_at = add_seconds("burst_end", gap_seconds + _CLOCK_STEP_SECONDS)
+    extent = [
+        F.min("burst_start").alias("burst_start"),
+        F.max("burst_end").alias("burst_end"),
+        F.sum("occurrence").alias("occurrence"),
+    ]
+
+    def join_up(bursts: DataFrame) -> DataFrame:
+        # What starts within one gap is one burst anyway, so a busy pattern is summed by many tasks before it meets.
+        slots = bursts.groupBy("pattern", floor_time("burst_start", gap_seconds)).agg(*extent)
+        length = (F.unix_micros("burst_end") - F.unix_micros("burst_start")).cast("decimal(18, 0)") / 1_000_000
+        session = F.session_window("burst_start", F.make_interval(secs=length + gap_seconds))
+        return slots.groupBy("pattern", session).agg(*extent).withColumn("window_end", closes_at)
+
+    def as_bursts(batch: DataFrame, _: str) -> tuple[DataFrame, Clocks]:
+        single = countable(batch).withColumns({"burst_start": F.col("match_time"), "burst_end": F.col("match_time")})
+        return single.withColumn("window_end", closes_at), _clock(batch)
+
+    schema = "window_end timestamp, pattern string, burst_start timestamp, burst_end timestamp, occurrence bigint"
+    rule = WindowRule(schema, join_up, wait_seconds, steady="record_time" in matches.columns)
+    start_windows(run, "bursts", matches, rule, as_bursts, run.store.table("bursts").append)
 
 
 def start_database_export(run: StreamRun, database: Database, table_names: Iterable[str]) -> None:
@@ -88,5 +102,16 @@ def start_database_export(run: StreamRun, database: Database, table_names: Itera
     """
     inserts = {"ranked": database.append_ranked, "matches": database.append_matches, "rollups": database.append_rollups}
     for name in table_names:
-        appended = run.store.table(name).read_stream()
+        appended = run.store.table(name).read_stream(bounded=True)
         run.for_each_batch(f"export_{name}", appended, lambda batch, _, insert=inserts[name]: insert(batch))
+
+
+def _clock(matches: DataFrame) -> Clocks:
+    """The newest record time; or, of matches that carry none, the newest match time that isn't far ahead of most."""
+    if "record_time" in matches.columns:
+        time = F.unix_micros("record_time")
+    else:
+        time = F.unix_micros("match_time")
+        median = matches.agg(F.percentile_approx(time, 0.5)).scalar()
+        matches = matches.where(time <= median + micros(_MAX_LEAD_SECONDS))
+    return {"matches": newest for newest in matches.agg(F.max(time)).first() if newest is not None}

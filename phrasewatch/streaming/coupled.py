@@ -5,30 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from phrasewatch.operators.active import WINDOWS_KEPT
-from phrasewatch.settings import Settings
-from phrasewatch.sources.store import Store
+from phrasewatch.settings import RELOAD_SECONDS, Settings
 from phrasewatch.streaming.matcher import LatestPatterns, patterns_as_of, start_matcher
 from phrasewatch.streaming.recognizer import start_recognizer
 from phrasewatch.streaming.run import StreamRun
 
 
-def latest_stored_patterns(store: Store, settings: Settings) -> LatestPatterns:
-    """Match against the newest rows of the store's ranked table, without reading its history."""
-    ranked = store.table("ranked")
-    return LatestPatterns(lambda: ranked.read_newest(WINDOWS_KEPT * settings.top_k), settings.top_k)
-
-
 def start_recognizer_and_matcher(
-    run: StreamRun, messages_to_mine: DataFrame, messages_to_match: DataFrame, settings: Settings
+    run: StreamRun,
+    messages_to_mine: DataFrame,
+    messages_to_match: DataFrame,
+    settings: Settings,
+    reload_seconds: float = RELOAD_SECONDS,
 ) -> None:
-    """Start both jobs, each on its own reader of the topic. Every line that is mined is matched too.
+    """Start both jobs, each on its own reader of the topic. A line without a usable time is mined but not matched.
 
     Live, the newest patterns are those just learned. In a backlog the recognizer has seen the future before the
     matcher starts, so each line is matched against the patterns of its own time instead.
     """
+    ranked, top_k = run.store.table("ranked"), settings.top_k
     start_recognizer(run, messages_to_mine, settings)
     if run.backlog:
-        match = patterns_as_of(run.store.table("ranked").read, settings.top_k)
+        match = patterns_as_of(ranked.read, top_k)
     else:
-        match = latest_stored_patterns(run.store, settings)
-    start_matcher(run, messages_to_match, match, require_timestamp=False)
+        match = LatestPatterns(lambda: ranked.read_newest(WINDOWS_KEPT * top_k), top_k, reload_seconds)
+    start_matcher(run, messages_to_match, match)

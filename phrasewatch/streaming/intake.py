@@ -2,38 +2,94 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from phrasewatch.operators.messages import as_messages, file_lines, file_receipts, first_copies
+from phrasewatch.operators.messages import as_messages, file_lines, file_receipts, first_copies, with_fingerprint
 from phrasewatch.session import cached
+from phrasewatch.sources.files import file_at, list_log_files, read_log_files
+from phrasewatch.sources.folder_tables import DailyTable
+from phrasewatch.sources.folders import literal_glob
 from phrasewatch.sources.topics import Topic
 from phrasewatch.streaming.run import StreamRun
 
+# A shipment takes the oldest new files up to these bounds, and at least one.
+SHIPMENT_FILES = 10_000
+SHIPMENT_BYTES_PER_CORE = 256 << 20
+
 
 def start_file_shipper(run: StreamRun, files: DataFrame, topic: Topic) -> None:
     """Publish one message per line of every arriving file, then append the file's receipt to the table `receipts`."""
     receipts = run.store.table("receipts")
+    run.for_each_batch("file_shipper", files, lambda batch, token: _ship(batch, topic, receipts, token))
 
-    def ship(batch: DataFrame, token: str) -> None:
-        if receipts.has(token):
-            return
-        with cached(file_lines(batch, keep_empty_files=True)) as lines:
-            topic.publish(as_messages(lines.where(F.col("log").isNotNull())), token)
-            receipts.append(file_receipts(lines), token)
 
-    run.for_each_batch("file_shipper", files, ship)
+def start_folder_shipper(run: StreamRun, folder: str, topic: Topic) -> None:
+    """Like `start_file_shipper`, for the text files that land in a folder or below it.
+
+    Spark's file stream would pass over a file that is empty, that is uploaded again, or whose time is old. Here every
+    listed file without a receipt is new. A shipment is noted before it is sent, so that a stopped one is finished
+    with the same files; one of them that is gone by then gets a receipt of zeros.
+    """
+    spark, receipts, shipment = run.store.spark, run.store.table("receipts"), run.store.snapshot("shipment")
+
+    def ship_next() -> bool:
+        token = shipment.token()
+        if token is None or receipts.has(token):
+            listed = list_log_files(spark, folder)
+            new = listed.join(receipts.read_span_of(listed), "file_id", "left_anti")
+            if new.isEmpty():
+                return False
+            token = f"shipment-{int(token.rpartition('-')[2]) + 1 if token else 0}"
+            shipment.write(_oldest(new, SHIPMENT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism), token)
+        files = shipment.read().withColumn("body", F.lit(None).cast("string"))
+        found = [file for (key,) in files.select("object_key").collect() if (file := file_at(spark, key)).exists()]
+        if found:
+            texts = read_log_files(spark, [literal_glob(file.path) for file in found]).drop("lines_before")
+            files = files.unionByName(texts.join(F.broadcast(files), "file_id", "left_semi"))
+        _ship(files, topic, receipts, token)
+        return True
+
+    run.repeat("folder_shipper", ship_next)
 
 
 def start_resend_filter(run: StreamRun, messages: DataFrame) -> None:
-    """Append the first copy of every message to the table `distinct_messages`.
+    """Keep the copy with the least id of every message in the table `distinct_messages`.
 
-    Copies share their record time, so a batch is compared with just that stretch of the table. Unlike streaming
-    state, the table never forgets: a copy is recognized however late it comes.
+    Unlike streaming state, the table never forgets: a copy is recognized however late it comes. Of the stretch of time
+    that a batch covers, only the stored fingerprints are read; payloads are compared in the files where one agrees.
     """
     distinct = run.store.table("distinct_messages")
 
     def keep_new(batch: DataFrame, token: str) -> None:
-        distinct.append(first_copies(batch, distinct.read_span_of(batch)), token)
+        if distinct.has(token):
+            return
+        batch, stored = with_fingerprint(batch), distinct.read_span_of(batch)
+        if not stored.inputFiles():
+            distinct.append(first_copies(batch, stored), token)
+            return
+        file = F.col("_metadata.file_path")
+        suspects = stored.select("fingerprint", file).join(batch, "fingerprint", "left_semi")
+        files = [path for (path,) in suspects.select("file_path").distinct().collect()]
+        with cached(first_copies(batch, stored.where(file.isin(files)))) as firsts:
+            # The batches of a backlog need not come in the order of their ids.
+            earlier = firsts.where(F.col("message_id") < F.col("stored_id"))
+            if not earlier.isEmpty():
+                replaced = earlier.select("record_time", F.col("stored_id").alias("message_id"))
+                distinct.upsert(earlier.drop("stored_id"), ["record_time", "message_id"], replacing=replaced)
+            distinct.append(firsts.where(F.col("stored_id").isNull()), token)
 
     run.for_each_batch("resend_filter", messages, keep_new)
+
+
+def _ship(files: DataFrame, topic: Topic, receipts: DailyTable, token: str) -> None:
+    if not receipts.has(token):
+        with cached(file_lines(files, keep_empty_files=True)) as lines:
+            topic.publish(as_messages(lines.where(F.col("log").isNotNull())), token)
+            receipts.append(file_receipts(lines), token)
+
+
+def _oldest(files: DataFrame, max_bytes: int) -> DataFrame:
+    order = ["modified_at", "object_key"]
+    bytes_ahead = F.sum("size").over(Window.orderBy(*order)) - F.col("size")
+    return files.orderBy(*order).limit(SHIPMENT_FILES).withColumn("fits", bytes_ahead < max_bytes).where("fits")

@@ -8,19 +8,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phrasewatch.functions.times import MINUTE, SECOND, floor_time
+from phrasewatch.functions.times import MINUTE, SECOND, add_seconds, window_end
 from phrasewatch.operators.active import active_patterns, with_matches_as_of
-from phrasewatch.operators.lateness import uncounted_rows
-from phrasewatch.operators.matching import contained_patterns, match_table
-from phrasewatch.operators.messages import OK, decode_entries, log_lines, time_by_record
-from phrasewatch.operators.rollups import as_match_rows, rollup_aggregates
+from phrasewatch.operators.matching import PatternList, contained_patterns
+from phrasewatch.operators.messages import OK, decode_entries, log_lines
+from phrasewatch.operators.rollups import as_match_rows
 from phrasewatch.session import cached
 from phrasewatch.settings import RECOGNIZER_WAIT_SECONDS, RELOAD_SECONDS, ROLLUP_WAIT_SECONDS
-from phrasewatch.sources.store import Store
 from phrasewatch.streaming.run import StreamRun
-
-# An open second has one sum per active pattern, whatever the load.
-_MAX_ROLLUP_STORES = 64
+from phrasewatch.streaming.windows import Clocks, WindowRule, merge_by, partition_clocks, start_windows
 
 # Takes a batch's decoded lines and its raw messages, and adds to each line the array of `patterns` that it matches.
 Matcher = Callable[[DataFrame, DataFrame], DataFrame]
@@ -42,13 +38,15 @@ class LatestPatterns:
         self._clock = clock
         self._loaded_at = clock()
         self._patterns = active_patterns(read_ranked(), top_k)
+        self._search = contained_patterns(F.col("log"), self._patterns)
 
     def __call__(self, lines: DataFrame, _: DataFrame) -> DataFrame:
         now = self._clock()
         if now - self._loaded_at >= self._reload_seconds:
-            self._patterns = active_patterns(self._read_ranked(), self._top_k)
-            self._loaded_at = now
-        return lines.withColumn("patterns", contained_patterns(F.col("log"), self._patterns))
+            patterns, self._loaded_at = active_patterns(self._read_ranked(), self._top_k), now
+            if patterns != self._patterns:
+                self._patterns, self._search = patterns, contained_patterns(F.col("log"), patterns)
+        return lines.withColumn("patterns", self._search)
 
 
 def patterns_as_of(read_ranked: Callable[[], DataFrame], top_k: int) -> Matcher:
@@ -61,61 +59,63 @@ def patterns_as_of(read_ranked: Callable[[], DataFrame], top_k: int) -> Matcher:
     return match
 
 
-def start_matcher(run: StreamRun, messages: DataFrame, match: Matcher, *, require_timestamp: bool = True) -> None:
-    """Append matches to the table `matches` under rising ids, and their per-second sums to `rollups`.
+def start_matcher(run: StreamRun, messages: DataFrame, match: Matcher) -> None:
+    """Append matches to the table `matches` under rising ids, and the sums of each closed second to `rollups`.
 
-    Messages that can't be used go to `matcher_quarantine`. Without `require_timestamp`, a line whose payload has no
-    usable time is matched all the same, at its record time.
+    Messages that can't be used go to `matcher_quarantine`. All messages move the clock, whether they match or not.
     """
     matches, quarantine = run.store.table("matches"), run.store.table("matcher_quarantine")
+    rule = WindowRule(
+        "window_end timestamp, pattern string, match_time timestamp, message_id bigint, occurrence bigint",
+        merge_by(
+            ["pattern"],
+            match_time=F.min_by("match_time", "message_id"),
+            message_id=F.min("message_id"),
+            occurrence=F.sum("occurrence"),
+        ),
+        ROLLUP_WAIT_SECONDS,
+        counted_by="occurrence",
+    )
 
-    def match_batch(batch: DataFrame, token: str) -> None:
-        entries = decode_entries(batch) if require_timestamp else time_by_record(decode_entries(batch))
-        # The batch is read and decoded once. Only its outcome is cached for the two writes, not its lines.
+    def match_batch(batch: DataFrame, token: str) -> tuple[DataFrame, Clocks]:
+        # The batch is read and decoded once. Only its outcome is cached for what follows, not its lines.
         reject = F.when(F.col("status") != OK, F.struct(*batch.columns, F.col("status").alias("reason")))
-        outcome = match(entries, batch).select(
-            "message_id", "record_time", "payload_time", "patterns", reject.alias("reject")
+        outcome = match(decode_entries(batch), batch).select(
+            "message_id", "partition_no", "record_time", "payload_time", "patterns", reject.alias("reject")
         )
         is_rejected = F.col("reject").isNotNull()
         with cached(outcome):
             quarantine.append(outcome.where(is_rejected).select("reject.*").hint("rebalance"), token)
             found = outcome.where(~is_rejected).withColumn("pattern", F.explode("patterns"))
             matches.append(as_match_rows(found, after_id=matches.last_id("match_id")), token)
+            clocks = partition_clocks(outcome)
+        # What was stored is summed, because a replayed batch may meet other patterns than it did the first time.
+        return matches.read_batch(token).withColumn("window_end", window_end("record_time", SECOND)), clocks
 
-    run.for_each_batch("matcher", messages, match_batch)
-    start_rollup(run)
-
+    def store_sums(sums: DataFrame, token: str) -> None:
+        named = {"second_start": add_seconds("window_end", -SECOND), "rollup_time": F.col("match_time")}
+        run.store.table("rollups").append(sums.withColumns({**named, "origin": F.lit("streamed")}), token)
 
-def start_rollup(run: StreamRun) -> None:
-    """Follow the table `matches` and append the sums of each closed second of record time to `rollups`."""
-    sums = run.closed_windows(
-        run.store.table("matches").read_stream().drop("match_id"),
-        "record_time",
-        seconds=SECOND,
-        wait_seconds=ROLLUP_WAIT_SECONDS,
-        by=["pattern"],
-        aggregates=rollup_aggregates(),
-    )
-    rollups = sums.withColumns({"second_start": F.col("window_start"), "origin": F.lit("streamed")})
-    run.append_to("rollup", rollups, run.store.table("rollups"), run.state_settings(max_stores=_MAX_ROLLUP_STORES))
+    start_windows(run, "matcher", messages, rule, match_batch, store_sums)
 
 
 def start_watch_list(run: StreamRun, messages: DataFrame, patterns: DataFrame) -> None:
     """Match the stream against a fixed list, and append each closed minute's hits to the table `watch_hits`."""
-    hits = run.closed_windows(
-        log_lines(messages).select("message_id", "record_time", "log"),
-        "record_time",
-        seconds=MINUTE,
-        wait_seconds=RECOGNIZER_WAIT_SECONDS,
-        expand=lambda lines: match_table(lines, patterns),
-        by=["pattern"],
-        aggregates=[F.count("*").alias("matched_lines"), F.min("message_id").alias("first_message_id")],
+    watched = PatternList(patterns)
+    rule = WindowRule(
+        "window_end timestamp, pattern string, matched_lines bigint, first_message_id bigint",
+        merge_by(["pattern"], matched_lines=F.sum("matched_lines"), first_message_id=F.min("first_message_id")),
+        RECOGNIZER_WAIT_SECONDS,
+        counted_by="matched_lines",
     )
-    per_minute = hits.withColumnRenamed("window_start", "minute_start")
-    run.append_to("watch_list", per_minute, run.store.table("watch_hits"), run.state_settings())
 
+    def match_batch(batch: DataFrame, _: str) -> tuple[DataFrame, Clocks]:
+        lines = log_lines(batch).select(
+            window_end("record_time").alias("window_end"), F.col("message_id").alias("first_message_id"), "log"
+        )
+        return watched.match(lines).withColumn("matched_lines", F.lit(1)), partition_clocks(batch)
+
+    def store_hits(hits: DataFrame, token: str) -> None:
+        run.store.table("watch_hits").append(hits.withColumn("minute_start", add_seconds("window_end", -MINUTE)), token)
 
-def late_matches(store: Store) -> DataFrame:
-    """Per `second_start`, the exact number of stored matches (`late_rows`) that came too late for the rollup."""
-    arrived = store.table("matches").read().withColumn("second_start", floor_time("record_time", SECOND))
-    return uncounted_rows(arrived, store.table("rollups").read(), "second_start", "occurrence")
+    start_windows(run, "watch_list", messages, rule, match_batch, store_hits)

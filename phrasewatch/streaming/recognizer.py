@@ -1,7 +1,7 @@
 """The recognizer and its variants: mine each window of the log stream when it closes.
 
-Counting patterns in streaming state would keep dozens of keys for every line. Instead the lines wait in the archive,
-the state holds one counter per open window, and a window that closes is mined from the archive as a batch, where
+Counting patterns in streaming state would keep dozens of keys for every line. Instead the lines wait in the job's
+table `lines`, an open window is just a counter, and a window that closes is mined from that table as a batch, where
 rare words can be cut out first.
 """
 
@@ -12,15 +12,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phrasewatch.functions.times import add_seconds
 from phrasewatch.operators import mining
-from phrasewatch.operators.lateness import uncounted_rows
+from phrasewatch.operators.messages import lines_or_rejects
 from phrasewatch.operators.trends import first_appearances
-from phrasewatch.session import cached
 from phrasewatch.settings import RECOGNIZER_WAIT_SECONDS, WINDOW_SECONDS, Settings
-from phrasewatch.sources.folder_tables import DailyTable
 from phrasewatch.sources.store import Store
-from phrasewatch.streaming.archive import LineArchive
 from phrasewatch.streaming.run import StreamRun
+from phrasewatch.streaming.windows import Clocks, WindowRule, merge_by, partition_clocks, start_windows
 
 SLIDING_MINUTES = 5
 
@@ -36,7 +35,7 @@ def start_recognizer(run: StreamRun, messages: DataFrame, settings: Settings) ->
         best = mining.recognize(lines, settings.min_occurrence, settings.top_k)
         ranked.append(best.withColumn("origin", F.lit("streamed")), token)
 
-    _mine_closed_windows(run, "recognizer", messages, rank, ledger=run.store.table("closed_windows"))
+    _mine_closed_windows(run, "recognizer", messages, rank)
 
 
 def start_sliding_recognizer(
@@ -69,43 +68,40 @@ def start_announcer(
     _mine_closed_windows(run, "announcer", messages, announce)
 
 
-def late_lines(store: Store) -> DataFrame:
-    """Per `window_end`, the exact number of lines (`late_rows`) that came after the recognizer had closed it."""
-    arrived = mining.in_windows(LineArchive(store).lines())
-    return uncounted_rows(arrived, store.table("closed_windows").read(), "window_end", "line_count")
+def quarantined(store: Store, name: str = "recognizer") -> DataFrame:
+    """The messages in which a recognizer found no line, each with its raw `payload` and the `reason`."""
+    return store.of_job(name).table("lines").read().where(F.col("reason").isNotNull()).drop("log")
 
 
-def _mine_closed_windows(
-    run: StreamRun,
-    name: str,
-    messages: DataFrame,
-    mine: WindowMiner,
-    minutes: int = 1,
-    ledger: DailyTable | None = None,
-) -> None:
-    """Archive the messages, and hand the lines of closing windows to `mine`. The `ledger` notes their number."""
-    archive = LineArchive(run.store)
-    archive.start(run, messages)
-    closed = run.closed_windows(
-        archive.line_stream().select("record_time", "landed_at"),
-        "record_time",
-        seconds=minutes * WINDOW_SECONDS,
-        slide_seconds=WINDOW_SECONDS,
-        wait_seconds=RECOGNIZER_WAIT_SECONDS,
-        aggregates=[F.count("*").alias("line_count"), F.max("landed_at").alias("landed_at")],
-    )
+def _mine_closed_windows(run: StreamRun, name: str, messages: DataFrame, mine: WindowMiner, minutes: int = 1) -> None:
+    """Store the decoded messages, and hand the lines of closing windows to `mine`.
 
-    def mine_batch(windows: DataFrame, token: str) -> None:
-        with cached(windows):
-            ends = [F.min("window_start"), F.min("window_end"), F.max("window_end"), F.max("landed_at")]
-            bounds = windows.agg(*map(F.unix_micros, ends)).first()
-            if bounds[0] is None:
-                return
-            start, first_end, last_end, landed_by = (F.timestamp_micros(F.lit(bound)) for bound in bounds)
-            # Windows close in order, so those of one batch form a range. What has landed since they closed is late.
-            lines = archive.lines_between(start, last_end).where(F.col("landed_at") <= landed_by)
-            mine(lines, F.col("window_end").between(first_end, last_end), token)
-            if ledger:
-                ledger.append(windows, token)
-
-    run.for_each_batch(name, closed, mine_batch, run.state_settings(max_stores=1))
+    A window remembers the table's `position` before its first line, so that no earlier batch is opened to mine it.
+    """
+    stored = run.store.of_job(name).table("lines")
+    rule = WindowRule(
+        "window_end timestamp, line_count bigint, position bigint",
+        merge_by([], line_count=F.sum("line_count"), position=F.min("position")),
+        RECOGNIZER_WAIT_SECONDS,
+        counted_by="line_count",
+    )
+    time, has_line = F.col("record_time"), F.col("reason").isNull()
+
+    def store_batch(batch: DataFrame, token: str) -> tuple[DataFrame, Clocks]:
+        stored.append(lines_or_rejects(batch), token)
+        landed = stored.read_batch(token)
+        counts = mining.in_windows(landed.where(has_line)).groupBy("window_end").agg(F.count("*").alias("line_count"))
+        ends = F.array(*(add_seconds("window_end", later * WINDOW_SECONDS) for later in range(minutes)))
+        windows = counts.withColumn("window_end", F.explode(ends)).withColumn("position", F.lit(stored.position() - 1))
+        return windows, partition_clocks(landed)
+
+    def mine_windows(windows: DataFrame, token: str) -> None:
+        end = F.unix_micros("window_end")
+        position, *ends = windows.agg(F.min("position"), F.min(end), F.max(end)).first()
+        # Windows close in order, so those that close together form a range.
+        first_end, last_end = (F.timestamp_micros(F.lit(instant)) for instant in ends)
+        in_range = (time >= add_seconds(first_end, -minutes * WINDOW_SECONDS)) & (time < last_end)
+        lines = stored.read_since(position).where(has_line & in_range).select("record_time", "log")
+        mine(lines, F.col("window_end").between(first_end, last_end), token)
+
+    start_windows(run, name, messages, rule, store_batch, mine_windows)

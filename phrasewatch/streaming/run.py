@@ -1,52 +1,39 @@
-"""How streaming queries are started, and when their windows close."""
+"""How streaming queries are started and stopped."""
 
 from __future__ import annotations
 
-import logging
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 from contextlib import ExitStack
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from phrasewatch.functions.times import add_seconds, floor_time, micros
+from phrasewatch.functions.times import micros
 from phrasewatch.session import FILTERABLE_TIMESTAMPS, session_settings
-from phrasewatch.sources.folder_tables import DailyTable
 from phrasewatch.sources.store import Store
 
-log = logging.getLogger(__name__)
-
 BatchHandler = Callable[[DataFrame, str], object]
-QuerySettings = Mapping[str, str]
-
-_MIN_STATE_STORES = 8
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
 
 class StreamRun:
     """The streaming queries of one job, with their checkpoints in `store`.
 
-    A *live* run lasts for its `with` block; a window closes once event time has passed it by the job's wait, and
-    rows that come later are dropped and counted. A *backlog* run takes all that is there as one batch, so no row of
-    it is late, then closes every window up to that of its newest row and ends; each query finishes before the next
-    starts. Both kinds use the same plans and checkpoints, so either can resume the other.
+    A *live* run lasts for its `with` block, and closes windows as event time passes them. A *backlog* run works
+    through all that is there and ends; each query finishes before the next starts. It closes no window before its last
+    batch, so that none of its rows is late. Then it closes them all, which is right if no more rows will come. With
+    `leave_open` it closes only those that a live run would have, and any later run can go on from it without loss.
     """
 
-    def __init__(self, store: Store, *, backlog: bool = False, trigger_seconds: float = 1.0) -> None:
+    def __init__(
+        self, store: Store, *, backlog: bool = False, leave_open: bool = False, trigger_seconds: float = 1.0
+    ) -> None:
         self.store = store
         self.backlog = backlog
+        self.leave_open = leave_open
         self.queries: dict[str, StreamingQuery] = {}
-        self._trigger = {"availableNow": True} if backlog else {"processingTime": _interval(trigger_seconds)}
-        self._dropped: Counter[str] = Counter()
-        self._reported_batches: dict[str, int] = {}
+        live_trigger = {"processingTime": f"{micros(trigger_seconds)} microseconds"}
+        self._trigger = {"availableNow": True} if backlog else live_trigger
+        self._endless: set[str] = set()
         self._cleanup = ExitStack()
 
     def __enter__(self) -> StreamRun:
@@ -57,126 +44,44 @@ class StreamRun:
     def __exit__(self, *_: object) -> None:
         self._cleanup.close()
 
-    def start(self, name: str, writer: DataStreamWriter, settings: QuerySettings | None = None) -> None:
-        """Start or resume the query of this name, with Spark `settings` that hold for it alone."""
+    def start(self, name: str, writer: DataStreamWriter) -> None:
+        """Start or resume the query of this name."""
         writer = writer.option("checkpointLocation", self.store.checkpoint_of(name)).trigger(**self._trigger)
         with session_settings(self.store.spark, FILTERABLE_TIMESTAMPS):
-            with session_settings(self.store.spark, settings or {}):
-                query = self.queries[name] = writer.start()
+            query = self.queries[name] = writer.start()
             self._cleanup.callback(query.stop)
             if self.backlog:
                 query.awaitTermination()
 
-    def for_each_batch(
-        self, name: str, stream: DataFrame, handle: BatchHandler, settings: QuerySettings | None = None
-    ) -> None:
+    def for_each_batch(self, name: str, stream: DataFrame, handle: BatchHandler) -> None:
         """Call `handle` with every micro-batch and a token, which is the same again if the batch is replayed."""
         context = self.store.spark.sparkContext
 
         def with_token(batch: DataFrame, batch_id: int) -> None:
             handle(batch, f"{context.getLocalProperty('sql.streaming.queryId')}-{batch_id}")
 
-        self.start(name, stream.writeStream.foreachBatch(with_token), settings)
-
-    def append_to(self, name: str, stream: DataFrame, table: DailyTable, settings: QuerySettings | None = None) -> None:
-        """Append every row of the stream to the table, exactly once."""
-
-        def append(batch: DataFrame, token: str) -> None:
-            if not table.append(batch, token):
-                drain(batch)
-
-        self.for_each_batch(name, stream, append, settings)
-
-    def state_settings(self, *, max_stores: int | None = None, on_disk: bool = False) -> dict[str, str]:
-        """Settings for a stateful query; `on_disk` keeps a large state off the heap.
-
-        Each shuffle partition has a state store that commits files with every batch, even if it is empty. Unless the
-        session names a number of partitions, there is therefore one per core rather than Spark's 200.
-        """
-        spark = self.store.spark
-        per_core = max(spark.sparkContext.defaultParallelism, _MIN_STATE_STORES)
-        stores = int(spark.conf.get("spark.sql.shuffle.partitions", None) or per_core)
-        partitions = {"spark.sql.shuffle.partitions": str(min(stores, max_stores or stores))}
-        return {**partitions, **_STATE_ON_DISK} if on_disk else partitions
-
-    def with_clock(self, stream: DataFrame, time_column: str, closes_at: Column, wait_seconds: float) -> DataFrame:
-        """Add `clock`, the watermarked event time. `closes_at` is the end of the last window that holds the row.
-
-        Spark's watermark starts at the epoch and would drop earlier rows, so their clock reads the epoch. In a
-        backlog run every row is followed by a tick at the moment its windows close; ticks move the watermark and go
-        no further.
-        """
-        clock = F.greatest(time_column, F.timestamp_seconds(F.lit(0)))
-        wait = _interval(wait_seconds)
-        if not self.backlog:
-            return stream.withColumn("clock", clock).withWatermark("clock", wait)
-        ticking = F.explode(F.array("clock", add_seconds(closes_at, wait_seconds)))
-        ticked = stream.withColumn("clock", clock).withColumn("clock", ticking).withWatermark("clock", wait)
-        return ticked.where(F.col("clock") <= clock)
-
-    def closed_windows(
-        self,
-        stream: DataFrame,
-        time_column: str,
-        *,
-        seconds: float,
-        wait_seconds: float,
-        aggregates: Sequence[Column],
-        by: Sequence[str] = (),
-        slide_seconds: float | None = None,
-        expand: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
-        """One row of aggregates per group, `window_start` and `window_end`, emitted when the window closes.
-
-        `expand` turns rows into those to aggregate after they have moved the watermark, so that time goes on even
-        while it yields nothing.
-        """
-        slide = slide_seconds or seconds
-        rows = self.with_clock(stream, time_column, add_seconds(floor_time("clock", slide), seconds), wait_seconds)
-        before_epoch = F.least(F.unix_micros(floor_time(time_column, slide)), F.lit(0))
-        window = F.window("clock", _interval(seconds), _interval(slide))
-        ends = {
-            f"window_{end}": F.timestamp_micros(F.unix_micros(f"window.{end}") + F.col("before_epoch"))
-            for end in ("start", "end")
-        }
-        grouped = expand(rows).groupBy(window, before_epoch.alias("before_epoch"), *by).agg(*aggregates)
-        return grouped.withColumns(ends).drop("window", "before_epoch")
-
-    def catch_up(self) -> None:
-        """Wait until every query of a live run has dealt with all the input there is."""
-        for query in self.queries.values():
-            query.processAllAvailable()
+        self.start(name, stream.writeStream.foreachBatch(with_token))
 
-    def dropped_as_late(self) -> dict[str, int]:
-        """Log and count, per query, what its watermark has dropped in this run. Call it every few batches.
+    def repeat(self, name: str, step: Callable[[], bool]) -> None:
+        """Take the step at every trigger of a live run, or in a backlog run until it returns that it found no work."""
+        if self.backlog:
+            while step():
+                pass
+        else:
+            self._endless.add(name)
+            triggers = self.store.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+            self.for_each_batch(name, triggers, lambda *_: step())
 
-        Spark counts after its partial aggregation, so one unit is a window and group that lost rows in a batch.
-        `late_lines` and `late_matches` give the exact numbers of rows.
-        """
+    def catch_up(self) -> None:
+        """Wait until every query of a live run that reads a stream has dealt with all the input there is."""
         for name, query in self.queries.items():
-            for progress in query.recentProgress:
-                dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-                if dropped and progress.batchId > self._reported_batches.get(name, -1):
-                    log.warning("%s dropped late rows of %d closed groups in batch %d", name, dropped, progress.batchId)
-                    self._dropped[name] += dropped
-                    self._reported_batches[name] = progress.batchId
-        return dict(self._dropped)
-
-    def wait(self, report_seconds: int = 5) -> None:
-        """Block until one of the queries ends, reporting late rows meanwhile. A query's failure is raised here."""
+            if name not in self._endless:
+                query.processAllAvailable()
+
+    def wait(self, check_seconds: int = 5) -> None:
+        """Block until one of the queries ends. A query's failure is raised here."""
         queries = list(self.queries.values())
         while queries and all(query.isActive for query in queries):
-            queries[0].awaitTermination(report_seconds)
-            self.dropped_as_late()
-        self.dropped_as_late()
+            queries[0].awaitTermination(check_seconds)
         for failure in filter(None, (query.exception() for query in queries)):
             raise failure
-
-
-def drain(batch: DataFrame) -> None:
-    """Compute a replayed batch whose output is stored already; a stateful query saves its state only by doing so."""
-    batch.write.format("noop").mode("append").save()
-
-
-def _interval(seconds: float) -> str:
-    return f"{micros(seconds)} microseconds"

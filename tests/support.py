@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import io
 import json
-from collections.abc import Iterable, Sequence
+import time
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -64,6 +65,13 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def wait_until(condition: Callable[[], object], seconds: float = 120) -> None:
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline, "the condition was not met in time"
+        time.sleep(0.2)
+
+
 def physical_plan(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain("formatted")
@@ -74,12 +82,12 @@ class Inbox:
     """A folder that is read as a stream of one input table; each delivery lands in it as one file."""
 
     def __init__(self, spark: SparkSession, folder: Path, table: str = "log_messages") -> None:
-        self._spark, self._folder, self._schema = spark, folder, SCHEMAS[table]
+        self._spark, self._folder, self._schema = spark, folder, SCHEMAS.get(table, table)
         self._delivered = 0
         folder.mkdir()
 
-    def stream(self) -> DataFrame:
-        return self._spark.readStream.schema(self._schema).parquet(str(self._folder))
+    def stream(self, **options: object) -> DataFrame:
+        return self._spark.readStream.schema(self._schema).options(**options).parquet(str(self._folder))
 
     def deliver(self, values: Sequence[Sequence]) -> None:
         hidden = self._folder / "_arriving"
@@ -87,8 +95,9 @@ class Inbox:
         hidden.rename(self._folder / f"{self._delivered}.parquet")
         self._delivered += len(values)
 
-    def deliver_lines(self, *timed_lines: tuple[float, str | None]) -> None:
-        self.deliver(message_rows(timed_lines, first_id=self._delivered + 1))
+    def deliver_lines(self, *timed_lines: tuple[float, str | None], partition: int = 0) -> None:
+        messages = message_rows(timed_lines, first_id=self._delivered + 1)
+        self.deliver([(message_id, partition, *rest) for message_id, _, *rest in messages])
 
 
 class Tables:

@@ -9,7 +9,9 @@ from tests.support import at, frame, message_rows, rows
 def command(store, tmp_path, capsys):
     """Runs a command on the test's store, and returns what it printed."""
     settings = tmp_path / "settings.properties"
-    settings.write_text("patternMinOccurrence = 2\ntopKnum = 1\npatternBatchSize = 100\ngrafanaBatchSize = 10\n")
+    settings.write_text(
+        "patternMinOccurrence = 2\ntopKnum = 1\npatternBatchSize = 100\ngrafanaBatchSize = 10\nconsumerGroup = audit\n"
+    )
 
     def run(*arguments):
         assert main([*map(str, arguments), "--store", store.root.path, "--settings", str(settings)]) == 0
@@ -29,12 +31,14 @@ def log_file(tmp_path):
 def test_from_a_file_to_the_viewer_and_on_to_the_archive(command, store, log_file):
     assert command("ship", log_file) == "sent 4 messages\n"
     command("recognize", "--backlog")
-    command("match", "--backlog")
+    assert store.table("ranked").read().isEmpty()
+    command("recognize", "--close-windows")
+    command("match", "--close-windows")
 
     assert "is full" in command("show", "ranked")
     assert command("view", "--polls", 2, "--pause-seconds", 0).split() == ["2", "is", "full"]
 
-    command("follow-matches", "--backlog")
+    command("follow-matches", "--close-windows")
     for upkeep in ("rebuild-rollups", "build-tiers", "compact-ranked", "compact-ranked"):
         command(upkeep)
     command("purge-matches", "--keep-seconds", 0)
@@ -42,8 +46,12 @@ def test_from_a_file_to_the_viewer_and_on_to_the_archive(command, store, log_fil
     for name in ("totals", "bursts", "day_rollups", "ranked"):
         assert rows(store.any_table(name).read(), "pattern", "occurrence") == [("is full", 2)]
     assert (store.table("matches").read().count(), store.table("archived_matches").read().count()) == (0, 2)
+
+    command("ship", log_file)
+    command("match", "--backlog")
+    assert command("view", "--polls", 1).split() == ["2", "is", "full"]
     superseded = command("list-superseded")
-    assert "/ranked/rewritten/" in superseded and "/viewers/0/cursors/versions/" in superseded
+    assert "/ranked/rewritten/" in superseded and "/viewers/0/bookmark/versions/" in superseded
 
 
 def test_a_watched_folder_ships_each_file_once(command, store, log_file, tmp_path):
@@ -52,7 +60,8 @@ def test_a_watched_folder_ships_each_file_once(command, store, log_file, tmp_pat
     command("ship-folder", "--backlog", log_file.parent)
     (tmp_path / "watch.csv").write_text('"is full",page someone\n')
 
-    command("match-list", "--backlog", tmp_path / "watch.csv")
+    command("match-list", "--close-windows", tmp_path / "watch.csv")
+    command("compact")
     command("parse", "--strict")
 
     assert rows(store.table("receipts").read(), "messages") == [(1,), (4,)]
@@ -64,7 +73,7 @@ def test_both_jobs_run_from_one_settings_file_and_a_backfill_agrees_with_them(sp
     messages = frame(spark, "log_messages", message_rows([(1, "a b"), (2, "a b"), (61, "a b c")]))
     FolderTopic(store.root / "topics" / "log-entry").publish(messages)
 
-    command("recognize-and-match", "--backlog")
+    command("recognize-and-match", "--close-windows")
     command("backfill-ranked")
     command("backfill-matches")
 
@@ -72,6 +81,19 @@ def test_both_jobs_run_from_one_settings_file_and_a_backfill_agrees_with_them(sp
         assert rows(store.table(name).read(), "record_time", "pattern") == [(at(61), "a b")]
 
 
+def test_a_group_is_taken_over_and_closings_are_recorded(spark, command, store, tmp_path):
+    for line in [(1, "read"), (65, "waiting")]:
+        FolderTopic(store.root / "topics" / "log-entry").publish(frame(spark, "log_messages", message_rows([line])))
+    (tmp_path / "offsets.csv").write_text("0,1\n")
+
+    command("take-over", "--backlog", "--offsets", tmp_path / "offsets.csv")
+    command("record-closings", "--backlog")
+
+    delivered = command("show", "delivered", "--of-group", "audit")
+    assert "waiting" in delivered and "read" not in delivered
+    assert rows(store.table("minute_closings").read()) == [(at(60), 1, 0)]
+
+
 def test_the_whole_chain_prints_its_totals(command, log_file):
     assert "|is full|2 " in command("files-to-totals", log_file)
 

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from phrasewatch.deployment import Deployment
 from phrasewatch.operators.messages import file_lines
+from phrasewatch.session import session_settings
 from phrasewatch.settings import Settings
 from phrasewatch.sources.files import object_path, read_log_files
-from phrasewatch.sources.topics import from_kafka_records, to_kafka_records
+from phrasewatch.sources.topics import Reading, from_kafka_records, to_kafka_records
 from phrasewatch.streaming.consumers import start_database_export
 from phrasewatch.streaming.matcher import LatestPatterns, start_matcher
 from phrasewatch.streaming.run import StreamRun
-from tests.support import Inbox, at, frame, rows
+from tests.support import Inbox, at, frame, physical_plan, rows
 
 _COUNTS = '"time" TIMESTAMP, "pattern" VARCHAR(200), "occurrence" INT'
 DASHBOARD_TABLES = [
@@ -45,6 +46,17 @@ def test_text_files_are_read_whole_even_if_compressed_or_damaged(spark, tmp_path
     assert lines.select("file_id").distinct().count() == 2
 
 
+def test_lines_are_numbered_across_splits_and_only_that_costs_a_shuffle(spark, tmp_path):
+    endings = ["\n", "\r\n", "\x0b", "\r", "\u2028"]
+    (tmp_path / "a.log").write_bytes("".join(f"{number}{endings[number % 5]}" for number in range(1, 501)).encode())
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        lines = file_lines(read_log_files(spark, [str(tmp_path)]))
+
+        assert rows(lines, "line_no", "log") == [(number, str(number)) for number in range(1, 501)]
+        assert "Exchange" not in physical_plan(lines.drop("line_no"))
+
+
 def test_only_a_relative_name_is_an_object_of_the_bucket():
     names = ["day/a.log", "/var/a.log", "./a.log", "hdfs://host/a.log"]
 
@@ -64,10 +76,15 @@ def test_a_message_survives_the_trip_through_kafka_columns(spark):
 def test_kafka_is_used_where_the_settings_name_servers(store):
     settings = Settings.from_text("kafkaAddress = broker.example.org:9092\ninputTopic = lines")
 
-    options = Deployment(settings, store).topic().reader_options("matchers")
+    topic = Deployment(settings, store).topic()
+    options = topic.reader_options(Reading("matchers"))
 
     assert options["kafka.bootstrap.servers"] == "broker.example.org:9092"
     assert (options["subscribe"], options["groupIdPrefix"]) == ("lines", "matchers")
+    assert int(options["maxOffsetsPerTrigger"]) > 0
+    readings = [Reading(), Reading(backlog=True), Reading(start="earliest"), Reading(start={0: 7})]
+    starts = [topic.reader_options(reading)["startingOffsets"] for reading in readings]
+    assert starts == ["latest", "earliest", "earliest", '{"lines": {"0": 7}}']
 
 
 def test_the_jobs_can_meet_in_a_database(spark, store, tmp_path, jdbc_url):
@@ -84,5 +101,7 @@ def test_the_jobs_can_meet_in_a_database(spark, store, tmp_path, jdbc_url):
 
     assert rows(spark.read.jdbc(jdbc_url, "rankedpattern")) == ranked
     assert rows(site.newest_ranked()) == ranked[1:]
-    assert rows(site.stored_matches(), "match_time", "pattern") == [(at(0.25), "a"), (at(0.5), "a")]
+    assert rows(spark.read.jdbc(jdbc_url, "pattern")) == [(1, at(0.25), "a", 1), (2, at(0.5), "a", 1)]
+    polls = [rows(site.database().sum_matches(*after)) for after in [(-1, at(0)), (1, at(0)), (-1, at(0.25))]]
+    assert polls == [[("a", 2, 2)], [("a", 1, 2)], [("a", 1, 2)]]
     assert rows(spark.read.jdbc(jdbc_url, "grafanapattern")) == [(at(0.25), "a", 2)]

@@ -3,7 +3,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from phrasewatch.sources.folder_tables import DailyTable, SnapshotTable
-from phrasewatch.sources.folders import Folder
+from phrasewatch.sources.folders import Draft, Folder, Series
 from tests.support import at, frame, rows
 
 SCHEMA = "id bigint, time timestamp"
@@ -110,6 +110,50 @@ def test_reads_can_be_kept_to_the_dates_that_matter(table, numbered):
     assert ids(table.read_span_of(numbered(0, 21))) == [1, 21]
 
 
+def test_compacting_changes_no_row_and_leaves_earlier_and_later_rewrites_in_force(table, numbered):
+    table.append(numbered(1, 11))
+    table.rewrite(lambda _: numbered(2), [TODAY])
+    for number in (3, 12):
+        table.append(numbered(number), f"job-{number}")
+
+    table.compact()
+    assert (ids(table.read()), table.last_id("id"), table.has("job-12")) == ([2, 3, 11, 12], 12, True)
+    assert not any("/appended/" in file for file in table.read().inputFiles())
+    assert len(table.superseded_folders()) == 2
+
+    table.rewrite(lambda stored: stored.where("id > 11"), [TOMORROW])
+    table.append(numbered(4))
+    assert ids(table.read()) == [2, 3, 4, 12]
+
+
+def test_a_reader_can_keep_to_what_is_new(table, numbered):
+    table.append(numbered(1), "job-1")
+    position = table.position()
+    for number in (2, 3):
+        table.append(numbered(number), f"job-{number}")
+
+    assert (ids(table.read_since(position)), ids(table.read_batch("job-3"))) == ([2, 3], [3])
+    assert ids(table.read_newest(2)) == [2, 3]
+    table.compact()
+    assert (ids(table.read_since(position)), ids(table.read_since(table.position()))) == ([1, 2, 3], [])
+
+
+def test_appending_and_polling_list_only_the_newest_shelf(folder, table, numbered, monkeypatch):
+    for shelf in range(36):
+        draft = Draft(folder)
+        (draft / f"day={TODAY}").create()
+        Series(folder, "appended").publish(draft, f"job-{shelf}", after=100 * shelf + 50)
+    table.append(numbered(1), "job-36")
+    listed, glob = [], Folder.glob
+    monkeypatch.setattr(Folder, "glob", lambda *arguments: listed.extend(glob(*arguments)) or glob(*arguments))
+
+    position = table.position()
+    table.append(numbered(table.last_id("id") + 1), "job-37")
+
+    assert ids(table.read_since(position)) == [2]
+    assert {path.split("/")[2] for path in listed if "_job-" in path} == {"35"}
+
+
 def test_a_snapshot_keeps_its_newest_version_and_ignores_a_replay(folder, numbered):
     snapshot = SnapshotTable(folder, SCHEMA)
 

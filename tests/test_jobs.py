@@ -56,14 +56,17 @@ def test_a_second_replay_replaces_the_matches_of_the_first(spark, store):
     assert rows(store.table("replayed_matches").read(), "message_id", "pattern") == [(1, "b")]
 
 
-def test_rerunning_the_chain_with_one_more_file_counts_each_file_once(spark, store):
+def test_rerunning_the_chain_with_one_more_file_counts_each_file_once_and_spares_other_tables(spark, store):
     files = [(1, "a.log", at(0), "disk full\ndisk full\nok"), (2, "a.log", at(1), "the disk fully")]
+    maintenance.import_matches(frame(spark, "pattern_matches", [(7, at(0), "streamed", 1)]), store)
 
     for count in (1, 2):
         totals = chain.files_to_totals(frame(spark, "log_files", files[:count]), store, BEST_ONLY)
 
     assert rows(totals) == [("disk full", 3, 2)]
-    assert rows(store.table("rollups").read(), "second_start", "occurrence") == [(at(0), 2), (at(1), 1)]
+    own_rollups = store.of_job(chain.JOB_NAME).table("rollups").read()
+    assert rows(own_rollups, "second_start", "occurrence") == [(at(0), 2), (at(1), 1)]
+    assert rows(store.table("matches").read(), "match_id", "pattern") == [(7, "streamed")]
 
 
 def test_rebuilding_the_rollups_twice_changes_no_sum(spark, store):

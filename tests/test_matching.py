@@ -11,12 +11,12 @@ from phrasewatch.operators.pattern_lists import check_pattern_lists
 from tests.support import at, frame, rows
 
 
-@pytest.fixture(params=["one by one", "automaton", "join"])
+@pytest.fixture(params=["one by one", "automaton", "shards"])
 def any_method(request, monkeypatch):
     """Runs a test with each of the methods that the size of a pattern list can call for."""
     monkeypatch.setattr(matching, "MAX_SCANNED_PATTERNS", 1_000 if request.param == "one by one" else 0)
-    if request.param == "join":
-        monkeypatch.setattr(matching, "MAX_AUTOMATON_BYTES", 0)
+    if request.param == "shards":
+        monkeypatch.setattr(matching, "MAX_AUTOMATON_BYTES", 300)
 
 
 def lines_and_patterns(spark, logs, patterns):

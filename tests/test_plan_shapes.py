@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from phrasewatch.operators.matching import match_lines
+from phrasewatch.operators import matching
+from phrasewatch.operators.matching import match_lines, match_table
 from phrasewatch.operators.messages import accepted, decode_entries, log_lines
 from phrasewatch.operators.mining import recognize
 from phrasewatch.operators.rollups import delta_totals
@@ -15,7 +16,7 @@ from phrasewatch.session import session_settings
 from phrasewatch.sources.tables import read_table
 from phrasewatch.streaming.archive import LineArchive
 from phrasewatch.streaming.run import StreamRun
-from tests.support import Inbox, at, physical_plan
+from tests.support import Inbox, at, frame, physical_plan
 
 
 @pytest.fixture
@@ -37,6 +38,15 @@ def test_matching_needs_no_shuffle_and_no_python_and_reads_a_payload_once(table)
     assert "ReadSchema: struct<message_id:bigint,payload:string>" in plan
 
 
+def test_a_watch_list_stays_in_the_jvm_and_no_list_shuffles_a_line(spark, table, monkeypatch):
+    lines, patterns = log_lines(table("log_messages")), frame(spark, "pattern string", zip(map(str, range(60))))
+    assert not re.search("Exchange|Python|Arrow", physical_plan(match_table(lines, patterns)))
+
+    monkeypatch.setattr(matching, "MAX_AUTOMATON_BYTES", 40)
+    found = steps(physical_plan(match_table(lines, patterns)))
+    assert found.count("Scan") == 3 and "Exchange" not in found
+
+
 def test_the_recognizer_reduces_its_rows_before_every_shuffle(table):
     found = steps(physical_plan(recognize(log_lines(table("log_messages")))))
 

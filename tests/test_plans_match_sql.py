@@ -3,7 +3,9 @@
 import json
 import re
 import time
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from phrasewatch.plans import (
@@ -25,6 +27,7 @@ STATEMENTS = {
     intake.parse_log_messages: intake_sql.PARSED_MESSAGES,
     intake.archive_lines_stream: intake_sql.ARCHIVE_CONTENTS,
     intake.drop_resent_messages_stream: intake_sql.FIRST_COPIES,
+    intake.window_closing_stream: intake_sql.MINUTE_CLOSINGS,
     intake.message_quality_by_source: intake_sql.QUALITY_BY_SOURCE,
     intake.late_record_audit: intake_sql.LATE_RECORDS,
     intake.topic_throughput: intake_sql.THROUGHPUT,
@@ -100,6 +103,28 @@ def test_plan_returns_what_its_sql_states(spark, tables, plan):
     assert_same_table(result.toArrow(), tables.query(STATEMENTS[plan]))
 
 
+@pytest.mark.parametrize(
+    "plan",
+    [
+        intake.drop_resent_messages_stream,
+        intake.window_closing_stream,
+        matching.recognize_and_match_job,
+        matching.match_watch_list_stream,
+        charts.pattern_bursts_stream,
+    ],
+    ids=lambda plan: plan.__name__,
+)
+def test_a_backlog_in_five_batches_of_no_order_gives_the_same(spark, awkward_tables, tmp_path, monkeypatch, plan):
+    monkeypatch.setattr("phrasewatch.sources.tables.BATCH_BYTES_PER_CORE", 1)
+    for file in Path(awkward_tables.folder).glob("*.parquet"):
+        table = pq.read_table(file)
+        (tmp_path / file.name).mkdir()
+        for part in reversed(range(5)):
+            pq.write_table(table[part::5], tmp_path / file.name / f"{part}.parquet")
+
+    assert_same_table(plan(spark, str(tmp_path)).toArrow(), awkward_tables.query(STATEMENTS[plan]))
+
+
 def test_every_file_line_is_shipped_as_a_message_stamped_now(spark, tables):
     started = time.time()
     shipped = intake.ingest_log_files(spark, tables.folder).toArrow()

@@ -1,16 +1,21 @@
 """The streaming jobs across batches: closing windows, late rows, reloads, crashes and restarts."""
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from phrasewatch.operators import matching
 from phrasewatch.settings import Settings
 from phrasewatch.sources.folders import Draft
 from phrasewatch.sources.topics import FolderTopic
-from phrasewatch.streaming import consumers, intake, matcher, recognizer
-from phrasewatch.streaming.archive import LineArchive
+from phrasewatch.streaming import closings, consumers, intake, matcher, recognizer
 from phrasewatch.streaming.coupled import start_recognizer_and_matcher
 from phrasewatch.streaming.run import StreamRun
-from tests.support import Inbox, at, frame, message_rows, rows
+from phrasewatch.streaming.takeover import ConsumerGroup
+from phrasewatch.streaming.windows import late_rows
+from tests.support import Inbox, at, frame, message_rows, rows, wait_until
 
 BEST_ONLY = Settings(min_occurrence=2, top_k=1)
 
@@ -36,7 +41,7 @@ def crash_and_resume(store, monkeypatch):
             if f"/{table}/" in target.path:
                 raise OSError("the machine is gone")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the machine is gone"):
+        with monkeypatch.context() as patch, pytest.raises((StreamingQueryException, OSError), match="is gone"):
             patch.setattr(Draft, "publish_as", publish_and_die)
             start(StreamRun(store, backlog=True))
         start(StreamRun(store, backlog=True))
@@ -65,11 +70,10 @@ class TestRecognizer:
             run.catch_up()
             inbox.deliver_lines((4, "a b"), (5, "a b"))
             run.catch_up()
-            assert run.dropped_as_late() == {"recognizer": 1}
 
         assert rows(ranked.read()) == [(at(60), "a b", 2, 8.0, "streamed")]
-        assert rows(recognizer.late_lines(store)) == [(at(60), 2)]
-        assert rows(LineArchive(store).quarantine(), "payload", "reason") == [("not json", "not_object")]
+        assert rows(late_rows(store, "recognizer")) == [(at(60), 2)]
+        assert rows(recognizer.quarantined(store), "payload", "reason") == [("not json", "not_object")]
 
     def test_an_open_window_outlives_a_stop(self, store, inbox):
         for lines in ([(1, "a")], [(2, "a"), (70, "z")]):
@@ -80,13 +84,34 @@ class TestRecognizer:
 
         assert rows(store.table("ranked").read(), "pattern", "occurrence") == [("a", 2)]
 
-    def test_a_crash_doubles_no_window(self, store, inbox, crash_and_resume):
+    def test_a_partition_that_runs_ahead_closes_no_window_for_the_others(self, store, inbox):
+        with live(store) as run:
+            recognizer.start_recognizer(run, inbox.stream(), BEST_ONLY)
+            for partition, line in [(0, (1, "a")), (1, (300, "z")), (0, (2, "a")), (0, (65, None))]:
+                inbox.deliver_lines(line, partition=partition)
+                run.catch_up()
+
+        assert rows(store.table("ranked").read(), "pattern", "occurrence") == [("a", 2)]
+        assert len(store.root.glob("checkpoints/recognizer/windows/versions/*/*/*")) == 1
+
+    def test_a_minute_split_over_two_runs_that_leave_it_open_counts_all_its_lines(self, store, inbox):
+        for lines in ([(1, "a"), (2, "a")], [(3, "a"), (4, "a"), (5, "a"), (65, "z")]):
+            inbox.deliver_lines(*lines)
+            run = StreamRun(store, backlog=True, leave_open=True)
+            recognizer.start_recognizer(run, inbox.stream(), BEST_ONLY)
+            recognizer.start_sliding_recognizer(run, inbox.stream(), BEST_ONLY)
+
+        for table in ("ranked", "sliding_ranked"):
+            assert rows(store.table(table).read(), "window_end", "occurrence") == [(at(60), 5)]
+
+    @pytest.mark.parametrize("table", ["lines", "windows", "ranked"])
+    def test_a_crash_doubles_no_window(self, store, inbox, crash_and_resume, table):
         inbox.deliver_lines((1, "a"), (2, "a"), (61, "b"), (62, "b"))
 
-        crash_and_resume(lambda run: recognizer.start_recognizer(run, inbox.stream(), BEST_ONLY), "ranked")
+        crash_and_resume(lambda run: recognizer.start_recognizer(run, inbox.stream(), BEST_ONLY), table)
 
-        assert rows(store.table("ranked").read(), "window_end", "pattern") == [(at(60), "a"), (at(120), "b")]
-        assert rows(recognizer.late_lines(store)) == []
+        assert rows(store.table("ranked").read(), "window_end", "occurrence") == [(at(60), 2), (at(120), 2)]
+        assert rows(late_rows(store, "recognizer")) == []
 
     def test_a_pattern_is_announced_once_across_runs(self, spark, store, inbox):
         for start, log in [(0, "new"), (60, "new newer known")]:
@@ -129,7 +154,7 @@ class TestMatcher:
 
         assert store.table("matches").read().count() == 5
         assert rows(store.table("rollups").read()) == [(at(0), "a", at(0.5), 2, "streamed")]
-        assert rows(matcher.late_matches(store)) == [(at(0), 1)]
+        assert rows(late_rows(store, "matcher")) == [(at(1), 1)]
 
     @pytest.mark.parametrize("table", ["matches", "rollups"])
     def test_a_crash_doubles_and_loses_nothing(self, spark, store, inbox, crash_and_resume, table):
@@ -142,6 +167,45 @@ class TestMatcher:
         assert rows(store.table("rollups").read(), "pattern", "occurrence") == [("a", 2), ("b", 1)]
         assert rows(store.table("matcher_quarantine").read(), "message_id", "reason") == [(3, "not_object")]
 
+    def test_lines_that_match_nothing_close_a_second(self, spark, store, inbox):
+        with live(store) as run:
+            matcher.start_matcher(run, inbox.stream(), matcher.LatestPatterns(fixed_patterns(spark, "a"), 1))
+            for line in [(0.5, "a"), (2, "quiet")]:
+                inbox.deliver_lines(line)
+                run.catch_up()
+
+        assert rows(store.table("rollups").read(), "second_start", "occurrence") == [(at(0), 1)]
+
+    def test_a_stopped_backlog_goes_on_from_its_last_batch_and_finds_no_row_late(self, spark, store, inbox):
+        for seconds in (50, 0.5, 90, 0.25, 50.5):
+            inbox.deliver_lines((seconds, "a"))
+        latest, batches = matcher.LatestPatterns(fixed_patterns(spark, "a"), 1), []
+
+        def match(lines, messages):
+            batches.append(messages.count())
+            assert len(batches) != 4, "the machine is gone"
+            return latest(lines, messages)
+
+        with pytest.raises(StreamingQueryException, match="the machine is gone"):
+            matcher.start_matcher(StreamRun(store, backlog=True), inbox.stream(maxFilesPerTrigger=1), match)
+        matcher.start_matcher(StreamRun(store, backlog=True), inbox.stream(maxFilesPerTrigger=1), match)
+
+        assert batches == [1] * 6
+        sums = rows(store.table("rollups").read(), "second_start", "occurrence")
+        assert sums == [(at(0), 2), (at(50), 2), (at(90), 1)]
+
+    @pytest.mark.parametrize(("scanned", "shard_bytes"), [(9, 99), (0, 99), (0, 1)])
+    def test_a_watched_minute_counts_lines_out_of_order(self, spark, store, inbox, monkeypatch, scanned, shard_bytes):
+        monkeypatch.setattr(matching, "MAX_SCANNED_PATTERNS", scanned)
+        monkeypatch.setattr(matching, "MAX_AUTOMATON_BYTES", shard_bytes)
+        with live(store) as run:
+            matcher.start_watch_list(run, inbox.stream(), frame(spark, "pattern string", zip("abc")))
+            for lines in ([(1, "a"), (30, "a")], [(10, "a"), (11, "a"), (65, "z")]):
+                inbox.deliver_lines(*lines)
+                run.catch_up()
+
+        assert rows(store.table("watch_hits").read()) == [(at(0), "a", 4, 1)]
+
     def test_a_watched_minute_closes_even_if_later_lines_match_nothing(self, spark, store, inbox):
         inbox.deliver_lines((1, "a"), (65, "z"))
         with live(store) as run:
@@ -150,14 +214,23 @@ class TestMatcher:
 
         assert rows(store.table("watch_hits").read()) == [(at(0), "a", 1, 1)]
 
-    def test_live_lines_are_matched_against_what_the_recognizer_has_learned(self, store, inbox):
-        for lines in ([(1, "a b"), (2, "a b"), (65, "z")], [(70, "then a b again")]):
-            inbox.deliver_lines(*lines)
-            with live(store) as run:
-                start_recognizer_and_matcher(run, inbox.stream(), inbox.stream(), BEST_ONLY)
+    def test_the_matcher_picks_up_what_the_recognizer_learns_while_both_run(self, store, inbox):
+        with live(store) as run:
+            start_recognizer_and_matcher(run, inbox.stream(), inbox.stream(), BEST_ONLY, reload_seconds=0)
+            for lines in ([(1, "a b"), (2, "a b")], [(65, "z")], [(70, "then a b again")]):
+                inbox.deliver_lines(*lines)
                 run.catch_up()
 
-        assert rows(store.table("matches").read(), "message_id", "pattern")[-1] == (4, "a b")
+        assert rows(store.table("matches").read(), "message_id", "pattern") == [(4, "a b")]
+
+    def test_a_line_without_a_time_is_ranked_but_not_matched(self, store, inbox):
+        untimed = [(number, 0, number, at(seconds), None, '{"log": "a"}') for number, seconds in enumerate((1, 2, 61))]
+        inbox.deliver(untimed + message_rows([(62, "a")], first_id=3))
+
+        start_recognizer_and_matcher(StreamRun(store, backlog=True), inbox.stream(), inbox.stream(), BEST_ONLY)
+
+        assert rows(store.table("matches").read(), "message_id") == [(3,)]
+        assert rows(store.table("matcher_quarantine").read(), "reason") == [("no_timestamp",)] * 3
 
 
 class TestIntake:
@@ -170,6 +243,26 @@ class TestIntake:
         assert topic.read().count() == 3
         assert rows(store.table("receipts").read(), "file_id", "messages", "blank_messages") == [(1, 3, 1), (2, 0, 0)]
 
+    def test_a_folder_ships_empty_old_and_replaced_files(self, store, tmp_path, crash_and_resume):
+        landing, topic = tmp_path / "landing" / "a b%20[c]", FolderTopic(store.root / "topic")
+        landing.mkdir(parents=True)
+        (landing / "app.log").write_text("one\ntwo\n")
+        (landing / "empty.log").touch()
+        crash_and_resume(lambda run: intake.start_folder_shipper(run, str(landing.parent), topic), "topic")
+
+        with live(store) as run:
+            intake.start_folder_shipper(run, str(landing.parent), topic)
+            for name, text, days_old in [("app.log", "one\ntwo\nthree\n", 0), ("old.log", "four", 10)]:
+                (landing / "_upload").write_text(text)
+                os.utime(landing / "_upload", (0, time.time() - days_old * 86_400))
+                (landing / "_upload").replace(landing / name)
+            wait_until(lambda: store.table("receipts").read().count() >= 4)
+
+        receipts = rows(store.table("receipts").read(), "object_key", "messages")
+        shipped = [(key.rpartition("/")[2], messages) for key, messages in receipts]
+        assert shipped == [("app.log", 2), ("app.log", 3), ("empty.log", 0), ("old.log", 1)]
+        assert topic.read().count() == 6
+
     def test_a_resend_is_recognized_after_a_restart_however_late(self, store, inbox):
         first = [(1, 0, 1, at(0), None, None), *message_rows([(0, "a"), (900_000, "z")], 2)]
         second = [(4, 0, 4, at(0), None, None), *message_rows([(0, "a"), (0.001, "a")], 5)]
@@ -197,6 +290,22 @@ class TestMatchConsumers:
 
         assert rows(store.table("bursts").read()) == [("a", at(0), at(20), 3)]
 
+    @pytest.mark.parametrize("columns", [4, 5], ids=["without record time", "with record time"])
+    def test_a_host_whose_clock_is_ahead_costs_no_match(self, spark, store, tmp_path, columns):
+        schema = "match_id bigint, match_time timestamp, pattern string, occurrence int, record_time timestamp"
+        inbox = Inbox(spark, tmp_path / "matches", ",".join(schema.split(",")[:columns]))
+        topic = FolderTopic(store.root / "feed")
+        with live(store) as run:
+            consumers.start_match_feed(run, inbox.stream(), topic)
+            consumers.start_pattern_bursts(run, inbox.stream())
+            for times in ([(0, 0), (1, 1), (301, 1)], [(2, 2), (3, 3)], [(4, 4), (-50, 4), (5, 5)], [(60, 60)]):
+                inbox.deliver([(0, at(stated), "a", 1, at(real))[:columns] for stated, real in times])
+                run.catch_up()
+
+        assert rows(store.table("bursts").read()) == [("a", at(-50), at(-50), 1), ("a", at(0), at(5), 6)]
+        feed = rows(consumers.read_match_feed(topic.read()), "window_start", "occurrence")
+        assert feed == [(at(seconds), 1) for seconds in (-50, 0, 1, 2, 3, 4, 5)]
+
     def test_the_feed_publishes_each_count_once(self, store, match_inbox, crash_and_resume):
         topic = FolderTopic(store.root / "feed")
         match_inbox.deliver([(1, at(0), "a", 1), (2, at(0.099), "a", 1), (3, at(0.1), "a", 1)])
@@ -204,3 +313,39 @@ class TestMatchConsumers:
         crash_and_resume(lambda run: consumers.start_match_feed(run, match_inbox.stream(), topic), "feed")
 
         assert rows(consumers.read_match_feed(topic.read()), "window_start", "occurrence") == [(at(0), 2), (at(0.1), 1)]
+
+
+class TestMinuteClosings:
+    def test_a_minute_closes_once_with_the_last_partition_even_one_that_was_silent(self, store, inbox):
+        with live(store) as run:
+            closings.start_minute_closings(run, inbox.stream(), partitions=[0, 1])
+            for partition, times in [(0, (1, 300)), (1, (2, 64.999)), (1, (65, 3)), (0, (4, -10))]:
+                inbox.deliver_lines(*((seconds, None) for seconds in times), partition=partition)
+                run.catch_up()
+
+        assert rows(store.table("minute_closings").read()) == [(at(0), 4, 1), (at(60), 5, 1)]
+        assert rows(closings.closing_report(store)) == [
+            (at(0), 4, 1, 0, 1, 0),
+            (at(60), 5, 1, 2, 2, 1),
+            (at(120), None, None, 2, 0, 2),
+            (at(360), None, None, 1, 0, 0),
+        ]
+
+
+class TestTakeover:
+    def test_each_group_gets_its_unread_messages_once_and_moves_no_other(self, spark, store, inbox, crash_and_resume):
+        retained = message_rows([(0, "read"), (1, "unread"), (2, None)])
+        inbox.deliver(retained)
+        known, new = ConsumerGroup(store, "known"), ConsumerGroup(store, "new")
+        known.advance(frame(spark, "partition_no bigint, next_offset bigint", [(0, 2)]))
+        assert [group.take_over(frame(spark, "log_messages", retained)) for group in (known, new)] == [{0: 2}, {0: 4}]
+
+        crash_and_resume(lambda run: known.start(run, inbox.stream()), "delivered")
+        inbox.deliver_lines((3, "later"))
+        inbox.deliver_lines((4, "in a new partition"), partition=1)
+        with live(store) as run:
+            new.start(run, inbox.stream())
+            run.catch_up()
+
+        assert [rows(group.delivered.read(), "offset_no") for group in (known, new)] == [[(2,), (3,)], [(4,), (5,)]]
+        assert [rows(group.offsets.read()) for group in (known, new)] == [[(0, 4)], [(0, 5), (1, 6)]]
