@@ -9,6 +9,7 @@ Tasks don't exchange words: sending a word to another task and its tokens back c
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 from itertools import pairwise
 
@@ -27,27 +28,25 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
 
     A row's result depends on its text alone, so other columns, repeated rows and empty tables need no care.
     """
-
-    def encode_block(texts: pa.Array) -> pa.Array:
-        words = vocabulary.split(texts)
-        in_text_order = replay_merges(words, vocabulary).take(words.occurrences)
-        return pa.ListArray.from_arrays(in_text_order.offsets.take(words.text_offsets), in_text_order.values)
-
-    return map_blocks(utf8(text), encode_block, "array<int>", TEXT_BLOCK_SIZE)
+    return map_blocks(utf8(text), lambda texts: _encode_block(texts, vocabulary), "array<int>", TEXT_BLOCK_SIZE)
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that each array of token ids stands for; null if the array is null or holds a null or unknown id."""
     tokens = vocabulary.tokens
+    return map_blocks(token_ids.cast("array<bigint>"), lambda block: _decode_block(block, tokens), "binary")
+
+
+def round_trip(text: Column, vocabulary: Vocabulary) -> Column:
+    """`encode` and then `decode` in one step: the `token_ids`, and as `decoded_sha256` the digest of their bytes."""
 
-    def decode_block(block: pa.Array) -> pa.Array:
-        ids = block.flatten()
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-        offsets = pc.subtract(block.offsets, block.offsets[0])
-        pieces = pa.ListArray.from_arrays(offsets, tokens.take(pc.if_else(known, ids, None)), mask=block.is_null())
-        return pc.binary_join(pieces, b"")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        token_ids = _encode_block(texts, vocabulary)
+        digests = [hashlib.sha256(raw).hexdigest() for raw in _decode_block(token_ids, vocabulary.tokens).to_pylist()]
+        return pa.StructArray.from_arrays([token_ids, digests], ["token_ids", "decoded_sha256"])
 
-    return map_blocks(token_ids.cast("array<int>"), decode_block, "binary")
+    returns = "struct<token_ids: array<int>, decoded_sha256: string>"
+    return map_blocks(utf8(text), there_and_back, returns, TEXT_BLOCK_SIZE)
 
 
 def ids_digest(token_ids: Column) -> Column:
@@ -86,6 +85,20 @@ def replay_merges(words: Words, vocabulary: Vocabulary) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), symbols[survivors])
 
 
+def _encode_block(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    words = vocabulary.split(texts)
+    in_text_order = replay_merges(words, vocabulary).take(words.occurrences)
+    return pa.ListArray.from_arrays(in_text_order.offsets.take(words.text_offsets), in_text_order.values)
+
+
+def _decode_block(block: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    ids = block.flatten()
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
+    offsets = pc.subtract(block.offsets, block.offsets[0])
+    pieces = pa.ListArray.from_arrays(offsets, tokens.take(pc.if_else(known, ids, None)), mask=block.is_null())
+    return pc.binary_join(pieces, b"")
+
+
 class _PairIndex:
     """From each mergeable pair, known by its rank, to the places where it stood when they were filed."""
 

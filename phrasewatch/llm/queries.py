@@ -135,12 +135,12 @@ def train_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Per row: `doc_id`, `n_tokens`, digests of the ids and of what they decode to, and the `token_ids`."""
     vocabulary = read_rank_file(tokenizer_file(RANK_FILE, tokenizer_dir))
-    token_ids = F.col("token_ids")
-    return docs.select("doc_id", bpe.encode(F.col("text"), vocabulary).alias("token_ids")).select(
+    token_ids = F.col("trip.token_ids")
+    return docs.select("doc_id", bpe.round_trip(F.col("text"), vocabulary).alias("trip")).select(
         "doc_id",
         F.size(token_ids).cast("long").alias("n_tokens"),
         bpe.ids_digest(token_ids).alias("ids_sha256"),
-        F.sha2(bpe.decode(token_ids, vocabulary), 256).alias("decoded_sha256"),
+        "trip.decoded_sha256",
         token_ids,
     )
 

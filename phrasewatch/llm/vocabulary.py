@@ -23,7 +23,7 @@ import regex
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Texts are tokenised in blocks of this many bytes, within which each distinct word is merged only once.
-TEXT_BLOCK_SIZE = 12 << 20
+TEXT_BLOCK_SIZE = 5 << 20
 
 GAP = -1
 NO_MERGE = np.iinfo(np.int32).max
