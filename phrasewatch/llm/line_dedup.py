@@ -38,9 +38,14 @@ class Span(NamedTuple):
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, *, window: int = 2, reach: int = 1, long_line_words: int | None = 50
+    docs: DataFrame,
+    *,
+    window: int = 2,
+    reach: int = 1,
+    long_line_words: int | None = 50,
+    count_as: str = "n_removed_lines",
 ) -> DataFrame:
-    """Cut repeated chunks out of each `text`, and add `n_removed_lines`.
+    """Cut repeated chunks out of each `text`, and add the number of lines removed under the name `count_as`.
 
     The rolling hash covers `window` lines, and a boundary is the least value within `reach` lines. A chunk has more
     than `reach` lines that aren't blank, and 2 × `reach` + 1 on average. The first of equal chunks is the one in the
@@ -54,20 +59,22 @@ def remove_repeated_chunks(
     """
     if window < 1 or reach < 1:
         raise ValueError("window and reach must be at least 1")
-    rows = packed(docs, document=seniority(F.col("doc_id"), F.xxhash64("text")))
-    text = F.col("row.text").cast("string")
+    document, text = seniority(F.col("doc_id"), F.xxhash64("text")), F.col("text").cast("string")
     chunks_of = partial(cut_into_chunks, window=window, reach=reach, long_line_words=long_line_words)
-    cut = map_texts(text, chunks_of, _CHUNKS)
-    suspects = materialize(_suspects(materialize(rows.select("document", F.inline(cut)))))
-    repeats = suspects.join(_first_occurrences(rows, text, suspects), ["document", "span"], "left_anti")
+    chunks = materialize(docs.select(document.alias("document"), F.inline(map_texts(text, chunks_of, _CHUNKS))))
+    suspects = materialize(_suspects(chunks))
 
+    # The texts travel apart from the other columns, so that comparing and cutting share one shuffle of them.
+    texts = docs.select(document.alias("document"), text).dropDuplicates(["document"])
+    rest = packed(docs, document=document).withColumn("row", F.col("row").withField("text", F.lit("")))
+    repeats = suspects.join(_first_occurrences(texts, suspects), ["document", "span"], "left_anti")
     removed = F.array_distinct(F.flatten(F.transform("spans", lambda span: F.sequence(span.start, span.next - 1))))
     removals = _spans_per_document(repeats).select("document", removed.alias("removed"))
     return unpacked(
-        rows.join(removals, "document", "left"),
+        texts.join(removals, "document", "left").join(rest, "document"),
         {
             "text": F.when(F.col("removed").isNull(), text).otherwise(_without(text, F.col("removed"))),
-            "n_removed_lines": F.zeroifnull(F.array_size("removed")).cast("long"),
+            count_as: F.zeroifnull(F.array_size("removed")).cast("long"),
         },
     )
 
@@ -115,7 +122,7 @@ def _suspects(chunks: DataFrame) -> DataFrame:
     return chunks.select("document", "span").join(alone, ["document", "span"], "left_anti")
 
 
-def _first_occurrences(rows: DataFrame, text: Column, suspects: DataFrame) -> DataFrame:
+def _first_occurrences(texts: DataFrame, suspects: DataFrame) -> DataFrame:
     """The first place of each distinct run of bytes among the suspects."""
 
     def read(lines: Column) -> Column:
@@ -126,8 +133,8 @@ def _first_occurrences(rows: DataFrame, text: Column, suspects: DataFrame) -> Da
         return F.transform("spans", with_content)
 
     return (
-        rows.join(_spans_per_document(suspects), "document")
-        .select("document", F.inline(let(_lines(text), read)))
+        texts.join(_spans_per_document(suspects), "document")
+        .select("document", F.inline(let(_lines(F.col("text")), read)))
         .groupBy("content")
         .agg(F.min(F.struct("document", "span")).alias("place"))
         .select("place.*")

@@ -1,10 +1,13 @@
+import re
+
 import pytest
 
 from phrasewatch.llm import line_dedup
 from phrasewatch.llm.line_dedup import cut_into_chunks, remove_repeated_chunks
 from phrasewatch.llm.queries import deduplicated_lines
-from tests.llm.support import ODD_TEXTS, documents, numbered, prose, texts_in, with_clashing_columns
-from tests.support import rows
+from phrasewatch.llm.tables import read_documents
+from tests.llm.support import ODD_TEXTS, data_folder, documents, numbered, prose, texts_in, with_clashing_columns
+from tests.support import physical_plan, rows
 
 PASSAGE = prose(1000, 40 * 12)
 SHIFTED = [f"{prose(lead, 12 * lead)}\n{PASSAGE}\n{prose(100 + lead, 36)}" for lead in range(1, 9)]
@@ -92,5 +95,12 @@ def test_repeated_rows_share_a_result_and_a_null_id_comes_last(spark):
     ]
 
 
+def test_the_texts_are_shuffled_once(spark, tmp_path):
+    cleaned = remove_repeated_chunks(read_documents(spark, data_folder(tmp_path, numbered(SHIFTED))))
+    cleaned.collect()
+
+    assert re.search(r"ReusedExchange .*\nOutput .*first#", physical_plan(cleaned))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_chunks(documents(spark, [])).isEmpty()
