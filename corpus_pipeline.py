@@ -9,11 +9,11 @@ columns that they were given, further ones included, and each gives an empty res
 from __future__ import annotations
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasewatch.llm.columns import packed, unpacked
 from phrasewatch.llm.jaccard_join import drop_near_duplicates
 from phrasewatch.llm.line_dedup import remove_repeated_chunks
 from phrasewatch.llm.mixing import mix_sources
@@ -36,12 +36,11 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
     `n_chars` follows the text. Rows that lose nothing, null texts among them, are passed on as they are.
     """
-    cleaned = remove_repeated_chunks(packed(docs, doc_id=F.col("doc_id"), text=F.col("text")))
-    changed = F.col("n_removed_lines") > 0
-    results = {"text": F.col("text")}
+    removed = f"removed_{uuid.uuid4().hex}"
+    cleaned, changed = remove_repeated_chunks(docs, count_as=removed), F.col(removed) > 0
     if "n_chars" in docs.columns:
-        results["n_chars"] = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))
-    return unpacked(cleaned.where(~changed | F.col("text").rlike(r"\S")), results)
+        cleaned = cleaned.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
+    return cleaned.where(~changed | F.col("text").rlike(r"\S")).drop(removed)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
