@@ -57,7 +57,7 @@ def ids_digest(token_ids: Column) -> Column:
 def replay_merges(words: Words, vocabulary: Vocabulary) -> pa.ListArray:
     """The token ids of each distinct word."""
     symbols = words.symbols.copy()
-    places = np.arange(len(symbols), dtype=np.int32)
+    places = np.arange(len(symbols))
     preceding, following = np.roll(places, 1), np.roll(places, -1)
     index = _PairIndex()
 
@@ -71,8 +71,10 @@ def replay_merges(words: Words, vocabulary: Vocabulary) -> pa.ListArray:
         sites = sites[(symbols[sites] == left) & (symbols[following[sites]] == right)]
         if not len(sites):
             continue
-        owners = np.searchsorted(words.starts, sites, side="right")
-        now = sites[vocabulary.merge_at_once(rank, owners, preceding[sites] == np.roll(sites, 1))]
+        now = sites
+        if left == right or vocabulary.enables_lower_rank[rank]:
+            owners = np.searchsorted(words.starts, sites, side="right")
+            now = sites[vocabulary.merge_at_once(rank, owners, preceding[sites] == np.roll(sites, 1))]
 
         absorbed = following[now]
         symbols[now], symbols[absorbed] = merged, GAP
@@ -110,9 +112,10 @@ class _PairIndex:
         return bool(self._ranks)
 
     def add(self, ranks: np.ndarray, sites: np.ndarray) -> None:
-        order = np.argsort(ranks)[: np.count_nonzero(ranks != NO_MERGE)]
+        mergeable = np.flatnonzero(ranks != NO_MERGE)
+        order = mergeable[ranks[mergeable].argsort()]
         ranks, sites = ranks[order], sites[order]
-        starts = np.flatnonzero(np.diff(ranks, prepend=-1))
+        starts = np.flatnonzero(_differs_from_previous(ranks))
         for rank, (start, end) in zip(ranks[starts].tolist(), pairwise([*starts.tolist(), len(ranks)])):
             if rank not in self._sites:
                 heapq.heappush(self._ranks, rank)
@@ -122,4 +125,10 @@ class _PairIndex:
         """Take out the lowest rank, with its distinct places in ascending order."""
         rank = heapq.heappop(self._ranks)
         sites = np.sort(np.concatenate(self._sites.pop(rank)))
-        return rank, sites[np.diff(sites, prepend=-1) != 0]
+        return rank, sites[_differs_from_previous(sites)]
+
+
+def _differs_from_previous(values: np.ndarray) -> np.ndarray:
+    differs = np.ones(len(values), bool)
+    differs[1:] = values[1:] != values[:-1]
+    return differs

@@ -8,9 +8,8 @@ from __future__ import annotations
 import base64
 import json
 import os
-from collections import defaultdict
+import re
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import count
 from pathlib import Path
 from typing import NamedTuple
 
@@ -64,23 +63,19 @@ class Vocabulary:
         self._whole_words, self._whole_ids = pa.array(whole, pa.binary()), np.array([ids[word] for word in whole], int)
         self._byte_ids = np.array([ids[bytes([byte])] for byte in range(256)], np.int32)
         self._word = regex.compile(split_pattern)
-        longest_first = "|".join(map(regex.escape, sorted(specials, key=len, reverse=True)))
-        self._special = regex.compile(f"({longest_first})") if specials else None
+        longest_first = "|".join(map(re.escape, sorted(specials, key=len, reverse=True)))
+        self._special = re.compile(f"({longest_first})") if specials else None
+        self._words_end_at_spaces = split_pattern == SPLIT_PATTERN and " " not in "".join(specials)
 
         left, right, merged = self.merges.T
-        keys, ranks = _pair_keys(left, right), np.arange(len(merged))
-        order = np.argsort(keys, kind="stable")
-        self._keys = np.append(keys[order], np.iinfo(np.int64).max)
-        self._key_ranks = np.append(order, NO_MERGE).astype(np.int32)
-        first_use = np.full(len(self.tokens), NO_MERGE)
+        self._pairs = _PairTable(left, right)
+        ranks, first_use = np.arange(len(merged)), np.full(len(self.tokens), NO_MERGE)
         np.minimum.at(first_use, np.concatenate([left, right]), np.tile(ranks, 2))
-        self._enables_lower_rank = first_use[merged] < ranks
+        self.enables_lower_rank = first_use[merged] < ranks
 
     def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of the merge of each pair of token ids, or NO_MERGE."""
-        keys = _pair_keys(left, right)
-        found = np.searchsorted(self._keys, keys)
-        return np.where(self._keys[found] == keys, self._key_ranks[found], NO_MERGE)
+        return self._pairs.find(left, right)
 
     def merge_at_once(self, ranks: np.ndarray | int, words: np.ndarray, overlaps_previous: np.ndarray) -> np.ndarray:
         """Which sites of their words' lowest-ranked pair can merge together, as if merged one by one from the left.
@@ -91,35 +86,62 @@ class Vocabulary:
         places = np.arange(len(words))
         run_starts = np.maximum.accumulate(np.where(overlaps_previous, 0, places))
         first_of_word = np.diff(words, prepend=-1) != 0
-        return ((places - run_starts) % 2 == 0) & (first_of_word | ~self._enables_lower_rank[ranks])
+        return ((places - run_starts) % 2 == 0) & (first_of_word | ~self.enables_lower_rank[ranks])
 
     def split(self, texts: pa.Array) -> Words:
-        """Split UTF-8 texts into words."""
-        numbers = defaultdict(count().__next__)
-        per_text = [
-            np.fromiter(map(numbers.__getitem__, self._words_of(text.as_py().decode())), np.int32) for text in texts
-        ]
-        text_offsets = np.cumsum([0, *map(len, per_text)])
-        return Words(*self._spell([word.encode() for word in numbers]), np.concatenate(per_text), text_offsets)
+        """Split UTF-8 texts into words. The pattern is run only once on each distinct piece between two spaces."""
+        pieces = _cut_before_spaces(texts, cut=self._words_end_at_spaces)
+        distinct_pieces = pieces.values.dictionary_encode()
+        spelt = map(self._words_of, distinct_pieces.dictionary.cast(pa.string()).to_pylist())
+        per_piece = pa.array(spelt, pa.list_(pa.binary()))
+        words = per_piece.values.dictionary_encode()
+        numbered = pa.ListArray.from_arrays(per_piece.offsets, words.indices).take(distinct_pieces.indices)
+        text_offsets = numbered.offsets.take(pieces.offsets)
+        return Words(*self._spell(words.dictionary), numbered.values.to_numpy(), text_offsets.to_numpy())
 
     def _words_of(self, text: str) -> list[str]:
-        if self._special is None:
+        if self._special is None or not self._special.search(text):
             return self._word.findall(text)
         words = []
         for number, part in enumerate(self._special.split(text)):
             words += [part] if number % 2 else self._word.findall(part)
         return words
 
-    def _spell(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        found = pc.index_in(pa.array(words, pa.binary()), self._whole_words).fill_null(-1).to_numpy()
+    def _spell(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = pc.index_in(words, self._whole_words).fill_null(-1).to_numpy()
         is_whole = found >= 0
-        spelt = [word[:1] if whole else word for word, whole in zip(words, is_whole.tolist())]
-        lengths = np.fromiter(map(len, spelt), np.int64, len(spelt)) + 1
-        starts = np.cumsum(lengths) - lengths
-        symbols = self._byte_ids[np.frombuffer(b" ".join([*spelt, b""]), np.uint8)]
-        symbols[starts[is_whole]] = self._whole_ids[found[is_whole]]
-        symbols[starts + lengths - 1] = GAP
-        return symbols, starts
+        raw, offsets = _bytes_of(pc.binary_join_element_wise(pc.if_else(is_whole, b" ", words), b"", b" "))
+        symbols = self._byte_ids[raw]
+        symbols[offsets[:-1][is_whole]] = self._whole_ids[found[is_whole]]
+        symbols[offsets[1:] - 1] = GAP
+        return symbols, offsets[:-1]
+
+
+class _PairTable:
+    """A hash table from pairs of token ids to their places in a list, probed for whole arrays at once."""
+
+    def __init__(self, left: np.ndarray, right: np.ndarray) -> None:
+        self._keys = _pair_keys(left, right)
+        self._bits = (4 * len(self._keys)).bit_length() + 1
+        self._places = np.full(1 << self._bits, NO_MERGE, np.int32)
+        for place, slot in enumerate(self._slots(self._keys).tolist()):
+            while self._places[slot] != NO_MERGE:
+                slot -= 1
+            self._places[slot] = place
+
+    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = _pair_keys(left, right)
+        slots = self._slots(keys)
+        places = self._places[slots]
+        unsure = np.flatnonzero(places != NO_MERGE)
+        while len(unsure := unsure[self._keys[places[unsure]] != keys[unsure]]):
+            slots[unsure] -= 1
+            places[unsure] = self._places[slots[unsure]]
+            unsure = unsure[places[unsure] != NO_MERGE]
+        return places
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self._bits)).view(np.int64)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -191,5 +213,23 @@ def _merges_behind(ranks: Mapping[bytes, int]) -> Iterator[tuple[bytes, bytes]]:
             yield parts[0], parts[1]
 
 
+def _bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of an array without nulls, and where each of its values begins and the last one ends."""
+    offsets = np.append(0, np.cumsum(pc.binary_length(values).to_numpy()))
+    (joined,) = pc.binary_join(pa.ListArray.from_arrays([0, len(values)], values.cast(pa.binary())), b"")
+    return np.frombuffer(joined.as_buffer(), np.uint8), offsets
+
+
+def _cut_before_spaces(texts: pa.Array, cut: bool) -> pa.ListArray:
+    """Each text in pieces that end where a space follows a visible ASCII character, as a standard word always does."""
+    raw, text_offsets = _bytes_of(texts)
+    is_start = np.zeros(len(raw) + 1, bool)
+    is_start[1:-1] = cut & (raw[1:] == ord(" ")) & (raw[:-1] > ord(" ")) & (raw[:-1] <= ord("~"))
+    is_start[text_offsets] = True
+    starts = np.flatnonzero(is_start).astype(np.int32)
+    pieces = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(raw)])
+    return pa.ListArray.from_arrays(np.searchsorted(starts, text_offsets).astype(np.int32), pieces)
+
+
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left.astype(np.int64) << 32) + right
