@@ -61,11 +61,12 @@ def remove_repeated_chunks(
         raise ValueError("window and reach must be at least 1")
     document, text = seniority(F.col("doc_id"), F.xxhash64("text")), F.col("text").cast("string")
     chunks_of = partial(cut_into_chunks, window=window, reach=reach, long_line_words=long_line_words)
-    chunks = materialize(docs.select(document.alias("document"), F.inline(map_texts(text, chunks_of, _CHUNKS))))
+    texts = docs.select(document.alias("document"), text)
+    chunks = materialize(texts.select("document", F.inline(map_texts(text, chunks_of, _CHUNKS))))
     suspects = materialize(_suspects(chunks))
 
     # The texts travel apart from the other columns, so that comparing and cutting share one shuffle of them.
-    texts = docs.select(document.alias("document"), text).dropDuplicates(["document"])
+    texts = texts.dropDuplicates(["document"])
     rest = packed(docs, document=document).withColumn("row", F.col("row").withField("text", F.lit("")))
     repeats = suspects.join(_first_occurrences(texts, suspects), ["document", "span"], "left_anti")
     removed = F.array_distinct(F.flatten(F.transform("spans", lambda span: F.sequence(span.start, span.next - 1))))
