@@ -112,9 +112,9 @@ def take_over(site: Deployment, arguments: Arguments) -> None:
     group, topic = ConsumerGroup(site.store, site.settings.consumer_group or ""), site.topic()
     if arguments.offsets:
         group.advance(site.store.spark.read.csv(arguments.offsets, group.offsets.schema, mode="FAILFAST"))
-    starts = group.take_over(topic.read())
+    group.take_over(topic.read())
     with _streams(site, arguments) as run:
-        group.start(run, topic.read_stream(Reading(group.name, starts, run.backlog)))
+        group.start(run, topic.read_stream(Reading(group.name, "earliest", run.backlog)))
 
 
 def record_closings(site: Deployment, arguments: Arguments) -> None:

@@ -17,7 +17,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_SCANNED_PATTERNS = 100
+MAX_SCANNED_PATTERNS = 64
 MAX_AUTOMATON_BYTES = 4 << 20
 
 

@@ -118,8 +118,9 @@ class DailyTable(ParquetFolders):
 
     def last_id(self, column: str) -> int:
         """The greatest value ever stored of a column that rises from one append to the next; -1 in a new table."""
-        last = self.position()
-        paths = [part.path for part in self._parts(after=max(last - 1, 0)) if part.number >= last]
+        last_append = list(islice(self._appends.newest_first(), 1))
+        rewritten_since, _ = self._rewritten_parts(after=last_append[0].number if last_append else 0)
+        paths = [part.path for part in self._parts_of(last_append) + rewritten_since]
         greatest = self._read(paths).agg(F.max(column)).first()[0] if paths else None
         return -1 if greatest is None else greatest
 

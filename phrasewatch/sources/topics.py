@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -23,12 +21,12 @@ _BATCH_MESSAGES_PER_CORE = 1_000_000
 class Reading:
     """Who reads a topic as a stream, and how.
 
-    `start` is where a reader without a checkpoint begins in Kafka: `earliest`, `latest`, or the next offset of each
-    partition. By default a live reader begins with the next message, and a `backlog` reader with the oldest.
+    `start` is where a reader without a checkpoint begins in Kafka: `earliest`, `latest`, or offsets as JSON.
+    By default a live reader begins with the next message, and a `backlog` reader with the oldest.
     """
 
     group: str | None = None
-    start: str | Mapping[int, int] | None = None
+    start: str | None = None
     backlog: bool = False
 
 
@@ -91,11 +89,10 @@ class KafkaTopic:
 
     def reader_options(self, reading: Reading = Reading()) -> dict[str, str]:
         """The options of Spark's Kafka source. Offsets live in the checkpoint, so the group only labels the reader."""
-        start = reading.start or ("earliest" if reading.backlog else "latest")
         options = {
             **self._connection,
             "subscribe": self._name,
-            "startingOffsets": start if isinstance(start, str) else json.dumps({self._name: dict(start)}),
+            "startingOffsets": reading.start or ("earliest" if reading.backlog else "latest"),
             "maxOffsetsPerTrigger": str(_BATCH_MESSAGES_PER_CORE * self._spark.sparkContext.defaultParallelism),
             "includeHeaders": "true",
         }

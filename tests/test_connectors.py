@@ -82,9 +82,9 @@ def test_kafka_is_used_where_the_settings_name_servers(store):
     assert options["kafka.bootstrap.servers"] == "broker.example.org:9092"
     assert (options["subscribe"], options["groupIdPrefix"]) == ("lines", "matchers")
     assert int(options["maxOffsetsPerTrigger"]) > 0
-    readings = [Reading(), Reading(backlog=True), Reading(start="earliest"), Reading(start={0: 7})]
+    readings = [Reading(), Reading(backlog=True), Reading(start="earliest")]
     starts = [topic.reader_options(reading)["startingOffsets"] for reading in readings]
-    assert starts == ["latest", "earliest", "earliest", '{"lines": {"0": 7}}']
+    assert starts == ["latest", "earliest", "earliest"]
 
 
 def test_the_jobs_can_meet_in_a_database(spark, store, tmp_path, jdbc_url):

@@ -126,6 +126,16 @@ def test_compacting_changes_no_row_and_leaves_earlier_and_later_rewrites_in_forc
     assert ids(table.read()) == [2, 3, 4, 12]
 
 
+def test_ids_are_not_reused_after_their_rows_were_purged_and_the_rest_packed(table, numbered):
+    for number in (1, 2, 17):
+        table.append(numbered(number))
+
+    table.rewrite(lambda _: numbered(), [TOMORROW])
+    table.compact()
+
+    assert (ids(table.read()), table.last_id("id")) == ([1, 2], 17)
+
+
 def test_a_reader_can_keep_to_what_is_new(table, numbered):
     table.append(numbered(1), "job-1")
     position = table.position()
