@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from phrasewatch.session import materialize
 
+_SALTS = 1 << 12
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between `node` and `other`: every node but the least of its component, with that least as `root`."""
@@ -55,17 +57,24 @@ def _is_stars(forest: DataFrame) -> bool:
     return roles.groupBy("node").agg((F.sum("roots") + F.max("is_root")).alias("roles")).where("roles > 1").isEmpty()
 
 
-def _least_roots(forest: DataFrame) -> DataFrame:
-    return forest.groupBy("node").agg(F.min("root").alias("least"))
-
-
 def _large_star(forest: DataFrame) -> DataFrame:
     """Hand every node's greater neighbours to its least neighbour. Edges always point from greater to less."""
-    above = _least_roots(forest).withColumnRenamed("node", "root")
-    return forest.join(above, "root", "left").select("node", F.coalesce("least", "root").alias("root")).distinct()
+    # A root may have a third of all nodes. Its edges are salted, and its own least neighbour goes to each salt in use.
+    salted = forest.withColumn("salt", F.pmod(F.hash("node"), F.lit(_SALTS)))
+    above = (
+        salted.select("root", "salt")
+        .unionByName(forest.toDF("root", "least"), allowMissingColumns=True)
+        .groupBy("root")
+        .agg(F.min("least").alias("least"), F.collect_set("salt").alias("salt"))
+        .where(F.col("least").isNotNull())
+        .withColumn("salt", F.explode("salt"))
+    )
+    moved = salted.join(above, ["root", "salt"], "left")
+    return moved.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
 def _small_star(forest: DataFrame) -> DataFrame:
     """Hand every node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root")).alias("node")
-    return forest.join(_least_roots(forest), "node").select(moved, F.col("least").alias("root")).distinct()
+    least_roots = forest.groupBy("node").agg(F.min("root").alias("least"))
+    return forest.join(least_roots, "node").select(moved, F.col("least").alias("root")).distinct()
