@@ -12,6 +12,7 @@ those with a null or repeated id take part like any other. An empty table gives
 from __future__ import annotations
 
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +23,21 @@ from phrasewatch.llm.columns import packed, seniority, unpacked, whole_text
 from phrasewatch.llm.jaccard_tiles import Comparison, room_in_block, salt_of, with_group_values
 from phrasewatch.llm.shingles import sample_shingles, shingle_hashes
 from phrasewatch.operators.components import connected_components
+from phrasewatch.operators.joins import join_lookup
 from phrasewatch.operators.ordering import top_per_group
 from phrasewatch.session import materialize
 
 _LARGE_CLUSTER_BLOCKS = 4
 
 
+class _Candidates(NamedTuple):
+    """The `members` of all clusters, the means to compare them, and the members of large clusters if there are any."""
+
+    members: DataFrame
+    comparison: Comparison
+    large: DataFrame | None
+
+
 def near_duplicate_classes(docs: DataFrame, *, width: int = 5, search: ChosenPath = ChosenPath()) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `class_id` and `n_links`. Other columns are ignored.
 
@@ -36,9 +46,9 @@ def near_duplicate_classes(docs: DataFrame, *, width: int = 5, search: ChosenPat
     Counting the links takes arithmetic for every two different texts of a cluster.
     """
     sets = _distinct_sets(docs, width)
-    found = Comparison(_texts(docs), width, search.threshold).summarize(_clusters(sets, search))
+    candidates = _candidates(docs, sets, width, search)
     classes = (
-        _with_leaders(sets, found)
+        _with_leaders(sets, candidates.comparison.summarize(candidates.members))
         .withColumn("n_links", F.zeroifnull("linked_rows") + F.col("copies") - 1)
         .withColumn("salt", F.explode("salts"))
     )
@@ -55,7 +65,7 @@ def drop_near_duplicates(docs: DataFrame, *, width: int = 5, search: ChosenPath
     to be connected aren't compared with each other.
     """
     sets = _distinct_sets(docs, width)
-    found = _connect(_clusters(sets, search), Comparison(_texts(docs), width, search.threshold))
+    found = _connect(*_candidates(docs, sets, width, search))
     leaders = _with_leaders(sets, found).where(F.col("document") == F.col("leader")).select("document")
     rows = packed(docs, document=_document())
     other_columns = F.to_json(F.col("row").withField("text", F.lit("")))
@@ -67,7 +77,8 @@ def similar_pairs(docs: DataFrame, *, width: int = 5, search: ChosenPath = Chose
 
     A text is named by the smallest id of its copies. Unlike the classes, this result can outgrow the corpus.
     """
-    pairs = Comparison(_texts(docs), width, search.threshold).pairs(_clusters(_distinct_sets(docs, width), search))
+    candidates = _candidates(docs, _distinct_sets(docs, width), width, search)
+    pairs = candidates.comparison.pairs(candidates.members)
     ids = F.array_sort(F.array("doc_id", "other_id"))
     return pairs.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "jaccard")
 
@@ -109,30 +120,42 @@ def _distinct_sets(docs: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _clusters(sets: DataFrame, search: ChosenPath) -> DataFrame:
-    """The sets that have a candidate, each with its `cluster`."""
+def _candidates(docs: DataFrame, sets: DataFrame, width: int, search: ChosenPath) -> _Candidates:
+    """The sets that have a candidate, each with its `cluster`.
+
+    Texts that merely share a long template can form a large cluster without any link. They are weeded out before
+    anything is paired.
+    """
     roots = connected_components(search.candidate_edges(sets.select("set_id", "sample")))
     members = roots.union(roots.select("root").distinct().select("root", "root")).toDF("set_id", "cluster")
-    return materialize(members.join(sets.select("set_id", "document", "copies", "size"), "set_id"))
+    members = materialize(members.join(sets.select("set_id", "document", "copies", "size"), "set_id"))
+    comparison = Comparison(_texts(docs), width, search.threshold)
+    if (large := _in_large_clusters(members)) is None:
+        return _Candidates(members, comparison, None)
+    comparison = replace(comparison, texts=materialize(comparison.texts.join(members, "document", "left_semi")))
+    members = materialize(members.join(comparison.loners(large), "set_id", "left_anti"))
+    return _Candidates(members, comparison, _in_large_clusters(members))
+
 
+def _in_large_clusters(members: DataFrame) -> DataFrame | None:
+    sizes = members.groupBy("cluster").agg(F.ceil(F.sum(room_in_block())).alias("cluster_blocks"))
+    large = sizes.where(F.col("cluster_blocks") > _LARGE_CLUSTER_BLOCKS)
+    return None if large.isEmpty() else join_lookup(members, large, ["cluster"])
 
-def _connect(clusters: DataFrame, comparison: Comparison) -> DataFrame:
+
+def _connect(members: DataFrame, comparison: Comparison, large: DataFrame | None) -> DataFrame:
     """Enough links to connect every class.
 
     A large cluster is first compared with one block drawn from it, which shows most of its largest class, the core.
     After that, only the texts outside the core have to meet all others.
     """
-    sized = with_group_values(clusters, "cluster", F.ceil(F.sum(room_in_block())).alias("cluster_blocks"))
-    large = materialize(sized.where(F.col("cluster_blocks") > _LARGE_CLUSTER_BLOCKS))
-    if large.isEmpty():
-        return comparison.summarize(clusters)
-    comparison = replace(comparison, texts=materialize(comparison.texts.join(clusters, "document", "left_semi")))
+    if large is None:
+        return comparison.summarize(members)
     sampled = comparison.summarize(large, is_probe=F.pmod(F.hash("set_id"), "cluster_blocks") == 0)
-
-    classes = materialize(with_group_values(_with_roots(large, sampled), "root", F.count("*").alias("members")))
-    cores = with_group_values(classes, "cluster", F.max(F.struct("members", "root")).alias("core"))
+    classes = materialize(with_group_values(_with_roots(large, sampled), "root", F.count("*").alias("class_size")))
+    cores = with_group_values(classes, "cluster", F.max(F.struct("class_size", "root")).alias("core"))
     in_core = cores.where(F.col("root") == F.col("core.root")).select("set_id", "root")
-    marked = materialize(clusters.join(in_core, "set_id", "left"))
+    marked = materialize(members.join(in_core, "set_id", "left"))
     return sampled.union(comparison.summarize(marked, is_probe=F.col("root").isNull()))
 
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phrasewatch.llm.blocks import map_texts
 from phrasewatch.llm.shingles import distinct, least_connected, overlaps, shingle_hashes
 from phrasewatch.session import materialize
 
@@ -54,6 +55,24 @@ class Comparison:
         """Every link once: `doc_id`, `other_id` and `jaccard`."""
         return self._per_tile(members, True, _pairs_of_tile, "doc_id bigint, other_id bigint, jaccard double")
 
+    def loners(self, members: DataFrame) -> DataFrame:
+        """The `set_id` of each member that can have no link, because too few of its shingles recur in its cluster."""
+        width = self.width
+        hashes = map_texts(F.col("text"), lambda text: distinct(shingle_hashes(text, width)).view(int), "array<bigint>")
+        return (
+            self.texts.join(members, "document")
+            .select("cluster", "set_id", hashes.alias("hashes"))
+            .withColumn("size", F.size("hashes"))
+            .select("cluster", "set_id", "size", F.explode("hashes").alias("shingle"))
+            .groupBy("cluster", "shingle")
+            .agg(F.count("*").alias("holders"), F.max("set_id").alias("set_id"), F.max("size").alias("size"))
+            .where(F.col("holders") == 1)
+            .groupBy("set_id", "size")
+            .agg(F.count("*").alias("own"))
+            .where((F.col("size") - F.col("own")) / F.col("size") < self.threshold)
+            .select("set_id")
+        )
+
     def _per_tile(
         self, members: DataFrame, is_probe: Column | bool, report: Callable[[pa.Table, _Links], pa.Table], schema: str
     ) -> DataFrame:

@@ -59,6 +59,17 @@ def test_hot_groups_are_split_and_tiled_without_losing_a_link(spark, monkeypatch
     assert rows(drop_near_duplicates(docs, search=search), "doc_id") == sorted({(least,) for _, least, _ in expected})
 
 
+def test_texts_that_only_share_a_template_reach_no_tile(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_tiles, "TEXTS_PER_BLOCK", 8)
+    texts = [f"{counting('shared', 84)} {counting(stem, 21)}" for stem in range(100)]
+    texts += [counting("shared", 84), f"{counting('shared', 84)} {counting('enough', 20)}"]
+    tiled, in_blocks = [], jaccard_tiles._in_blocks
+    monkeypatch.setattr(jaccard_tiles, "_in_blocks", lambda *given: tiled.append(given[0].count()) or in_blocks(*given))
+
+    assert rows(similar_pairs(documents(spark, numbered(texts)))) == [(100, 101, 0.8)]
+    assert tiled == [2]
+
+
 def test_pairs_name_each_text_by_its_first_copy(spark):
     texts = [edited(prose(seed % 4, 150), seed, 1 + seed % 3) for seed in range(24)]
 
