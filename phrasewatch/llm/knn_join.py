@@ -5,7 +5,7 @@ group of queries may have to look, and a data row is sent only to the groups tha
 cut into tiles of bounded size, so that a cell with a third of all rows is just more tiles. Each tile is solved by a
 matrix product, and the tiles' best are merged.
 
-The pivots come from a bounded sample. They decide how much is sent, never what is found.
+The pivots come from a sample of about eight rows for each. They decide how much is sent, never what is found.
 """
 
 from __future__ import annotations
@@ -117,7 +117,8 @@ def _partition(
 ) -> tuple[DataFrame, voronoi.Cells]:
     """The rows with a `row_id`, their `cell` and their `distance` to its pivot, and the summary of the cells."""
     pivot_count = min(math.isqrt(count), MAX_PIVOTS)
-    sample = rows.orderBy(F.xxhash64("vec_id", "vector")).limit(pivot_count * _SAMPLE_PER_PIVOT).toArrow()
+    wanted = pivot_count * _SAMPLE_PER_PIVOT
+    sample = rows.select("vector").sample(min(wanted / count, 1.0), seed=0).limit(2 * wanted).toArrow()
     pivots = voronoi.choose_pivots(lift(_matrix(sample["vector"], dimension)), pivot_count)
 
     def locate(block: pa.Array) -> pa.Array:

@@ -74,8 +74,8 @@ def nearest_pivots(points: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray,
 
 
 def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
-    """Up to `count` pivots: the first points of a random sample, moved a few times to the middle of their cells."""
-    pivots = sample[:count]
+    """Up to `count` pivots: random points of the sample, moved a few times to the middle of their cells."""
+    pivots = np.random.default_rng(0).permutation(sample)[:count]
     for _ in range(_REFINEMENTS):
         cells, _ = nearest_pivots(sample, pivots)
         pivots = np.array([sample[cells == cell].mean(axis=0) for cell in np.unique(cells)])
