@@ -120,7 +120,7 @@ def take_over(site: Deployment, arguments: Arguments) -> None:
 def record_closings(site: Deployment, arguments: Arguments) -> None:
     """Record which partition held up each minute. A backlog run then prints how many messages came too late."""
     with _streams(site, arguments) as run:
-        closings.start_minute_closings(run, site.messages(backlog=run.backlog), range(arguments.partitions))
+        closings.start_minute_closings(run, site.messages(backlog=run.backlog))
     _deliver(closings.closing_report(site.store).orderBy("window_end"), arguments)
 
 
@@ -222,8 +222,13 @@ def _deliver(rows: DataFrame, arguments: Arguments) -> None:
 @contextmanager
 def _streams(site: Deployment, arguments: Arguments, export: Sequence[str] = ()) -> Iterator[StreamRun]:
     """Run the queries started in the block to their end, copying the tables in `export` to the database, if any."""
-    kind = {"backlog": arguments.backlog or arguments.close_windows, "leave_open": not arguments.close_windows}
-    with StreamRun(site.store, **kind, trigger_seconds=arguments.trigger_seconds) as run:
+    with StreamRun(
+        site.store,
+        backlog=arguments.backlog or arguments.close_windows,
+        leave_open=not arguments.close_windows,
+        partitions=range(arguments.partitions),
+        trigger_seconds=arguments.trigger_seconds,
+    ) as run:
         yield run
         if database := site.database():
             consumers.start_database_export(run, database, export)
@@ -239,6 +244,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument(
         "--close-windows", action="store_true", help="like --backlog, but close all windows; their later rows are late"
     )
+    streaming.add_argument("--partitions", type=int, default=1, help="how many to wait for before their first message")
     streaming.add_argument("--trigger-seconds", type=float, default=1.0, help="the least time between live batches")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--out", help="a new folder to save all rows in, as Parquet")
@@ -264,8 +270,7 @@ def _parser() -> argparse.ArgumentParser:
     add(drop_resends, streaming)
     command = add(take_over, streaming, required=["consumerGroup"])
     command.add_argument("--offsets", help="a CSV file of `partition,next offset` that the group has reached elsewhere")
-    command = add(record_closings, streaming, output)
-    command.add_argument("--partitions", type=int, default=1, help="how many partitions the topic has")
+    add(record_closings, streaming, output)
     command = add(follow_matches, streaming)
     command.add_argument("--feed-topic", default="match-feed")
     command.add_argument("--wait-seconds", type=float, default=1.0, help="event time to wait for late matches")

@@ -82,9 +82,9 @@ def window_closing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It names the partition that delays the rankings, and shows how many messages the wait saves and still loses.
     """
-    partitions = read_table(spark, data_dir, "log_messages").select("partition_no").distinct().collect()
-    run = StreamRun(Store.scratch(spark), backlog=True, leave_open=True)
-    start_minute_closings(run, stream_table(spark, data_dir, "log_messages"), [number for (number,) in partitions])
+    known = read_table(spark, data_dir, "log_messages").select("partition_no").distinct().collect()
+    run = StreamRun(Store.scratch(spark), backlog=True, leave_open=True, partitions=[number for (number,) in known])
+    start_minute_closings(run, stream_table(spark, data_dir, "log_messages"))
     return closing_report(run.store)
 
 

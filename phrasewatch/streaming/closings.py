@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +13,13 @@ from phrasewatch.streaming.run import StreamRun
 from phrasewatch.streaming.windows import Clocks, WindowRule, partition_clocks, start_windows
 
 
-def start_minute_closings(run: StreamRun, messages: DataFrame, partitions: Sequence[int]) -> None:
-    """Append each minute to the table `minute_closings`, once, when the last of `partitions` has passed it.
+def start_minute_closings(run: StreamRun, messages: DataFrame) -> None:
+    """Append each minute to the table `minute_closings`, once, when the last of the run's partitions has passed it.
 
     Every message counts, readable or not. Its id, partition and time are kept in the table `arrivals`.
     """
+    if not run.partitions:
+        raise ValueError("the run must name the partitions of the topic")
     arrivals, closings = run.store.table("arrivals"), run.store.table("minute_closings")
 
     def note_arrivals(batch: DataFrame, token: str) -> tuple[DataFrame, Clocks]:
@@ -33,10 +33,10 @@ def start_minute_closings(run: StreamRun, messages: DataFrame, partitions: Seque
         first_end = new.agg(F.min(F.unix_micros("window_end"))).first()[0]
         if first_end is not None:
             later = arrivals.read().where(F.col("record_time") > F.timestamp_micros(F.lit(first_end)))
-            closings.append(closing_messages(later, new, partitions), token)
+            closings.append(closing_messages(later, new, run.partitions), token)
 
     rule = WindowRule(
-        "window_end timestamp", lambda minutes: minutes.distinct(), RECOGNIZER_WAIT_SECONDS, partitions=partitions
+        "window_end timestamp", lambda minutes: minutes.distinct(), RECOGNIZER_WAIT_SECONDS, partitions=run.partitions
     )
     start_windows(run, "minute_closings", messages.select(*arrivals.schema.names), rule, note_arrivals, record)
 

@@ -75,6 +75,7 @@ def start_matcher(run: StreamRun, messages: DataFrame, match: Matcher) -> None:
         ),
         ROLLUP_WAIT_SECONDS,
         counted_by="occurrence",
+        partitions=run.partitions,
     )
 
     def match_batch(batch: DataFrame, token: str) -> tuple[DataFrame, Clocks]:
@@ -107,6 +108,7 @@ def start_watch_list(run: StreamRun, messages: DataFrame, patterns: DataFrame) -
         merge_by(["pattern"], matched_lines=F.sum("matched_lines"), first_message_id=F.min("first_message_id")),
         RECOGNIZER_WAIT_SECONDS,
         counted_by="matched_lines",
+        partitions=run.partitions,
     )
 
     def match_batch(batch: DataFrame, _: str) -> tuple[DataFrame, Clocks]:

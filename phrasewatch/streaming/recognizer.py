@@ -84,6 +84,7 @@ def _mine_closed_windows(run: StreamRun, name: str, messages: DataFrame, mine: W
         merge_by([], line_count=F.sum("line_count"), position=F.min("position")),
         RECOGNIZER_WAIT_SECONDS,
         counted_by="line_count",
+        partitions=run.partitions,
     )
     time, has_line = F.col("record_time"), F.col("reason").isNull()
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
@@ -22,14 +22,23 @@ class StreamRun:
     through all that is there and ends; each query finishes before the next starts. It closes no window before its last
     batch, so that none of its rows is late. Then it closes them all, which is right if no more rows will come. With
     `leave_open` it closes only those that a live run would have, and any later run can go on from it without loss.
+
+    Windows wait for every partition of the topic that they have heard from, and for `partitions` from the start.
     """
 
     def __init__(
-        self, store: Store, *, backlog: bool = False, leave_open: bool = False, trigger_seconds: float = 1.0
+        self,
+        store: Store,
+        *,
+        backlog: bool = False,
+        leave_open: bool = False,
+        partitions: Sequence[int] = (),
+        trigger_seconds: float = 1.0,
     ) -> None:
         self.store = store
         self.backlog = backlog
         self.leave_open = leave_open
+        self.partitions = partitions
         self.queries: dict[str, StreamingQuery] = {}
         live_trigger = {"processingTime": f"{micros(trigger_seconds)} microseconds"}
         self._trigger = {"availableNow": True} if backlog else live_trigger

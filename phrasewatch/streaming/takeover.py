@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phrasewatch.sources.store import Store
+from phrasewatch.sources.folder_tables import SnapshotTable
+from phrasewatch.sources.folders import Folder
+from phrasewatch.sources.store import SNAPSHOT_TABLES, Store
 from phrasewatch.streaming.run import StreamRun
 
 
@@ -22,7 +24,8 @@ class ConsumerGroup:
         self.delivered = store.of_group(name).table("delivered")
         self._query_name = f"group_{name}"
         # Kept with the checkpoint: a restart goes on from that, and a reader without one from the saved offsets.
-        self._starts = Store(store.spark, store.checkpoint_of(self._query_name)).of_job("start").snapshot("offsets")
+        checkpoint = Folder(store.spark, store.checkpoint_of(self._query_name))
+        self._starts = SnapshotTable(checkpoint / "starts", SNAPSHOT_TABLES["offsets"])
 
     def advance(self, offsets: DataFrame) -> None:
         """Save rows of `partition_no` and `next_offset`. No partition is moved back."""

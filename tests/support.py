@@ -107,8 +107,8 @@ class Tables:
         self.folder = str(folder)
         self._duckdb = duckdb.connect()
         self._duckdb.execute("SET TimeZone = 'UTC'; SET enable_progress_bar = false")
-        for name in SCHEMAS:
-            self._duckdb.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for table in Path(folder).glob("*.parquet"):
+            self._duckdb.read_parquet(str(table)).create_view(table.stem)
 
     def query(self, sql: str) -> pa.Table:
         return self._duckdb.sql(sql).to_arrow_table()

@@ -49,8 +49,8 @@ def crash_and_resume(store, monkeypatch):
     return run
 
 
-def live(store):
-    return StreamRun(store, trigger_seconds=0.1)
+def live(store, partitions=()):
+    return StreamRun(store, partitions=partitions, trigger_seconds=0.1)
 
 
 def fixed_patterns(spark, *patterns):
@@ -85,9 +85,9 @@ class TestRecognizer:
         assert rows(store.table("ranked").read(), "pattern", "occurrence") == [("a", 2)]
 
     def test_a_partition_that_runs_ahead_closes_no_window_for_the_others(self, store, inbox):
-        with live(store) as run:
+        with live(store, partitions=[0]) as run:
             recognizer.start_recognizer(run, inbox.stream(), BEST_ONLY)
-            for partition, line in [(0, (1, "a")), (1, (300, "z")), (0, (2, "a")), (0, (65, None))]:
+            for partition, line in [(1, (200, "z")), (0, (1, "a")), (1, (300, "z")), (0, (2, "a")), (0, (65, None))]:
                 inbox.deliver_lines(line, partition=partition)
                 run.catch_up()
 
@@ -317,8 +317,8 @@ class TestMatchConsumers:
 
 class TestMinuteClosings:
     def test_a_minute_closes_once_with_the_last_partition_even_one_that_was_silent(self, store, inbox):
-        with live(store) as run:
-            closings.start_minute_closings(run, inbox.stream(), partitions=[0, 1])
+        with live(store, partitions=[0, 1]) as run:
+            closings.start_minute_closings(run, inbox.stream())
             for partition, times in [(0, (1, 300)), (1, (2, 64.999)), (1, (65, 3)), (0, (4, -10))]:
                 inbox.deliver_lines(*((seconds, None) for seconds in times), partition=partition)
                 run.catch_up()
