@@ -1,4 +1,3 @@
-import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,7 +8,7 @@ from phrasewatch.llm.knn_join import TileSize, top_k_inner_products
 from phrasewatch.llm.queries import nearest_embeddings
 from phrasewatch.llm.queries_sql import NEAREST_EMBEDDINGS
 from tests.llm.support import with_clashing_columns
-from tests.support import assert_same_table, rows
+from tests.support import Tables, assert_same_table, rows
 
 
 def vectors(spark, values):
@@ -31,10 +30,7 @@ def clustered(count: int) -> np.ndarray:
 
 
 def assert_same_as_sql(spark, folder) -> None:
-    connection = duckdb.connect()
-    connection.read_parquet(f"{folder}/embeddings.parquet").create_view("embeddings")
-    stated = connection.sql(NEAREST_EMBEDDINGS).to_arrow_table()
-    assert_same_table(nearest_embeddings(spark, str(folder)).toArrow(), stated)
+    assert_same_table(nearest_embeddings(spark, str(folder)).toArrow(), Tables(folder).query(NEAREST_EMBEDDINGS))
 
 
 def test_the_sample_equals_its_sql(spark, sample_tables):
