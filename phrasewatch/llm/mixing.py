@@ -10,6 +10,7 @@ many as hosts, and the texts only meet that table.
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -26,7 +27,6 @@ from phrasewatch.session import materialize
 Weighing = Callable[[DataFrame], DataFrame]
 
 _DRAW_BITS = 62
-_BLOCKS_PER_SOURCE = 1 << 14
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weighing:
@@ -126,6 +126,8 @@ def _plan_epochs(draws: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source, its `whole_epochs` and the `last_draw` that its fractional epoch takes; null if that takes none."""
     whole_epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     epochs = targets.select("origin", "source_size", "target", whole_epochs.alias("whole_epochs"))
+    # With about as many blocks as a block has rows, neither a block nor the list of a source's blocks gets long.
+    block_count = math.isqrt(draws.count()) + 1
     queued = with_preceding(
         draws,
         "ahead",
@@ -133,7 +135,7 @@ def _plan_epochs(draws: DataFrame, targets: DataFrame) -> DataFrame:
         aggregate=F.sum,
         merge=operator.add,
         position=F.col("draw"),
-        block_size=(1 << _DRAW_BITS) // _BLOCKS_PER_SOURCE,
+        block_size=(1 << _DRAW_BITS) // block_count,
         by=["origin"],
     )
     midpoint = F.coalesce("ahead", F.lit(0)) + F.col("size") / 2
