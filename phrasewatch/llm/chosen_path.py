@@ -6,7 +6,9 @@ and its sets move on to one child per picked slot and the shingle that they hold
 expect to share one child, while less similar ones drift apart. The recursion ends at
 
 - a small bucket, where all samples are compared with each other;
-- a dense bucket, whose sets are so alike that splitting won't part them, and which all become candidates.
+- a dense bucket, whose sets are so alike that splitting won't part them, and which all become candidates;
+- the greatest depth, where the same is done with every bucket that is left. Each further level would call for more
+  runs, without bound.
 
 Runs are repeated until a pair at the threshold has been found with the wanted probability. The runs of one batch share
 their shuffles. A large bucket is only ever counted, sampled and filtered, so it may hold any share of the sets.
@@ -33,13 +35,13 @@ from phrasewatch.operators.ordering import top_per_group
 from phrasewatch.session import materialize
 
 _DENSITY_WITNESSES = 32
-_FIRST_DEPTH_GUESS = 3
+_USUAL_DEPTH = 3
 _SETS_PER_BLOCK = 1 << 16
 _SKETCHES_AT_ONCE = 64
 
 
 class _Level(NamedTuple):
-    """Where the sets stand after one split of all open buckets. The last level has only small buckets."""
+    """Where the sets stand after one split of all open buckets. Without large buckets, the last two are None."""
 
     in_small_buckets: DataFrame
     dense_edges: DataFrame | None = None
@@ -51,35 +53,31 @@ class ChosenPath:
     """A search for pairs with a Jaccard similarity of `threshold` or more.
 
     `recall` is the probability of finding a pair right at the threshold; more similar pairs are safer still. Buckets
-    of up to `small_bucket` sets are compared by brute force.
+    of up to `small_bucket` sets are compared by brute force, and no bucket is split more than `max_depth` times.
     """
 
     threshold: float = 0.8
     recall: float = 0.9999
     small_bucket: int = 1024
+    max_depth: int = 6
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.small_bucket >= 2):
-            raise ValueError("need 0 < threshold <= 1, 0 < recall < 1 and small_bucket >= 2")
+        if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.small_bucket >= 2 and self.max_depth >= 1):
+            raise ValueError("need 0 < threshold <= 1, 0 < recall < 1, small_bucket >= 2 and max_depth >= 1")
 
     def candidate_edges(self, sets: DataFrame) -> DataFrame:
         """For rows of `set_id` and `sample`, edges between `node` and `other` that connect all candidate pairs.
 
         A bucket adds fewer edges than it has sets, however many of them are alike.
         """
-        levels, depths = [], []
-        unsettled, planned_depth = sets, _FIRST_DEPTH_GUESS
-        while True:
-            runs = range(len(depths), len(depths) + self._runs_needed(depths, planned_depth))
-            batch = list(self._recurse(unsettled, runs))
-            levels += batch
-            depths += [len(batch)] * len(runs)
-            if len(batch) <= planned_depth:
-                break
-            # Deeper runs miss more. The sets that ended within the planned depth have had runs enough.
-            unsettled = materialize(batch[planned_depth - 1].to_split.select("set_id", "sample").distinct())
-            planned_depth = len(batch) + _FIRST_DEPTH_GUESS
+        first_runs = self._runs_needed([], min(_USUAL_DEPTH, self.max_depth))
+        levels = list(self._recurse(sets, range(first_runs)))
+        if len(levels) > _USUAL_DEPTH:
+            # Deeper runs miss more. The sets that ended within the usual depth have had runs enough; the others go on.
+            unsettled = materialize(levels[_USUAL_DEPTH - 1].to_split.select("set_id", "sample").distinct())
+            further_runs = self._runs_needed([len(levels)] * first_runs, self.max_depth)
+            levels += self._recurse(unsettled, range(first_runs, first_runs + further_runs))
         small = reduce(DataFrame.union, (level.in_small_buckets for level in levels))
         dense = [level.dense_edges for level in levels if level.dense_edges is not None]
         return reduce(DataFrame.union, dense, self._brute_force(small, sets)).distinct()
@@ -114,7 +112,7 @@ class ChosenPath:
     def _recurse(self, sets: DataFrame, runs: range) -> Iterator[_Level]:
         roots = F.array(*(F.xxhash64(F.lit(self.seed), F.lit(run)) for run in runs))
         members = sets.select("set_id", "sample", F.explode(roots).alias("path"))
-        while True:
+        for depth in range(1, self.max_depth + 1):
             children = members.select("set_id", "sample", F.explode(self._child_paths()).alias("path"))
             large = materialize(children.groupBy("path").count().where(F.col("count") > self.small_bucket))
             if large.isEmpty():
@@ -122,7 +120,9 @@ class ChosenPath:
                 return
             sized = join_lookup(children, large, ["path"], "left", spread_by=["set_id"])
             crowded = materialize(sized.where(F.col("count").isNotNull()).drop("count"))
-            judged = join_lookup(crowded, self._dense_buckets(crowded), ["path"], "left", spread_by=["set_id"])
+            hubs = crowded.groupBy("path").agg(F.min("set_id").alias("hub"))
+            ended = hubs if depth == self.max_depth else self._dense_buckets(crowded)
+            judged = join_lookup(crowded, ended, ["path"], "left", spread_by=["set_id"])
             members = judged.where(F.col("hub").isNull())
             yield _Level(
                 in_small_buckets=sized.where(F.col("count").isNull()).select("path", "set_id"),

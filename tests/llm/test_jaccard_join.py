@@ -59,6 +59,14 @@ def test_hot_groups_are_split_and_tiled_without_losing_a_link(spark, monkeypatch
     assert rows(drop_near_duplicates(docs, search=search), "doc_id") == sorted({(least,) for _, least, _ in expected})
 
 
+def test_buckets_that_are_still_large_at_the_greatest_depth_lose_no_link(spark):
+    texts = [f"{prose(3, 100)} {prose(100 + seed // 2, 50)} {seed}" for seed in range(300)]
+
+    found = near_duplicate_classes(documents(spark, numbered(texts)), search=ChosenPath(small_bucket=8, max_depth=2))
+
+    assert rows(found) == classes_and_links(texts)
+
+
 def test_texts_that_only_share_a_template_reach_no_tile(spark, monkeypatch):
     monkeypatch.setattr(jaccard_tiles, "TEXTS_PER_BLOCK", 8)
     texts = [f"{counting('shared', 84)} {counting(stem, 21)}" for stem in range(100)]
