@@ -6,6 +6,9 @@ of the cuts inside it. A very long line is a passage that merely wasn't wrapped,
 whose fingerprint comes twice are suspects. Only their bytes are compared, and of equal chunks the first in the corpus
 stays.
 
+A passage rarely begins and ends at a boundary, so its outer lines share their chunks with other text. The match of a
+suspect is therefore carried outwards over its flanks, line by line, for as long as an earlier copy has the same lines.
+
 Chunks meet only in aggregations, which every task applies to its own rows first, and all joins are on a document or
 a place in it. A chunk that a third of the corpus shares therefore overloads no task.
 """
@@ -13,12 +16,12 @@ a place in it. A chunk that a third of the corpus shares therefore overloads no
 from __future__ import annotations
 
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh32_intdigest
 
 from phrasewatch.llm.blocks import map_texts
 from phrasewatch.llm.columns import let, packed, seniority, unpacked, whole_text
@@ -26,7 +29,9 @@ from phrasewatch.session import materialize
 
 _MODULUS = (1 << 61) - 1
 _BASE = 0x1F3D5B79A1C3E5F7
-_CHUNKS = "array<struct<span: struct<start: int, end: int, next: int>, fingerprint: bigint>>"
+_FLANKS = "array<struct<forward: boolean, starts: array<int>, digests: array<int>>>"
+_CHUNKS = f"array<struct<span: struct<start: int, end: int, next: int>, fingerprint: bigint, flanks: {_FLANKS}>>"
+_OCCURRENCE = ["document", "span", "fingerprint"]
 
 
 class Span(NamedTuple):
@@ -37,12 +42,29 @@ class Span(NamedTuple):
     next: int
 
 
+class Flank(NamedTuple):
+    """The lines on one side of a chunk that a passage can reach without holding another whole chunk."""
+
+    forward: bool
+    starts: list[int]  # the lines that aren't blank, in ascending order, and then where the flank ends
+    digests: list[int]  # per line, a hash of it and of all lines between it and the chunk
+
+
+class Chunk(NamedTuple):
+    """Some lines of a text. A long line that is a chunk by itself has no flanks."""
+
+    span: Span
+    fingerprint: int
+    flanks: list[Flank]
+
+
 def remove_repeated_chunks(
     docs: DataFrame,
     *,
     window: int = 2,
     reach: int = 1,
     long_line_words: int | None = 50,
+    extend_matches: bool = True,
     count_as: str = "n_removed_lines",
 ) -> DataFrame:
     """Cut repeated chunks out of each `text`, and add the number of lines removed under the name `count_as`.
@@ -50,8 +72,8 @@ def remove_repeated_chunks(
     The rolling hash covers `window` lines, and a boundary is the least value within `reach` lines. A chunk has more
     than `reach` lines that aren't blank, and 2 × `reach` + 1 on average. The first of equal chunks is the one in the
     document with the smallest `doc_id` (null last), and there the earliest. The blank lines after a chunk go with it.
-    A line of up to `long_line_words` words (with None, any line) that is repeated by itself stays, and so do the ends
-    of a passage that share a chunk with other lines.
+    A line of up to `long_line_words` words (with None, any line) that is repeated by itself stays, and so does a
+    passage too short to hold a whole chunk. Without `extend_matches`, the ends of longer passages stay as well.
 
     Every row comes back. Null and empty texts are unchanged, and a text that loses all its lines is empty.
     Rows that agree in id and text are one document and get the same result; different texts under one id are
@@ -63,14 +85,17 @@ def remove_repeated_chunks(
     chunks_of = partial(cut_into_chunks, window=window, reach=reach, long_line_words=long_line_words)
     texts = docs.select(document.alias("document"), text)
     chunks = materialize(texts.select("document", F.inline(map_texts(text, chunks_of, _CHUNKS))))
-    suspects = materialize(_suspects(chunks))
+    anchors = materialize(_suspects(chunks))
+    suspects = anchors.select(_OCCURRENCE)
+    if extend_matches:
+        suspects = suspects.union(materialize(_suspects(_flanking_lines(anchors)).select(_OCCURRENCE)))
 
     # The texts travel apart from the other columns, so that comparing and cutting share one shuffle of them.
     texts = texts.dropDuplicates(["document"])
     rest = packed(docs, document=document).withColumn("row", F.col("row").withField("text", F.lit("")))
-    repeats = suspects.join(_first_occurrences(texts, suspects), ["document", "span"], "left_anti")
-    removed = F.array_distinct(F.flatten(F.transform("spans", lambda span: F.sequence(span.start, span.next - 1))))
-    removals = _spans_per_document(repeats).select("document", removed.alias("removed"))
+    repeats = suspects.join(_first_occurrences(texts, suspects), _OCCURRENCE, "left_anti")
+    removed = F.array_distinct(F.flatten(F.transform("found", lambda span: F.sequence(span.start, span.next - 1))))
+    removals = _per_document(repeats, F.col("span")).select("document", removed.alias("removed"))
     return unpacked(
         texts.join(removals, "document", "left").join(rest, "document"),
         {
@@ -80,8 +105,8 @@ def remove_repeated_chunks(
     )
 
 
-def cut_into_chunks(text: bytes, window: int, reach: int, long_line_words: int | None) -> list[tuple[Span, int]]:
-    """The span and the fingerprint of each chunk of one text."""
+def cut_into_chunks(text: bytes, window: int, reach: int, long_line_words: int | None) -> list[Chunk]:
+    """The chunks that tile one text, and then its long lines."""
     lines = text.split(b"\n")
     filled = [number for number, line in enumerate(lines) if line.strip()]
     values = _rolling_hashes([xxh3_64_intdigest(lines[number]) for number in filled], window)
@@ -90,13 +115,27 @@ def cut_into_chunks(text: bytes, window: int, reach: int, long_line_words: int |
         for at in range(reach, len(filled) - reach - 1)
         if values[at] < min(values[at - reach : at] + values[at + 1 : at + reach + 1])
     ]
-    ranges = list(pairwise([0, *cuts, len(filled)])) if len(filled) > reach else []
+    starts = [*filled, len(lines)]
+
+    def chunk(first: int, last: int, flanks: list[Flank]) -> Chunk:
+        span = Span(starts[first], starts[last - 1] + 1, starts[last])
+        return Chunk(span, _fingerprint(b"\n".join(lines[span.start : span.end])), flanks)
+
+    def flank(first: int, last: int, step: int) -> Flank:
+        outwards = [lines[number] for number in filled[first:last][::step]]
+        return Flank(step > 0, starts[first : last + 1], _chained_hashes(outwards)[::step])
+
+    # A cut this close to the end of a passage depends on the text around it, so a flank goes that far beyond one.
+    slack = window + reach - 1
+    bounds = [0, 0, *cuts, len(filled), len(filled)] if len(filled) > reach else []
+    chunks = [
+        chunk(first, last, [flank(max(before - slack, 0), first, -1), flank(last, after + slack, 1)])
+        for before, first, last, after in zip(bounds, bounds[1:], bounds[2:], bounds[3:])
+    ]
     if long_line_words is not None:
         word_counts = (len(lines[number].split(maxsplit=long_line_words)) for number in filled)
-        ranges += [(at, at + 1) for at, words in enumerate(word_counts) if words > long_line_words]
-    starts = [*filled, len(lines)]
-    spans = [Span(starts[first], starts[last - 1] + 1, starts[last]) for first, last in ranges]
-    return [(span, _fingerprint(b"\n".join(lines[span.start : span.end]))) for span in spans]
+        chunks += [chunk(at, at + 1, []) for at, words in enumerate(word_counts) if words > long_line_words]
+    return chunks
 
 
 def _rolling_hashes(hashes: list[int], window: int) -> list[int]:
@@ -108,42 +147,64 @@ def _rolling_hashes(hashes: list[int], window: int) -> list[int]:
     return values
 
 
+def _chained_hashes(lines: list[bytes]) -> list[int]:
+    return list(accumulate(lines, lambda so_far, line: xxh32_intdigest(line, so_far) >> 1, initial=0))[1:]
+
+
 def _fingerprint(chunk: bytes) -> int:
     return xxh3_64_intdigest(chunk) >> 1
 
 
 def _suspects(chunks: DataFrame) -> DataFrame:
-    """The places of all chunks but those that are alone with their fingerprint."""
-    alone = (
+    """All rows but those that are alone with their fingerprint. `is_first` marks the first place of each."""
+    firsts = (
         chunks.groupBy("fingerprint")
-        .agg(F.count("*").alias("occurrences"), F.min(F.struct("document", "span")).alias("place"))
-        .where(F.col("occurrences") == 1)
-        .select("place.*")
+        .agg((F.count("*") == 1).alias("alone"), F.min(F.struct("document", "span")).alias("place"))
+        .select("place.*", "fingerprint", "alone")
     )
-    return chunks.select("document", "span").join(alone, ["document", "span"], "left_anti")
+    marked = chunks.join(firsts, _OCCURRENCE, "left").withColumn("is_first", F.col("alone").isNotNull())
+    return marked.where(~F.col("alone").eqNullSafe(True)).drop("alone")
+
+
+def _flanking_lines(anchors: DataFrame) -> DataFrame:
+    """The lines beside the suspects, each with a fingerprint of its chunk and of the way there.
+
+    A flank that leads into a repeated chunk is left out, so the inside of a copy adds no rows.
+    """
+    boundary = F.when(F.col("forward"), F.col("span.next")).otherwise(F.col("span.start"))
+    flanks = anchors.select(*_OCCURRENCE, "is_first", F.inline("flanks")).withColumn("boundary", boundary)
+    into_repeats = flanks.where(~F.col("is_first")).select("document", "boundary", (~F.col("forward")).alias("forward"))
+
+    def line(digest: Column, at: Column) -> Column:
+        start, following = F.col("starts")[at], F.col("starts")[at + 1]
+        span = F.struct(start.alias("start"), (start + 1).alias("end"), following.alias("next"))
+        return F.struct(span.alias("span"), F.xxhash64("fingerprint", "forward", digest).alias("fingerprint"))
+
+    outer = flanks.join(into_repeats, ["document", "boundary", "forward"], "left_anti")
+    return outer.select("document", F.inline(F.transform("digests", line)))
 
 
 def _first_occurrences(texts: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The first place of each distinct run of bytes among the suspects."""
+    """The first place of each distinct run of bytes among the suspects with one fingerprint."""
 
     def read(lines: Column) -> Column:
-        def with_content(span: Column) -> Column:
-            content = F.array_join(F.slice(lines, span.start + 1, span.end - span.start), "\n")
-            return F.struct(span.alias("span"), content.alias("content"))
+        def with_content(suspect: Column) -> Column:
+            own_lines = F.slice(lines, suspect.span.start + 1, suspect.span.end - suspect.span.start)
+            return suspect.withField("content", F.array_join(own_lines, "\n"))
 
-        return F.transform("spans", with_content)
+        return F.transform("found", with_content)
 
     return (
-        texts.join(_spans_per_document(suspects), "document")
+        texts.join(_per_document(suspects, F.struct("span", "fingerprint")), "document")
         .select("document", F.inline(let(_lines(F.col("text")), read)))
-        .groupBy("content")
+        .groupBy("fingerprint", "content")
         .agg(F.min(F.struct("document", "span")).alias("place"))
-        .select("place.*")
+        .select("place.*", "fingerprint")
     )
 
 
-def _spans_per_document(places: DataFrame) -> DataFrame:
-    return places.groupBy("document").agg(F.sort_array(F.collect_set("span")).alias("spans"))
+def _per_document(places: DataFrame, value: Column) -> DataFrame:
+    return places.groupBy("document").agg(F.sort_array(F.collect_set(value)).alias("found"))
 
 
 def _without(text: Column, line_numbers: Column) -> Column:

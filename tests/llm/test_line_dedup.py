@@ -1,4 +1,5 @@
 import re
+from itertools import pairwise
 
 import pytest
 
@@ -13,14 +14,23 @@ PASSAGE = prose(1000, 40 * 12)
 SHIFTED = [f"{prose(lead, 12 * lead)}\n{PASSAGE}\n{prose(100 + lead, 36)}" for lead in range(1, 9)]
 
 
-def cleaned_in_order(texts: list[str | None]) -> list[str | None]:
+def cleaned_in_order(texts: list[str | None], extend_matches: bool = True) -> list[str | None]:
     seen, cleaned = set(), []
     for text in texts:
-        lines, gone = (text or "").split("\n"), set()
-        for (start, end, following), _ in cut_into_chunks((text or "").encode(), 2, 1, long_line_words=50):
+        lines, gone, repeats = (text or "").split("\n"), set(), set()
+        chunks = cut_into_chunks((text or "").encode(), 2, 1, long_line_words=50)
+        for number, ((start, end, following), _, _) in enumerate(chunks):
             if tuple(lines[start:end]) in seen:
                 gone.update(range(start, following))
+                repeats.add(number)
             seen.add(tuple(lines[start:end]))
+        for number, (span, _, flanks) in enumerate(chunks if extend_matches else []):
+            for step, flank in zip((-1, 1), flanks):
+                way = (tuple(lines[span.start : span.end]), step)
+                for start, following in [] if number + step in repeats else list(pairwise(flank.starts))[::step]:
+                    if (way := (*way, lines[start])) in seen:
+                        gone.update(range(start, following))
+                    seen.add(way)
         cleaned.append(text and "\n".join(line for number, line in enumerate(lines) if number not in gone))
     return cleaned
 
@@ -39,12 +49,26 @@ def test_a_passage_goes_wherever_it_stands_and_the_lines_around_it_stay(spark):
     assert found[0] == (0, SHIFTED[0], 0)
     for doc_id, text, removed in found[1:]:
         lost = set(SHIFTED[doc_id].split("\n")) - set(text.split("\n"))
-        assert lost <= set(PASSAGE.split("\n")) and len(lost) == removed >= 32
+        assert lost == set(PASSAGE.split("\n")) and removed == 40
+
+
+@pytest.mark.parametrize(("window", "reach", "gap"), [(2, 1, "\n"), (2, 1, "\n\n"), (3, 2, "\n")])
+def test_passages_go_to_their_last_line_and_no_further(spark, window, reach, gap):
+    parts = [(prose(seed, 12 * (seed % 5)), prose(2000 + seed % 50, 360), prose(500 + seed, 48)) for seed in range(150)]
+
+    def joined(*pieces: str) -> str:
+        return "\n".join(filter(None, pieces)).replace("\n", gap)
+
+    docs = documents(spark, numbered(joined(*pieces) for pieces in parts))
+    found = [text for _, text in rows(remove_repeated_chunks(docs, window=window, reach=reach), "doc_id", "text")]
+
+    assert found[:50] == [joined(*pieces) for pieces in parts[:50]]
+    assert found[50:] == [joined(head, tail) for head, _, tail in parts[50:]]
 
 
 @pytest.mark.parametrize(("window", "reach"), [(1, 1), (2, 1), (3, 2)])
 def test_chunks_tile_the_text_and_have_several_lines(window, reach):
-    spans = [span for span, _ in cut_into_chunks(PASSAGE.encode(), window, reach, None)]
+    spans = [chunk.span for chunk in cut_into_chunks(PASSAGE.encode(), window, reach, None)]
 
     assert [start for start, _, _ in spans] + [40] == [0] + [following for _, _, following in spans]
     assert len(spans) > 3 and all(end - start > reach for start, end, _ in spans)
@@ -53,6 +77,20 @@ def test_chunks_tile_the_text_and_have_several_lines(window, reach):
 def test_equal_fingerprints_remove_nothing_unless_the_bytes_agree(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_fingerprint", lambda chunk: 7)
 
+    found = rows(remove_repeated_chunks(documents(spark, numbered(SHIFTED)), extend_matches=False), "doc_id", "text")
+
+    assert found == list(enumerate(cleaned_in_order(SHIFTED, extend_matches=False)))
+
+
+def test_equal_digests_extend_no_match_unless_the_bytes_agree(spark, monkeypatch):
+    def colliding(text, **settings):
+        return [
+            (tuple(span), fingerprint, [(forward, starts, [7] * len(digests)) for forward, starts, digests in flanks])
+            for span, fingerprint, flanks in cut_into_chunks(text, **settings)
+        ]
+
+    monkeypatch.setattr(line_dedup, "cut_into_chunks", colliding)
+
     found = rows(remove_repeated_chunks(documents(spark, numbered(SHIFTED))), "doc_id", "text")
 
     assert found == list(enumerate(cleaned_in_order(SHIFTED)))
