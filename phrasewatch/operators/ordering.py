@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,12 +96,17 @@ def even_blocks(rows: DataFrame, sort_key: Column) -> Column:
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block_count = min(tasks * _BLOCKS_PER_TASK, _MAX_BLOCKS)
     drawn = rows.select(sort_key.alias("key")).orderBy(F.xxhash64("key")).limit(block_count).collect()
+    return range_no(sort_key, [row.key for row in drawn], "array<bigint>")
+
+
+def range_no(key: Column, starts: Collection, key_type: str = "bigint") -> Column:
+    """How many of `starts` are at most `key`, found by binary search."""
     # Handed over as one string, which is far quicker than one literal per number.
-    starts = F.from_json(F.lit(json.dumps(sorted(row.key for row in drawn))), "array<array<bigint>>")
-    halving_strides = F.lit([1 << bit for bit in reversed(range(block_count.bit_length()))])
+    ascending = F.from_json(F.lit(json.dumps(sorted(starts))), f"array<{key_type}>")
+    halving_strides = F.lit([1 << bit for bit in reversed(range(max(len(starts), 1).bit_length()))])
 
     def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(starts, passed + stride - 1) <= sort_key, passed + stride).otherwise(passed)
+        return F.when(F.get(ascending, passed + stride - 1) <= key, passed + stride).otherwise(passed)
 
     return F.aggregate(halving_strides, F.lit(0), advance)
 

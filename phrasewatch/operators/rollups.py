@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from phrasewatch.functions.ids import rising_id
 from phrasewatch.functions.times import MINUTE, SECOND, add_seconds, floor_time
 from phrasewatch.operators.joins import with_audience
+from phrasewatch.operators.ordering import range_no
 from phrasewatch.settings import VIEWER_HORIZON_SECONDS
 
+# The cursors and horizons of up to this many polls travel with the tasks: 4 MB.
+MAX_LISTED_POLLS = 1 << 18
+
 
 def countable(rows: DataFrame) -> DataFrame:
     """The stored matches or rollups that have both a pattern and an occurrence."""
@@ -117,7 +121,8 @@ def delta_totals(matches: DataFrame, polls: DataFrame, horizon_seconds: int = VI
     """For each poll and pattern, the matches after the viewer's `last_id` and within the horizon of `polled_at`.
 
     `next_cursor` is the greatest id that the viewer has now seen. The oldest cursor and horizon are pushed down to
-    the scan, and matches are summed up before they are handed to the viewers that want them.
+    the scan. Matches that no cursor or horizon tells apart are summed up first, and only those sums meet the viewers.
+    With over `MAX_LISTED_POLLS` polls the matches meet them singly, with the same result.
     """
     viewers = polls.select(
         "viewer_id",
@@ -130,6 +135,8 @@ def delta_totals(matches: DataFrame, polls: DataFrame, horizon_seconds: int = VI
         return (F.col("match_id") > match_id) & (F.col("match_time") > time)
 
     recent = countable(matches).where(is_after(F.lit(least_id), F.timestamp_micros(F.lit(earliest).cast("long"))))
+    if count <= MAX_LISTED_POLLS:
+        recent = _sum_between_cursors(recent, viewers)
     totals = [F.sum("occurrence").alias("occurrence"), F.max("max_id").alias("max_id")]
     return (
         with_audience(recent, viewers, count, lambda viewer: is_after(viewer["after_id"], viewer["after_time"]))
@@ -155,6 +162,18 @@ def retention_account(archived: DataFrame, kept: DataFrame) -> DataFrame:
     return rows.groupBy(F.coalesce("pattern", F.lit("")).alias("pattern")).agg(*figures)
 
 
+def _sum_between_cursors(matches: DataFrame, viewers: DataFrame) -> DataFrame:
+    """One match in place of all those of a pattern that lie between the same two cursors and the same two horizons."""
+    ids, times = viewers.agg(F.collect_set("after_id"), F.collect_set(F.unix_micros("after_time"))).first()
+    cursors_passed = range_no(F.col("match_id") - 1, ids).alias("cursors_passed")
+    horizons_passed = range_no(F.unix_micros("match_time") - 1, times).alias("horizons_passed")
+    return matches.groupBy("pattern", cursors_passed, horizons_passed).agg(
+        F.sum("occurrence").alias("occurrence"),
+        F.max("match_id").alias("match_id"),
+        F.max("match_time").alias("match_time"),
+    )
+
+
 def _side_by_side(matches: DataFrame, rollups: DataFrame, seconds: int, name: str) -> DataFrame:
     """Both tables' sums per period and pattern, null where a table has no rows: an outer join in one shuffle."""
     raw = countable(matches).withColumnsRenamed({"match_time": "time", "occurrence": "raw"})

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from phrasewatch.operators import correlations, joins, messages, ordering
-from phrasewatch.operators.rollups import delta_totals
+from phrasewatch.operators.rollups import MAX_LISTED_POLLS, delta_totals
 from phrasewatch.session import session_settings
 from tests.support import at, frame, rows
 
@@ -87,6 +87,24 @@ def test_a_lookup_too_large_to_broadcast_is_joined_with_salt(spark, series, seri
     assert rows(joined) == [(*row, 1 if row[0] == "hot" else None) for row in sorted(series)]
 
 
+@pytest.mark.parametrize("listed_polls", [MAX_LISTED_POLLS, 0])
+def test_matches_on_and_beside_cursors_and_horizons_reach_the_right_viewers(spark, monkeypatch, listed_polls):
+    monkeypatch.setattr("phrasewatch.operators.rollups.MAX_LISTED_POLLS", listed_polls)
+    matches = [(number, at(number * 7 % 23), "pq"[number % 2], 1) for number in range(200)]
+    polls = [(number, number * 37 % 210 or None, at(300 + number * 5 % 24)) for number in range(30)]
+
+    expected = []
+    for viewer_id, last_id, _ in polls:
+        unseen = [match for match in matches if match[0] > (last_id or -1) and match[1] > at(viewer_id * 5 % 24)]
+        for pattern in "pq":
+            if ids := [match[0] for match in unseen if match[2] == pattern]:
+                expected.append((viewer_id, pattern, len(ids), ids[-1], unseen[-1][0]))
+
+    stored = frame(spark, "pattern_matches", matches)
+    assert rows(delta_totals(stored, frame(spark, "viewer_cursors", polls))) == expected
+    assert rows(delta_totals(stored, frame(spark, "viewer_cursors", []))) == []
+
+
 def test_viewers_on_different_pages_get_their_own_totals(spark, monkeypatch):
     monkeypatch.setattr(joins, "SUBSCRIBERS_PER_PAGE", 2)
     matches = frame(spark, "pattern_matches", [(number, at(number), "p", 1) for number in range(1, 10)])
