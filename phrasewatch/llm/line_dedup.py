@@ -2,12 +2,12 @@
 
 A rolling hash over the hashes of the last few lines gives every line a value, and a chunk ends where that value is
 lower than those around it. Boundaries thus depend on nearby lines alone: text put in front of a passage shifts none
-of the cuts inside it. A very long line is a passage that merely wasn't wrapped, and is also a chunk by itself. Chunks
-whose fingerprint comes twice are suspects. Only their bytes are compared, and of equal chunks the first in the corpus
-stays.
+of the cuts inside it. Chunks whose fingerprint comes twice are suspects. Only their bytes are compared, and of equal
+chunks the first in the corpus stays.
 
 A passage rarely begins and ends at a boundary, so its outer lines share their chunks with other text. The match of a
 suspect is therefore carried outwards over its flanks, line by line, for as long as an earlier copy has the same lines.
+A few long lines can make a passage that holds no chunk at all; outside repeated chunks, such runs are compared too.
 
 Chunks meet only in aggregations, which every task applies to its own rows first, and all joins are on a document or
 a place in it. A chunk that a third of the corpus shares therefore overloads no task.
@@ -15,6 +15,8 @@ a place in it. A chunk that a third of the corpus shares therefore overloads no
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate, pairwise
 from typing import NamedTuple
@@ -30,7 +32,8 @@ from phrasewatch.session import materialize
 _MODULUS = (1 << 61) - 1
 _BASE = 0x1F3D5B79A1C3E5F7
 _FLANKS = "array<struct<forward: boolean, starts: array<int>, digests: array<int>>>"
-_CHUNKS = f"array<struct<span: struct<start: int, end: int, next: int>, fingerprint: bigint, flanks: {_FLANKS}>>"
+_SPAN = "struct<start: int, end: int, next: int>"
+_CHUNKS = f"array<struct<span: {_SPAN}, fingerprint: bigint, flanks: {_FLANKS}, touches: int>>"
 _OCCURRENCE = ["document", "span", "fingerprint"]
 
 
@@ -51,11 +54,12 @@ class Flank(NamedTuple):
 
 
 class Chunk(NamedTuple):
-    """Some lines of a text. A long line that is a chunk by itself has no flanks."""
+    """The lines between two boundaries, or else a passage, which is listed for each such chunk that it overlaps."""
 
     span: Span
     fingerprint: int
     flanks: list[Flank]
+    touches: int | None  # for a passage, the first line of the chunk that it is listed for
 
 
 def remove_repeated_chunks(
@@ -63,7 +67,7 @@ def remove_repeated_chunks(
     *,
     window: int = 2,
     reach: int = 1,
-    long_line_words: int | None = 50,
+    passage_words: int | None = 50,
     extend_matches: bool = True,
     count_as: str = "n_removed_lines",
 ) -> DataFrame:
@@ -72,23 +76,24 @@ def remove_repeated_chunks(
     The rolling hash covers `window` lines, and a boundary is the least value within `reach` lines. A chunk has more
     than `reach` lines that aren't blank, and 2 × `reach` + 1 on average. The first of equal chunks is the one in the
     document with the smallest `doc_id` (null last), and there the earliest. The blank lines after a chunk go with it.
-    A line of up to `long_line_words` words (with None, any line) that is repeated by itself stays, and so does a
-    passage too short to hold a whole chunk. Without `extend_matches`, the ends of longer passages stay as well.
+    With `extend_matches`, so do the lines beside it that an earlier copy has too. Unless `passage_words` is None, every
+    shortest run of whole lines with more words than that counts as a chunk. Other repeated lines stay.
 
     Every row comes back. Null and empty texts are unchanged, and a text that loses all its lines is empty.
     Rows that agree in id and text are one document and get the same result; different texts under one id are
     ordered by their hash. Other columns are passed on, but for one of the new name. An empty table stays empty.
     """
-    if window < 1 or reach < 1:
-        raise ValueError("window and reach must be at least 1")
+    if window < 1 or reach < 1 or (passage_words or 0) < 0:
+        raise ValueError("window and reach must be at least 1, and passage_words must not be negative")
     document, text = seniority(F.col("doc_id"), F.xxhash64("text")), F.col("text").cast("string")
-    chunks_of = partial(cut_into_chunks, window=window, reach=reach, long_line_words=long_line_words)
+    chunks_of = partial(cut_into_chunks, window=window, reach=reach, passage_words=passage_words)
     texts = docs.select(document.alias("document"), text)
     chunks = materialize(texts.select("document", F.inline(map_texts(text, chunks_of, _CHUNKS))))
-    anchors = materialize(_suspects(chunks))
-    suspects = anchors.select(_OCCURRENCE)
+    anchors = materialize(_suspects(chunks.where(F.col("touches").isNull()).drop("touches")))
+    leftovers = _uncovered_passages(chunks, anchors)
     if extend_matches:
-        suspects = suspects.union(materialize(_suspects(_flanking_lines(anchors)).select(_OCCURRENCE)))
+        leftovers = leftovers.union(_flanking_lines(anchors))
+    suspects = anchors.select(_OCCURRENCE).union(materialize(_suspects(leftovers).select(_OCCURRENCE)))
 
     # The texts travel apart from the other columns, so that comparing and cutting share one shuffle of them.
     texts = texts.dropDuplicates(["document"])
@@ -105,8 +110,8 @@ def remove_repeated_chunks(
     )
 
 
-def cut_into_chunks(text: bytes, window: int, reach: int, long_line_words: int | None) -> list[Chunk]:
-    """The chunks that tile one text, and then its long lines."""
+def cut_into_chunks(text: bytes, window: int, reach: int, passage_words: int | None) -> list[Chunk]:
+    """The chunks that tile one text, and then its passages."""
     lines = text.split(b"\n")
     filled = [number for number, line in enumerate(lines) if line.strip()]
     values = _rolling_hashes([xxh3_64_intdigest(lines[number]) for number in filled], window)
@@ -117,9 +122,9 @@ def cut_into_chunks(text: bytes, window: int, reach: int, long_line_words: int |
     ]
     starts = [*filled, len(lines)]
 
-    def chunk(first: int, last: int, flanks: list[Flank]) -> Chunk:
+    def chunk(first: int, last: int, flanks: list[Flank], touches: int | None = None) -> Chunk:
         span = Span(starts[first], starts[last - 1] + 1, starts[last])
-        return Chunk(span, _fingerprint(b"\n".join(lines[span.start : span.end])), flanks)
+        return Chunk(span, _fingerprint(b"\n".join(lines[span.start : span.end])), flanks, touches)
 
     def flank(first: int, last: int, step: int) -> Flank:
         outwards = [lines[number] for number in filled[first:last][::step]]
@@ -132,12 +137,24 @@ def cut_into_chunks(text: bytes, window: int, reach: int, long_line_words: int |
         chunk(first, last, [flank(max(before - slack, 0), first, -1), flank(last, after + slack, 1)])
         for before, first, last, after in zip(bounds, bounds[1:], bounds[2:], bounds[3:])
     ]
-    if long_line_words is not None:
-        word_counts = (len(lines[number].split(maxsplit=long_line_words)) for number in filled)
-        chunks += [chunk(at, at + 1, []) for at, words in enumerate(word_counts) if words > long_line_words]
+    if passage_words is not None:
+        word_counts = [len(lines[number].split(maxsplit=passage_words)) for number in filled]
+        chunk_starts = [starts[at] for at in (0, *cuts)]
+        for first, last in _shortest_runs(word_counts, passage_words):
+            touched = chunk_starts[bisect_right(cuts, first) : bisect_left(cuts, last) + 1]
+            chunks += [chunk(first, last, [], start) for start in touched]
     return chunks
 
 
+def _shortest_runs(sizes: list[int], limit: int) -> Iterator[tuple[int, int]]:
+    """The ranges whose sizes add up to more than `limit`, but not without their first or their last."""
+    totals = [0, *accumulate(sizes)]
+    for first in range(len(sizes)):
+        last = bisect_right(totals, totals[first] + limit)
+        if last <= len(sizes) and totals[last] - totals[first + 1] <= limit:
+            yield first, last
+
+
 def _rolling_hashes(hashes: list[int], window: int) -> list[int]:
     oldest_weight = pow(_BASE, window, _MODULUS)
     values, value = [], 0
@@ -156,16 +173,24 @@ def _fingerprint(chunk: bytes) -> int:
 
 
 def _suspects(chunks: DataFrame) -> DataFrame:
-    """All rows but those that are alone with their fingerprint. `is_first` marks the first place of each."""
+    """The rows whose fingerprint stands in more than one place. `is_first` marks the first place of each."""
+    place = F.struct("document", "span")
     firsts = (
         chunks.groupBy("fingerprint")
-        .agg((F.count("*") == 1).alias("alone"), F.min(F.struct("document", "span")).alias("place"))
+        .agg((F.min(F.xxhash64(place)) == F.max(F.xxhash64(place))).alias("alone"), F.min(place).alias("place"))
         .select("place.*", "fingerprint", "alone")
     )
     marked = chunks.join(firsts, _OCCURRENCE, "left").withColumn("is_first", F.col("alone").isNotNull())
     return marked.where(~F.col("alone").eqNullSafe(True)).drop("alone")
 
 
+def _uncovered_passages(chunks: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The passages that don't lie wholly in repeated chunks, so that the inside of a copy is compared only once."""
+    repeats = anchors.where(~F.col("is_first")).select("document", F.col("span.start").alias("touches"))
+    passages = chunks.where(F.col("touches").isNotNull())
+    return passages.join(repeats, ["document", "touches"], "left_anti").select(_OCCURRENCE)
+
+
 def _flanking_lines(anchors: DataFrame) -> DataFrame:
     """The lines beside the suspects, each with a fingerprint of its chunk and of the way there.
 

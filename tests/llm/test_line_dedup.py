@@ -14,17 +14,20 @@ PASSAGE = prose(1000, 40 * 12)
 SHIFTED = [f"{prose(lead, 12 * lead)}\n{PASSAGE}\n{prose(100 + lead, 36)}" for lead in range(1, 9)]
 
 
-def cleaned_in_order(texts: list[str | None], extend_matches: bool = True) -> list[str | None]:
-    seen, cleaned = set(), []
-    for text in texts:
-        lines, gone, repeats = (text or "").split("\n"), set(), set()
-        chunks = cut_into_chunks((text or "").encode(), 2, 1, long_line_words=50)
-        for number, ((start, end, following), _, _) in enumerate(chunks):
-            if tuple(lines[start:end]) in seen:
+def cleaned_in_order(texts: list, extend_matches: bool = True, passage_words: int | None = 50) -> list[str | None]:
+    first_places, seen, cleaned = {}, set(), []
+    for place, text in enumerate(texts):
+        lines, gone, repeats, repeat_starts = (text or "").split("\n"), set(), set(), set()
+        chunks = cut_into_chunks((text or "").encode(), 2, 1, passage_words)
+        for number, ((start, end, following), _, _, touches) in enumerate(chunks):
+            if touches in repeat_starts:
+                continue
+            if first_places.setdefault((touches is None, *lines[start:end]), (place, start)) != (place, start):
                 gone.update(range(start, following))
-                repeats.add(number)
-            seen.add(tuple(lines[start:end]))
-        for number, (span, _, flanks) in enumerate(chunks if extend_matches else []):
+                if touches is None:
+                    repeats.add(number)
+                    repeat_starts.add(start)
+        for number, (span, _, flanks, _) in enumerate(chunks if extend_matches else []):
             for step, flank in zip((-1, 1), flanks):
                 way = (tuple(lines[span.start : span.end]), step)
                 for start, following in [] if number + step in repeats else list(pairwise(flank.starts))[::step]:
@@ -60,12 +63,23 @@ def test_passages_go_to_their_last_line_and_no_further(spark, window, reach, gap
         return "\n".join(filter(None, pieces)).replace("\n", gap)
 
     docs = documents(spark, numbered(joined(*pieces) for pieces in parts))
-    found = [text for _, text in rows(remove_repeated_chunks(docs, window=window, reach=reach), "doc_id", "text")]
+    cleaned = remove_repeated_chunks(docs, window=window, reach=reach, passage_words=None)
+    found = [text for _, text in rows(cleaned, "doc_id", "text")]
 
     assert found[:50] == [joined(*pieces) for pieces in parts[:50]]
     assert found[50:] == [joined(head, tail) for head, _, tail in parts[50:]]
 
 
+def test_a_passage_of_over_fifty_words_goes_however_it_is_wrapped(spark):
+    widths = [1, 5, 12, 17, 26, 50, 51]
+    parts = [(prose(n, 24), prose(3000 + n % 7, 51, widths[n % 7]), prose(500 + n, 36)) for n in range(70)]
+    texts = ["\n".join(pieces) for pieces in parts]
+
+    found = [text for _, text in rows(remove_repeated_chunks(documents(spark, numbered(texts))), "doc_id", "text")]
+
+    assert found == texts[:7] + [f"{head}\n{tail}" for head, _, tail in parts[7:]]
+
+
 @pytest.mark.parametrize(("window", "reach"), [(1, 1), (2, 1), (3, 2)])
 def test_chunks_tile_the_text_and_have_several_lines(window, reach):
     spans = [chunk.span for chunk in cut_into_chunks(PASSAGE.encode(), window, reach, None)]
@@ -77,17 +91,19 @@ def test_chunks_tile_the_text_and_have_several_lines(window, reach):
 def test_equal_fingerprints_remove_nothing_unless_the_bytes_agree(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_fingerprint", lambda chunk: 7)
 
-    found = rows(remove_repeated_chunks(documents(spark, numbered(SHIFTED)), extend_matches=False), "doc_id", "text")
+    chunks_only = {"extend_matches": False, "passage_words": None}
+    found = rows(remove_repeated_chunks(documents(spark, numbered(SHIFTED)), **chunks_only), "doc_id", "text")
 
-    assert found == list(enumerate(cleaned_in_order(SHIFTED, extend_matches=False)))
+    assert found == list(enumerate(cleaned_in_order(SHIFTED, **chunks_only)))
 
 
-def test_equal_digests_extend_no_match_unless_the_bytes_agree(spark, monkeypatch):
+def test_flanks_and_passages_with_equal_hashes_stay_unless_the_bytes_agree(spark, monkeypatch):
     def colliding(text, **settings):
-        return [
-            (tuple(span), fingerprint, [(forward, starts, [7] * len(digests)) for forward, starts, digests in flanks])
-            for span, fingerprint, flanks in cut_into_chunks(text, **settings)
-        ]
+        chunks = []
+        for span, fingerprint, flanks, touches in cut_into_chunks(text, **settings):
+            alike = [(forward, starts, [7] * len(digests)) for forward, starts, digests in flanks]
+            chunks.append((span, fingerprint if touches is None else 7, alike, touches))
+        return chunks
 
     monkeypatch.setattr(line_dedup, "cut_into_chunks", colliding)
 
@@ -112,7 +128,7 @@ def test_a_line_of_over_fifty_words_goes_even_between_other_lines(spark, limit,
     long, short = prose(1, 51, per_line=99), prose(2, 50, per_line=99)
     texts = [f"{long}\nfirst\n{short}", f"{short}\nsecond\n{long}", f"{long}\nfirst\n{short}"]
 
-    found = remove_repeated_chunks(documents(spark, numbered(texts)), long_line_words=limit)
+    found = remove_repeated_chunks(documents(spark, numbered(texts)), passage_words=limit)
 
     assert rows(found, "doc_id", "n_removed_lines") == list(enumerate(removed))
 
