@@ -32,7 +32,7 @@ from phrasewatch.llm.blocks import map_blocks
 from phrasewatch.llm.shingles import BYTES_PER_SLOT, SAMPLE_SIZE, least_connected
 from phrasewatch.operators.joins import join_lookup
 from phrasewatch.operators.ordering import top_per_group
-from phrasewatch.session import materialize
+from phrasewatch.session import materialize, materialize_measured
 
 _DENSITY_WITNESSES = 32
 _USUAL_DEPTH = 3
@@ -119,7 +119,7 @@ class ChosenPath:
                 yield _Level(children.select("path", "set_id"))
                 return
             sized = join_lookup(children, large, ["path"], "left", spread_by=["set_id"])
-            crowded = materialize(sized.where(F.col("count").isNotNull()).drop("count"))
+            crowded = materialize_measured(sized.where(F.col("count").isNotNull()).drop("count"))
             hubs = crowded.groupBy("path").agg(F.min("set_id").alias("hub"))
             ended = hubs if depth == self.max_depth else self._dense_buckets(crowded)
             judged = join_lookup(crowded, ended, ["path"], "left", spread_by=["set_id"])

@@ -128,7 +128,7 @@ def _candidates(docs: DataFrame, sets: DataFrame, width: int, search: ChosenPath
     """
     roots = connected_components(search.candidate_edges(sets.select("set_id", "sample")))
     members = roots.union(roots.select("root").distinct().select("root", "root")).toDF("set_id", "cluster")
-    members = materialize(members.join(sets.select("set_id", "document", "copies", "size"), "set_id"))
+    members = materialize(members.hint("merge").join(sets.select("set_id", "document", "copies", "size"), "set_id"))
     comparison = Comparison(_texts(docs), width, search.threshold)
     if (large := _in_large_clusters(members)) is None:
         return _Candidates(members, comparison, None)

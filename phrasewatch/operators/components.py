@@ -12,17 +12,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phrasewatch.session import materialize
+from phrasewatch.session import materialize_measured
 
 _SALTS = 1 << 12
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between `node` and `other`: every node but the least of its component, with that least as `root`."""
-    forest = materialize(_contract_within_tasks(edges.select("node", "other").hint("rebalance")))
+    forest = materialize_measured(_contract_within_tasks(edges.select("node", "other").hint("rebalance")))
     while not _is_stars(forest):
-        forest = materialize(_small_star(_large_star(forest)))
-    return forest
+        forest = materialize_measured(_small_star(_large_star(forest)))
+    # A forest compresses so well that a large one could pass for small enough to broadcast.
+    return forest.hint("merge")
 
 
 def _contract_within_tasks(edges: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def _large_star(forest: DataFrame) -> DataFrame:
         .where(F.col("least").isNotNull())
         .withColumn("salt", F.explode("salt"))
     )
-    moved = salted.join(above, ["root", "salt"], "left")
+    moved = salted.join(above.hint("merge"), ["root", "salt"], "left")
     return moved.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
@@ -77,4 +78,4 @@ def _small_star(forest: DataFrame) -> DataFrame:
     """Hand every node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root")).alias("node")
     least_roots = forest.groupBy("node").agg(F.min("root").alias("least"))
-    return forest.join(least_roots, "node").select(moved, F.col("least").alias("root")).distinct()
+    return forest.join(least_roots.hint("merge"), "node").select(moved, F.col("least").alias("root")).distinct()

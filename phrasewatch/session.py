@@ -76,6 +76,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measured(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet files, whose size Spark takes as they are. Loops of joins need this.
+
+    A checkpoint inherits the size estimate of its plan, and a join multiplies those of its sides. In a loop the digits
+    of that number multiply with every pass, until planning takes all time and memory.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the actions inside the block."""

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from tests.llm.support import (
     texts_in,
     with_clashing_columns,
 )
-from tests.support import rows
+from tests.support import estimated_bytes, rows
 
 
 def counting(stem: object, words: int) -> str:
@@ -67,6 +68,16 @@ def test_buckets_that_are_still_large_at_the_greatest_depth_lose_no_link(spark):
     assert rows(found) == classes_and_links(texts)
 
 
+def test_the_size_estimate_of_the_candidates_does_not_grow_with_the_depth(spark):
+    texts = [f"{prose(3, 100)} {prose(100 + seed, 50)}" for seed in range(100)]
+    samples = [sample_shingles(shingle_hashes(text.encode(), 5)) for text in texts]
+    sets = spark.createDataFrame(pa.table({"set_id": range(100), "sample": samples}))
+
+    edges = ChosenPath(small_bucket=8, max_depth=3).candidate_edges(sets)
+
+    assert estimated_bytes(edges) < 1e40
+
+
 def test_texts_that_only_share_a_template_reach_no_tile(spark, monkeypatch):
     monkeypatch.setattr(jaccard_tiles, "TEXTS_PER_BLOCK", 8)
     texts = [f"{counting('shared', 84)} {counting(stem, 21)}" for stem in range(100)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import json
+import re
 import time
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import redirect_stdout
@@ -78,6 +79,14 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def estimated_bytes(result: DataFrame) -> float:
+    """The size that Spark's planner assumes for a result."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("cost")
+    number, unit = re.search(r"sizeInBytes=(\S+) (\w)", printed.getvalue()).groups()
+    return float(number) * 1024 ** "BKMGTPE".index(unit)
+
+
 class Inbox:
     """A folder that is read as a stream of one input table; each delivery lands in it as one file."""
 

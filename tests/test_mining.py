@@ -9,7 +9,7 @@ from phrasewatch.operators import growth, mining, segments
 from phrasewatch.operators.components import connected_components
 from phrasewatch.session import session_settings
 from tests import brute_force
-from tests.support import at, frame, rows
+from tests.support import at, estimated_bytes, frame, rows
 
 
 def lines_of(spark, logs):
@@ -141,3 +141,13 @@ def test_components_are_found_across_tasks(spark):
         roots = dict(rows(connected_components(frame(spark, "node bigint, other bigint", edges))))
 
     assert roots == {**dict.fromkeys(range(101, 300), 100), **dict.fromkeys([50, *range(11, 40)], 10)}
+
+
+def test_the_size_estimate_of_components_does_not_grow_with_their_passes(spark):
+    chain = spark.range(12).select(F.col("id").alias("node"), (F.col("id") + 1).alias("other"))
+
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        roots = connected_components(chain)
+
+    assert rows(roots) == [(node, 0) for node in range(1, 13)]
+    assert estimated_bytes(roots) < 1e6
