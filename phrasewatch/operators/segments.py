@@ -67,6 +67,11 @@ def split_at_rare_words(
     return _split_by_join(keyed, list(by), entries, keep_next_word)
 
 
+def whole_lines(lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rows that `split_at_rare_words` would give if no word were rare."""
+    return lines.where(F.col("log") != "").select(*by, _copies(lines), F.array("log").alias("segments"))
+
+
 def count_segments(
     lines: DataFrame, by: Sequence[str], vocabulary: DataFrame, *, keep_next_word: bool = False
 ) -> DataFrame:

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasewatch.functions.text import strip
 from phrasewatch.operators import mining
 from phrasewatch.operators.joins import with_audience
-from phrasewatch.settings import MIN_OCCURRENCE, NUMBER_SETTINGS, RECOGNIZER_SETTINGS, TOP_K, WHOLE_NUMBER
+from phrasewatch.operators.segments import whole_lines
+from phrasewatch.operators.suffixes import Patterns, scan_patterns, summed
+from phrasewatch.settings import MAX_WORDS, MIN_OCCURRENCE, NUMBER_SETTINGS, RECOGNIZER_SETTINGS, TOP_K, WHOLE_NUMBER
 
 SWEPT_THRESHOLDS = (30, 100, 300, 1000, 3000)
 
@@ -18,20 +22,39 @@ SWEPT_THRESHOLDS = (30, 100, 300, 1000, 3000)
 def length_profile(lines: DataFrame, min_occurrence: int = MIN_OCCURRENCE) -> DataFrame:
     """Per `window_end` and pattern length: all positions, the distinct and the frequent patterns, the top count.
 
-    Distinct patterns can't be counted from the frequent words alone, so no vocabulary is made. The lines are read
-    once, and each distinct one is expanded once, weighted by its copies.
+    Distinct patterns can't be counted from the frequent words alone, so no vocabulary is made. Whole lines are scanned
+    instead, and patterns whose count is final leave their task only as a tally of how many have each count.
     """
-    occurrence = F.col("occurrence")
-    distinct_lines = lines.groupBy("window_end", F.trim("log").alias("log")).agg(F.count("*").alias("copies"))
+    by = list(mining.PER_WINDOW)
+
+    def tally(patterns: Patterns) -> pa.Table:
+        final, still_open = np.flatnonzero(~patterns.is_open), np.flatnonzero(patterns.is_open)
+        counts = pa.table(
+            {
+                "window_end": patterns.block["window_end"].take(patterns.first_row[final]),
+                "words": np.full(len(final), patterns.words, np.int32),
+                "occurrence": patterns.occurrence[final],
+                "alike": np.ones(len(final), np.int64),
+            }
+        )
+        return pa.concat_tables([summed(counts, "alike"), patterns.listed(still_open, by)], promote_options="default")
+
+    word_total = lines.agg(F.sum(F.array_size(F.split("log", " ")))).first()[0] or 0
+    whole = whole_lines(lines.select(*by, "log"), by)
+    occurrence, alike = F.col("occurrence"), F.col("alike")
     return (
-        mining.candidate_patterns(distinct_lines)
-        .groupBy("window_end", "words", "pattern")
-        .agg(F.sum("copies").alias("occurrence"))
-        .groupBy("window_end", "words")
+        scan_patterns(whole, word_total, MAX_WORDS, tally, by=by, further=["alike"])
+        .withColumn("final", F.when(F.col("pattern").isNull(), occurrence))
+        .groupBy(*by, "words", "pattern", "final")
+        .agg(
+            F.coalesce("final", F.sum(occurrence)).alias("occurrence"),
+            F.coalesce(F.sum(alike), F.lit(1)).alias("alike"),
+        )
+        .groupBy(*by, "words")
         .agg(
-            F.sum(occurrence).alias("positions"),
-            F.count("*").alias("distinct_patterns"),
-            F.count_if(occurrence >= min_occurrence).alias("frequent_patterns"),
+            F.sum(occurrence * alike).alias("positions"),
+            F.sum(alike).alias("distinct_patterns"),
+            F.sum(F.when(occurrence >= min_occurrence, alike).otherwise(0)).alias("frequent_patterns"),
             F.max(occurrence).alias("top_occurrence"),
         )
     )
