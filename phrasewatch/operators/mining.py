@@ -8,7 +8,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +20,8 @@ from phrasewatch.functions.text import join_run, spaced_words, words_of
 from phrasewatch.functions.times import add_seconds, window_end
 from phrasewatch.operators.joins import join_lookup
 from phrasewatch.operators.ordering import top_per_group
-from phrasewatch.operators.segments import count_segments, frequent_words, split_at_rare_words
+from phrasewatch.operators.segments import count_segments, frequent_words, split_at_rare_words, total_occurrence
+from phrasewatch.operators.suffixes import Patterns, scan_patterns, summed
 from phrasewatch.session import materialize
 from phrasewatch.settings import MAX_WORDS, MIN_OCCURRENCE, TOP_K, WINDOW_SECONDS
 
@@ -135,16 +139,23 @@ def frequent_patterns(
 def sliding_frequent_patterns(lines: DataFrame, span: int, min_occurrence: int = MIN_OCCURRENCE) -> DataFrame:
     """The frequent patterns of the `span` tumbling windows up to each `window_end`, taken together.
 
-    Every line is counted once, in its own tumbling window; only the counts are handed on to the sliding windows.
+    Every line is counted once, in its own tumbling window. A pattern's counts in all windows meet in the scan, where
+    they are summed over the span; only the sums that may reach the minimum are handed on.
     """
 
-    def shifted(rows: DataFrame, first: int, last: int) -> DataFrame:
-        ends = [add_seconds("window_end", step * WINDOW_SECONDS) for step in range(first, last + 1)]
-        return rows.withColumn("window_end", F.explode(F.array(*ends)))
+    def over_spans(patterns: Patterns) -> pa.Table:
+        counts = patterns.parts(patterns.may_reach(min_occurrence), PER_WINDOW)
+        ends = [pc.add(counts["window_end"], timedelta(seconds=step * WINDOW_SECONDS)) for step in range(span)]
+        sums = summed(pa.concat_tables(counts.set_column(0, "window_end", end) for end in ends), "occurrence")
+        sums = sums.filter(patterns.is_open[sums["number"]] | (sums["occurrence"].to_numpy() >= min_occurrence))
+        return patterns.listed(sums["number"].to_numpy(), window_end=sums["window_end"], occurrence=sums["occurrence"])
 
     # A word that is frequent over the span has at least an even share of the minimum in one of its windows.
     notable = frequent_words(lines, PER_WINDOW, math.ceil(min_occurrence / span))
-    counts = shifted(count_patterns(lines, PER_WINDOW, shifted(notable, 1 - span, span - 1)), 0, span - 1)
+    nearby = F.array(*(add_seconds("window_end", step * WINDOW_SECONDS) for step in range(1 - span, span)))
+    vocabulary = notable.withColumn("window_end", F.explode(nearby)).dropDuplicates(["window_end", "word_key"])
+    segments = split_at_rare_words(lines, PER_WINDOW, vocabulary, may_join=False)
+    counts = scan_patterns(segments, total_occurrence(notable), MAX_WORDS, over_spans, across=PER_WINDOW)
     totals = counts.groupBy("window_end", "pattern", "words").agg(F.sum("occurrence").alias("occurrence"))
     return keep_frequent(totals, min_occurrence)
 

@@ -45,18 +45,24 @@ def frequent_words(lines: DataFrame, by: Sequence[str], min_occurrence: int) ->
     )
 
 
+def total_occurrence(vocabulary: DataFrame) -> int:
+    """How many words of the lines the vocabulary stands for."""
+    return vocabulary.agg(F.sum("occurrence")).first()[0] or 0
+
+
 def word_key(word: Column) -> Column:
     """The hash by which a vocabulary names a word. CRC-32 is one that Spark and Python both have built in."""
     return F.crc32(word).alias("word_key")
 
 
 def split_at_rare_words(
-    lines: DataFrame, by: Sequence[str], vocabulary: DataFrame, *, keep_next_word: bool = False
+    lines: DataFrame, by: Sequence[str], vocabulary: DataFrame, *, keep_next_word: bool = False, may_join: bool = True
 ) -> DataFrame:
     """Rows of the `by` columns, the `segments` of a line, and the number of lines (`copies`) that were cut alike.
 
     A segment may have spaces around it, or be blank. With `keep_next_word`, it also holds the rare word that ended it.
-    The scope of the vocabulary must be among the `by` columns.
+    The scope of the vocabulary must be among the `by` columns. Without `may_join`, no line is shuffled: a vocabulary
+    that is too large to broadcast then leaves the lines whole.
     """
     scope = [name for name in vocabulary.columns if name not in ("word_key", "occurrence")]
     scope_key = F.xxhash64(*scope, F.lit(0))
@@ -64,7 +70,7 @@ def split_at_rare_words(
     keyed = lines.where(F.col("log") != "").select(*by, "log", _copies(lines), scope_key.alias("scope_key"))
     if entries.count() <= MAX_BROADCAST_WORDS:
         return _split_by_broadcast(keyed, list(by), entries, keep_next_word)
-    return _split_by_join(keyed, list(by), entries, keep_next_word)
+    return _split_by_join(keyed, list(by), entries, keep_next_word) if may_join else whole_lines(lines, by)
 
 
 def whole_lines(lines: DataFrame, by: Sequence[str]) -> DataFrame:

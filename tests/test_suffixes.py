@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from phrasewatch.operators import suffixes, tuning
+from phrasewatch.operators import mining, segments, suffixes, tuning
 from tests import brute_force
 from tests.support import at, frame, rows
 from tests.test_mining import random_lines
@@ -61,3 +61,25 @@ def test_the_length_profile_hands_on_tallies_instead_of_patterns(lines, monkeypa
     tuning.length_profile(lines)
 
     assert scans[0].count() < distinct_patterns() / 5
+
+
+@pytest.mark.usefixtures("any_block_size")
+@pytest.mark.parametrize("broadcast_words", [segments.MAX_BROADCAST_WORDS, 3])
+def test_sliding_windows_equal_brute_force(lines, monkeypatch, broadcast_words):
+    monkeypatch.setattr(segments, "MAX_BROADCAST_WORDS", broadcast_words)
+    expected = []
+    for second in range(60, 600, 60):
+        logs = [log for back in (0, 60, 120) for log in MINUTES.get(at(second - back), [])]
+        expected += [(at(second), *entry) for entry in brute_force.frequent(logs, 8).items()]
+
+    found = mining.sliding_frequent_patterns(lines, 3, 8)
+
+    assert rows(found, "window_end", "pattern", "occurrence") == sorted(expected)
+
+
+def test_rare_patterns_are_not_handed_on_to_sliding_windows(lines, monkeypatch):
+    scans = watch_scans(monkeypatch, mining)
+
+    mining.sliding_frequent_patterns(lines, 5, 30)
+
+    assert scans[0].count() < distinct_patterns() / 2
