@@ -10,6 +10,7 @@ import math
 from collections.abc import Sequence
 from datetime import timedelta
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -96,29 +97,30 @@ def count_patterns(
 
 
 def count_lines_per_pattern(
-    lines: DataFrame, by: Sequence[str], vocabulary: DataFrame, max_words: int = MAX_WORDS
+    lines: DataFrame, by: Sequence[str], vocabulary: DataFrame, max_words: int = MAX_WORDS, min_lines: int = 1
 ) -> DataFrame:
-    """Like `count_patterns`, but `line_count` counts a pattern once per line, however often the line holds it."""
-    # Only a line that repeats a word can hold a pattern twice. Such lines are kept apart by a `line_key` until their
-    # patterns are distinct; all others have none, and are summed at every step.
-    kept_words = words_of(F.concat_ws(" ", "segments"))
-    repeats_a_word = F.size(F.array_distinct(kept_words)) < F.size(kept_words)
-    line_key = F.when(repeats_a_word, F.unhex(F.md5(F.to_json("segments")))).alias("line_key")
-    once_per_line = F.when(F.col("line_key").isNull(), F.sum("copies")).otherwise(F.max("copies")).alias("copies")
-    segments = (
-        split_at_rare_words(lines, by, vocabulary)
-        .groupBy(*by, "segments")
-        .agg(F.sum("copies").alias("copies"), line_key)
-        .select(*by, "line_key", "copies", F.explode_outer("segments").alias("segment"))
-        .groupBy(*by, "line_key", F.trim("segment").alias("segment"))
-        .agg(once_per_line)
-    )
+    """Like `count_patterns`, but `line_count` counts a pattern once per line, however often the line holds it.
+
+    A pattern that has `min_lines` in no group may be left out. Of any other, the counts below `min_lines` may be
+    pooled in a row whose `by` columns are null, so that its total over the groups is still complete.
+    """
+    by = list(by)
+
+    def per_group(patterns: Patterns) -> pa.Table:
+        parts = patterns.parts(patterns.may_reach(min_lines), by)
+        named = parts.filter(patterns.is_open[parts["number"]] | (parts["occurrence"].to_numpy() >= min_lines))
+        numbers, counts = named["number"].to_numpy(), named["occurrence"].to_numpy()
+        rest = patterns.occurrence.copy()
+        np.subtract.at(rest, numbers, counts)
+        pooled = np.flatnonzero((rest > 0) & (rest < patterns.occurrence))
+        listed = patterns.listed(numbers, occurrence=counts, **{name: named[name] for name in by})
+        return pa.concat_tables([listed, patterns.listed(pooled, occurrence=rest[pooled])], promote_options="default")
+
+    segments = split_at_rare_words(lines, by, vocabulary, may_join=False)
     return (
-        candidate_patterns(segments, "segment", max_words)
-        .groupBy(*by, "line_key", "pattern")
-        .agg(once_per_line)
+        scan_patterns(segments, total_occurrence(vocabulary), max_words, per_group, across=by, once_per_line=True)
         .groupBy(*by, "pattern")
-        .agg(F.sum("copies").alias("line_count"))
+        .agg(F.sum("occurrence").alias("line_count"))
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasewatch.functions.scores import score
@@ -68,13 +68,14 @@ def signature_patterns(lines: DataFrame, min_lines: int, top_k: int) -> DataFram
     """Per `source_name`, the patterns of whose lines it has the greatest share, if it has `min_lines` of them."""
     lines = lines.where(F.col("source_name").isNotNull())
     # A word that matters on one host is kept on all, so that the totals over all hosts are complete.
-    vocabulary = frequent_words(lines, ["source_name"], min_lines).drop("source_name")
-    counts = mining.count_lines_per_pattern(lines, ["source_name"], vocabulary)
-    totals = counts.groupBy("pattern").agg(F.sum("line_count").alias("all_lines"))
+    per_host = frequent_words(lines, ["source_name"], min_lines)
+    vocabulary = per_host.groupBy("word_key").agg(F.sum("occurrence").alias("occurrence"))
+    counts = mining.count_lines_per_pattern(lines, ["source_name"], vocabulary, min_lines=min_lines)
     shares = (
-        counts.where(F.col("line_count") >= min_lines)
+        # A pattern has one row per host at most.
+        counts.withColumn("all_lines", F.sum("line_count").over(Window.partitionBy("pattern")))
+        .where(F.col("source_name").isNotNull() & (F.col("line_count") >= min_lines))
         .withColumnRenamed("line_count", "source_lines")
-        .join(totals.where(F.col("all_lines") >= min_lines), "pattern")
         .withColumn("source_share", F.col("source_lines") / F.col("all_lines"))
     )
     order = [F.desc("source_share"), F.desc("source_lines"), word_count("pattern").desc(), F.asc("pattern")]

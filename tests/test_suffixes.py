@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from phrasewatch.operators import mining, segments, suffixes, tuning
+from phrasewatch.operators import mining, segments, suffixes, trends, tuning
 from tests import brute_force
 from tests.support import at, frame, rows
 from tests.test_mining import random_lines
@@ -83,3 +83,21 @@ def test_rare_patterns_are_not_handed_on_to_sliding_windows(lines, monkeypatch):
     mining.sliding_frequent_patterns(lines, 5, 30)
 
     assert scans[0].count() < distinct_patterns() / 2
+
+
+@pytest.mark.usefixtures("any_block_size")
+def test_signatures_count_a_line_once_and_the_hosts_below_the_minimum_too(lines):
+    held = Counter((end, one) for end in MINUTES for log in MINUTES[end] for one in set(brute_force.patterns_of(log)))
+
+    found = trends.signature_patterns(lines.toDF("source_name", "log"), min_lines=5, top_k=900)
+
+    expected = [(*key, count, sum(held[end, key[1]] for end in MINUTES)) for key, count in held.items() if count >= 5]
+    assert rows(found, "source_name", "pattern", "source_lines", "all_lines") == sorted(expected)
+
+
+def test_patterns_that_are_rare_on_every_host_are_not_handed_on(lines, monkeypatch):
+    scans = watch_scans(monkeypatch, mining)
+
+    trends.signature_patterns(lines.toDF("source_name", "log"), min_lines=10, top_k=5)
+
+    assert scans[0].count() < distinct_patterns() / 10
