@@ -29,6 +29,9 @@ from phrasewatch.settings import MAX_WORDS, MIN_OCCURRENCE, TOP_K, WINDOW_SECOND
 PER_WINDOW = ("window_end",)
 RANKED_COLUMNS = ("window_end", "pattern", "occurrence", "score")
 
+# Up to this many words, all patterns fit in one task's memory, and expanding them takes fewer steps than sorting.
+MAX_EXPANDED_WORDS = 1_000_000
+
 _WORDS_PER_CHUNK = 64
 
 
@@ -81,19 +84,26 @@ def count_patterns(
     by: Sequence[str],
     vocabulary: DataFrame,
     max_words: int = MAX_WORDS,
+    min_occurrence: int = 1,
     *,
     keep_next_word: bool = False,
 ) -> DataFrame:
     """The `occurrence` per group of every pattern made of vocabulary words, and possibly of some others.
 
-    With `keep_next_word`, the last word of a pattern may be any word.
+    Patterns below `min_occurrence` may be left out. With `keep_next_word`, the last word of a pattern may be any word.
     """
-    segments = count_segments(lines, by, vocabulary, keep_next_word=keep_next_word)
-    return (
-        candidate_patterns(segments, "segment", max_words)
-        .groupBy(*by, "pattern", "words")
-        .agg(F.sum("copies").alias("occurrence"))
-    )
+
+    def likely(patterns: Patterns) -> pa.Table:
+        return patterns.listed(np.flatnonzero(patterns.may_reach(min_occurrence)), by)
+
+    if (word_total := total_occurrence(vocabulary)) <= MAX_EXPANDED_WORDS:
+        segments = count_segments(lines, by, vocabulary, keep_next_word=keep_next_word)
+        counts = candidate_patterns(segments, "segment", max_words).withColumnRenamed("copies", "occurrence")
+    else:
+        segments = split_at_rare_words(lines, by, vocabulary, keep_next_word=keep_next_word, may_join=False)
+        # Hardly any pattern comes twice from one task, so summing before the shuffle would only fill its memory.
+        counts = scan_patterns(segments, word_total, max_words, likely, by=by).repartition(*by, "pattern")
+    return counts.groupBy(*by, "pattern", "words").agg(F.sum("occurrence").alias("occurrence"))
 
 
 def count_lines_per_pattern(
@@ -135,7 +145,7 @@ def frequent_patterns(
 ) -> DataFrame:
     """Every `pattern` with an `occurrence` of at least the minimum in its group, with its `words` and `score`."""
     vocabulary = frequent_words(lines, by, min_occurrence)
-    return keep_frequent(count_patterns(lines, by, vocabulary, max_words), min_occurrence)
+    return keep_frequent(count_patterns(lines, by, vocabulary, max_words, min_occurrence), min_occurrence)
 
 
 def sliding_frequent_patterns(lines: DataFrame, span: int, min_occurrence: int = MIN_OCCURRENCE) -> DataFrame:
@@ -172,7 +182,8 @@ def best_patterns(
 ) -> DataFrame:
     """The `top_patterns` of the `frequent_patterns`, without counting those that can't get a place."""
     vocabulary = _contending_words(frequent_words(lines, by, min_occurrence), by, min_occurrence, top_k)
-    return top_patterns(keep_frequent(count_patterns(lines, by, vocabulary), min_occurrence), by, top_k)
+    counts = count_patterns(lines, by, vocabulary, MAX_WORDS, min_occurrence)
+    return top_patterns(keep_frequent(counts, min_occurrence), by, top_k)
 
 
 def recognize(

@@ -101,3 +101,32 @@ def test_patterns_that_are_rare_on_every_host_are_not_handed_on(lines, monkeypat
     trends.signature_patterns(lines.toDF("source_name", "log"), min_lines=10, top_k=5)
 
     assert scans[0].count() < distinct_patterns() / 10
+
+
+@pytest.fixture
+def heavy_load(monkeypatch):
+    """Makes a few lines count as many, and gives the results of their scans."""
+    monkeypatch.setattr(mining, "MAX_EXPANDED_WORDS", 10)
+    monkeypatch.setattr(suffixes, "WORDS_PER_TASK", 250)
+    return watch_scans(monkeypatch, mining)
+
+
+@pytest.mark.usefixtures("any_block_size", "heavy_load")
+def test_under_heavy_load_each_group_is_counted_apart_and_null_is_one(spark):
+    groups = {"hot": random_lines(1, 600), "cold": random_lines(2, 60), None: random_lines(3)}
+    lines = frame(spark, "host string, log string", [(host, log) for host in groups for log in groups[host]])
+
+    found = mining.frequent_patterns(lines, ["host"], 5)
+
+    expected = [(host, *entry) for host, logs in groups.items() for entry in brute_force.frequent(logs, 5).items()]
+    assert Counter(rows(found, "host", "pattern", "occurrence")) == Counter(expected)
+
+
+def test_under_heavy_load_profiles_are_ranked_without_holding_the_rare_patterns(spark, lines, heavy_load):
+    profiles = frame(spark, "job_settings", [("low", "patternMinOccurrence = 7\ntopKnum = 900")])
+
+    found = tuning.recognize_per_profile(lines, tuning.parse_profiles(profiles))
+
+    expected = [(end, *entry) for end, logs in MINUTES.items() for entry in brute_force.frequent(logs, 7).items()]
+    assert rows(found, "window_end", "pattern", "occurrence") == sorted(expected)
+    assert heavy_load[0].count() < distinct_patterns() / 10
