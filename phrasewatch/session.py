@@ -25,6 +25,9 @@ STARTUP_SETTINGS = {
 # Spark's default type for timestamps in Parquet has no statistics, so a filter on time could skip nothing.
 FILTERABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Decoded messages take many times the bytes of their files, and a task caches and rereads all of its split at once.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 SESSION_DEFAULTS = {
     **FILTERABLE_TIMESTAMPS,
     "spark.sql.session.timeZone": "UTC",

@@ -13,7 +13,7 @@ from phrasewatch.operators.active import active_patterns, with_matches_as_of
 from phrasewatch.operators.matching import PatternList, contained_patterns
 from phrasewatch.operators.messages import OK, decode_entries, log_lines
 from phrasewatch.operators.rollups import as_match_rows
-from phrasewatch.session import cached
+from phrasewatch.session import SMALL_SPLITS, cached, session_settings
 from phrasewatch.settings import RECOGNIZER_WAIT_SECONDS, RELOAD_SECONDS, ROLLUP_WAIT_SECONDS
 from phrasewatch.streaming.run import StreamRun
 from phrasewatch.streaming.windows import Clocks, WindowRule, merge_by, partition_clocks, start_windows
@@ -97,7 +97,8 @@ def start_matcher(run: StreamRun, messages: DataFrame, match: Matcher) -> None:
         named = {"second_start": add_seconds("window_end", -SECOND), "rollup_time": F.col("match_time")}
         run.store.table("rollups").append(sums.withColumns({**named, "origin": F.lit("streamed")}), token)
 
-    start_windows(run, "matcher", messages, rule, match_batch, store_sums)
+    with session_settings(run.store.spark, SMALL_SPLITS):
+        start_windows(run, "matcher", messages, rule, match_batch, store_sums)
 
 
 def start_watch_list(run: StreamRun, messages: DataFrame, patterns: DataFrame) -> None:
