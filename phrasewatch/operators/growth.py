@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +15,8 @@ from phrasewatch.functions.scores import score
 from phrasewatch.functions.text import join_run, spaced_words, without_first_word, without_last_word
 from phrasewatch.operators.components import connected_components
 from phrasewatch.operators.joins import join_lookup
-from phrasewatch.operators.mining import count_patterns
-from phrasewatch.operators.segments import count_segments, frequent_words
+from phrasewatch.operators.segments import count_segments, frequent_words, split_at_rare_words, total_occurrence
+from phrasewatch.operators.suffixes import Patterns, scan_patterns
 from phrasewatch.session import materialize
 from phrasewatch.settings import MAX_WORDS, MIN_OCCURRENCE
 
@@ -29,7 +32,14 @@ def best_extensions(lines: DataFrame, by: Sequence[str], min_occurrence: int = M
 
     `keeps_score` says whether the best extension has at least half its occurrences, and so scores no lower.
     """
-    counts = count_patterns(lines, by, frequent_words(lines, by, min_occurrence), keep_next_word=True)
+    vocabulary = frequent_words(lines, by, min_occurrence)
+    segments = split_at_rare_words(lines, by, vocabulary, keep_next_word=True, may_join=False)
+    report = partial(_stems_and_extensions, by=by, min_occurrence=min_occurrence)
+    counts = (
+        scan_patterns(segments, total_occurrence(vocabulary), MAX_WORDS, report, by=by, further=["stands_for"])
+        .groupBy(*by, "pattern", "words")
+        .agg(F.sum("occurrence").alias("occurrence"), F.max("stands_for").alias("stands_for"))
+    )
     words, occurrence = F.col("words"), F.col("occurrence")
     stems = F.array(
         F.when((occurrence >= min_occurrence) & (words < MAX_WORDS), F.col("pattern")),
@@ -42,7 +52,7 @@ def best_extensions(lines: DataFrame, by: Sequence[str], min_occurrence: int = M
         .groupBy(*by, "stem")
         .agg(
             F.max(F.when(~extends, occurrence)).alias("occurrence"),
-            F.count_if(extends).alias("extensions"),
+            F.sum(F.when(extends, F.col("stands_for")).otherwise(0)).alias("extensions"),
             F.min(F.when(extends, F.struct((-occurrence).alias("rarity"), "pattern"))).alias("best"),
         )
         .where(occurrence.isNotNull())
@@ -58,6 +68,20 @@ def best_extensions(lines: DataFrame, by: Sequence[str], min_occurrence: int = M
     )
 
 
+def _stems_and_extensions(patterns: Patterns, by: Sequence[str], min_occurrence: int) -> pa.Table:
+    """The patterns that may be frequent. Of a stem's other extensions, only the best, which `stands_for` them all."""
+    likely = patterns.may_reach(min_occurrence)
+    stands_for = likely.astype(np.int64)
+    if stems := patterns.shorter:
+        stem_of = np.searchsorted(stems.first_row, patterns.first_row, side="right") - 1
+        rare = np.flatnonzero(~likely & stems.may_reach(min_occurrence)[stem_of])
+        best_first = [("stem", "ascending"), ("occurrence", "descending"), ("pattern", "ascending")]
+        rare = rare[pc.sort_indices(patterns.listed(rare, stem=stem_of[rare]), best_first)]
+        _, firsts, sizes = np.unique(stem_of[rare], return_index=True, return_counts=True)
+        stands_for[rare[firsts]] = sizes
+    return patterns.listed(np.flatnonzero(stands_for), by, stands_for=stands_for[stands_for > 0])
+
+
 def closed_patterns(frequent: DataFrame, by: Sequence[str]) -> DataFrame:
     """The frequent patterns but those that only ever occur inside one pattern that is a word longer.
 

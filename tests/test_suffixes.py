@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from phrasewatch.operators import mining, segments, suffixes, trends, tuning
+from phrasewatch.operators import growth, mining, segments, suffixes, trends, tuning
 from tests import brute_force
 from tests.support import at, frame, rows
 from tests.test_mining import random_lines
@@ -130,3 +130,25 @@ def test_under_heavy_load_profiles_are_ranked_without_holding_the_rare_patterns(
     expected = [(end, *entry) for end, logs in MINUTES.items() for entry in brute_force.frequent(logs, 7).items()]
     assert rows(found, "window_end", "pattern", "occurrence") == sorted(expected)
     assert heavy_load[0].count() < distinct_patterns() / 10
+
+
+@pytest.mark.usefixtures("any_block_size")
+def test_the_best_extension_equals_brute_force_and_ties_go_by_code_point(lines):
+    expected = []
+    for end, logs in MINUTES.items():
+        grown = {}
+        for pattern, count in brute_force.frequent(logs, 1).items():
+            grown.setdefault(brute_force.shorter_parts(pattern)[1], []).append((-count, pattern))
+        for stem, count in brute_force.frequent(logs, 5, max_words=9).items():
+            rarity, best = min(grown.get(stem, []), default=(0, None))
+            expected.append((end, stem, count, len(grown.get(stem, [])), best, -rarity, -2 * rarity >= count))
+
+    assert rows(growth.best_extensions(lines, mining.PER_WINDOW, 5)) == sorted(expected)
+
+
+def test_the_rare_extensions_of_a_stem_are_handed_on_as_one(spark, monkeypatch):
+    scans = watch_scans(monkeypatch, growth)
+    lines = frame(spark, "log string", [(f"user u{number}",) for number in range(5000)])
+
+    assert rows(growth.best_extensions(lines, [], 5)) == [("user", 5000, 5000, "user u0", 1, False)]
+    assert scans[0].count() < 1000
