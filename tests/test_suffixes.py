@@ -152,3 +152,12 @@ def test_the_rare_extensions_of_a_stem_are_handed_on_as_one(spark, monkeypatch):
 
     assert rows(growth.best_extensions(lines, [], 5)) == [("user", 5000, 5000, "user u0", 1, False)]
     assert scans[0].count() < 1000
+
+
+def test_under_heavy_load_a_sweep_is_counted_by_more_tasks(lines, heavy_load):
+    found = tuning.sweep_thresholds(lines, [3, 20])
+
+    pairs = [(least, sum(len(brute_force.frequent(logs, least)) for logs in MINUTES.values())) for least in (3, 20)]
+    assert rows(found, "min_occurrence", "frequent_pairs") == pairs
+    word_total = segments.total_occurrence(segments.frequent_words(lines, mining.PER_WINDOW, 3))
+    assert heavy_load[0].rdd.getNumPartitions() >= word_total / suffixes.WORDS_PER_TASK
