@@ -161,3 +161,14 @@ def test_under_heavy_load_a_sweep_is_counted_by_more_tasks(lines, heavy_load):
     assert rows(found, "min_occurrence", "frequent_pairs") == pairs
     word_total = segments.total_occurrence(segments.frequent_words(lines, mining.PER_WINDOW, 3))
     assert heavy_load[0].rdd.getNumPartitions() >= word_total / suffixes.WORDS_PER_TASK
+
+
+def test_under_heavy_load_the_whole_topic_is_spread_over_tasks_though_lines_begin_alike(spark, heavy_load):
+    logs = [f"job has moved on to n{first} n{second}" for first in range(60) for second in range(60)]
+
+    found = growth.group_into_families(mining.frequent_patterns(frame(spark, "log string", zip(logs)), [], 100))
+
+    head = "job has moved on to"
+    assert rows(found) == [(pattern, 3600, head, 3) for pattern in ("has moved on to", "job has moved on", head)]
+    assert heavy_load[0].where("pattern = 'job'").count() > 1
+    assert heavy_load[0].count() < len(logs)
