@@ -16,7 +16,7 @@ from phrasewatch.operators.messages import (
     file_lines,
     rejected,
 )
-from phrasewatch.session import cached
+from phrasewatch.session import SMALL_SPLITS, cached, session_settings
 from phrasewatch.sources.store import Store
 from phrasewatch.sources.topics import Topic
 
@@ -38,6 +38,6 @@ def sort_out_messages(messages: DataFrame, store: Store, *, strict: bool = False
     """
     # Decoded once for both tables. Only the rejects keep their payload meanwhile.
     entries = decode_entries(messages).withColumn("payload", F.when(F.col("status") != OK, F.col("payload")))
-    with cached(entries):
+    with session_settings(store.spark, SMALL_SPLITS), cached(entries):
         store.table("entries").replace(fail_on_reject(entries) if strict else accepted(entries))
         store.table("rejected_entries").replace(rejected(entries).hint("rebalance"))

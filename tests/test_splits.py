@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from phrasewatch.jobs.ingest import sort_out_messages
 from phrasewatch.session import session_settings
 from phrasewatch.streaming.matcher import start_matcher
 from phrasewatch.streaming.run import StreamRun
@@ -29,3 +30,11 @@ def test_the_matcher_deals_a_batch_out_in_small_splits(store, inbox):
 
     matches = store.table("matches").read()
     assert (matches.count(), len(matches.inputFiles())) == (FILES, FILES)
+
+
+@pytest.mark.usefixtures("inbox")
+def test_messages_are_sorted_out_in_small_splits(spark, store, tmp_path):
+    sort_out_messages(spark.read.parquet(str(tmp_path / "messages")), store)
+
+    entries = store.table("entries").read()
+    assert (entries.count(), len(entries.inputFiles())) == (FILES, FILES)
