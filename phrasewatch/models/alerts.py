@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from phrasewatch.functions.text import mask_numbers, words_of
 from phrasewatch.operators.messages import log_lines
-from phrasewatch.session import materialize
+from phrasewatch.session import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -132,7 +132,10 @@ def _fit(examples: DataFrame) -> AlertModel:
     learner = LogisticRegression(
         weightCol="line_count", regParam=_RIDGE, standardization=False, maxIter=_MAX_ITERATIONS
     )
-    return AlertModel(learner.fit(examples), base_rate)
+    # A fresh model's training summary holds the session, which can't be sent to tasks once it has made an observation.
+    folder = scratch_folder(examples.sparkSession)
+    learner.fit(examples).save(folder)
+    return AlertModel(LogisticRegressionModel.load(folder), base_rate)
 
 
 def _evaluate(examples: DataFrame) -> HeldOutScores:
