@@ -22,7 +22,7 @@ from phrasewatch.functions.times import add_seconds, window_end
 from phrasewatch.operators.joins import join_lookup
 from phrasewatch.operators.ordering import top_per_group
 from phrasewatch.operators.segments import count_segments, frequent_words, split_at_rare_words, total_occurrence
-from phrasewatch.operators.suffixes import Patterns, scan_patterns, summed
+from phrasewatch.operators.suffixes import Patterns, scan_patterns, summed, task_count
 from phrasewatch.session import materialize
 from phrasewatch.settings import MAX_WORDS, MIN_OCCURRENCE, TOP_K, WINDOW_SECONDS
 
@@ -101,8 +101,9 @@ def count_patterns(
         counts = candidate_patterns(segments, "segment", max_words).withColumnRenamed("copies", "occurrence")
     else:
         segments = split_at_rare_words(lines, by, vocabulary, keep_next_word=keep_next_word, may_join=False)
+        scanned = scan_patterns(segments, word_total, max_words, likely, by=by)
         # Hardly any pattern comes twice from one task, so summing before the shuffle would only fill its memory.
-        counts = scan_patterns(segments, word_total, max_words, likely, by=by).repartition(*by, "pattern")
+        counts = scanned.repartition(task_count(lines, word_total), *by, "pattern")
     return counts.groupBy(*by, "pattern", "words").agg(F.sum("occurrence").alias("occurrence"))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from phrasewatch.session import materialize
+from phrasewatch.session import materialize, small_tasks
 
 # The most vocabulary entries that are broadcast: 32 MB of hashes.
 MAX_BROADCAST_WORDS = 4_000_000
@@ -33,16 +33,18 @@ MAX_BROADCAST_WORDS = 4_000_000
 def frequent_words(lines: DataFrame, by: Sequence[str], min_occurrence: int) -> DataFrame:
     """The vocabulary of the words that occur at least `min_occurrence` times in their group of lines.
 
-    This is a full pass over the lines, so it is computed at once and kept.
+    This is a full pass over the lines, so it is computed at once and kept. Nearly every line brings a new word, and
+    each needs a counter until all are summed.
     """
-    return materialize(
-        lines.select(*by, _copies(lines), F.explode(F.split("log", " ")).alias("word"))
-        .where(F.col("word") != "")
-        .groupBy(*by, "word")
-        .agg(F.sum("copies").alias("occurrence"))
-        .where(F.col("occurrence") >= min_occurrence)
-        .select(*by, word_key(F.col("word")), "occurrence")
-    )
+    words = lines.select(*by, _copies(lines), F.explode(F.split("log", " ")).alias("word"))
+    with small_tasks(words):
+        return materialize(
+            words.where(F.col("word") != "")
+            .groupBy(*by, "word")
+            .agg(F.sum("copies").alias("occurrence"))
+            .where(F.col("occurrence") >= min_occurrence)
+            .select(*by, word_key(F.col("word")), "occurrence")
+        )
 
 
 def total_occurrence(vocabulary: DataFrame) -> int:

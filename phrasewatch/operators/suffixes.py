@@ -105,6 +105,11 @@ def summed(rows: pa.Table, name: str) -> pa.Table:
     return rows.group_by(keys, use_threads=False).aggregate([(name, "sum")]).rename_columns({f"{name}_sum": name})
 
 
+def task_count(lines: DataFrame, word_count: int) -> int:
+    """How many tasks share the patterns of so many words."""
+    return max(math.ceil(word_count / WORDS_PER_TASK), lines.sparkSession.sparkContext.defaultParallelism)
+
+
 def scan_patterns(
     lines: DataFrame,
     word_count: int,
@@ -141,11 +146,10 @@ def scan_patterns(
             for patterns in _patterns(block, by):
                 yield from report(patterns).select(schema.names).to_batches()
 
-    tasks = max(math.ceil(word_count / WORDS_PER_TASK), lines.sparkSession.sparkContext.defaultParallelism)
     return (
         lines.select(*keys, "segments", "copies")
         .mapInArrow(expand, suffix_schema)
-        .repartitionByRange(tasks, *by, "suffix", *across)
+        .repartitionByRange(task_count(lines, word_count), *by, "suffix", *across)
         .sortWithinPartitions(*by, "suffix")
         .mapInArrow(count, schema)
         .withColumn("pattern", F.col("pattern").cast("string"))

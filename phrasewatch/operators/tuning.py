@@ -14,6 +14,7 @@ from phrasewatch.operators import mining
 from phrasewatch.operators.joins import with_audience
 from phrasewatch.operators.segments import whole_lines
 from phrasewatch.operators.suffixes import Patterns, scan_patterns, summed
+from phrasewatch.session import materialize, small_tasks
 from phrasewatch.settings import MAX_WORDS, MIN_OCCURRENCE, NUMBER_SETTINGS, RECOGNIZER_SETTINGS, TOP_K, WHOLE_NUMBER
 
 SWEPT_THRESHOLDS = (30, 100, 300, 1000, 3000)
@@ -64,15 +65,15 @@ def sweep_thresholds(lines: DataFrame, thresholds: Sequence[int] = SWEPT_THRESHO
     """For each minimum occurrence: how many patterns reach it, in how many windows, and how long they get."""
     each_threshold = F.explode(F.lit(list(thresholds))).alias("min_occurrence")
     per_window_and_per_pattern = [["min_occurrence", "window_end"], ["min_occurrence", "pattern"]]
+    frequent = materialize(mining.frequent_patterns(lines, mining.PER_WINDOW, min(thresholds)).drop("score"))
     counts = (
-        mining.frequent_patterns(lines, mining.PER_WINDOW, min(thresholds))
-        .select("*", each_threshold)
+        frequent.select("*", each_threshold)
         .where(F.col("occurrence") >= F.col("min_occurrence"))
         .groupingSets(per_window_and_per_pattern, "min_occurrence", "window_end", "pattern")
         .agg(F.count("*").alias("pairs"), F.max("words").alias("words"))
     )
     in_window = F.when(F.col("window_end").isNotNull(), F.col("pairs")).otherwise(0)
-    return (
+    totals = (
         counts.unionByName(lines.sparkSession.range(1).select(each_threshold), allowMissingColumns=True)
         .groupBy("min_occurrence")
         .agg(
@@ -83,6 +84,8 @@ def sweep_thresholds(lines: DataFrame, thresholds: Sequence[int] = SWEPT_THRESHO
             F.coalesce(F.max("words"), F.lit(0)).alias("max_words"),
         )
     )
+    with small_tasks(frequent):
+        return materialize(totals)
 
 
 def parse_profiles(profiles: DataFrame) -> DataFrame:

@@ -28,6 +28,9 @@ FILTERABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MIC
 # Decoded messages take many times the bytes of their files, and a task caches and rereads all of its split at once.
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
+# Spark merges shuffle partitions up to 64 MB. Compressed words take ten times their bytes once a task hashes them.
+SMALL_SHUFFLE_READS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+
 SESSION_DEFAULTS = {
     **FILTERABLE_TIMESTAMPS,
     "spark.sql.session.timeZone": "UTC",
@@ -114,3 +117,18 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[None]:
+    """Inside the block, `rows` are read in small splits, and a shuffle has a partition for each of those at least.
+
+    A task that groups holds all its keys. Where keys grow with the rows, more rows must make more tasks, not larger
+    ones. Counting the splits runs any shuffle that leads to `rows`, so `materialize` them first if that is costly.
+    """
+    spark, partitions = rows.sparkSession, "spark.sql.shuffle.partitions"
+    with session_settings(spark, SMALL_SPLITS | SMALL_SHUFFLE_READS):
+        # A DataFrame keeps the splits that it was first planned with, so a new one is asked.
+        tasks = max(rows.select("*").rdd.getNumPartitions(), int(spark.conf.get(partitions)))
+        with session_settings(spark, {partitions: str(tasks)}):
+            yield
