@@ -17,7 +17,7 @@ from phrasewatch.operators.components import connected_components
 from phrasewatch.operators.joins import join_lookup
 from phrasewatch.operators.segments import count_segments, frequent_words, split_at_rare_words, total_occurrence
 from phrasewatch.operators.suffixes import Patterns, scan_patterns
-from phrasewatch.session import materialize
+from phrasewatch.session import materialize, small_tasks
 from phrasewatch.settings import MAX_WORDS, MIN_OCCURRENCE
 
 FAMILY_MIN_WORDS = 4
@@ -177,11 +177,13 @@ def group_into_families(frequent: DataFrame, min_words: int = FAMILY_MIN_WORDS)
     links = members.where(F.col("words") == min_words + 1).select(
         without_last_word("pattern").alias("node"), without_first_word("pattern").alias("other")
     )
-    placed = (
-        members.withColumn("node", join_run(spaced_words("pattern"), 1, min_words))
-        .join(connected_components(links), "node", "left")
-        .select("pattern", "occurrence", "score", F.coalesce("root", "node").alias("family"))
-    )
     head = F.min(F.struct(-F.col("score"), -F.col("occurrence"), "pattern"))["pattern"]
-    families = placed.groupBy("family").agg(head.alias("family_head"), F.count("*").alias("family_size"))
-    return join_lookup(placed, families, ["family"]).select("pattern", "occurrence", "family_head", "family_size")
+    with small_tasks(members):
+        placed = materialize(
+            members.withColumn("node", join_run(spaced_words("pattern"), 1, min_words))
+            .join(connected_components(links), "node", "left")
+            .select("pattern", "occurrence", "score", F.coalesce("root", "node").alias("family"))
+        )
+        families = placed.groupBy("family").agg(head.alias("family_head"), F.count("*").alias("family_size"))
+        named = join_lookup(placed, families, ["family"])
+        return materialize(named.select("pattern", "occurrence", "family_head", "family_size"))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from phrasewatch.operators import mining, segments, suffixes, tuning
+from phrasewatch.operators import growth, mining, segments, suffixes, tuning
 from phrasewatch.session import session_settings, small_tasks
 from tests.support import at, frame, rows
 
@@ -58,3 +58,15 @@ def test_the_session_gets_its_settings_back_even_after_a_failure(spark, lines):
         raise KeyError
 
     assert spark.conf.getAll == before
+
+
+def test_one_large_family_stays_spread_over_as_many_tasks_as_its_members(spark):
+    stem = "has moved on to"
+    patterns = [stem, *(f"n{number} {rest}" for number in range(100) for rest in ("has moved on", stem))]
+    values = [(pattern, len(pattern.split()), 1, 2.0 ** len(pattern.split())) for pattern in patterns]
+    frequent = frame(spark, "pattern string, words int, occurrence bigint, score double", values)
+
+    found = growth.group_into_families(frequent.repartition(FILES))
+
+    assert rows(found) == [(pattern, 1, f"n0 {stem}", len(patterns)) for pattern in sorted(patterns)]
+    assert max(count for _, count in rows(found.groupBy(F.spark_partition_id()).count())) < len(patterns) / 4
